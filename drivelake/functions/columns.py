@@ -6,8 +6,6 @@ code generation; none needs a Python UDF.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,7 +16,6 @@ CITY_TIME_ZONES: dict[str, str] = {
     "singapore": "Asia/Singapore",
 }
 
-_EPOCH_NTZ = _dt.datetime(1970, 1, 1)
 
 
 def _col(c: str | Column) -> Column:
@@ -71,7 +68,8 @@ def local_wall_clock(ts: str | Column, zone: Column) -> Column:
     The instant is taken apart through its epoch microseconds, so the result
     does not depend on the session time zone.
     """
-    utc_wall = F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), F.lit(_EPOCH_NTZ))
+    epoch = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
+    utc_wall = F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), epoch)
     return F.convert_timezone(F.lit("UTC"), zone, utc_wall)
 
 

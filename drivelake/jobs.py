@@ -12,9 +12,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from drivelake.operators import chains as _chains
+from drivelake.operators import gaps as _gaps
 from drivelake.plans import gold as G
+from drivelake.plans import quality as QC
 from drivelake.plans import questions as Q
 from drivelake.plans import silver as S
+from drivelake.sources.tables import SOURCES as _SOURCES
 from drivelake.sources.tables import Tables
 
 
@@ -174,3 +178,110 @@ def detections_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyframe_samples_without_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     g = _gold(spark, data_dir)
     return Q.keyframe_samples_without_detections(g.sample_times, g.objects())
+
+
+# --- checks and profiles of the export ------------------------------------------------
+
+def _sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    t = Tables(spark, data_dir)
+    return {name: getattr(t, name) for name in _SOURCES}
+
+
+def captures_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return QC.captures_by_channel(Tables(spark, data_dir).sample_data)
+
+
+def capture_rate_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
+    return QC.capture_rate_by_sensor(Tables(spark, data_dir).sample_data)
+
+
+def duplicate_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return QC.duplicate_captures(Tables(spark, data_dir).sample_data)
+
+
+def keyframe_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return QC.keyframe_coverage(t.scene_sample, t.sample_data)
+
+
+def capture_sync_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return QC.capture_sync_offsets(t.scene_sample, t.sample_data)
+
+
+def sensor_capture_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _gaps.sensor_capture_gaps(Tables(spark, data_dir).sample_data)
+
+
+def scene_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return QC.scene_duration(Tables(spark, data_dir).scene_sample)
+
+
+def instance_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return QC.instance_tracks(t.sample_annotation, t.scene_sample)
+
+
+def log_vehicle_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return QC.log_vehicle_summary(t.drive_log, t.scene)
+
+
+def scene_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return QC.scene_keyword_counts(Tables(spark, data_dir).scene)
+
+
+def scenes_matching_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return QC.scenes_matching_terms(Tables(spark, data_dir).scene)
+
+
+def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return QC.data_quality_report(_sources(spark, data_dir))
+
+
+def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return QC.orphan_references({n: getattr(t, n) for n in (
+        "drive_log", "scene", "scene_sample", "sample_data", "sample_annotation",
+        "object_instance", "category", "visibility")})
+
+
+def duplicate_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    return QC.duplicate_tokens(_sources(spark, data_dir))
+
+
+def sample_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return QC.sample_chain_breaks(Tables(spark, data_dir).scene_sample)
+
+
+def scene_sample_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return QC.scene_sample_count_check(t.scene, t.scene_sample)
+
+
+def instance_annotation_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return QC.instance_annotation_count_check(t.object_instance, t.sample_annotation)
+
+
+def annotation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined annotations (token, split, reason); see also :func:`store_annotation_checks`."""
+    t = Tables(spark, data_dir)
+    return QC.annotation_quarantine(t.sample_annotation, t.scene_sample, t.object_instance,
+                                    t.visibility)[1]
+
+
+def annotation_geometry_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return QC.annotation_geometry_text(Tables(spark, data_dir).sample_annotation)
+
+
+def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return QC.file_inventory(Tables(spark, data_dir).archive_member)
+
+
+def sample_sequence_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _chains.chain_heads(Tables(spark, data_dir).scene_sample.select("token", "prev"))
+
+
+def track_sequence_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _chains.chain_heads(Tables(spark, data_dir).sample_annotation.select("token", "prev"))

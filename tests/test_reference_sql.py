@@ -1,0 +1,27 @@
+"""Every job with a DuckDB statement returns exactly the statement's rows."""
+
+from __future__ import annotations
+
+import pytest
+
+from drivelake import jobs
+from drivelake.plans.sql import reference_sql
+from tests.compare import assert_same_rows
+
+STATEMENTS = reference_sql()
+
+
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
+def test_job_matches_statement(spark, sf001, name):
+    df = getattr(jobs, name)(spark, sf001)
+    assert_same_rows(df, sf001, STATEMENTS[name])
+
+
+@pytest.mark.parametrize("name", ["detections_by_location", "gold_objects", "detections",
+                                  "data_quality_report", "duplicate_tokens",
+                                  "orphan_references"])
+def test_odd_tables(spark, odd, name):
+    if name not in STATEMENTS:
+        pytest.skip("no statement")
+    df = getattr(jobs, name)(spark, odd)
+    assert_same_rows(df, odd, STATEMENTS[name])
