@@ -12,12 +12,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from drivelake.operators import chains as _chains
+from drivelake.operators.merge import merge_by_key
 from drivelake.operators import gaps as _gaps
 from drivelake.plans import gold as G
 from drivelake.plans import quality as QC
 from drivelake.plans import questions as Q
+from drivelake.plans import publish as P
+from drivelake.plans import refresh as R
 from drivelake.plans import silver as S
+from drivelake.sources import archives as A
+from drivelake.sources import lake
+from drivelake.sources.storage import replace_table, work_folder
 from drivelake.sources.tables import SOURCES as _SOURCES
 from drivelake.sources.tables import Tables
 
@@ -285,3 +293,78 @@ def sample_sequence_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def track_sequence_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _chains.chain_heads(Tables(spark, data_dir).sample_annotation.select("token", "prev"))
+
+
+# --- storage jobs ------------------------------------------------------------------------
+
+def bronze_landing(spark: SparkSession, data_dir: str, version: str = lake.DEFAULT_VERSION
+                   ) -> DataFrame:
+    """Members of the archive listing that land in bronze, with their target paths."""
+    listing = Tables(spark, data_dir).archive_member.withColumn(
+        "archive_path", F.lit(None).cast("string"))
+    return A.landed_members(A.landing_plan(listing, version))
+
+
+def partitioned_log_roundtrip(spark: SparkSession, data_dir: str,
+                              root: str | None = None) -> DataFrame:
+    """Silver log stored in one folder per vehicle and read back from the table root."""
+    root = root or work_folder(spark, "log-roundtrip")
+    path = lake.silver_path(root, lake.DEFAULT_VERSION, "log")
+    log = S.silver_log(Tables(spark, data_dir).drive_log)
+    lake.write_counted(log, path, ["vehicle"])
+    back = lake.read_table(spark, path, R.silver_schema(spark, "log"))
+    return back.select(*log.columns)
+
+
+def silver_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The eight silver tables built from the exported tables."""
+    t = Tables(spark, data_dir)
+    out = {name: build(getattr(t, name)) for name, build in S.SEED_BUILDERS.items()}
+    for name, (source, build) in S.SOURCE_BUILDERS.items():
+        out[name] = build(getattr(t, source))
+    return out
+
+
+def silver_csv_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Each silver table written as CSV with a header; rows exported per table."""
+    root = root or work_folder(spark, "csv")
+    report = [(name, P.export_csv(df, f"{root.rstrip('/')}/csv/{name}"))
+              for name, df in silver_tables(spark, data_dir).items()]
+    return spark.createDataFrame(report, "table_name string, rows_exported bigint")
+
+
+def gold_objects_partition_refresh(spark: SparkSession, data_dir: str,
+                                   leaves: tuple[str, ...] = ("bicycle", "car"),
+                                   root: str | None = None) -> DataFrame:
+    """Store gold objects by class leaf, rebuild the chosen leaves, read them back."""
+    root = root or work_folder(spark, "objects")
+    path = lake.gold_path(root, lake.DEFAULT_VERSION, "objects")
+    objects = _gold(spark, data_dir).objects()
+    lake.write_counted(objects, path, ["object"])
+    P.refresh_partitions(objects, path, "object", list(leaves))
+    stored = spark.read.parquet(path)
+    return stored.where(F.col("object").isin(list(leaves))).select(*G.OBJECTS_COLUMNS)
+
+
+def capture_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store the trainval captures, merge the test captures into them by token."""
+    root = root or work_folder(spark, "upsert")
+    path = f"{root.rstrip('/')}/captures"
+    sd = Tables(spark, data_dir).sample_data
+    cols = [c for c in sd.columns if c != "split"]
+    existing = sd.where(F.col("split") == "trainval").select(
+        *cols, F.lit("trainval").alias("source_split"))
+    replace_table(merge_by_key(existing, existing, "token"), path)
+    batch = sd.where(F.col("split") == "test").select(*cols, F.lit("test").alias("source_split"))
+    stored = spark.read.parquet(path)
+    replace_table(merge_by_key(stored, batch, "token"), path)
+    return spark.read.parquet(path).select(*cols, "source_split")
+
+
+def warehouse_publish(spark: SparkSession, data_dir: str, name: str = "drive",
+                      version: str = lake.DEFAULT_VERSION, root: str | None = None) -> DataFrame:
+    """Gold samples and objects published as SQL tables of database ``<name>_<version>``."""
+    root = root or work_folder(spark, "warehouse")
+    g = _gold(spark, data_dir)
+    return P.publish_gold(spark, {"samples": g.samples, "objects": g.objects()},
+                          name, version, location=root)
