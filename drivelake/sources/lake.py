@@ -108,3 +108,22 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def inferred_json_types(spark: SparkSession, files: dict[str, list[str]]) -> DataFrame:
+    """Column types that JSON array files imply, without a declared schema.
+
+    One row per (table_name, column_name) with Spark's SQL spelling of the
+    type ('bigint', 'double', 'boolean', 'string', 'array<...>').  Inference
+    is one distributed pass over each table's files; a column that is null
+    everywhere reads as 'string' and an empty array file adds no columns.
+    """
+    rows = []
+    for table, paths in files.items():
+        if not paths:
+            continue
+        schema = spark.read.option("multiLine", True).json(paths).schema
+        rows += [(table, f.name, f.dataType.simpleString()) for f in schema.fields
+                 if f.name != "_corrupt_record"]
+    return spark.createDataFrame(
+        rows, "table_name string, column_name string, data_type string")
