@@ -18,6 +18,7 @@ from drivelake.operators import chains as _chains
 from drivelake.operators.merge import merge_by_key
 from drivelake.operators import gaps as _gaps
 from drivelake.plans import gold as G
+from drivelake.plans import imputation as IMP
 from drivelake.plans import quality as QC
 from drivelake.plans import questions as Q
 from drivelake.plans import publish as P
@@ -368,3 +369,9 @@ def warehouse_publish(spark: SparkSession, data_dir: str, name: str = "drive",
     g = _gold(spark, data_dir)
     return P.publish_gold(spark, {"samples": g.samples, "objects": g.objects()},
                           name, version, location=root)
+
+
+def visibility_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted visibility band for annotations exported without one."""
+    t = Tables(spark, data_dir)
+    return IMP.impute_visibility(t.sample_annotation, t.object_instance, t.category)
