@@ -17,11 +17,8 @@ def test_job_matches_statement(spark, sf001, name):
     assert_same_rows(df, sf001, STATEMENTS[name])
 
 
-@pytest.mark.parametrize("name", ["detections_by_location", "gold_objects", "detections",
-                                  "data_quality_report", "duplicate_tokens",
-                                  "orphan_references"])
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_odd_tables(spark, odd, name):
-    if name not in STATEMENTS:
-        pytest.skip("no statement")
+    """The same on the small tables with nulls, repeated rows and repeated keys."""
     df = getattr(jobs, name)(spark, odd)
     assert_same_rows(df, odd, STATEMENTS[name])
