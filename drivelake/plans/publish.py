@@ -53,6 +53,9 @@ def csv_ready(df: DataFrame) -> DataFrame:
 
 
 CSV_OPTIONS = {"header": "true", "timestampFormat": CSV_TIMESTAMP, "escape": '"'}
+# Reading back: an unquoted empty field is null and a quoted "" the empty
+# string; a null marker that never occurs keeps the two apart.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
 
 
 def export_csv(df: DataFrame, path: str, max_files: int = CSV_MAX_FILES) -> int:
@@ -70,7 +73,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
         T.StructField(f.name, T.StringType() if isinstance(
             f.dataType, (T.ArrayType, T.StructType, T.MapType)) else f.dataType)
         for f in schema.fields])
-    raw = spark.read.schema(text).options(**CSV_OPTIONS).csv(path)
+    raw = spark.read.schema(text).options(**CSV_READ_OPTIONS).csv(path)
     return raw.select(*[
         F.from_json(F.col(f.name), f.dataType).alias(f.name)
         if isinstance(f.dataType, (T.ArrayType, T.StructType, T.MapType)) else F.col(f.name)
