@@ -184,6 +184,11 @@ def detections_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.detections_by_date(_gold(spark, data_dir).detections)
 
 
+def preview_keyframes(spark: SparkSession, data_dir: str, offset: int = 0, count: int = 20
+                      ) -> DataFrame:
+    return Q.preview_rows(_gold(spark, data_dir).samples, offset, count)
+
+
 def keyframe_samples_without_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     g = _gold(spark, data_dir)
     return Q.keyframe_samples_without_detections(g.sample_times, g.objects())

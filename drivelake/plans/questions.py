@@ -270,3 +270,21 @@ def keyframe_samples_without_detections(times: DataFrame, objects: DataFrame) ->
     named = objects.select(F.col("sample_token").alias("_s")).distinct()
     return (times.join(named, F.col("sample_token") == F.col("_s"), "left_anti")
                  .select("sample_token", "location"))
+
+
+PREVIEW_ORDER = ("timestamp_sample_data", "sample_token", "ego_pose_token", "logfile",
+                 "scene_name")
+
+
+def preview_rows(df: DataFrame, offset: int = 0, count: int = 20,
+                 order: tuple[str, ...] = PREVIEW_ORDER) -> DataFrame:
+    """Rows ``offset + 1`` to ``offset + count`` of ``df`` in a stable order, numbered.
+
+    Spark keeps only the first ``offset + count`` rows of each partition
+    (a distributed top-k), so the page is found without sorting the table
+    in one task; the page itself is numbered with a window over its rows.
+    """
+    keys = [F.col(c).asc_nulls_first() for c in order]
+    page = df.orderBy(*keys).offset(offset).limit(count)
+    position = (F.row_number().over(Window.orderBy(*keys)) + offset).cast("int")
+    return page.select(position.alias("position"), *df.columns)
