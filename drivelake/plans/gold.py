@@ -14,11 +14,13 @@ row per sample.
 
 Join plan.  Samples, scenes and logs are joined first (the sample context),
 then the key frames once.  Category and visibility are seeds and are
-broadcast behind a size check; every other join is left to the planner,
-whose adaptive execution splits a skewed partition.  The capture table holds
-a hot sample token (a recorder that got stuck); detections reduce captures to
-``min(timestamp)`` per sample before any join, so that key costs one row per
-task after the map-side partial aggregation.
+broadcast behind a size check; every other join is left to the planner.
+The capture table holds a hot sample token (a recorder that got stuck):
+gold samples join tokens with many key frames without a shuffle, against a
+broadcast of their few context rows (:mod:`drivelake.operators.skew`), and
+detections reduce captures to ``min(timestamp)`` per sample before any
+join, so that key costs one row per task after the map-side partial
+aggregation.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from pyspark.sql import functions as F
 
 from drivelake.functions.columns import local_hour
 from drivelake.operators.broadcast import bounded_broadcast
+from drivelake.operators.skew import HOT_ROWS, hot_key_join
 from drivelake.plans import silver
 
 SAMPLES_COLUMNS = ["sample_token", "logfile", "vehicle", "location", "scene_name",
@@ -54,15 +57,17 @@ def sample_context(sample: DataFrame, scene: DataFrame, log: DataFrame) -> DataF
 
 
 def gold_samples(sample_data: DataFrame, sample: DataFrame, scene: DataFrame,
-                 log: DataFrame) -> DataFrame:
+                 log: DataFrame, hot_rows: int | None = HOT_ROWS) -> DataFrame:
     """One row per key-frame capture with sample, scene and log context.
 
     Inputs are the silver tables.  Inner joins: unmatched or null keys drop
-    and a parent present on several rows multiplies rows.
+    and a parent present on several rows multiplies rows.  Sample tokens
+    with at least ``hot_rows`` key frames are joined without a shuffle (see
+    :func:`drivelake.operators.skew.hot_key_join`); ``None`` turns that off,
+    as streams need.
     """
     ctx = sample_context(sample, scene, log)
-    return (key_frames(sample_data)
-            .join(ctx, F.col("sample_token") == F.col("_sample"))
+    return (hot_key_join(key_frames(sample_data), ctx, "sample_token", "_sample", hot_rows)
             .select(*SAMPLES_COLUMNS))
 
 
@@ -104,15 +109,17 @@ def sample_times(sample_data: DataFrame, sample: DataFrame, scene: DataFrame,
 
 
 def detections(objects: DataFrame, times: DataFrame,
-               zones: dict[str, str] | None = None) -> DataFrame:
+               zones: dict[str, str] | None = None, hot_rows: int | None = HOT_ROWS
+               ) -> DataFrame:
     """Gold objects joined to their sample's place and time.
 
     ``objects`` is :func:`gold_objects` with the point counts carried along,
     ``times`` is :func:`sample_times`.  ``local_hour`` is the hour of
-    ``captured_at`` on the clock of the location's city.
+    ``captured_at`` on the clock of the location's city.  Samples with at
+    least ``hot_rows`` objects are joined without a shuffle.
     """
     t = times.withColumnRenamed("sample_token", "_sample")
-    return (objects.join(t, F.col("sample_token") == F.col("_sample"))
+    return (hot_key_join(objects, t, "sample_token", "_sample", hot_rows)
                    .withColumn("local_hour", local_hour("captured_at", "location", zones))
                    .select(*DETECTIONS_COLUMNS))
 

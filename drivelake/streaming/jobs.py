@@ -67,7 +67,7 @@ def ingest_keyframes(captures: DataFrame, sample: DataFrame, scene: DataFrame, l
     ``captures`` is a stream of exported capture rows; the others are the
     static silver tables.  Output is partitioned by vehicle.
     """
-    rows = G.gold_samples(S.silver_sample_data(captures), sample, scene, log)
+    rows = G.gold_samples(S.silver_sample_data(captures), sample, scene, log, hot_rows=None)
     writer = (rows.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).partitionBy("vehicle"))
     return _start(writer, available_now, out_path)
@@ -90,7 +90,7 @@ def detections_by_location(annotations: DataFrame, instance: DataFrame, category
     """
     objects = G.gold_objects(S.silver_sample_annotation(annotations), instance, category,
                              visibility, ("num_lidar_pts", "num_radar_pts"))
-    det = G.detections(objects, times)
+    det = G.detections(objects, times, hot_rows=None)
     counts = det.groupBy("location").agg(F.count(F.lit(1)).alias("detections"))
     writer = (counts.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint)

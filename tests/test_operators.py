@@ -142,3 +142,15 @@ def test_approx_distinct_instances_within_bound(spark, data_root, folder):
             assert got[loc] == n
         else:
             assert abs(got[loc] - n) <= 0.05 * n
+
+
+def test_hot_key_join_equals_plain_join(spark):
+    from drivelake.operators.skew import hot_key_join
+    big = spark.createDataFrame([("hot", i) for i in range(50)] + [("a", 1), ("b", 2), (None, 3)],
+                                "k string, v int")
+    small = spark.createDataFrame([("hot", "H"), ("hot", "H2"), ("a", "A"), ("c", "C")],
+                                  "sk string, w string")
+    plain = big.join(small, big.k == small.sk)
+    for hot_rows in (None, 10, 1000):
+        split = hot_key_join(big, small, "k", "sk", hot_rows)
+        assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect()))
