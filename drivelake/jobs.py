@@ -278,11 +278,16 @@ def instance_annotation_count_check(spark: SparkSession, data_dir: str) -> DataF
     return QC.instance_annotation_count_check(t.object_instance, t.sample_annotation)
 
 
-def annotation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantined annotations (token, split, reason); see also :func:`store_annotation_checks`."""
+def annotation_quarantine(spark: SparkSession, data_dir: str, root: str | None = None
+                          ) -> DataFrame:
+    """Validate annotations, store valid and quarantined rows, return the quarantine."""
+    root = root or work_folder(spark, "annotation-checks")
     t = Tables(spark, data_dir)
-    return QC.annotation_quarantine(t.sample_annotation, t.scene_sample, t.object_instance,
-                                    t.visibility)[1]
+    checked = QC.annotation_checks(t.sample_annotation, t.scene_sample, t.object_instance,
+                                   t.visibility)
+    path = f"{root.rstrip('/')}/annotation_checks"
+    QC.store_annotation_checks(checked, path)
+    return QC.read_quarantine(spark, path)
 
 
 def annotation_geometry_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from drivelake.plans import gold as G
+from drivelake.plans import quality as QC
 from drivelake.plans import silver as S
 from drivelake.sources import lake
 from drivelake.sources.archives import land_archives
@@ -96,13 +97,22 @@ def refresh_gold(spark: SparkSession, root: str, version: str = lake.DEFAULT_VER
     return out
 
 
+def write_quality_report(spark: SparkSession, root: str, version: str = lake.DEFAULT_VERSION,
+                         splits: tuple[str, ...] = SPLITS) -> int:
+    """Check the bronze sources and store the report beside silver."""
+    raw = {t: lake.read_bronze(spark, root, version, t, splits) for t in SOURCES}
+    return lake.write_counted(QC.data_quality_report(raw),
+                              f"{lake.version_root(root, version)}/silver/reports/data_quality")
+
+
 def full_refresh(spark: SparkSession, archives: list[str], root: str,
                  version: str = lake.DEFAULT_VERSION,
                  on_written: Written | None = None) -> DataFrame:
     """Rebuild every layer of one version from the delivered archives.
 
     Archives are landed in bronze, then the seeds, sources and gold tables are
-    rebuilt, each from the layer below as stored.  Any failure raises.
+    rebuilt, each from the layer below as stored, and the checks of the
+    bronze sources are stored beside silver.  Any failure raises.
     Returns ``layer, table_name, rows_written`` for every silver and gold
     table.
     """
@@ -110,5 +120,6 @@ def full_refresh(spark: SparkSession, archives: list[str], root: str,
     report = []
     report += refresh_seeds(spark, root, version, on_written)
     report += refresh_sources(spark, root, version, on_written=on_written)
+    write_quality_report(spark, root, version)
     report += refresh_gold(spark, root, version, on_written)
     return spark.createDataFrame(report, REPORT)

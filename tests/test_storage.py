@@ -158,3 +158,17 @@ def test_warehouse_republish_replaces(spark, sf0001, scratch):
                                                                    root=scratch).collect()}
     assert first == again
     assert first["samples"] == jobs.gold_samples(spark, sf0001).count()
+
+
+def test_annotation_checks_store_valid_and_quarantined(spark, odd, scratch):
+    from drivelake.plans import quality as QC
+    t = TB.Tables(spark, odd)
+    checked = QC.annotation_checks(t.sample_annotation, t.scene_sample, t.object_instance,
+                                   t.visibility)
+    path = os.path.join(scratch, "checks")
+    counts = QC.store_annotation_checks(checked, path)
+    assert sum(counts.values()) == t.sample_annotation.count()
+    valid = QC.read_valid(spark, path, t.sample_annotation.columns)
+    bad = QC.read_quarantine(spark, path)
+    assert valid.count() + bad.count() == t.sample_annotation.count()
+    assert valid.exceptAll(t.sample_annotation).count() == 0
