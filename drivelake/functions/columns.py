@@ -97,3 +97,8 @@ def words(text: str | Column) -> Column:
 def json_array_text(values: str | Column) -> Column:
     """Compact JSON text of an array: '[1.5,2.0]'; null stays null."""
     return F.to_json(_col(values))
+
+
+def json_array_values(text: str | Column, element: str = "double") -> Column:
+    """JSON array text back to an array column (the inverse of :func:`json_array_text`)."""
+    return F.from_json(_col(text), f"array<{element}>")

@@ -127,3 +127,20 @@ def inferred_json_types(spark: SparkSession, files: dict[str, list[str]]) -> Dat
                  if f.name != "_corrupt_record"]
     return spark.createDataFrame(
         rows, "table_name string, column_name string, data_type string")
+
+
+def bronze_inventory(spark: SparkSession, root: str, version: str = DEFAULT_VERSION
+                     ) -> DataFrame:
+    """Landed export files per split and entity, from a listing of bronze storage.
+
+    Only file paths and lengths are read (the ``binaryFile`` source skips
+    file contents that are not selected).
+    """
+    pattern = f"{version_root(root, version)}/bronze/*/*/*.json"
+    files = spark.read.format("binaryFile").load(pattern).select("path", "length")
+    name = F.element_at(F.split("path", "/"), -1)
+    folder = F.element_at(F.split("path", "/"), -2)
+    return (files.groupBy(F.regexp_extract(folder, r"^[^-]*-(.*)$", 1).alias("split"),
+                          F.substring_index(name, ".", 1).alias("entity"))
+                 .agg(F.count(F.lit(1)).alias("files"),
+                      F.sum("length").cast("bigint").alias("total_bytes")))

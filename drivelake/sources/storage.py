@@ -83,7 +83,7 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                   fmt: str = "parquet", options: dict[str, str] | None = None,
-                  rebalance: bool = True) -> str:
+                  rebalance: bool = True, partitions: int | None = None) -> str:
     """Write ``df`` as the table at ``path``, replacing any earlier copy.
 
     The rows are written to a staging folder beside the table first.  Only
@@ -91,13 +91,20 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     folder renamed into place, so a reader sees the old table or the new one,
     never a half-written one, and a stopped run leaves the old copy readable.
     A rerun writes a new staging folder of its own.
+
+    ``partitions`` asks for exactly that many write tasks (a shuffle);
+    otherwise a ``rebalance`` hint lets adaptive execution size them and
+    split skewed partition values.
     """
     spark = df.sparkSession
     fs = FileSystem(spark, path)
     run = uuid.uuid4().hex[:12]
     staging = f"{path.rstrip('/')}.staging-{run}"
     out = df
-    if rebalance:
+    if partitions:
+        out = df.repartition(partitions, *partition_by) if partition_by else df.repartition(
+            partitions)
+    elif rebalance:
         # Let AQE size the write tasks; by partition column so that one
         # folder is not written by every task.
         out = df.hint("rebalance", *partition_by) if partition_by else df.hint("rebalance")

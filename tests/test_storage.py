@@ -172,3 +172,28 @@ def test_annotation_checks_store_valid_and_quarantined(spark, odd, scratch):
     bad = QC.read_quarantine(spark, path)
     assert valid.count() + bad.count() == t.sample_annotation.count()
     assert valid.exceptAll(t.sample_annotation).count() == 0
+
+
+def test_bronze_inventory_counts_landed_files(spark, scratch):
+    folder = os.path.join(scratch, "v1", "bronze", "v1-test_meta", "v1-test")
+    os.makedirs(folder)
+    for name, data in (("log.00000.json", b"[]"), ("log.00001.json", b"[ ]"),
+                       ("scene.json", b"[{}]")):
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(data)
+    got = {(r.split, r.entity): (r.files, r.total_bytes)
+           for r in lake.bronze_inventory(spark, scratch, "v1").collect()}
+    assert got == {("test", "log"): (2, 5), ("test", "scene"): (1, 4)}
+
+
+def test_geometry_text_parses_back(spark, odd):
+    from drivelake.functions.columns import json_array_values
+    from drivelake.plans import quality as QC
+    ann = TB.Tables(spark, odd).sample_annotation
+    text = QC.annotation_geometry_text(ann)
+    back = text.select("token", json_array_values("translation_text").alias("translation"),
+                       json_array_values("size_text").alias("size"),
+                       json_array_values("rotation_text").alias("rotation"))
+    orig = ann.select("token", "translation", "size", "rotation")
+    assert back.exceptAll(orig).count() == 0 and orig.exceptAll(back).count() == 0
+    assert text.where(F.col("translation_text").contains(" ")).count() == 0
