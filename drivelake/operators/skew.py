@@ -32,19 +32,26 @@ def hot_keys(big: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> DataFrame:
 
 
 def hot_key_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
-                 hot_rows: int | None = HOT_ROWS, max_hot_keys: int = MAX_HOT_KEYS
-                 ) -> DataFrame:
+                 hot_rows: int | None = HOT_ROWS, max_hot_keys: int = MAX_HOT_KEYS,
+                 counted: DataFrame | None = None) -> DataFrame:
     """Inner join ``big`` to ``small`` on ``big_key = small_key``, hot keys split off.
 
-    With ``hot_rows=None`` this is a plain join (for streams, where the key
-    counts are not known in advance).
+    Keys are counted on ``counted`` (default ``big``): any frame holding at
+    least the rows of ``big`` per key, such as the table ``big`` was built
+    from, which is cheaper to scan.  With no hot key this is a plain join;
+    ``hot_rows=None`` always makes it one (for streams, where the key counts
+    are not known in advance).
     """
     cond = F.col(big_key) == F.col(small_key)
     if hot_rows is None:
         return big.join(small, cond)
     # The hot keys and their parent rows are few; they are stored once in the
     # checkpoint folder so that the size checks and the join read them cheaply.
-    hot = bounded_broadcast(cut_lineage(hot_keys(big, big_key, hot_rows)), max_hot_keys)
+    hot = cut_lineage(hot_keys(counted if counted is not None else big, big_key, hot_rows))
+    n_hot = hot.count()
+    if n_hot == 0:
+        return big.join(small, cond)
+    hot = F.broadcast(hot) if n_hot <= max_hot_keys else hot
     on_hot = F.col(big_key) == F.col("_hot")
     big_hot = big.join(hot, on_hot, "left_semi")
     big_cold = big.join(hot, on_hot, "left_anti")

@@ -109,17 +109,20 @@ def sample_times(sample_data: DataFrame, sample: DataFrame, scene: DataFrame,
 
 
 def detections(objects: DataFrame, times: DataFrame,
-               zones: dict[str, str] | None = None, hot_rows: int | None = HOT_ROWS
-               ) -> DataFrame:
+               zones: dict[str, str] | None = None, hot_rows: int | None = HOT_ROWS,
+               annotations: DataFrame | None = None) -> DataFrame:
     """Gold objects joined to their sample's place and time.
 
     ``objects`` is :func:`gold_objects` with the point counts carried along,
     ``times`` is :func:`sample_times`.  ``local_hour`` is the hour of
     ``captured_at`` on the clock of the location's city.  Samples with at
-    least ``hot_rows`` objects are joined without a shuffle.
+    least ``hot_rows`` objects are joined without a shuffle; their keys are
+    counted on ``annotations`` when given (the annotation table the objects
+    come from, cheaper to scan than the joined objects).
     """
     t = times.withColumnRenamed("sample_token", "_sample")
-    return (hot_key_join(objects, t, "sample_token", "_sample", hot_rows)
+    counted = annotations.select("sample_token") if annotations is not None else None
+    return (hot_key_join(objects, t, "sample_token", "_sample", hot_rows, counted=counted)
                    .withColumn("local_hour", local_hour("captured_at", "location", zones))
                    .select(*DETECTIONS_COLUMNS))
 
@@ -184,4 +187,4 @@ class Gold:
     @property
     def detections(self) -> DataFrame:
         return detections(self.objects(("num_lidar_pts", "num_radar_pts")),
-                          self.sample_times, self.zones)
+                          self.sample_times, self.zones, annotations=self.t.sample_annotation)

@@ -22,3 +22,15 @@ def test_odd_tables(spark, odd, name):
     """The same on the small tables with nulls, repeated rows and repeated keys."""
     df = getattr(jobs, name)(spark, odd)
     assert_same_rows(df, odd, STATEMENTS[name])
+
+
+def test_hot_key_path_gives_the_same_gold_tables(spark, sf001):
+    """With a low threshold the stuck recorder's sample takes the broadcast path."""
+    from drivelake.plans import gold as G
+    from drivelake.sources.tables import Tables
+    g = G.Gold(Tables(spark, sf001))
+    samples = G.gold_samples(g.sample_data, g.sample, g.scene, g.log, hot_rows=100)
+    assert_same_rows(samples, sf001, STATEMENTS["gold_samples"])
+    det = G.detections(g.objects(("num_lidar_pts", "num_radar_pts")), g.sample_times,
+                       hot_rows=5, annotations=g.t.sample_annotation)
+    assert_same_rows(det, sf001, STATEMENTS["detections"])
