@@ -385,3 +385,14 @@ def visibility_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted visibility band for annotations exported without one."""
     t = Tables(spark, data_dir)
     return IMP.impute_visibility(t.sample_annotation, t.object_instance, t.category)
+
+
+def sensor_channel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of key-frame samples holding a key frame of each sensor channel."""
+    return QC.sensor_channel_coverage(Tables(spark, data_dir).sample_data)
+
+
+def scene_location_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scenes and first/last key frame per location and local day."""
+    g = _gold(spark, data_dir)
+    return Q.scene_location_timeline(g.samples, g.sample)

@@ -46,6 +46,21 @@ def captures_by_channel(sample_data: DataFrame) -> DataFrame:
                           F.count_if("_kf").alias("key_frames")))
 
 
+def sensor_channel_coverage(sample_data: DataFrame) -> DataFrame:
+    """Share of key-frame samples that have a key frame from each sensor channel.
+
+    A channel below 1.0 misses key frames in some samples, which then cannot
+    be used to test that sensor.  Distinct (channel, sample) pairs are formed
+    first, so a sample with many captures counts once per channel.
+    """
+    kf = sample_data.where(_flag(F.col("is_key_frame")) & F.col("sample_token").isNotNull())
+    pairs = kf.select(capture_channel("filename").alias("channel"), "sample_token").distinct()
+    total = kf.select("sample_token").distinct().agg(F.count(F.lit(1))).scalar()
+    per_channel = pairs.groupBy("channel").agg(F.count(F.lit(1)).alias("samples"))
+    return per_channel.select("channel", "samples", total.alias("key_frame_samples"),
+                              (F.col("samples") / total).alias("coverage"))
+
+
 def capture_rate_by_sensor(sample_data: DataFrame) -> DataFrame:
     """Captures, key frames, time span and mean interval per calibrated sensor."""
     per_token = (sample_data

@@ -261,6 +261,26 @@ def detections_by_date(det: DataFrame, zones: dict[str, str] | None = None) -> D
                .groupBy("location", "local_date").agg(_count()))
 
 
+def scene_location_timeline(samples: DataFrame, sample_scene: DataFrame,
+                            zones: dict[str, str] | None = None) -> DataFrame:
+    """Per location and local day: scenes recorded and the first and last key frame.
+
+    ``samples`` is gold samples, ``sample_scene`` the silver samples (token,
+    scene_token).  Helps plan revisits: which days of which zone are covered.
+    """
+    scenes = sample_scene.select(F.col("token").alias("_s"), "scene_token").distinct()
+    days = (samples.withColumn("local_date",
+                               local_date("timestamp_sample_data", "location", zones))
+                   .groupBy("sample_token", "location", "local_date")
+                   .agg(F.min("timestamp_sample_data").alias("_first"),
+                        F.max("timestamp_sample_data").alias("_last")))
+    joined = days.join(scenes, F.col("sample_token") == F.col("_s"))
+    return (joined.groupBy("location", "local_date")
+                  .agg(F.count_distinct("scene_token").alias("scenes"),
+                       F.min("_first").alias("first_capture"),
+                       F.max("_last").alias("last_capture")))
+
+
 def keyframe_samples_without_detections(times: DataFrame, objects: DataFrame) -> DataFrame:
     """Key-frame samples (with location) that no gold object row names.
 
