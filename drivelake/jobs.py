@@ -86,11 +86,11 @@ def detections(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- questions ------------------------------------------------------------------
 
 def detections_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.detections_by_location(_gold(spark, data_dir).detections)
+    return Q.detections_by_location(_gold(spark, data_dir).detection_parts)
 
 
 def detections_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.detections_by_hour(_gold(spark, data_dir).detections)
+    return Q.detections_by_hour(_gold(spark, data_dir).detection_parts)
 
 
 def detections_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,19 +98,19 @@ def detections_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bicycles_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.bicycles_by_location(_gold(spark, data_dir).detections)
+    return Q.bicycles_by_location(_gold(spark, data_dir).detection_parts)
 
 
 def bicycles_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.bicycles_by_hour(_gold(spark, data_dir).detections)
+    return Q.bicycles_by_hour(_gold(spark, data_dir).detection_parts)
 
 
 def visibility_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.visibility_by_location(_gold(spark, data_dir).detections)
+    return Q.visibility_by_location(_gold(spark, data_dir).detection_parts)
 
 
 def visibility_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.visibility_by_hour(_gold(spark, data_dir).detections)
+    return Q.visibility_by_hour(_gold(spark, data_dir).detection_parts)
 
 
 def visibility_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,43 +118,43 @@ def visibility_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mismatches_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.mismatches_by_location(_gold(spark, data_dir).detections)
+    return Q.mismatches_by_location(_gold(spark, data_dir).detection_parts)
 
 
 def mismatches_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.mismatches_by_hour(_gold(spark, data_dir).detections)
+    return Q.mismatches_by_hour(_gold(spark, data_dir).detection_parts)
 
 
 def mismatches_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.mismatches_by_class(_gold(spark, data_dir).detections)
+    return Q.mismatches_by_class(_gold(spark, data_dir).detection_parts)
 
 
 def unseen_objects_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.unseen_objects_by_location(_gold(spark, data_dir).detections)
+    return Q.unseen_objects_by_location(_gold(spark, data_dir).detection_parts)
 
 
 def detections_by_location_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.detections_by_location_hour(_gold(spark, data_dir).detections)
+    return Q.detections_by_location_hour(_gold(spark, data_dir).detection_parts)
 
 
 def detections_by_city_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.detections_by_city_zone(_gold(spark, data_dir).detections)
+    return Q.detections_by_city_zone(_gold(spark, data_dir).detection_parts)
 
 
 def class_share_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.class_share_by_location(_gold(spark, data_dir).detections)
+    return Q.class_share_by_location(_gold(spark, data_dir).detection_parts)
 
 
 def top_classes_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.top_classes_per_location(_gold(spark, data_dir).detections)
+    return Q.top_classes_per_location(_gold(spark, data_dir).detection_parts)
 
 
 def visibility_band_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.visibility_band_distribution(_gold(spark, data_dir).detections)
+    return Q.visibility_band_distribution(_gold(spark, data_dir).detection_parts)
 
 
 def lidar_points_percentiles_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.lidar_points_percentiles_by_class(_gold(spark, data_dir).detections)
+    return Q.lidar_points_percentiles_by_class(_gold(spark, data_dir).detection_parts)
 
 
 def approx_distinct_instances_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,12 +164,12 @@ def approx_distinct_instances_by_location(spark: SparkSession, data_dir: str) ->
 
 
 def crowded_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.crowded_samples(_gold(spark, data_dir).detections)
+    return Q.crowded_samples(_gold(spark, data_dir).detection_parts)
 
 
 def scene_density_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     g = _gold(spark, data_dir)
-    return Q.scene_density_ranking(g.detections, g.t.scene_sample)
+    return Q.scene_density_ranking(g.detection_parts, g.t.scene_sample)
 
 
 def class_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,11 +177,11 @@ def class_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lidar_points_by_visibility(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.lidar_points_by_visibility(_gold(spark, data_dir).detections)
+    return Q.lidar_points_by_visibility(_gold(spark, data_dir).detection_parts)
 
 
 def detections_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.detections_by_date(_gold(spark, data_dir).detections)
+    return Q.detections_by_date(_gold(spark, data_dir).detection_parts)
 
 
 def preview_keyframes(spark: SparkSession, data_dir: str, offset: int = 0, count: int = 20

@@ -28,7 +28,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drivelake.functions.columns import local_hour
+from drivelake.functions.columns import local_date, local_hour, location_city, location_zone
 from drivelake.operators.broadcast import bounded_broadcast
 from drivelake.operators.skew import HOT_ROWS, hot_key_join
 from drivelake.plans import silver
@@ -127,6 +127,67 @@ def detections(objects: DataFrame, times: DataFrame,
                    .select(*DETECTIONS_COLUMNS))
 
 
+# Columns of a detection that come from its sample rather than its object.
+TIME_KEYS = ("location", "captured_at", "local_hour", "local_date", "city", "zone")
+
+
+def with_time_columns(df: DataFrame, keys, zones: dict[str, str] | None = None) -> DataFrame:
+    """Add the derived sample columns among ``keys`` that ``df`` lacks.
+
+    ``df`` has ``location`` and ``captured_at``; ``local_hour``,
+    ``local_date``, ``city`` and ``zone`` are computed from them.
+    """
+    derived = {
+        "local_hour": lambda: local_hour("captured_at", "location", zones),
+        "local_date": lambda: local_date("captured_at", "location", zones),
+        "city": lambda: location_city("location"),
+        "zone": lambda: location_zone("location"),
+    }
+    add = {k: derived[k]() for k in keys if k in derived and k not in df.columns}
+    return df.withColumns(add) if add else df
+
+
+class DetectionParts:
+    """Detections kept as their two parts: gold objects and per-sample times.
+
+    Questions that group detections by a few keys ask for :meth:`parts`:
+    the objects are first aggregated per sample (and the object-side keys),
+    so the join to the sample times carries about one row per sample instead
+    of one per object, and a sample holding a third of all objects becomes a
+    few rows after the map-side partial aggregation.  :meth:`rows` gives the
+    full detection rows for questions that need each value.
+    """
+
+    def __init__(self, objects: DataFrame, times: DataFrame,
+                 zones: dict[str, str] | None = None, annotations: DataFrame | None = None):
+        self.objects = objects
+        self.times = times
+        self.zones = zones
+        self.annotations = annotations
+
+    def rows(self) -> DataFrame:
+        return detections(self.objects, self.times, self.zones, annotations=self.annotations)
+
+    def where_objects(self, condition) -> "DetectionParts":
+        """Keep detections whose object satisfies ``condition`` (object columns only)."""
+        return DetectionParts(self.objects.where(condition), self.times, self.zones,
+                              self.annotations)
+
+    def parts(self, keys: list[str], partials: dict) -> DataFrame:
+        """Rows of ``keys`` and per-group partial sums of the row-level ``partials``.
+
+        Summing each partial over the rows of a final group gives the sum of
+        the row-level expression over that group's detections.
+        """
+        obj_keys = [k for k in keys if k not in TIME_KEYS and k != "sample_token"]
+        pre = (self.objects.groupBy("sample_token", *obj_keys)
+               .agg(*[F.sum(e).alias(n) for n, e in partials.items()]))
+        t = with_time_columns(self.times, keys, self.zones).withColumnRenamed(
+            "sample_token", "_sample")
+        return (pre.join(t, F.col("sample_token") == F.col("_sample"))
+                   .select(*keys, *partials.keys()))
+
+
 class Gold:
     """Silver and gold tables of one export, built lazily from its tables.
 
@@ -184,6 +245,11 @@ class Gold:
     def sample_times(self) -> DataFrame:
         return sample_times(self.sample_data, self.sample, self.scene, self.log)
 
+    @property
+    def detection_parts(self) -> DetectionParts:
+        return DetectionParts(self.objects(("num_lidar_pts", "num_radar_pts")),
+                              self.sample_times, self.zones, self.t.sample_annotation)
+
     @property
     def detections(self) -> DataFrame:
         return detections(self.objects(("num_lidar_pts", "num_radar_pts")),

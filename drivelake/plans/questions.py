@@ -1,7 +1,10 @@
 """Test-planning questions answered from the gold tables.
 
 A *detection* is one row of :func:`drivelake.plans.gold.detections` (a gold
-object with its sample's place and time).  Unless said otherwise every
+object with its sample's place and time).  Questions take detections either
+as those rows or as :class:`drivelake.plans.gold.DetectionParts`, from which
+they aggregate the objects per sample before the join to the sample times
+(eager aggregation): the join then carries about one row per sample.  Unless said otherwise every
 function returns all groups with a competition rank; the answer to the
 question is ``rank = 1`` and a top-k is ``rank <= k``.  Groups with a null
 key are groups like any other.
@@ -18,7 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from drivelake.functions.columns import local_date, location_city, location_zone
+from drivelake.functions.columns import local_date
+from drivelake.plans.gold import DetectionParts, with_time_columns
 from drivelake.operators.ranking import rank_rows, top_k_with_ties
 from drivelake.operators.rollup import leveled_rollup
 
@@ -29,11 +33,6 @@ def _count() -> Column:
     return F.count(F.lit(1)).alias("detections")
 
 
-def _mean_visibility() -> Column:
-    total = F.sum(F.col("lower_visibility") + F.col("higher_visibility"))
-    return (total.cast("double") / (2 * F.count(F.lit(1)))).alias("mean_visibility")
-
-
 def _positive(c: str) -> Column:
     return F.coalesce(F.col(c) > 0, F.lit(False))
 
@@ -48,16 +47,60 @@ def is_unseen() -> Column:
     return ~_positive("num_lidar_pts") & ~_positive("num_radar_pts")
 
 
-def count_by(det: DataFrame, *keys: str) -> DataFrame:
+# Row-level expressions whose sums over a group give the group's aggregates.
+def one() -> Column:
+    return F.lit(1).cast("bigint")
+
+
+def flag(predicate: Column) -> Column:
+    return F.when(predicate, 1).otherwise(0).cast("bigint")
+
+
+def band_sum() -> Column:
+    return (F.col("lower_visibility") + F.col("higher_visibility")).cast("bigint")
+
+
+class DetectionRows:
+    """Detections given as full rows; the counterpart of :class:`DetectionParts`."""
+
+    def __init__(self, df: DataFrame, zones: dict[str, str] | None = None):
+        self.df = df
+        self.zones = zones
+
+    def rows(self) -> DataFrame:
+        return self.df
+
+    def where_objects(self, condition) -> "DetectionRows":
+        return DetectionRows(self.df.where(condition), self.zones)
+
+    def parts(self, keys: list[str], partials: dict) -> DataFrame:
+        df = with_time_columns(self.df, keys, self.zones)
+        return df.select(*keys, *[e.alias(n) for n, e in partials.items()])
+
+
+Detections = DetectionParts | DetectionRows | DataFrame
+
+
+def _source(det: Detections) -> DetectionParts | DetectionRows:
+    return det if isinstance(det, (DetectionParts, DetectionRows)) else DetectionRows(det)
+
+
+def summed(det: Detections, keys: list[str], partials: dict) -> DataFrame:
+    """``keys`` and the sum of each row-level partial over the group's detections."""
+    p = _source(det).parts(keys, partials)
+    return p.groupBy(*keys).agg(*[F.sum(n).alias(n) for n in partials])
+
+
+def count_by(det: Detections, *keys: str) -> DataFrame:
     """Detections per group of ``keys``, ranked from most."""
-    return rank_rows(det.groupBy(*keys).agg(_count()), "detections")
+    return rank_rows(summed(det, list(keys), {"detections": one()}), "detections")
 
 
-def detections_by_location(det: DataFrame) -> DataFrame:
+def detections_by_location(det: Detections) -> DataFrame:
     return count_by(det, "location").select("location", "detections", "rank")
 
 
-def detections_by_hour(det: DataFrame) -> DataFrame:
+def detections_by_hour(det: Detections) -> DataFrame:
     return count_by(det, "local_hour").select("local_hour", "detections", "rank")
 
 
@@ -67,31 +110,33 @@ def detections_by_class(objects: DataFrame) -> DataFrame:
         "category", "object", "detections", "rank")
 
 
-def class_detections(det: DataFrame, category: str = BICYCLE) -> DataFrame:
+def class_detections(det: Detections, category: str = BICYCLE):
     """Detections of one exact class (case-sensitive full name)."""
-    return det.where(F.col("category") == F.lit(category))
+    return _source(det).where_objects(F.col("category") == F.lit(category))
 
 
-def bicycles_by_location(det: DataFrame, category: str = BICYCLE) -> DataFrame:
+def bicycles_by_location(det: Detections, category: str = BICYCLE) -> DataFrame:
     return detections_by_location(class_detections(det, category))
 
 
-def bicycles_by_hour(det: DataFrame, category: str = BICYCLE) -> DataFrame:
+def bicycles_by_hour(det: Detections, category: str = BICYCLE) -> DataFrame:
     return detections_by_hour(class_detections(det, category))
 
 
-def visibility_by(det: DataFrame, key: str) -> DataFrame:
+def visibility_by(det: Detections, key: str) -> DataFrame:
     """Mean visibility band midpoint per group, ranked from lowest."""
-    agg = det.groupBy(key).agg(_mean_visibility(), _count())
+    agg = summed(det, [key], {"detections": one(), "_bands": band_sum()})
+    agg = agg.withColumn("mean_visibility",
+                         F.col("_bands").cast("double") / (2 * F.col("detections")))
     return rank_rows(agg, "mean_visibility", descending=False).select(
         key, "mean_visibility", "detections", "rank")
 
 
-def visibility_by_location(det: DataFrame) -> DataFrame:
+def visibility_by_location(det: Detections) -> DataFrame:
     return visibility_by(det, "location")
 
 
-def visibility_by_hour(det: DataFrame) -> DataFrame:
+def visibility_by_hour(det: Detections) -> DataFrame:
     return visibility_by(det, "local_hour")
 
 
@@ -99,78 +144,77 @@ def visibility_by_class(objects: DataFrame) -> DataFrame:
     return visibility_by(objects, "category")
 
 
-def mismatches_by(det: DataFrame, key: str, predicate: Column | None = None) -> DataFrame:
+def mismatches_by(det: Detections, key: str, predicate: Column | None = None) -> DataFrame:
     """Sensor mismatches per group, ranked from most mismatches."""
     pred = is_mismatch() if predicate is None else predicate
-    agg = det.groupBy(key).agg(
-        F.count_if(pred).alias("mismatches"), _count())
+    agg = summed(det, [key], {"mismatches": flag(pred), "detections": one()})
     agg = agg.withColumn("mismatch_rate", F.col("mismatches") / F.col("detections"))
     return rank_rows(agg, "mismatches").select(
         key, "mismatches", "detections", "mismatch_rate", "rank")
 
 
-def mismatches_by_location(det: DataFrame, predicate: Column | None = None) -> DataFrame:
+def mismatches_by_location(det: Detections, predicate: Column | None = None) -> DataFrame:
     return mismatches_by(det, "location", predicate)
 
 
-def mismatches_by_hour(det: DataFrame, predicate: Column | None = None) -> DataFrame:
+def mismatches_by_hour(det: Detections, predicate: Column | None = None) -> DataFrame:
     return mismatches_by(det, "local_hour", predicate)
 
 
-def mismatches_by_class(det: DataFrame, predicate: Column | None = None) -> DataFrame:
+def mismatches_by_class(det: Detections, predicate: Column | None = None) -> DataFrame:
     return mismatches_by(det, "category", predicate)
 
 
-def unseen_objects_by_location(det: DataFrame) -> DataFrame:
+def unseen_objects_by_location(det: Detections) -> DataFrame:
     """Objects with no lidar and no radar points, per location, ranked by rate."""
-    agg = det.groupBy("location").agg(F.count_if(is_unseen()).alias("unseen"), _count())
+    agg = summed(det, ["location"], {"unseen": flag(is_unseen()), "detections": one()})
     agg = agg.withColumn("unseen_rate", F.col("unseen") / F.col("detections"))
     return rank_rows(agg, "unseen_rate").select(
         "location", "unseen", "detections", "unseen_rate", "rank")
 
 
-def detections_by_location_hour(det: DataFrame) -> DataFrame:
+def detections_by_location_hour(det: Detections) -> DataFrame:
     """Location x local hour grid with per-location subtotals and a grand total."""
-    return leveled_rollup(det, "location", "local_hour", {"detections": F.count(F.lit(1))})
+    p = _source(det).parts(["location", "local_hour"], {"_n": one()})
+    return leveled_rollup(p, "location", "local_hour", {"detections": F.sum("_n")})
 
 
-def detections_by_city_zone(det: DataFrame) -> DataFrame:
+def detections_by_city_zone(det: Detections) -> DataFrame:
     """Detections rolled up from zone to city to a grand total."""
-    cz = det.select(location_city("location").alias("city"),
-                    location_zone("location").alias("zone"))
-    return leveled_rollup(cz, "city", "zone", {"detections": F.count(F.lit(1))})
+    p = _source(det).parts(["city", "zone"], {"_n": one()})
+    return leveled_rollup(p, "city", "zone", {"detections": F.sum("_n")})
 
 
-def class_share_by_location(det: DataFrame) -> DataFrame:
+def class_share_by_location(det: Detections) -> DataFrame:
     """Detections per class in each location, its share and rank in the location."""
-    agg = det.groupBy("location", "category").agg(_count())
+    agg = summed(det, ["location", "category"], {"detections": one()})
     per_loc = Window.partitionBy("location")
     agg = agg.withColumn("share", F.col("detections") / F.sum("detections").over(per_loc))
     return rank_rows(agg, "detections", partition_by=["location"]).select(
         "location", "category", "detections", "share", "rank")
 
 
-def top_classes_per_location(det: DataFrame, k: int = 3) -> DataFrame:
+def top_classes_per_location(det: Detections, k: int = 3) -> DataFrame:
     """The k most detected classes of each location, ties at the cut included."""
     return (class_share_by_location(det).where(F.col("rank") <= k)
             .select("location", "category", "detections", "rank"))
 
 
-def visibility_band_distribution(det: DataFrame) -> DataFrame:
+def visibility_band_distribution(det: Detections) -> DataFrame:
     """Detections per visibility band in each location and the band's share."""
-    agg = det.groupBy("location", "lower_visibility", "higher_visibility").agg(_count())
+    agg = summed(det, ["location", "lower_visibility", "higher_visibility"], {"detections": one()})
     per_loc = Window.partitionBy("location")
     return agg.withColumn("share", F.col("detections") / F.sum("detections").over(per_loc))
 
 
-def lidar_points_percentiles_by_class(det: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def lidar_points_percentiles_by_class(det: Detections, accuracy: int = 10_000) -> DataFrame:
     """Approximate p50, p90 and p99 of lidar points per class, with exact n.
 
     ``percentile_approx`` keeps a mergeable quantile summary per class, so a
     class holding most rows is summarised in parallel; its rank error is at
     most ``1 / accuracy``.
     """
-    pts = det.where(F.col("num_lidar_pts").isNotNull())
+    pts = _source(det).rows().where(F.col("num_lidar_pts").isNotNull())
     q = F.percentile_approx("num_lidar_pts", [0.5, 0.9, 0.99], accuracy)
     agg = pts.groupBy("category").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return agg.select(
@@ -203,17 +247,18 @@ def approx_distinct_instances_by_location(sample_annotation: DataFrame, sample:
                         .alias("instances")))
 
 
-def crowded_samples(det: DataFrame, k: int = 20) -> DataFrame:
+def crowded_samples(det: Detections, k: int = 20) -> DataFrame:
     """Samples with the most detections, rank at most k (ties at the cut kept)."""
-    agg = det.groupBy("sample_token", "location", "captured_at", "local_hour").agg(_count())
+    agg = summed(det, ["sample_token", "location", "captured_at", "local_hour"],
+                 {"detections": one()})
     return top_k_with_ties(agg, "detections", k).select(
         "sample_token", "location", "captured_at", "local_hour", "detections", "rank")
 
 
-def scene_density_ranking(det: DataFrame, scene_sample: DataFrame, k: int = 20) -> DataFrame:
+def scene_density_ranking(det: Detections, scene_sample: DataFrame, k: int = 20) -> DataFrame:
     """Scenes by detections per key-frame sample, rank at most k."""
     pairs = scene_sample.select(F.col("token").alias("_sample"), "scene_token").distinct()
-    per_sample = det.groupBy("sample_token").agg(_count())
+    per_sample = summed(det, ["sample_token"], {"detections": one()})
     joined = per_sample.join(pairs, F.col("sample_token") == F.col("_sample"))
     agg = joined.groupBy("scene_token").agg(
         F.count(F.lit(1)).alias("samples"), F.sum("detections").alias("detections"))
@@ -246,19 +291,25 @@ def class_cooccurrence(objects: DataFrame) -> DataFrame:
                     .agg(F.sum("n").alias("samples")))
 
 
-def lidar_points_by_visibility(det: DataFrame) -> DataFrame:
+def lidar_points_by_visibility(det: Detections) -> DataFrame:
     """Mean lidar and radar points per visibility band, and the share with no lidar."""
-    return det.groupBy("lower_visibility", "higher_visibility").agg(
-        _count(),
-        F.avg("num_lidar_pts").cast("double").alias("mean_lidar_pts"),
-        F.avg("num_radar_pts").cast("double").alias("mean_radar_pts"),
-        (F.count_if(F.col("num_lidar_pts") == 0) / F.count(F.lit(1))).alias("zero_lidar_share"))
+    agg = summed(det, ["lower_visibility", "higher_visibility"], {
+        "detections": one(),
+        "_lidar": F.col("num_lidar_pts").cast("bigint"),
+        "_lidar_n": flag(F.col("num_lidar_pts").isNotNull()),
+        "_radar": F.col("num_radar_pts").cast("bigint"),
+        "_radar_n": flag(F.col("num_radar_pts").isNotNull()),
+        "_zero": flag(F.col("num_lidar_pts") == 0)})
+    return agg.select(
+        "lower_visibility", "higher_visibility", "detections",
+        F.try_divide(F.col("_lidar").cast("double"), F.col("_lidar_n")).alias("mean_lidar_pts"),
+        F.try_divide(F.col("_radar").cast("double"), F.col("_radar_n")).alias("mean_radar_pts"),
+        (F.col("_zero") / F.col("detections")).alias("zero_lidar_share"))
 
 
-def detections_by_date(det: DataFrame, zones: dict[str, str] | None = None) -> DataFrame:
+def detections_by_date(det: Detections) -> DataFrame:
     """Detections per location and local calendar day of the city."""
-    return (det.withColumn("local_date", local_date("captured_at", "location", zones))
-               .groupBy("location", "local_date").agg(_count()))
+    return summed(det, ["location", "local_date"], {"detections": one()})
 
 
 def scene_location_timeline(samples: DataFrame, sample_scene: DataFrame,

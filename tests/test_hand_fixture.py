@@ -79,3 +79,19 @@ def test_counts_sum_to_detections(g):
     total = det.count()
     assert sum(r.detections for r in Q.detections_by_location(det).collect()) == total
     assert sum(r.detections for r in Q.detections_by_hour(det).collect()) == total
+
+
+@pytest.mark.parametrize("question", [
+    "detections_by_location", "detections_by_hour", "bicycles_by_location", "bicycles_by_hour",
+    "visibility_by_location", "visibility_by_hour", "mismatches_by_location",
+    "mismatches_by_hour", "mismatches_by_class", "unseen_objects_by_location",
+    "detections_by_location_hour", "detections_by_city_zone", "class_share_by_location",
+    "top_classes_per_location", "visibility_band_distribution", "crowded_samples",
+    "lidar_points_by_visibility", "detections_by_date", "lidar_points_percentiles_by_class"])
+def test_aggregating_per_sample_first_changes_nothing(g, question):
+    fn = getattr(Q, question)
+    by_parts = fn(g.detection_parts)
+    by_rows = fn(g.detections)
+    assert by_parts.columns == by_rows.columns
+    assert sorted(map(tuple, by_parts.collect()), key=repr) == sorted(
+        map(tuple, by_rows.collect()), key=repr)
