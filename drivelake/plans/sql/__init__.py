@@ -26,7 +26,7 @@ def statement(name: str) -> str:
     return f"{head}\n{body}"
 
 
-def reference_sql() -> dict[str, str]:
+def statements() -> dict[str, str]:
     """Every job with a statement, mapped to it."""
     return {p.stem: statement(p.stem) for p in sorted(_HERE.glob("*.sql"))
             if not p.stem.startswith("_")}

@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 
 from drivelake import jobs
-from drivelake.plans.sql import reference_sql
+from drivelake.plans.sql import statements
 from tests.compare import assert_same_rows
 
-STATEMENTS = reference_sql()
+STATEMENTS = statements()
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
