@@ -396,3 +396,10 @@ def scene_location_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scenes and first/last key frame per location and local day."""
     g = _gold(spark, data_dir)
     return Q.scene_location_timeline(g.samples, g.sample)
+
+
+def annotation_track_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracked objects whose annotations skip samples of their scene."""
+    t = Tables(spark, data_dir)
+    positions = _chains.chain_heads(t.scene_sample.select("token", "prev"))
+    return QC.annotation_track_gaps(t.sample_annotation, positions)

@@ -204,6 +204,32 @@ def scenes_matching_terms(scene: DataFrame, terms: list[str] | tuple[str, ...] =
                  .distinct())
 
 
+def annotation_track_gaps(sample_annotation: DataFrame, positions: DataFrame) -> DataFrame:
+    """Tracked objects with samples missing between their first and last annotation.
+
+    ``positions`` numbers the samples along their chain (token, head_token,
+    position; see :func:`drivelake.operators.chains.chain_heads`).  Per
+    (instance, chain), the samples from the first to the last annotated
+    position are ``last - first + 1``; those without an annotation of the
+    instance are ``missing``, likely labels dropped while the object stayed
+    in view.  Only groups with a missing sample are returned.
+    """
+    pairs = (sample_annotation.where(F.col("instance_token").isNotNull())
+             .select("instance_token", "sample_token").distinct())
+    pos = positions.where(F.col("position").isNotNull()).select(
+        F.col("token").alias("_s"), "head_token", "position")
+    placed = pairs.join(pos, F.col("sample_token") == F.col("_s"))
+    spans = placed.groupBy("instance_token", "head_token").agg(
+        F.min("position").alias("first_position"), F.max("position").alias("last_position"),
+        F.count_distinct("position").alias("annotated_samples"))
+    missing = F.col("last_position") - F.col("first_position") + 1 - F.col("annotated_samples")
+    return (spans.withColumn("missing_samples", missing)
+                 .where(F.col("missing_samples") > 0)
+                 .select("instance_token", F.col("head_token").alias("chain_head"),
+                         "first_position", "last_position", "annotated_samples",
+                         "missing_samples"))
+
+
 # --- export consistency ------------------------------------------------------------
 
 def data_quality_report(tables: dict[str, DataFrame]) -> DataFrame:

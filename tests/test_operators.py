@@ -154,3 +154,28 @@ def test_hot_key_join_equals_plain_join(spark):
     for hot_rows in (None, 10, 1000):
         split = hot_key_join(big, small, "k", "sk", hot_rows)
         assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect()))
+
+
+def test_annotation_track_gaps_match_a_walk(spark, data_root):
+    import os
+    from drivelake.plans import quality as QC
+    d = os.path.join(data_root, "sf0.01")
+    t = Tables(spark, d)
+    positions = chain_heads(t.scene_sample.select("token", "prev"))
+    got = {(r.instance_token, r.chain_head): (r.first_position, r.last_position,
+                                              r.annotated_samples, r.missing_samples)
+           for r in QC.annotation_track_gaps(t.sample_annotation, positions).collect()}
+    walk = walk_heads([tuple(r) for r in t.scene_sample.select("token", "prev").collect()])
+    spans = {}
+    for inst, sample in {tuple(r) for r in t.sample_annotation.select(
+            "instance_token", "sample_token").collect()}:
+        if inst is None or sample not in walk or walk[sample][0] is None:
+            continue
+        head, pos = walk[sample]
+        spans.setdefault((inst, head), set()).add(pos)
+    want = {}
+    for key, ps in spans.items():
+        missing = max(ps) - min(ps) + 1 - len(ps)
+        if missing > 0:
+            want[key] = (min(ps), max(ps), len(ps), missing)
+    assert got == want
