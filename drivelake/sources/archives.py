@@ -29,6 +29,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from drivelake.sources.storage import arrow_uri
+
 LISTING = T.StructType([
     T.StructField("archive_path", T.StringType()),
     T.StructField("archive", T.StringType()),
@@ -53,7 +55,7 @@ _CHUNK = 1 << 20
 
 def _open_input(path: str):
     from pyarrow import fs as pafs
-    filesystem, inner = pafs.FileSystem.from_uri(path if "://" in path else f"file://{path}")
+    filesystem, inner = pafs.FileSystem.from_uri(arrow_uri(path))
     return filesystem.open_input_stream(inner)
 
 
@@ -139,8 +141,7 @@ def _extractor(root: str):
         path = batch["archive_path"].iloc[0]
         wanted = dict(zip(batch["member_path"], batch["target_path"]))
         out = []
-        base = root if "://" in root else f"file://{root}"
-        filesystem, inner_root = pafs.FileSystem.from_uri(base)
+        filesystem, inner_root = pafs.FileSystem.from_uri(arrow_uri(root))
         with _open_input(path) as raw, tarfile.open(fileobj=raw, mode="r|*") as tar:
             for m in tar:
                 if m.name not in wanted or not m.isfile():

@@ -15,13 +15,18 @@ each written table is observed during the write itself (no second pass).
 
 from __future__ import annotations
 
+import codecs
+import json
 import re
+from collections.abc import Iterator
+
+import pandas as pd
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from drivelake.sources.storage import FileSystem, replace_table
+from drivelake.sources.storage import FileSystem, arrow_uri, replace_table
 from drivelake.sources.tables import EXPORT_ENTITY, SEEDS, SOURCES, SPLITS
 
 DEFAULT_VERSION = "v3.0"
@@ -44,28 +49,128 @@ def gold_path(root: str, version: str, table: str) -> str:
     return f"{version_root(root, version)}/gold/{table}"
 
 
+STREAM_ABOVE_BYTES = 256 << 20
+_CHUNK = 8 << 20
+_BATCH = 20_000
+
+
 def export_files(spark: SparkSession, folder: str, entity: str) -> list[str]:
     """The JSON files of one entity in an export folder: ``<entity>.json`` or chunks."""
+    return sorted(export_file_sizes(spark, folder, entity))
+
+
+def export_file_sizes(spark: SparkSession, folder: str, entity: str) -> dict[str, int]:
     pattern = re.compile(rf"^{re.escape(entity)}(\.[^/]*)?\.json$")
-    return sorted(p for p in FileSystem(spark, folder).list(folder)
-                  if pattern.match(p.rsplit("/", 1)[-1]))
+    return {p: n for p, n in FileSystem(spark, folder).sizes(folder).items()
+            if pattern.match(p.rsplit("/", 1)[-1])}
+
 
+def _array_elements(path: str) -> Iterator[str]:
+    """Text of each element of the JSON array in ``path``, read in bounded chunks.
 
-def read_json_arrays(spark: SparkSession, files: list[str], schema: T.StructType,
-                     permissive: bool = False) -> DataFrame:
+    Elements are found with the standard library's C decoder, so memory holds
+    one chunk and one element, whatever the size of the file.  A file that is
+    not one complete array of comma-separated values raises.
+    """
+    from pyarrow import fs as pafs
+    filesystem, inner = pafs.FileSystem.from_uri(arrow_uri(path))
+    decoder = json.JSONDecoder()
+    utf8 = codecs.getincrementaldecoder("utf-8")()
+    with filesystem.open_input_stream(inner) as f:
+        state = {"buf": "", "more": True}
+
+        def refill(pos: int) -> int:
+            if not state["more"]:
+                raise ValueError(f"{path}: not a complete JSON array")
+            chunk = f.read(_CHUNK)
+            state["more"] = bool(chunk)
+            state["buf"] = state["buf"][pos:] + utf8.decode(chunk, final=not chunk)
+            return 0
+
+        def next_char(pos: int) -> tuple[int, str]:
+            while True:
+                buf = state["buf"]
+                while pos < len(buf) and buf[pos] in " \t\r\n":
+                    pos += 1
+                if pos < len(buf):
+                    return pos, buf[pos]
+                pos = refill(pos)
+
+        pos, c = next_char(0)
+        if c != "[":
+            raise ValueError(f"{path}: not a JSON array")
+        pos, c = next_char(pos + 1)
+        if c == "]":
+            return
+        while True:
+            try:
+                _, end = decoder.raw_decode(state["buf"], pos)
+            except json.JSONDecodeError:
+                pos = refill(pos)
+                continue
+            yield state["buf"][pos:end]
+            pos, c = next_char(end)
+            if c == "]":
+                break
+            if c != ",":
+                raise ValueError(f"{path}: expected ',' or ']' after an element")
+            pos, _ = next_char(pos + 1)
+        rest = state["buf"][pos + 1:]
+        while rest.strip() == "" and state["more"]:
+            chunk = f.read(_CHUNK)
+            state["more"] = bool(chunk)
+            rest = utf8.decode(chunk, final=not chunk)
+        if rest.strip():
+            raise ValueError(f"{path}: text after the array")
+
+
+def _split_arrays(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for path in batch["path"]:
+            rows = []
+            for text in _array_elements(path):
+                rows.append(text)
+                if len(rows) >= _BATCH:
+                    yield pd.DataFrame({"value": rows})
+                    rows = []
+            if rows:
+                yield pd.DataFrame({"value": rows})
+
+
+def read_json_arrays(spark: SparkSession, files: list[str] | dict[str, int],
+                     schema: T.StructType, permissive: bool = False,
+                     stream_above_bytes: int | None = None) -> DataFrame:
     """Rows of JSON files that each hold one array of objects.
 
     The declared schema is applied (no inference pass).  A malformed file
     fails the read unless ``permissive``; no corrupt-record column is added.
-    An array file cannot be split, so the read runs one task per file:
-    chunked exports parallelise, and a folder with no files gives no rows.
+    An array file cannot be split, so each file is one task.  Spark's JSON
+    reader holds a whole array in memory, so files larger than
+    ``stream_above_bytes`` (sizes given as a dict of path to bytes) are
+    instead streamed by their task, which cuts out each element's text for
+    ``from_json``: memory then stays bounded by one element.
     """
-    if not files:
+    limit = STREAM_ABOVE_BYTES if stream_above_bytes is None else stream_above_bytes
+    sizes = files if isinstance(files, dict) else {f: 0 for f in files}
+    small = [p for p, n in sizes.items() if n <= limit]
+    large = [p for p, n in sizes.items() if n > limit]
+    mode = "PERMISSIVE" if permissive else "FAILFAST"
+    frames = []
+    if small:
+        frames.append(spark.read.schema(schema).option("multiLine", True)
+                      .option("mode", mode).json(small))
+    if large:
+        paths = spark.createDataFrame([(p,) for p in large], "path string")
+        texts = paths.repartition(len(large), "path").mapInPandas(_split_arrays, "value string")
+        parsed = texts.select(F.from_json("value", schema, {"mode": mode}).alias("r"))
+        frames.append(parsed.select(*[F.col("r").getField(f.name).alias(f.name)
+                                      for f in schema.fields]))
+    if not frames:
         return spark.createDataFrame([], schema)
-    return (spark.read.schema(schema)
-                 .option("multiLine", True)
-                 .option("mode", "PERMISSIVE" if permissive else "FAILFAST")
-                 .json(files))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 def _export_schema(table: str) -> T.StructType:
@@ -78,7 +183,8 @@ def read_bronze(spark: SparkSession, root: str, version: str, table: str,
     """An exported table read from bronze, all given splits in one frame with ``split``."""
     frames = []
     for split in splits:
-        files = export_files(spark, bronze_folder(root, version, split), EXPORT_ENTITY[table])
+        files = export_file_sizes(spark, bronze_folder(root, version, split),
+                                  EXPORT_ENTITY[table])
         df = read_json_arrays(spark, files, _export_schema(table))
         if table in SOURCES:
             df = df.withColumn("split", F.lit(split))

@@ -44,10 +44,32 @@ class FileSystem:
             return []
         return [s.getPath().toString() for s in self._fs.listStatus(self._p(path))]
 
+    def sizes(self, path: str) -> dict[str, int]:
+        """Files directly under ``path`` with their lengths in bytes."""
+        if not self.exists(path):
+            return {}
+        return {st.getPath().toString(): int(st.getLen())
+                for st in self._fs.listStatus(self._p(path)) if st.isFile()}
+
     def qualify(self, path: str) -> str:
         return self._fs.makeQualified(self._p(path)).toString()
 
 
+def arrow_uri(path: str) -> str:
+    """A Hadoop path as a URI that ``pyarrow.fs`` opens in a task.
+
+    Local paths and ``file:/x`` become ``file:///x``; ``s3a://`` becomes
+    ``s3://``; other schemes (``hdfs://``, ``gs://``) pass unchanged.
+    """
+    if path.startswith("file:") and not path.startswith("file://"):
+        return "file://" + path[len("file:"):]
+    if "://" not in path:
+        return "file://" + path
+    if path.startswith("s3a://"):
+        return "s3://" + path[len("s3a://"):]
+    return path
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -197,3 +197,48 @@ def test_geometry_text_parses_back(spark, odd):
     orig = ann.select("token", "translation", "size", "rotation")
     assert back.exceptAll(orig).count() == 0 and orig.exceptAll(back).count() == 0
     assert text.where(F.col("translation_text").contains(" ")).count() == 0
+
+
+@pytest.mark.parametrize("stream_above", [0, 1 << 40])
+def test_json_arrays_read_alike_streamed_or_not(spark, scratch, stream_above):
+    import json
+    # made-up scene rows, with nulls, non-ASCII text and odd spacing
+    rows = [{"token": f"t{i}", "log_token": None if i % 7 == 0 else f"l{i % 3}",
+             "nbr_samples": i, "name": f"scene-{i}", "description": "Straße, café [x]"}
+            for i in range(2500)]
+    path = os.path.join(scratch, "scene.00000.json")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write(" [\n" + ",\n  ".join(json.dumps(r, ensure_ascii=False) for r in rows) + "\n] \n")
+    schema = lake._export_schema("scene")
+    df = lake.read_json_arrays(spark, {path: os.path.getsize(path)}, schema,
+                               stream_above_bytes=stream_above)
+    got = sorted((r.token, r.log_token, r.nbr_samples, r.description) for r in df.collect())
+    want = sorted((r["token"], r["log_token"], r["nbr_samples"], r["description"]) for r in rows)
+    assert got == want
+    empty = os.path.join(scratch, "e.json")
+    with open(empty, "w") as f:
+        f.write("[ ]")
+    assert lake.read_json_arrays(spark, {empty: 3}, schema,
+                                 stream_above_bytes=stream_above).count() == 0
+    # made-up broken files: cut off, missing comma, wrong type
+    for n, text in enumerate(['[{"token": "a"}, {"token": "b"',
+                              '[{"token": "a"} {"token": "b"}]',
+                              '[{"token": "a", "nbr_samples": "three"}]']):
+        bad = os.path.join(scratch, f"bad{n}.json")
+        with open(bad, "w") as f:
+            f.write(text)
+        with pytest.raises(Exception):
+            lake.read_json_arrays(spark, {bad: len(text)}, schema,
+                                  stream_above_bytes=stream_above).collect()
+
+
+def test_array_splitter_across_chunk_edges(scratch, monkeypatch):
+    import json
+    monkeypatch.setattr(lake, "_CHUNK", 7)
+    # made-up values with multi-byte characters that straddle chunk edges
+    rows = [{"token": f"t{i}", "description": "ÄÖÜ ß 漢字 " * (i % 4), "nbr_samples": i}
+            for i in range(60)]
+    path = os.path.join(scratch, "scene.json")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("[" + ",".join(json.dumps(r, ensure_ascii=False) for r in rows) + "]")
+    assert [json.loads(t) for t in lake._array_elements(path)] == rows
