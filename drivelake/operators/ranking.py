@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from drivelake.operators.broadcast import SEED_MAX_ROWS
+
 
 def _order(value: str, descending: bool) -> Column:
     # Nulls never beat a value: they sort last in either direction.
@@ -41,7 +43,8 @@ def top_k_with_ties(df: DataFrame, value: str, k: int, descending: bool = True,
     distributed top-k (``orderBy().limit()`` keeps k rows per partition) as a
     scalar subquery.
     All distinct values above the cut come from those k rows, so the table of
-    value counts used for the ranks has at most k rows and is broadcast.
+    value counts used for the ranks has at most k rows; it is broadcast when
+    k is within the seed bound.
     """
     if k <= 0:
         return df.limit(0).withColumn(name, F.lit(None).cast("int"))
@@ -52,4 +55,4 @@ def top_k_with_ties(df: DataFrame, value: str, k: int, descending: bool = True,
     w = Window.orderBy(_order(value, descending)).rowsBetween(Window.unboundedPreceding, -1)
     ranks = counts.select(
         value, (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int").alias(name))
-    return kept.join(F.broadcast(ranks), on=value, how="inner")
+    return kept.join(F.broadcast(ranks) if k <= SEED_MAX_ROWS else ranks, on=value, how="inner")
