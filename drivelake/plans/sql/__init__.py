@@ -21,6 +21,8 @@ def statement(name: str) -> str:
     """The full statement for job ``name`` (common clauses included)."""
     body = (_HERE / f"{name}.sql").read_text().strip().rstrip(";")
     head = common_sql().strip()
+    if body.upper().startswith("WITH RECURSIVE "):
+        return f"WITH RECURSIVE {head[len('WITH'):].lstrip()},\n{body[len('WITH RECURSIVE '):]}"
     if body.upper().startswith("WITH "):
         return f"{head},\n{body[5:]}"
     return f"{head}\n{body}"
