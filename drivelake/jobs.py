@@ -38,158 +38,195 @@ def _gold(spark: SparkSession, data_dir: str) -> G.Gold:
 # --- silver -----------------------------------------------------------------
 
 def silver_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver category seed: key and name renamed, class leaf added."""
     return S.silver_category(Tables(spark, data_dir).category)
 
 
 def silver_visibility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver visibility seed: integer key and band bounds read from each label."""
     return S.silver_visibility(Tables(spark, data_dir).visibility)
 
 
 def silver_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver log table: both splits, location split into city and zone."""
     return S.silver_log(Tables(spark, data_dir).drive_log)
 
 
 def silver_scene(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver scene table: both splits, chain pointers and sample count dropped."""
     return S.silver_scene(Tables(spark, data_dir).scene)
 
 
 def silver_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver sample table: both splits, epoch microseconds as timestamps."""
     return S.silver_sample(Tables(spark, data_dir).scene_sample)
 
 
 def silver_sample_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver capture table: both splits, key frames and sweeps, typed times."""
     return S.silver_sample_data(Tables(spark, data_dir).sample_data)
 
 
 def silver_sample_annotation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver annotation table: integer visibility key, attributes and point counts."""
     return S.silver_sample_annotation(Tables(spark, data_dir).sample_annotation)
 
 
 def silver_instance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver instance table: both splits, annotation pointers dropped."""
     return S.silver_instance(Tables(spark, data_dir).object_instance)
 
 
 # --- gold ---------------------------------------------------------------------
 
 def gold_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per key-frame capture with its sample, scene and log context."""
     return _gold(spark, data_dir).samples
 
 
 def gold_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per annotation with its instance, class and visibility band."""
     return _gold(spark, data_dir).objects()
 
 
 def detections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold objects given the location and earliest key-frame time of their sample."""
     return _gold(spark, data_dir).detections
 
 
 # --- questions ------------------------------------------------------------------
 
 def detections_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where are most objects detected?  Detections per location, ranked."""
     return Q.detections_by_location(_gold(spark, data_dir).detection_parts)
 
 
 def detections_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At what local hour are most objects detected?  Ranked."""
     return Q.detections_by_hour(_gold(spark, data_dir).detection_parts)
 
 
 def detections_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which full class name is detected most?  Gold object rows, ranked."""
     return Q.detections_by_class(_gold(spark, data_dir).objects())
 
 
 def bicycles_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where are most bicycles (the exact class) detected?  Ranked."""
     return Q.bicycles_by_location(_gold(spark, data_dir).detection_parts)
 
 
 def bicycles_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At what local hour are most bicycles detected?  Ranked."""
     return Q.bicycles_by_hour(_gold(spark, data_dir).detection_parts)
 
 
 def visibility_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where is visibility lowest?  Mean band midpoint per location, ranked."""
     return Q.visibility_by_location(_gold(spark, data_dir).detection_parts)
 
 
 def visibility_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When is visibility lowest?  Mean band midpoint per local hour, ranked."""
     return Q.visibility_by_hour(_gold(spark, data_dir).detection_parts)
 
 
 def visibility_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which classes are hardest to see?  Mean band midpoint per class, ranked."""
     return Q.visibility_by_class(_gold(spark, data_dir).objects())
 
 
 def mismatches_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where do lidar and radar disagree most?  Mismatches per location, ranked."""
     return Q.mismatches_by_location(_gold(spark, data_dir).detection_parts)
 
 
 def mismatches_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When do lidar and radar disagree most?  Mismatches per local hour, ranked."""
     return Q.mismatches_by_hour(_gold(spark, data_dir).detection_parts)
 
 
 def mismatches_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On which classes do lidar and radar disagree most?  Ranked."""
     return Q.mismatches_by_class(_gold(spark, data_dir).detection_parts)
 
 
 def unseen_objects_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where do both sensors miss annotated objects?  Rate per location, ranked."""
     return Q.unseen_objects_by_location(_gold(spark, data_dir).detection_parts)
 
 
 def detections_by_location_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Location by local hour grid with location subtotals and a grand total."""
     return Q.detections_by_location_hour(_gold(spark, data_dir).detection_parts)
 
 
 def detections_by_city_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detections rolled up from zone to city to a grand total."""
     return Q.detections_by_city_zone(_gold(spark, data_dir).detection_parts)
 
 
 def class_share_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class mix of each location: detections, share and rank within the location."""
     return Q.class_share_by_location(_gold(spark, data_dir).detection_parts)
 
 
 def top_classes_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most detected classes of each location, ties included."""
     return Q.top_classes_per_location(_gold(spark, data_dir).detection_parts)
 
 
 def visibility_band_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detections per visibility band in each location, with the band's share."""
     return Q.visibility_band_distribution(_gold(spark, data_dir).detection_parts)
 
 
 def lidar_points_percentiles_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate p50, p90 and p99 of lidar points per class, for range planning."""
     return Q.lidar_points_percentiles_by_class(_gold(spark, data_dir).detection_parts)
 
 
 def approx_distinct_instances_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct tracked objects per location (HyperLogLog sketch)."""
     g = _gold(spark, data_dir)
     return Q.approx_distinct_instances_by_location(
         g.t.sample_annotation, g.sample, g.scene, g.log)
 
 
 def crowded_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The samples with the most detections, with place and local time."""
     return Q.crowded_samples(_gold(spark, data_dir).detection_parts)
 
 
 def scene_density_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scenes ranked by detections per key-frame sample."""
     g = _gold(spark, data_dir)
     return Q.scene_density_ranking(g.detection_parts, g.t.scene_sample)
 
 
 def class_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Samples holding both classes, for every pair of classes."""
     return Q.class_cooccurrence(_gold(spark, data_dir).objects())
 
 
 def lidar_points_by_visibility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean lidar and radar points per visibility band and the share without lidar."""
     return Q.lidar_points_by_visibility(_gold(spark, data_dir).detection_parts)
 
 
 def detections_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detections per location and local calendar day."""
     return Q.detections_by_date(_gold(spark, data_dir).detection_parts)
 
 
 def preview_keyframes(spark: SparkSession, data_dir: str, offset: int = 0, count: int = 20
                       ) -> DataFrame:
+    """A numbered page of gold sample rows in a stable order, for inspection."""
     return Q.preview_rows(_gold(spark, data_dir).samples, offset, count)
 
 
 def keyframe_samples_without_detections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key-frame samples that no gold object names: unlabelled or empty."""
     g = _gold(spark, data_dir)
     return Q.keyframe_samples_without_detections(g.sample_times, g.objects())
 
@@ -202,58 +239,71 @@ def _sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def captures_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct captures and key frames per sensor channel and file format."""
     return QC.captures_by_channel(Tables(spark, data_dir).sample_data)
 
 
 def capture_rate_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Captures, key frames, time span and mean interval per calibrated sensor."""
     return QC.capture_rate_by_sensor(Tables(spark, data_dir).sample_data)
 
 
 def duplicate_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensor instants recorded under two or more capture tokens."""
     return QC.duplicate_captures(Tables(spark, data_dir).sample_data)
 
 
 def keyframe_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key frames, sensors, sweeps and unflagged captures of every sample."""
     t = Tables(spark, data_dir)
     return QC.keyframe_coverage(t.scene_sample, t.sample_data)
 
 
 def capture_sync_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread of each sample's key-frame times and their offsets from the sample time."""
     t = Tables(spark, data_dir)
     return QC.capture_sync_offsets(t.scene_sample, t.sample_data)
 
 
 def sensor_capture_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consecutive captures of one sensor more than a second apart."""
     return _gaps.sensor_capture_gaps(Tables(spark, data_dir).sample_data)
 
 
 def scene_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Samples and time span of each scene."""
     return QC.scene_duration(Tables(spark, data_dir).scene_sample)
 
 
 def instance_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annotations, samples and time in view of each tracked object."""
     t = Tables(spark, data_dir)
     return QC.instance_tracks(t.sample_annotation, t.scene_sample)
 
 
 def log_vehicle_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logs, locations, scenes and recording dates of each vehicle."""
     t = Tables(spark, data_dir)
     return QC.log_vehicle_summary(t.drive_log, t.scene)
 
 
 def scene_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every word of the scene descriptions, how many scenes use it."""
     return QC.scene_keyword_counts(Tables(spark, data_dir).scene)
 
 
 def scenes_matching_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scenes whose description holds every given condition word (night, rain)."""
     return QC.scenes_matching_terms(Tables(spark, data_dir).scene)
 
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, distinct keys, exact repeats and cross-split keys of each source table."""
     return QC.data_quality_report(_sources(spark, data_dir))
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null and orphan foreign keys of every reference between the tables."""
     t = Tables(spark, data_dir)
     return QC.orphan_references({n: getattr(t, n) for n in (
         "drive_log", "scene", "scene_sample", "sample_data", "sample_annotation",
@@ -261,19 +311,23 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens on two or more rows of a source table: copies, splits and variants."""
     return QC.duplicate_tokens(_sources(spark, data_dir))
 
 
 def sample_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Samples whose next pointer names a missing sample or one not pointing back."""
     return QC.sample_chain_breaks(Tables(spark, data_dir).scene_sample)
 
 
 def scene_sample_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scenes whose declared sample count differs from the exported samples."""
     t = Tables(spark, data_dir)
     return QC.scene_sample_count_check(t.scene, t.scene_sample)
 
 
 def instance_annotation_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Instances whose declared annotation count differs from the exported ones."""
     t = Tables(spark, data_dir)
     return QC.instance_annotation_count_check(t.object_instance, t.sample_annotation)
 
@@ -291,18 +345,22 @@ def annotation_quarantine(spark: SparkSession, data_dir: str, root: str | None =
 
 
 def annotation_geometry_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position, size and rotation of each annotation as compact JSON text."""
     return QC.annotation_geometry_text(Tables(spark, data_dir).sample_annotation)
 
 
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export files and bytes per split and entity, from the archive listing."""
     return QC.file_inventory(Tables(spark, data_dir).archive_member)
 
 
 def sample_sequence_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sample's chain head and position, following prev pointers."""
     return _chains.chain_heads(Tables(spark, data_dir).scene_sample.select("token", "prev"))
 
 
 def track_sequence_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each annotation's track head and position, following prev pointers."""
     return _chains.chain_heads(Tables(spark, data_dir).sample_annotation.select("token", "prev"))
 
 
