@@ -182,8 +182,12 @@ def land_archives(spark: SparkSession, archives: list[str], root: str,
     number of landed and refused members.
     """
     from drivelake.sources.lake import write_counted
+    from drivelake.sources.storage import cut_lineage
     bronze = f"{root.rstrip('/')}/{version}/bronze"
-    plan = landing_plan(list_archive_members(spark, archives), version)
+    # The listing (a row per member) is stored once, so each archive is read
+    # twice in all: once to list it, once to extract what lands.
+    listing = cut_lineage(list_archive_members(spark, archives))
+    plan = landing_plan(listing, version)
     landed = write_counted(extract_members(plan, root), f"{bronze}/manifest")
     refused = write_counted(
         plan.where(F.col("status") == "refused")
