@@ -39,6 +39,10 @@ OBJECTS_COLUMNS = ["sample_token", "nbr_annotations", "category", "category_desc
                    "object", "lower_visibility", "higher_visibility"]
 DETECTIONS_COLUMNS = OBJECTS_COLUMNS + ["num_lidar_pts", "num_radar_pts", "location",
                                         "captured_at", "local_hour"]
+# Declared schema of the stored gold objects table.
+OBJECTS_SCHEMA = ("sample_token string, nbr_annotations int, category string, "
+                  "category_description string, object string, lower_visibility bigint, "
+                  "higher_visibility bigint")
 
 
 def key_frames(sample_data: DataFrame) -> DataFrame:
@@ -188,6 +192,26 @@ class DetectionParts:
                    .select(*keys, *partials.keys()))
 
 
+def stored_objects(spark, path: str, category: str | None = None) -> DataFrame:
+    """Gold objects read from storage, optionally of one exact class.
+
+    The table is stored in one folder per class leaf, so a filter on the
+    class also filters on its leaf and the scan opens only that folder.
+    """
+    df = spark.read.schema(OBJECTS_SCHEMA).parquet(path)
+    if category is not None:
+        leaf = category.rsplit(".", 1)[-1]
+        df = df.where((F.col("object") == leaf) & (F.col("category") == category))
+    return df.select(*OBJECTS_COLUMNS)
+
+
+def stored_sample_times(spark, samples_path: str) -> DataFrame:
+    """Per distinct (sample_token, location) of stored gold samples, the earliest capture."""
+    return (spark.read.parquet(samples_path)
+                 .groupBy("sample_token", "location")
+                 .agg(F.min("timestamp_sample_data").alias("captured_at")))
+
+
 class Gold:
     """Silver and gold tables of one export, built lazily from its tables.
 
