@@ -411,7 +411,7 @@ def gold_objects_partition_refresh(spark: SparkSession, data_dir: str,
     objects = _gold(spark, data_dir).objects()
     lake.write_counted(objects, path, ["object"])
     P.refresh_partitions(objects, path, "object", list(leaves))
-    stored = spark.read.parquet(path)
+    stored = lake.read_table(spark, path)
     return stored.where(F.col("object").isin(list(leaves))).select(*G.OBJECTS_COLUMNS)
 
 
@@ -425,9 +425,9 @@ def capture_upsert(spark: SparkSession, data_dir: str, root: str | None = None)
         *cols, F.lit("trainval").alias("source_split"))
     replace_table(merge_by_key(existing, existing, "token"), path)
     batch = sd.where(F.col("split") == "test").select(*cols, F.lit("test").alias("source_split"))
-    stored = spark.read.parquet(path)
+    stored = lake.read_table(spark, path)
     replace_table(merge_by_key(stored, batch, "token"), path)
-    return spark.read.parquet(path).select(*cols, "source_split")
+    return lake.read_table(spark, path).select(*cols, "source_split")
 
 
 def warehouse_publish(spark: SparkSession, data_dir: str, name: str = "drive",

@@ -73,7 +73,8 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
         T.StructField(f.name, T.StringType() if isinstance(
             f.dataType, (T.ArrayType, T.StructType, T.MapType)) else f.dataType)
         for f in schema.fields])
-    raw = spark.read.schema(text).options(**CSV_READ_OPTIONS).csv(path)
+    from drivelake.sources.storage import current_path
+    raw = spark.read.schema(text).options(**CSV_READ_OPTIONS).csv(current_path(spark, path))
     return raw.select(*[
         F.from_json(F.col(f.name), f.dataType).alias(f.name)
         if isinstance(f.dataType, (T.ArrayType, T.StructType, T.MapType)) else F.col(f.name)
@@ -83,13 +84,15 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
 def refresh_partitions(df: DataFrame, path: str, column: str, values: list[str]) -> int:
     """Rewrite the partitions ``column in values`` of the table at ``path``.
 
-    Dynamic partition overwrite replaces exactly the partitions present in
-    the new rows; all other partition folders keep their files.  Returns the
+    Spark's dynamic partition overwrite replaces, in the current copy of the
+    table, exactly the partitions present in the new rows; all other
+    partition folders keep their files.  Returns the
     rows written.
     """
+    from drivelake.sources.storage import current_path
     obs = Observation()
     rows = df.where(F.col(column).isin(values)).observe(obs, F.count(F.lit(1)).alias("rows"))
     (rows.hint("rebalance", column).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(column).parquet(path))
+         .partitionBy(column).parquet(current_path(df.sparkSession, path)))
     return int(obs.get["rows"])

@@ -395,20 +395,22 @@ def store_annotation_checks(checked: DataFrame, path: str) -> dict[str, int]:
     Valid rows keep every input column unchanged; :func:`read_valid` and
     :func:`read_quarantine` read the two parts back.  Returns rows per part.
     """
-    from drivelake.sources.lake import write_counted
+    from drivelake.sources.lake import read_table, write_counted
     status = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantined"))
     write_counted(checked.withColumn("status", status), path, ["status"])
     spark = checked.sparkSession
-    return {r["status"]: r["n"] for r in spark.read.parquet(path).groupBy("status")
+    return {r["status"]: r["n"] for r in read_table(spark, path).groupBy("status")
             .agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
 def read_valid(spark, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).where(F.col("status") == "valid").select(*columns)
+    from drivelake.sources.lake import read_table
+    return read_table(spark, path).where(F.col("status") == "valid").select(*columns)
 
 
 def read_quarantine(spark, path: str) -> DataFrame:
-    return (spark.read.parquet(path).where(F.col("status") == "quarantined")
+    from drivelake.sources.lake import read_table
+    return (read_table(spark, path).where(F.col("status") == "quarantined")
                  .select("token", "split", "reason"))
 
 

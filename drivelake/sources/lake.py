@@ -8,8 +8,8 @@ Layout under a storage root (any Hadoop URI) for dataset version ``V``::
     <root>/<V>/gold/<samples|objects>
 
 Every table is replaced as a whole through
-:func:`drivelake.sources.storage.replace_table`, so readers never see a
-half-written table and other versions are never touched.  The row count of
+:func:`drivelake.sources.storage.replace_table` (a new committed copy), so
+readers never see a half-written table and other versions are never touched.  The row count of
 each written table is observed during the write itself (no second pass).
 """
 
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from drivelake.sources.storage import FileSystem, arrow_uri, replace_table
+from drivelake.sources.storage import FileSystem, arrow_uri, current_path, replace_table
 from drivelake.sources.tables import EXPORT_ENTITY, SEEDS, SOURCES, SPLITS
 
 DEFAULT_VERSION = "v3.0"
@@ -205,7 +205,7 @@ def write_counted(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """A stored Parquet table, partition folders included.
+    """The current copy of a stored Parquet table, partition folders included.
 
     With ``schema``, partition values are read as its types, so a vehicle
     folder ``vehicle=0031`` comes back as the text '0031'.
@@ -213,7 +213,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(path)
+    return reader.parquet(current_path(spark, path))
 
 
 def inferred_json_types(spark: SparkSession, files: dict[str, list[str]]) -> DataFrame:

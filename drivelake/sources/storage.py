@@ -1,12 +1,25 @@
-"""Storage helpers: shared work folders, lineage cuts and safe table replacement.
+"""Storage helpers: shared work folders, lineage cuts and committed tables.
 
 Paths are Hadoop URIs (``file:``, ``hdfs:``, ``s3a:``, ``gs:`` ...); file
 operations go through the Hadoop ``FileSystem`` of the session, so they work
 wherever Spark itself reads and writes.
+
+A stored table is a folder of *committed* copies::
+
+    <table>/snap-<key>/...        one complete copy per write (any layout)
+    <table>/_committed/<key>      empty marker written after that copy is complete
+
+:func:`replace_table` writes a new copy and then its marker; the current
+copy is the one with the greatest key.  A write that stops part-way leaves a
+folder without a marker, which no reader opens, and a rerun simply writes a
+new copy.  Nothing is deleted: earlier copies stay until the storage's own
+retention removes them.  :func:`append_batch` keeps one committed folder per
+stream batch the same way, and skips a batch that is already committed.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,9 +40,6 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._p(path)))
 
-    def delete(self, path: str) -> None:
-        self._fs.delete(self._p(path), True)
-
     def rename(self, src: str, dst: str) -> bool:
         parent = self._p(dst).getParent()
         if parent is not None:
@@ -51,6 +61,16 @@ class FileSystem:
         return {st.getPath().toString(): int(st.getLen())
                 for st in self._fs.listStatus(self._p(path)) if st.isFile()}
 
+    def names(self, path: str) -> list[str]:
+        """Names of the entries directly under ``path`` (none if it is missing)."""
+        if not self.exists(path):
+            return []
+        return [st.getPath().getName() for st in self._fs.listStatus(self._p(path))]
+
+    def touch_new(self, path: str) -> None:
+        """Create an empty marker file that must not exist yet."""
+        self._fs.create(self._p(path), False).close()
+
     def qualify(self, path: str) -> str:
         return self._fs.makeQualified(self._p(path)).toString()
 
@@ -103,25 +123,52 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/drivelake-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+COMMITTED = "_committed"
+
+
+def _table(path: str) -> str:
+    return path.rstrip("/")
+
+
+def current_path(spark: SparkSession, path: str) -> str:
+    """Folder of the current committed copy of the table at ``path``.
+
+    A folder written without commit markers (a plain Spark write) is its own
+    current copy.
+    """
+    keys = [k for k in FileSystem(spark, path).names(f"{_table(path)}/{COMMITTED}")
+            if not k.startswith("batch-")]
+    return f"{_table(path)}/snap-{max(keys)}" if keys else _table(path)
+
+
+def has_table(spark: SparkSession, path: str) -> bool:
+    return FileSystem(spark, path).exists(current_path(spark, path))
+
+
+def _writer(df: DataFrame, fmt: str, options: dict[str, str] | None,
+            partition_by: list[str] | None):
+    writer = df.write.mode("errorifexists").format(fmt)
+    for k, v in (options or {}).items():
+        writer = writer.option(k, v)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    return writer
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                   fmt: str = "parquet", options: dict[str, str] | None = None,
                   rebalance: bool = True, partitions: int | None = None) -> str:
-    """Write ``df`` as the table at ``path``, replacing any earlier copy.
+    """Write ``df`` as a new committed copy of the table at ``path``; return its folder.
 
-    The rows are written to a staging folder beside the table first.  Only
-    when that write has committed is the old copy moved aside and the staging
-    folder renamed into place, so a reader sees the old table or the new one,
-    never a half-written one, and a stopped run leaves the old copy readable.
-    A rerun writes a new staging folder of its own.
-
-    ``partitions`` asks for exactly that many write tasks (a shuffle);
-    otherwise a ``rebalance`` hint lets adaptive execution size them and
-    split skewed partition values.
+    The copy becomes current only when its marker is written, after the
+    write has committed, so a reader sees the old table or the new one,
+    never a half-written one.  ``partitions`` asks for exactly that many
+    write tasks (a shuffle); otherwise a ``rebalance`` hint lets adaptive
+    execution size them and split skewed partition values.
     """
     spark = df.sparkSession
-    fs = FileSystem(spark, path)
-    run = uuid.uuid4().hex[:12]
-    staging = f"{path.rstrip('/')}.staging-{run}"
+    key = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    folder = f"{_table(path)}/snap-{key}"
     out = df
     if partitions:
         out = df.repartition(partitions, *partition_by) if partition_by else df.repartition(
@@ -130,16 +177,30 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
         # Let AQE size the write tasks; by partition column so that one
         # folder is not written by every task.
         out = df.hint("rebalance", *partition_by) if partition_by else df.hint("rebalance")
-    writer = out.write.mode("errorifexists").format(fmt)
-    for k, v in (options or {}).items():
-        writer = writer.option(k, v)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(staging)
-    old = f"{path.rstrip('/')}.replaced-{run}"
-    moved = fs.exists(path) and fs.rename(path, old)
-    if not fs.rename(staging, path):
-        raise RuntimeError(f"could not move {staging} to {path}")
-    if moved:
-        fs.delete(old)
-    return path
+    _writer(out, fmt, options, partition_by).save(folder)
+    FileSystem(spark, path).touch_new(f"{_table(path)}/{COMMITTED}/{key}")
+    return folder
+
+
+def append_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> bool:
+    """Add one stream batch to the table at ``path`` unless it is already there.
+
+    Returns False when the batch was committed by an earlier attempt (a
+    replay after a restart), True when it was written now.
+    """
+    spark = df.sparkSession
+    fs = FileSystem(spark, path)
+    prefix = f"batch-{batch_id:012d}-"
+    if any(n.startswith(prefix) for n in fs.names(f"{_table(path)}/{COMMITTED}")):
+        return False
+    name = f"{prefix}{uuid.uuid4().hex[:8]}"
+    _writer(df, fmt, None, None).save(f"{_table(path)}/{name}")
+    fs.touch_new(f"{_table(path)}/{COMMITTED}/{name}")
+    return True
+
+
+def batch_folders(spark: SparkSession, path: str) -> list[str]:
+    """Folders of all committed batches of the table at ``path``, in batch order."""
+    marks = sorted(k for k in FileSystem(spark, path).names(f"{_table(path)}/{COMMITTED}")
+                   if k.startswith("batch-"))
+    return [f"{_table(path)}/{m}" for m in marks]

@@ -10,8 +10,8 @@ where it stopped:
 * running totals are kept in Spark's state store and the whole (small)
   result table is replaced after each batch, atomically, so a replayed
   batch rewrites the same table;
-* validation writes each batch to a folder named by its batch id, so a
-  replayed batch overwrites its own output instead of adding to it.
+* validation commits each batch to its own folder once, so a replayed batch
+  is skipped instead of being added twice.
 
 State stores of large keyed states (deduplication) should use the RocksDB
 provider (``spark.sql.streaming.stateStore.providerClass``), a cluster
@@ -30,7 +30,8 @@ from drivelake.operators.merge import merge_by_key
 from drivelake.plans import gold as G
 from drivelake.plans import quality as QC
 from drivelake.plans import silver as S
-from drivelake.sources.storage import FileSystem, replace_table
+from drivelake.sources.lake import read_table
+from drivelake.sources.storage import append_batch, batch_folders, has_table, replace_table
 from drivelake.sources.tables import SAMPLE_ANNOTATION, SAMPLE_DATA
 
 WINDOW = "10 minutes"
@@ -132,8 +133,8 @@ def late_capture_windows(captures: DataFrame, out_path: str, checkpoint: str,
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if FileSystem(spark, out_path).exists(out_path):
-            stored = spark.read.parquet(out_path)
+        if has_table(spark, out_path):
+            stored = read_table(spark, out_path)
             replace_table(merge_by_key(stored, batch, "window_start"), out_path)
         else:
             replace_table(batch, out_path)
@@ -162,8 +163,8 @@ def annotation_quarantine(annotations: DataFrame, scene_sample: DataFrame,
     """Validate streaming annotations: valid rows to silver input, failures to quarantine.
 
     The rules are those of :func:`drivelake.plans.quality.annotation_checks`.
-    Each batch is written under ``batch_id=<n>`` in both sinks, replacing
-    any earlier attempt of the same batch.
+    Each batch is committed once to both sinks (:func:`append_batch`); a
+    batch replayed after a restart is skipped where it was already committed.
     """
     checked = QC.annotation_checks(annotations, scene_sample, object_instance, visibility)
     cols = annotations.columns
@@ -171,10 +172,10 @@ def annotation_quarantine(annotations: DataFrame, scene_sample: DataFrame,
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            (batch.where(F.col("reason").isNull()).select(*cols)
-                  .write.mode("overwrite").parquet(f"{valid_path}/batch_id={batch_id}"))
-            (batch.where(F.col("reason").isNotNull()).select("token", "split", "reason")
-                  .write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}"))
+            append_batch(batch.where(F.col("reason").isNull()).select(*cols),
+                         valid_path, batch_id)
+            append_batch(batch.where(F.col("reason").isNotNull())
+                         .select("token", "split", "reason"), quarantine_path, batch_id)
         finally:
             batch.unpersist()
 
@@ -200,3 +201,11 @@ def run_to_end(query: StreamingQuery, timeout_s: int = 3600) -> None:
         raise TimeoutError(f"streaming query {query.name or query.id} did not finish")
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+
+
+def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
+    """All committed batches of a table written by :func:`append_batch`."""
+    folders = batch_folders(spark, path)
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)

@@ -60,13 +60,13 @@ def test_landing_refuses_unsafe_members(spark, scratch):
     landed = os.path.join(root, "v9", "bronze", "v9-test_meta", "v9-test", "category.json")
     with open(landed, "rb") as f:
         assert f.read() == good
-    manifest = spark.read.parquet(os.path.join(root, "v9", "bronze", "manifest")).collect()
+    manifest = lake.read_table(spark, os.path.join(root, "v9", "bronze", "manifest")).collect()
     assert [(m.member_path, m.target_path, m.sha256) for m in manifest] == [
         ("v9-test/category.json", "v9/bronze/v9-test_meta/v9-test/category.json",
          hashlib.sha256(good).hexdigest())]
     written = [os.path.join(d, f) for d, _, fs in os.walk(scratch) for f in fs]
     assert not any("outside" in w or "absolute" in w for w in written)
-    reasons = {r.member_path: r.reason for r in spark.read.parquet(
+    reasons = {r.member_path: r.reason for r in lake.read_table(spark, 
         os.path.join(root, "v9", "bronze", "refused")).collect()}
     assert reasons["../outside.json"] == "unsafe_path"
     assert reasons["v9-test/latest.json"] == "not_a_file"
@@ -102,9 +102,21 @@ def test_replace_table_keeps_old_copy_until_new_one_is_complete(spark, scratch):
     failing = bad.select(F.assert_true(F.col("id").isNotNull()).alias("x"))
     with pytest.raises(Exception):
         replace_table(failing, path)
-    assert spark.read.parquet(path).count() == 3
+    assert lake.read_table(spark, path).count() == 3
     replace_table(spark.range(7), path)
-    assert spark.read.parquet(path).count() == 7
+    assert lake.read_table(spark, path).count() == 7
+    # nothing was removed: every earlier copy is still there
+    assert len([n for n in os.listdir(path) if n.startswith("snap-")]) >= 2
+
+
+def test_batches_are_committed_once(spark, scratch):
+    from drivelake.sources.storage import append_batch
+    from drivelake.streaming.jobs import read_batches
+    path = os.path.join(scratch, "b")
+    assert append_batch(spark.range(3), path, 0)
+    assert not append_batch(spark.range(3), path, 0)
+    assert append_batch(spark.range(2), path, 1)
+    assert read_batches(spark, path, "id bigint").count() == 5
 
 
 def test_vehicle_text_survives_partition_folders(spark, scratch):
@@ -132,12 +144,14 @@ def test_partition_refresh_leaves_other_partitions(spark, scratch, sf001):
     objects = jobs.gold_objects(spark, sf001)
     path = os.path.join(scratch, "objects")
     lake.write_counted(objects, path, ["object"])
-    before = {d: sorted(os.listdir(os.path.join(path, d))) for d in os.listdir(path)
+    from drivelake.sources.storage import current_path
+    copy = current_path(spark, path)
+    before = {d: sorted(os.listdir(os.path.join(copy, d))) for d in os.listdir(copy)
               if d.startswith("object=") and d not in ("object=car", "object=bicycle")}
     P.refresh_partitions(objects, path, "object", ["car", "bicycle"])
-    after = {d: sorted(os.listdir(os.path.join(path, d))) for d in before}
+    after = {d: sorted(os.listdir(os.path.join(copy, d))) for d in before}
     assert before == after
-    stored = spark.read.parquet(path).where(F.col("object").isin("car", "bicycle"))
+    stored = lake.read_table(spark, path).where(F.col("object").isin("car", "bicycle"))
     fresh = objects.where(F.col("object").isin("car", "bicycle")).select(*stored.columns)
     assert stored.exceptAll(fresh).count() == 0 and fresh.exceptAll(stored).count() == 0
 
