@@ -12,8 +12,10 @@ through a DataFrame cell and has no size limit.  Landing is two passes:
    absolute, and listed once in their archive; links and folders never land;
 3. :func:`extract_members` streams the approved members of each archive to
    ``<root>/<V>/bronze/<archive stem>/<member path>``, each through a
-   temporary name that is renamed when complete, so a retried task
-   overwrites rather than duplicates and no reader sees half a file.
+   temporary name that is renamed when complete, so no reader sees half a
+   file.  A file landed by an earlier run is kept when it holds the same
+   bytes (a rerun gives the same files) and never replaced: other bytes
+   under the same name raise.
 """
 
 from __future__ import annotations
@@ -135,6 +137,14 @@ def landed_members(plan: DataFrame) -> DataFrame:
     return plan.where(F.col("status") == "landed").select(*LANDED.fieldNames())
 
 
+def _file_sha256(filesystem, path: str) -> str:
+    h = hashlib.sha256()
+    with filesystem.open_input_stream(path) as f:
+        for chunk in iter(lambda: f.read(_CHUNK), b""):
+            h.update(chunk)
+    return h.hexdigest()
+
+
 def _extractor(root: str):
     def extract(batch: pd.DataFrame) -> pd.DataFrame:
         from pyarrow import fs as pafs
@@ -157,7 +167,14 @@ def _extractor(root: str):
                         h.update(chunk)
                         size += len(chunk)
                         sink.write(chunk)
-                filesystem.move(temp, target)
+                if filesystem.get_file_info(target).type == pafs.FileType.File:
+                    # landed by an earlier run: keep it if it holds the same bytes
+                    if _file_sha256(filesystem, target) != h.hexdigest():
+                        filesystem.delete_file(temp)
+                        raise ValueError(f"{target} already holds other bytes")
+                    filesystem.delete_file(temp)
+                else:
+                    filesystem.move(temp, target)
                 out.append({"archive": batch["archive"].iloc[0], "member_path": m.name,
                             "target_path": wanted[m.name], "size_bytes": size,
                             "sha256": h.hexdigest()})

@@ -256,3 +256,17 @@ def test_array_splitter_across_chunk_edges(scratch, monkeypatch):
     with open(path, "w", encoding="utf-8") as f:
         f.write("[" + ",".join(json.dumps(r, ensure_ascii=False) for r in rows) + "]")
     assert [json.loads(t) for t in lake._array_elements(path)] == rows
+
+
+def test_landing_never_replaces_other_bytes(spark, scratch):
+    root = os.path.join(scratch, "lake")
+    first = _archive(scratch, "v8-test_meta.tgz", [("v8-test/scene.json", b"[]")])
+    assert A.land_archives(spark, [first], root, "v8")["landed"] == 1
+    other = os.path.join(scratch, "other")
+    os.makedirs(other)
+    second = _archive(other, "v8-test_meta.tgz", [("v8-test/scene.json", b"[ ]")])
+    with pytest.raises(Exception):
+        A.land_archives(spark, [second], root, "v8")
+    with open(os.path.join(root, "v8", "bronze", "v8-test_meta", "v8-test", "scene.json"),
+              "rb") as f:
+        assert f.read() == b"[]"
