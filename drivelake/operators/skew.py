@@ -5,9 +5,9 @@ sample token) would put all of its rows in one task of a shuffle join.
 :func:`hot_key_join` counts rows per key first (a partial aggregation, cheap
 next to the join), then joins the rows of keys above ``hot_rows`` without a
 shuffle, against a broadcast of just those keys' parent rows, and joins all
-other rows the usual way.  The number of hot keys is at most
-``rows / hot_rows``, and both broadcasts are size-checked; a side that fails
-the check is shuffled like the rest.
+other rows the usual way.  The hot keys are at most ``rows / hot_rows`` and
+are fetched as a list of at most ``max_hot_keys``; the broadcast side is
+size-checked and shuffled like the rest when it fails the check.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from drivelake.operators.broadcast import bounded_broadcast
-from drivelake.sources.storage import cut_lineage
 
 HOT_ROWS = 2_000_000
 MAX_HOT_KEYS = 10_000
@@ -38,24 +37,21 @@ def hot_key_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
 
     Keys are counted on ``counted`` (default ``big``): any frame holding at
     least the rows of ``big`` per key, such as the table ``big`` was built
-    from, which is cheaper to scan.  With no hot key this is a plain join;
-    ``hot_rows=None`` always makes it one (for streams, where the key counts
-    are not known in advance).
+    from, which is cheaper to scan.  At most ``max_hot_keys`` hot keys are
+    fetched (a bounded list); with none this is a plain join, and with more
+    than that the keys are not few and the join is left to adaptive
+    execution's skew handling.  ``hot_rows=None`` always makes it a plain
+    join (for streams, where the key counts are not known in advance).
     """
     cond = F.col(big_key) == F.col(small_key)
     if hot_rows is None:
         return big.join(small, cond)
-    # The hot keys and their parent rows are few; they are stored once in the
-    # checkpoint folder so that the size checks and the join read them cheaply.
-    hot = cut_lineage(hot_keys(counted if counted is not None else big, big_key, hot_rows))
-    n_hot = hot.count()
-    if n_hot == 0:
+    source = counted if counted is not None else big
+    hot = [r["_hot"] for r in hot_keys(source, big_key, hot_rows).limit(max_hot_keys + 1)
+           .collect()]
+    if not hot or len(hot) > max_hot_keys:
         return big.join(small, cond)
-    hot = F.broadcast(hot) if n_hot <= max_hot_keys else hot
-    on_hot = F.col(big_key) == F.col("_hot")
-    big_hot = big.join(hot, on_hot, "left_semi")
-    big_cold = big.join(hot, on_hot, "left_anti")
-    small_hot = bounded_broadcast(
-        cut_lineage(small.join(hot, F.col(small_key) == F.col("_hot"), "left_semi")),
-        max_hot_keys * 16)
-    return big_cold.join(small, cond).unionByName(big_hot.join(small_hot, cond))
+    is_hot = F.col(big_key).isin(hot)
+    small_hot = bounded_broadcast(small.where(F.col(small_key).isin(hot)), max_hot_keys * 16)
+    return (big.where(~is_hot).join(small, cond)
+               .unionByName(big.where(is_hot).join(small_hot, cond)))
