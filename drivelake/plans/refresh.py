@@ -7,12 +7,15 @@ are replaced again with the same rows, and partial output of the stopped
 write sits in a staging folder no reader opens.
 
 Steps report one row per written table, with the rows written observed
-during the write.
+during the write.  The tables of one step do not depend on each other, so
+their writes are submitted together from a few threads and Spark runs the
+jobs side by side; a step returns when all of its writes have finished.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -51,32 +54,43 @@ def read_silver(spark: SparkSession, root: str, version: str, table: str) -> Dat
                            silver_schema(spark, table))
 
 
+def _write_all(layer: str, writes: list[tuple[str, Callable[[], int]]],
+               on_written: Written | None) -> list[tuple[str, str, int]]:
+    """Run independent table writes side by side; report them in the given order."""
+    def run(item: tuple[str, Callable[[], int]]) -> tuple[str, str, int]:
+        table, write = item
+        n = write()
+        if on_written:
+            on_written(layer, table, n)
+        return layer, table, n
+
+    with ThreadPoolExecutor(max_workers=max(len(writes), 1)) as pool:
+        futures = [pool.submit(run, w) for w in writes]
+        return [f.result() for f in futures]
+
+
 def refresh_seeds(spark: SparkSession, root: str, version: str = lake.DEFAULT_VERSION,
                   on_written: Written | None = None) -> list[tuple[str, str, int]]:
     """Build silver category and visibility from the bronze export (test split)."""
-    out = []
-    for table, build in S.SEED_BUILDERS.items():
-        raw = lake.read_bronze(spark, root, version, table, splits=("test",))
-        n = lake.write_counted(build(raw), lake.silver_path(root, version, table))
-        out.append(("silver", table, n))
-        if on_written:
-            on_written("silver", table, n)
-    return out
+    def write(table, build):
+        return lambda: lake.write_counted(
+            build(lake.read_bronze(spark, root, version, table, splits=("test",))),
+            lake.silver_path(root, version, table))
+    return _write_all("silver", [(t, write(t, b)) for t, b in S.SEED_BUILDERS.items()],
+                      on_written)
 
 
 def refresh_sources(spark: SparkSession, root: str, version: str = lake.DEFAULT_VERSION,
                     splits: tuple[str, ...] = SPLITS,
                     on_written: Written | None = None) -> list[tuple[str, str, int]]:
     """Build the six silver source tables from all export splits; log by vehicle."""
-    out = []
-    for table, (source, build) in S.SOURCE_BUILDERS.items():
-        raw = lake.read_bronze(spark, root, version, source, splits=splits)
+    def write(table, source, build):
         parts = ["vehicle"] if table == "log" else None
-        n = lake.write_counted(build(raw), lake.silver_path(root, version, table), parts)
-        out.append(("silver", table, n))
-        if on_written:
-            on_written("silver", table, n)
-    return out
+        return lambda: lake.write_counted(
+            build(lake.read_bronze(spark, root, version, source, splits=splits)),
+            lake.silver_path(root, version, table), parts)
+    return _write_all("silver", [(t, write(t, src, b))
+                                 for t, (src, b) in S.SOURCE_BUILDERS.items()], on_written)
 
 
 def refresh_gold(spark: SparkSession, root: str, version: str = lake.DEFAULT_VERSION,
@@ -88,13 +102,11 @@ def refresh_gold(spark: SparkSession, root: str, version: str = lake.DEFAULT_VER
     samples = G.gold_samples(rd("sample_data"), rd("sample"), rd("scene"), rd("log"))
     objects = G.gold_objects(rd("sample_annotation"), rd("instance"), rd("category"),
                              rd("visibility"))
-    out = []
-    for table, df, part in (("samples", samples, "vehicle"), ("objects", objects, "object")):
-        n = lake.write_counted(df, lake.gold_path(root, version, table), [part])
-        out.append(("gold", table, n))
-        if on_written:
-            on_written("gold", table, n)
-    return out
+
+    def write(table, df, part):
+        return lambda: lake.write_counted(df, lake.gold_path(root, version, table), [part])
+    return _write_all("gold", [("samples", write("samples", samples, "vehicle")),
+                               ("objects", write("objects", objects, "object"))], on_written)
 
 
 def write_quality_report(spark: SparkSession, root: str, version: str = lake.DEFAULT_VERSION,
