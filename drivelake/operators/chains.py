@@ -6,10 +6,9 @@ its distance from the head of its chain with *pointer doubling*: each round
 joins the table of (token, ancestor, distance) with itself on the ancestor,
 so every pointer jumps twice as far, and a chain of length ``n`` is resolved
 in ``ceil(log2 n)`` rounds of distributed joins, whatever the number of
-chains.  Resolved rows leave the loop, so later rounds only touch rows of
-long chains.  Each round is checkpointed in the shared checkpoint folder,
-which keeps the plan small and lets a lost executor recompute one round
-only.
+chains.  Only unfinished rows take part in each round's join.  Each round's
+state is checkpointed in the shared checkpoint folder, which keeps the plan
+small and lets a lost executor recompute one round only.
 
 A walk that comes back to a token it has visited (a cycle, or a path into
 one) never reaches a head.  Such rows stop shrinking the unresolved set, and
@@ -49,47 +48,42 @@ def chain_links(pairs: DataFrame) -> DataFrame:
 
 
 def chain_heads(pairs: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """``token, head_token, position`` for every distinct token of ``pairs``."""
+    """``token, head_token, position`` for every distinct token of ``pairs``.
+
+    The state is one row per token: its current ancestor, the steps to it and
+    whether that ancestor is a head.  Each round jumps every unfinished row
+    to its ancestor's ancestor (a join of the state with itself) and stores
+    the new state in the checkpoint folder; one count per round tells how
+    many rows are still unfinished.
+    """
     links = cut_lineage(chain_links(pairs))
     heads = links.where(F.col("anc") == F.col("token")).select(F.col("token").alias("_head"))
-    # state: token, anc (an ancestor), dist (steps to it), done (anc is a head)
-    state = (links.select("token", "anc",
-                          F.when(F.col("anc") == F.col("token"), 0).otherwise(1)
-                           .cast("bigint").alias("dist")))
-    mark = lambda df: (df.join(heads, F.col("anc") == F.col("_head"), "left")
-                         .withColumn("done", F.col("_head").isNotNull()).drop("_head"))
-    state = cut_lineage(mark(state))
-    resolved = state.where("done").select("token", "anc", "dist")
-    pending = cut_lineage(state.where(~F.col("done")).select("token", "anc", "dist"))
-    remaining = pending.count()
-    # jump table: every token's current ancestor and distance
-    jumps = cut_lineage(state.select(F.col("token").alias("_j"), F.col("anc").alias("_janc"),
-                                     F.col("dist").alias("_jdist")))
+
+    def mark(df: DataFrame) -> DataFrame:
+        return (df.join(heads, F.col("anc") == F.col("_head"), "left")
+                  .select("token", "anc", "dist", F.col("_head").isNotNull().alias("done")))
+
+    state = cut_lineage(mark(links.select(
+        "token", "anc",
+        F.when(F.col("anc") == F.col("token"), 0).otherwise(1).cast("bigint").alias("dist"))))
+    remaining = state.where(~F.col("done")).count()
     rounds = 0
     while remaining > 0 and rounds < max_rounds:
         rounds += 1
-        stepped = (pending.join(jumps, F.col("anc") == F.col("_j"))
+        jumps = state.select(F.col("token").alias("_j"), F.col("anc").alias("_janc"),
+                             F.col("dist").alias("_jdist"))
+        stepped = (state.where(~F.col("done"))
+                   .join(jumps, F.col("anc") == F.col("_j"))
                    .select("token", F.col("_janc").alias("anc"),
                            (F.col("dist") + F.col("_jdist")).alias("dist")))
-        stepped = cut_lineage(mark(stepped))
-        resolved = resolved.unionByName(stepped.where("done").select("token", "anc", "dist"))
-        new_pending = cut_lineage(stepped.where(~F.col("done")).select("token", "anc", "dist"))
-        left = new_pending.count()
+        state = cut_lineage(state.where("done").unionByName(mark(stepped)))
+        left = state.where(~F.col("done")).count()
         if left == remaining:
-            pending = new_pending  # only cycles remain: they never reach a head
-            break
+            break  # only cycles remain: they never reach a head
         remaining = left
-        # pending rows' own ancestors double too: refresh the jump table
-        jumps = cut_lineage(
-            resolved.select(F.col("token").alias("_j"), F.col("anc").alias("_janc"),
-                            F.col("dist").alias("_jdist"))
-            .unionByName(new_pending.select(F.col("token").alias("_j"),
-                                            F.col("anc").alias("_janc"),
-                                            F.col("dist").alias("_jdist"))))
-        pending = new_pending
-    result = (links.select("token", "ambiguous")
-              .join(resolved, "token", "left")
-              .select("token",
-                      F.when(~F.col("ambiguous"), F.col("anc")).alias("head_token"),
-                      F.when(~F.col("ambiguous"), F.col("dist")).cast("bigint").alias("position")))
-    return result
+    resolved = state.where("done").select("token", "anc", "dist")
+    return (links.select("token", "ambiguous")
+            .join(resolved, "token", "left")
+            .select("token",
+                    F.when(~F.col("ambiguous"), F.col("anc")).alias("head_token"),
+                    F.when(~F.col("ambiguous"), F.col("dist")).cast("bigint").alias("position")))
