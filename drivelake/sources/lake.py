@@ -7,7 +7,9 @@ Layout under a storage root (any Hadoop URI) for dataset version ``V``::
     <root>/<V>/silver/sources/<log|scene|sample|sample_data|sample_annotation|instance>
     <root>/<V>/gold/<samples|objects>
 
-Every table is replaced as a whole through
+Each silver and gold table folder holds committed copies (``snap-<key>``
+plus a marker under ``_committed/``); :func:`read_table` opens the current
+one.  Every table is replaced as a whole through
 :func:`drivelake.sources.storage.replace_table` (a new committed copy), so
 readers never see a half-written table and other versions are never touched.  The row count of
 each written table is observed during the write itself (no second pass).
