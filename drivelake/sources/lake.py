@@ -218,19 +218,44 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return reader.parquet(current_path(spark, path))
 
 
-def inferred_json_types(spark: SparkSession, files: dict[str, list[str]]) -> DataFrame:
+def json_lines_copy(spark: SparkSession, files: list[str], folder: str) -> str:
+    """Write the elements of JSON array files as JSON Lines under ``folder``.
+
+    Each file's task cuts out its elements in bounded memory; the copy can
+    then be split across tasks like any line-based file.
+    """
+    paths = spark.createDataFrame([(p,) for p in files], "path string")
+    texts = paths.repartition(max(len(files), 1), "path").mapInPandas(_split_arrays,
+                                                                     "value string")
+    texts.write.mode("errorifexists").text(folder)
+    return folder
+
+
+def inferred_json_types(spark: SparkSession, files: dict[str, list[str]],
+                        work: str | None = None,
+                        stream_above_bytes: int | None = None) -> DataFrame:
     """Column types that JSON array files imply, without a declared schema.
 
     One row per (table_name, column_name) with Spark's SQL spelling of the
     type ('bigint', 'double', 'boolean', 'string', 'array<...>').  Inference
     is one distributed pass over each table's files; a column that is null
     everywhere reads as 'string' and an empty array file adds no columns.
+    Tables with a file above ``stream_above_bytes`` are first copied as JSON
+    Lines into ``work`` (a fresh folder; by default under the checkpoint
+    folder), since Spark would hold a whole array in memory to infer it.
     """
+    from drivelake.sources.storage import work_folder
+    limit = STREAM_ABOVE_BYTES if stream_above_bytes is None else stream_above_bytes
     rows = []
     for table, paths in files.items():
         if not paths:
             continue
-        schema = spark.read.option("multiLine", True).json(paths).schema
+        big = any(FileSystem(spark, p).size(p) > limit for p in paths)
+        if big:
+            folder = f"{(work or work_folder(spark, 'json-lines')).rstrip('/')}/{table}"
+            schema = spark.read.json(json_lines_copy(spark, paths, folder)).schema
+        else:
+            schema = spark.read.option("multiLine", True).json(paths).schema
         rows += [(table, f.name, f.dataType.simpleString()) for f in schema.fields
                  if f.name != "_corrupt_record"]
     return spark.createDataFrame(

@@ -54,6 +54,9 @@ class FileSystem:
             return []
         return [s.getPath().toString() for s in self._fs.listStatus(self._p(path))]
 
+    def size(self, path: str) -> int:
+        return int(self._fs.getFileStatus(self._p(path)).getLen())
+
     def sizes(self, path: str) -> dict[str, int]:
         """Files directly under ``path`` with their lengths in bytes."""
         if not self.exists(path):

@@ -270,3 +270,20 @@ def test_landing_never_replaces_other_bytes(spark, scratch):
     with open(os.path.join(root, "v8", "bronze", "v8-test_meta", "v8-test", "scene.json"),
               "rb") as f:
         assert f.read() == b"[]"
+
+
+def test_inferred_types_alike_for_large_files(spark, scratch):
+    import json
+    # made-up rows: a whole number, a double, a flag, text, a list and an all-null field
+    rows = [{"a": i, "b": i + 0.5, "c": i % 2 == 0, "d": f"x{i}", "e": [1.0, 2.0], "f": None}
+            for i in range(50)]
+    path = os.path.join(scratch, "t.json")
+    with open(path, "w") as f:
+        f.write(json.dumps(rows))
+    small = lake.inferred_json_types(spark, {"t": [path]})
+    big = lake.inferred_json_types(spark, {"t": [path]}, work=os.path.join(scratch, "w"),
+                                   stream_above_bytes=0)
+    want = {("t", "a", "bigint"), ("t", "b", "double"), ("t", "c", "boolean"),
+            ("t", "d", "string"), ("t", "e", "array<double>"), ("t", "f", "string")}
+    assert {tuple(r) for r in small.collect()} == want
+    assert {tuple(r) for r in big.collect()} == want
