@@ -23,7 +23,8 @@ from drivelake.sources.lake import DEFAULT_VERSION, write_counted
 def _jobs() -> dict:
     return {n: f for n, f in vars(jobs).items()
             if inspect.isfunction(f) and not n.startswith("_") and f.__module__ == jobs.__name__
-            and list(inspect.signature(f).parameters)[:2] == ["spark", "data_dir"]}
+            and list(inspect.signature(f).parameters)[:2] == ["spark", "data_dir"]
+            and inspect.signature(f).return_annotation == "DataFrame"}
 
 
 def main(argv: list[str] | None = None) -> None:
