@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drivelake.operators import chains as _chains
-from drivelake.operators.merge import merge_by_key
+from drivelake.operators.merge import merge_by_key, one_row_per_key
 from drivelake.operators import gaps as _gaps
 from drivelake.plans import gold as G
 from drivelake.plans import imputation as IMP
@@ -423,7 +423,7 @@ def capture_upsert(spark: SparkSession, data_dir: str, root: str | None = None)
     cols = [c for c in sd.columns if c != "split"]
     existing = sd.where(F.col("split") == "trainval").select(
         *cols, F.lit("trainval").alias("source_split"))
-    replace_table(merge_by_key(existing, existing, "token"), path)
+    replace_table(one_row_per_key(existing, "token"), path)
     batch = sd.where(F.col("split") == "test").select(*cols, F.lit("test").alias("source_split"))
     stored = lake.read_table(spark, path)
     replace_table(merge_by_key(stored, batch, "token"), path)

@@ -31,3 +31,11 @@ def merge_by_key(table: DataFrame, batch: DataFrame, key: str,
     if source:
         return out.withColumnRenamed("_src", source)
     return out.drop("_src")
+
+
+def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
+    """One row per non-null ``key``: the greatest row by value, so the choice is stable."""
+    cols = [c for c in df.columns if c != key]
+    best = df.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.max(F.struct(*cols)).alias("_row"))
+    return best.select(key, *[F.col("_row").getField(c).alias(c) for c in cols])
