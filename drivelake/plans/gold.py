@@ -15,7 +15,10 @@ row per sample.
 Join plan.  Samples, scenes and logs are joined first (the sample context),
 then the key frames once.  Category and visibility are seeds and are
 broadcast behind a size check; every other join is left to the planner.
-The capture table holds a hot sample token (a recorder that got stuck):
+Joins whose keys have no known hot value (annotations to instances, samples
+to scenes) are left to adaptive execution, which splits skewed partitions of
+a shuffle join at run time.  The capture table holds a hot sample token (a
+recorder that got stuck):
 gold samples join tokens with many key frames without a shuffle, against a
 broadcast of their few context rows (:mod:`drivelake.operators.skew`), and
 detections reduce captures to ``min(timestamp)`` per sample before any
