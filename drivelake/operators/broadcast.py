@@ -9,6 +9,8 @@ bound; above it the join is left to the planner, which shuffles both sides.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,3 +22,11 @@ def bounded_broadcast(df: DataFrame, max_rows: int = SEED_MAX_ROWS) -> DataFrame
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def bounded_broadcasts(*dfs: DataFrame, max_rows: int = SEED_MAX_ROWS) -> list[DataFrame]:
+    """:func:`bounded_broadcast` for several sides, checked together in one job."""
+    tagged = [df.limit(max_rows + 1).select(F.lit(i).alias("_side")) for i, df in enumerate(dfs)]
+    counts = {r["_side"]: r["n"] for r in reduce(DataFrame.unionByName, tagged)
+              .groupBy("_side").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return [F.broadcast(df) if counts.get(i, 0) <= max_rows else df for i, df in enumerate(dfs)]

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from drivelake.functions.columns import local_date, local_hour, location_city, location_zone
-from drivelake.operators.broadcast import bounded_broadcast
+from drivelake.operators.broadcast import bounded_broadcasts
 from drivelake.operators.skew import HOT_ROWS, hot_key_join
 from drivelake.plans import silver
 
@@ -85,11 +85,10 @@ def gold_objects(sample_annotation: DataFrame, instance: DataFrame, category: Da
     Inputs are the silver tables; ``extra`` names annotation columns to carry
     along (such as the point counts).  Nothing is deduplicated.
     """
-    cats = bounded_broadcast(category.select(
-        F.col("uid").alias("_cat"), F.col("category"),
-        F.col("description").alias("category_description"), "object"))
-    vis = bounded_broadcast(visibility.select(
-        F.col("uid").alias("_vis"), "lower_visibility", "higher_visibility"))
+    cats, vis = bounded_broadcasts(
+        category.select(F.col("uid").alias("_cat"), F.col("category"),
+                        F.col("description").alias("category_description"), "object"),
+        visibility.select(F.col("uid").alias("_vis"), "lower_visibility", "higher_visibility"))
     inst = (instance.select(F.col("token").alias("_inst"), "category_token", "nbr_annotations")
                     .join(cats, F.col("category_token") == F.col("_cat")))
     return (sample_annotation
