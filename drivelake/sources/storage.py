@@ -170,7 +170,12 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     execution size them and split skewed partition values.
     """
     spark = df.sparkSession
-    key = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    fs = FileSystem(spark, path)
+    # keys order the copies: later than the clock and than every existing key
+    stamps = [int(k.split("-", 1)[0]) for k in fs.names(f"{_table(path)}/{COMMITTED}")
+              if k[:1].isdigit()]
+    stamp = max([time.time_ns()] + [t + 1 for t in stamps])
+    key = f"{stamp:020d}-{uuid.uuid4().hex[:8]}"
     folder = f"{_table(path)}/snap-{key}"
     out = df
     if partitions:
@@ -181,7 +186,7 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
         # folder is not written by every task.
         out = df.hint("rebalance", *partition_by) if partition_by else df.hint("rebalance")
     _writer(out, fmt, options, partition_by).save(folder)
-    FileSystem(spark, path).touch_new(f"{_table(path)}/{COMMITTED}/{key}")
+    fs.touch_new(f"{_table(path)}/{COMMITTED}/{key}")
     return folder
 
 
