@@ -461,3 +461,9 @@ def annotation_track_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     positions = _chains.chain_heads(t.scene_sample.select("token", "prev"))
     return QC.annotation_track_gaps(t.sample_annotation, positions)
+
+
+def attribute_usage_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each attribute token is set on annotations of each class."""
+    t = Tables(spark, data_dir)
+    return QC.attribute_usage_by_class(t.sample_annotation, t.object_instance, t.category)

@@ -230,6 +230,31 @@ def annotation_track_gaps(sample_annotation: DataFrame, positions: DataFrame) ->
                          "missing_samples"))
 
 
+def attribute_usage_by_class(sample_annotation: DataFrame, object_instance: DataFrame,
+                             category: DataFrame) -> DataFrame:
+    """How often each attribute token is set on annotations of each class.
+
+    Annotations are given their class through their instance (unknown
+    instances or classes drop).  ``annotations`` counts the annotation rows of
+    the class carrying the token; ``share`` divides by all annotation rows of
+    the class, with or without attributes.  Attribute lists hold a few tokens,
+    so exploding them keeps the row count linear.
+    """
+    cats = bounded_broadcast(category.select(F.col("token").alias("_cat"), "name"))
+    inst = (object_instance.select(F.col("token").alias("_inst"), "category_token")
+            .join(cats, F.col("category_token") == F.col("_cat")))
+    rows = (sample_annotation.select("instance_token", "attribute_tokens")
+            .join(inst, F.col("instance_token") == F.col("_inst"))
+            .select(F.col("name").alias("category"), "attribute_tokens"))
+    totals = rows.groupBy("category").agg(F.count(F.lit(1)).alias("_all"))
+    used = (rows.select("category", F.explode("attribute_tokens").alias("attribute_token"))
+                .groupBy("category", "attribute_token")
+                .agg(F.count(F.lit(1)).alias("annotations")))
+    return (used.join(totals, "category")
+                .select("category", "attribute_token", "annotations",
+                        (F.col("annotations") / F.col("_all")).alias("share")))
+
+
 # --- export consistency ------------------------------------------------------------
 
 def data_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
