@@ -4,7 +4,7 @@ Each step reads the previous layer from storage and replaces its own tables
 whole, so any step can be rerun alone and a stopped run is finished by
 simply running it again with the same arguments: tables already replaced
 are replaced again with the same rows, and partial output of the stopped
-write sits in a staging folder no reader opens.
+write sits in an uncommitted copy that no reader opens.
 
 Steps report one row per written table, with the rows written observed
 during the write.  The tables of one step do not depend on each other, so
