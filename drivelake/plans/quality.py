@@ -294,14 +294,15 @@ REFERENCES = [
 ]
 
 
-def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
+def orphan_references(tables: dict[str, DataFrame],
+                      references: list[tuple[str, str, str]] | None = None) -> DataFrame:
     """Null and orphan foreign keys for each reference between the tables.
 
     Children are counted per key value first, so a key repeated on a third of
     the rows becomes one row before it meets the distinct parent tokens.
     """
     out = []
-    for child, fk, parent in REFERENCES:
+    for child, fk, parent in (REFERENCES if references is None else references):
         keys = tables[child].groupBy(F.col(fk).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
         parents = (tables[parent].where(F.col("token").isNotNull())
                    .select(F.col("token").alias("_p")).distinct())
