@@ -69,44 +69,55 @@ def _write_all(layer: str, writes: list[tuple[str, Callable[[], int]]],
         return [f.result() for f in futures]
 
 
-def refresh_seeds(spark: SparkSession, root: str, version: str = lake.DEFAULT_VERSION,
-                  on_written: Written | None = None) -> list[tuple[str, str, int]]:
-    """Build silver category and visibility from the bronze export (test split)."""
+def _seed_writes(spark: SparkSession, root: str, version: str):
     def write(table, build):
         return lambda: lake.write_counted(
             build(lake.read_bronze(spark, root, version, table, splits=("test",))),
             lake.silver_path(root, version, table))
-    return _write_all("silver", [(t, write(t, b)) for t, b in S.SEED_BUILDERS.items()],
-                      on_written)
+    return [(t, write(t, b)) for t, b in S.SEED_BUILDERS.items()]
 
 
-def refresh_sources(spark: SparkSession, root: str, version: str = lake.DEFAULT_VERSION,
-                    splits: tuple[str, ...] = SPLITS,
-                    on_written: Written | None = None) -> list[tuple[str, str, int]]:
-    """Build the six silver source tables from all export splits; log by vehicle."""
+def _source_writes(spark: SparkSession, root: str, version: str, splits: tuple[str, ...]):
     def write(table, source, build):
         parts = ["vehicle"] if table == "log" else None
         return lambda: lake.write_counted(
             build(lake.read_bronze(spark, root, version, source, splits=splits)),
             lake.silver_path(root, version, table), parts)
-    return _write_all("silver", [(t, write(t, src, b))
-                                 for t, (src, b) in S.SOURCE_BUILDERS.items()], on_written)
+    return [(t, write(t, src, b)) for t, (src, b) in S.SOURCE_BUILDERS.items()]
 
 
-def refresh_gold(spark: SparkSession, root: str, version: str = lake.DEFAULT_VERSION,
-                 on_written: Written | None = None) -> list[tuple[str, str, int]]:
-    """Build gold samples (by vehicle) and gold objects (by class leaf) from stored silver."""
+def _gold_writes(spark: SparkSession, root: str, version: str):
     def rd(t: str) -> DataFrame:
         return read_silver(spark, root, version, t)
 
-    samples = G.gold_samples(rd("sample_data"), rd("sample"), rd("scene"), rd("log"))
-    objects = G.gold_objects(rd("sample_annotation"), rd("instance"), rd("category"),
-                             rd("visibility"))
+    def samples() -> int:
+        df = G.gold_samples(rd("sample_data"), rd("sample"), rd("scene"), rd("log"))
+        return lake.write_counted(df, lake.gold_path(root, version, "samples"), ["vehicle"])
+
+    def objects() -> int:
+        df = G.gold_objects(rd("sample_annotation"), rd("instance"), rd("category"),
+                            rd("visibility"))
+        return lake.write_counted(df, lake.gold_path(root, version, "objects"), ["object"])
+    return [("samples", samples), ("objects", objects)]
+
+
+def refresh_seeds(spark: SparkSession, root: str, version: str = lake.DEFAULT_VERSION,
+                  on_written: Written | None = None) -> list[tuple[str, str, int]]:
+    """Build silver category and visibility from the bronze export (test split)."""
+    return _write_all("silver", _seed_writes(spark, root, version), on_written)
+
+
+def refresh_sources(spark: SparkSession, root: str, version: str = lake.DEFAULT_VERSION,
+                    splits: tuple[str, ...] = SPLITS,
+                    on_written: Written | None = None) -> list[tuple[str, str, int]]:
+    """Build the six silver source tables from all export splits; log by vehicle."""
+    return _write_all("silver", _source_writes(spark, root, version, splits), on_written)
+
 
-    def write(table, df, part):
-        return lambda: lake.write_counted(df, lake.gold_path(root, version, table), [part])
-    return _write_all("gold", [("samples", write("samples", samples, "vehicle")),
-                               ("objects", write("objects", objects, "object"))], on_written)
+def refresh_gold(spark: SparkSession, root: str, version: str = lake.DEFAULT_VERSION,
+                 on_written: Written | None = None) -> list[tuple[str, str, int]]:
+    """Build gold samples (by vehicle) and gold objects (by class leaf) from stored silver."""
+    return _write_all("gold", _gold_writes(spark, root, version), on_written)
 
 
 def write_quality_report(spark: SparkSession, root: str, version: str = lake.DEFAULT_VERSION,
@@ -122,16 +133,21 @@ def full_refresh(spark: SparkSession, archives: list[str], root: str,
                  on_written: Written | None = None) -> DataFrame:
     """Rebuild every layer of one version from the delivered archives.
 
-    Archives are landed in bronze, then the seeds, sources and gold tables are
-    rebuilt, each from the layer below as stored, and the checks of the
-    bronze sources are stored beside silver.  Any failure raises.
+    Archives are landed in bronze; the eight silver tables are written side
+    by side from bronze; then the gold tables are built from stored silver
+    while the checks of the bronze sources are stored beside silver.  Any
+    failure raises.
     Returns ``layer, table_name, rows_written`` for every silver and gold
     table.
     """
     land_archives(spark, archives, root, version)
-    report = []
-    report += refresh_seeds(spark, root, version, on_written)
-    report += refresh_sources(spark, root, version, on_written=on_written)
-    write_quality_report(spark, root, version)
-    report += refresh_gold(spark, root, version, on_written)
+    silver = _seed_writes(spark, root, version) + _source_writes(spark, root, version, SPLITS)
+    report = _write_all("silver", silver, on_written)
+    gold = _gold_writes(spark, root, version)
+    quality = ("data_quality", lambda: write_quality_report(spark, root, version))
+    done = _write_all("gold", gold + [quality], on_written=None)
+    for layer, table, n in done[:len(gold)]:
+        if on_written:
+            on_written(layer, table, n)
+    report += done[:len(gold)]
     return spark.createDataFrame(report, REPORT)
