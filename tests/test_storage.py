@@ -287,3 +287,11 @@ def test_inferred_types_alike_for_large_files(spark, scratch):
             ("t", "d", "string"), ("t", "e", "array<double>"), ("t", "f", "string")}
     assert {tuple(r) for r in small.collect()} == want
     assert {tuple(r) for r in big.collect()} == want
+
+
+def test_write_task_count_on_request(spark, scratch):
+    from drivelake.sources.storage import current_path
+    path = os.path.join(scratch, "n")
+    assert lake.write_counted(spark.range(100), path, partitions=4) == 100
+    files = [f for f in os.listdir(current_path(spark, path)) if f.endswith(".parquet")]
+    assert len(files) == 4
