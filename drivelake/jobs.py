@@ -467,3 +467,8 @@ def attribute_usage_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each attribute token is set on annotations of each class."""
     t = Tables(spark, data_dir)
     return QC.attribute_usage_by_class(t.sample_annotation, t.object_instance, t.category)
+
+
+def sample_interval_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spacing of consecutive samples in each scene, with gaps over a second counted."""
+    return _gaps.sample_interval_stats(Tables(spark, data_dir).scene_sample)
