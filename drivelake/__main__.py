@@ -28,6 +28,7 @@ def _jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run the chosen command."""
     parser = argparse.ArgumentParser(prog="drivelake")
     sub = parser.add_subparsers(dest="command", required=True)
     r = sub.add_parser("refresh", help="rebuild bronze, silver and gold from archives")

@@ -31,6 +31,7 @@ BANDS = ("1", "2", "3", "4")
 
 
 def lidar_bucket(points: str | Column) -> Column:
+    """Lidar points bucketed by powers of two: -1 for null, 0, 1, 2-3, 4-7, ..."""
     p = F.col(points) if isinstance(points, str) else points
     return (F.when(p.isNull(), F.lit(-1))
              .when(p <= 0, F.lit(0))

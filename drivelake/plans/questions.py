@@ -49,14 +49,17 @@ def is_unseen() -> Column:
 
 # Row-level expressions whose sums over a group give the group's aggregates.
 def one() -> Column:
+    """Row-level partial whose sum counts rows."""
     return F.lit(1).cast("bigint")
 
 
 def flag(predicate: Column) -> Column:
+    """Row-level partial whose sum counts rows where ``predicate`` holds."""
     return F.when(predicate, 1).otherwise(0).cast("bigint")
 
 
 def band_sum() -> Column:
+    """Row-level partial whose sum is the sum of band bounds (twice the midpoint)."""
     return (F.col("lower_visibility") + F.col("higher_visibility")).cast("bigint")
 
 
@@ -97,10 +100,12 @@ def count_by(det: Detections, *keys: str) -> DataFrame:
 
 
 def detections_by_location(det: Detections) -> DataFrame:
+    """Detections per location, ranked from most."""
     return count_by(det, "location").select("location", "detections", "rank")
 
 
 def detections_by_hour(det: Detections) -> DataFrame:
+    """Detections per local hour, ranked from most."""
     return count_by(det, "local_hour").select("local_hour", "detections", "rank")
 
 
@@ -116,10 +121,12 @@ def class_detections(det: Detections, category: str = BICYCLE):
 
 
 def bicycles_by_location(det: Detections, category: str = BICYCLE) -> DataFrame:
+    """Detections of one exact class per location, ranked."""
     return detections_by_location(class_detections(det, category))
 
 
 def bicycles_by_hour(det: Detections, category: str = BICYCLE) -> DataFrame:
+    """Detections of one exact class per local hour, ranked."""
     return detections_by_hour(class_detections(det, category))
 
 
@@ -133,14 +140,17 @@ def visibility_by(det: Detections, key: str) -> DataFrame:
 
 
 def visibility_by_location(det: Detections) -> DataFrame:
+    """Mean visibility band midpoint per location, ranked from lowest."""
     return visibility_by(det, "location")
 
 
 def visibility_by_hour(det: Detections) -> DataFrame:
+    """Mean visibility band midpoint per local hour, ranked from lowest."""
     return visibility_by(det, "local_hour")
 
 
 def visibility_by_class(objects: DataFrame) -> DataFrame:
+    """Mean visibility band midpoint per class of gold objects, ranked from lowest."""
     return visibility_by(objects, "category")
 
 
@@ -154,14 +164,17 @@ def mismatches_by(det: Detections, key: str, predicate: Column | None = None) ->
 
 
 def mismatches_by_location(det: Detections, predicate: Column | None = None) -> DataFrame:
+    """Sensor mismatches per location, ranked from most."""
     return mismatches_by(det, "location", predicate)
 
 
 def mismatches_by_hour(det: Detections, predicate: Column | None = None) -> DataFrame:
+    """Sensor mismatches per local hour, ranked from most."""
     return mismatches_by(det, "local_hour", predicate)
 
 
 def mismatches_by_class(det: Detections, predicate: Column | None = None) -> DataFrame:
+    """Sensor mismatches per class, ranked from most."""
     return mismatches_by(det, "category", predicate)
 
 

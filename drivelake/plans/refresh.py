@@ -50,6 +50,7 @@ def silver_schema(spark: SparkSession, table: str) -> T.StructType:
 
 
 def read_silver(spark: SparkSession, root: str, version: str, table: str) -> DataFrame:
+    """The current stored copy of a silver table, with its declared schema."""
     return lake.read_table(spark, lake.silver_path(root, version, table),
                            silver_schema(spark, table))
 

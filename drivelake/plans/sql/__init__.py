@@ -14,6 +14,7 @@ _HERE = Path(__file__).parent
 
 
 def common_sql() -> str:
+    """The shared WITH clauses: silver tables, gold tables and detections."""
     return (_HERE / "_common.sql").read_text()
 
 

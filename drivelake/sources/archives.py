@@ -103,6 +103,7 @@ def list_archive_members(spark: SparkSession, archives: list[str]) -> DataFrame:
 
 
 def archive_stem(archive: str | Column) -> Column:
+    """An archive's file name without its '.tgz' ending."""
     a = F.col(archive) if isinstance(archive, str) else archive
     return F.regexp_replace(a, r"\.tgz$", "")
 

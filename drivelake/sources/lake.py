@@ -35,19 +35,23 @@ DEFAULT_VERSION = "v3.0"
 
 
 def version_root(root: str, version: str) -> str:
+    """Folder of one dataset version under the storage root."""
     return f"{root.rstrip('/')}/{version}"
 
 
 def bronze_folder(root: str, version: str, split: str) -> str:
+    """Folder of one split's export files in bronze."""
     return f"{version_root(root, version)}/bronze/{version}-{split}_meta/{version}-{split}"
 
 
 def silver_path(root: str, version: str, table: str) -> str:
+    """Folder of a silver table (seeds and sources apart)."""
     group = "seeds" if table in ("category", "visibility") else "sources"
     return f"{version_root(root, version)}/silver/{group}/{table}"
 
 
 def gold_path(root: str, version: str, table: str) -> str:
+    """Folder of a gold table."""
     return f"{version_root(root, version)}/gold/{table}"
 
 
@@ -62,6 +66,7 @@ def export_files(spark: SparkSession, folder: str, entity: str) -> list[str]:
 
 
 def export_file_sizes(spark: SparkSession, folder: str, entity: str) -> dict[str, int]:
+    """The JSON files of one entity in an export folder, with their sizes."""
     pattern = re.compile(rf"^{re.escape(entity)}(\.[^/]*)?\.json$")
     return {p: n for p, n in FileSystem(spark, folder).sizes(folder).items()
             if pattern.match(p.rsplit("/", 1)[-1])}

@@ -145,6 +145,7 @@ def current_path(spark: SparkSession, path: str) -> str:
 
 
 def has_table(spark: SparkSession, path: str) -> bool:
+    """Whether a stored table (or a plain folder) exists at ``path``."""
     return FileSystem(spark, path).exists(current_path(spark, path))
 
 

@@ -47,11 +47,13 @@ def file_stream(spark: SparkSession, folder: str, schema, max_files: int | None
 
 
 def capture_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """Arriving capture files as a stream with the declared capture schema."""
     return file_stream(spark, folder, SAMPLE_DATA, max_files)
 
 
 def annotation_stream(spark: SparkSession, folder: str, max_files: int | None = None
                       ) -> DataFrame:
+    """Arriving annotation files as a stream with the declared annotation schema."""
     return file_stream(spark, folder, SAMPLE_ANNOTATION, max_files)
 
 
