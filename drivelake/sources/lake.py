@@ -104,6 +104,8 @@ def _array_elements(path: str) -> Iterator[str]:
                 pos = refill(pos)
 
         pos, c = next_char(0)
+        if c == "\ufeff":  # a byte-order mark before the array
+            pos, c = next_char(pos + 1)
         if c != "[":
             raise ValueError(f"{path}: not a JSON array")
         pos, c = next_char(pos + 1)

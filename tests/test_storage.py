@@ -295,3 +295,10 @@ def test_write_task_count_on_request(spark, scratch):
     assert lake.write_counted(spark.range(100), path, partitions=4) == 100
     files = [f for f in os.listdir(current_path(spark, path)) if f.endswith(".parquet")]
     assert len(files) == 4
+
+
+def test_array_splitter_accepts_a_byte_order_mark(scratch):
+    path = os.path.join(scratch, "bom.json")
+    with open(path, "w", encoding="utf-8-sig") as f:
+        f.write('[{"token": "a"}, {"token": "b"}]')
+    assert list(lake._array_elements(path)) == ['{"token": "a"}', '{"token": "b"}']
