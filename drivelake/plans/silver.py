@@ -46,6 +46,11 @@ def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
 
 
+def with_pandas_names(df: DataFrame, table: str) -> DataFrame:
+    """A silver table with the column names of the notebook-style preset."""
+    return rename_columns(df, PANDAS_NAMES.get(table, {}))
+
+
 def cast_columns(df: DataFrame, types: dict[str, str], lenient: bool = False) -> DataFrame:
     """Cast columns by a name-to-type map; ``lenient`` gives null where it fails."""
     return df.withColumns({

@@ -76,3 +76,14 @@ def test_unparsed_label_takes_band_by_rank(spark):
 def test_union_keeps_repeats(spark):
     a = spark.createDataFrame([("t", "x")], "token string, v string")
     assert S.union_splits(a, a, a).count() == 3
+
+
+def test_name_preset_and_casts(spark):
+    df = spark.createDataFrame([(1, "4", True)], "lower_visibility int, uid string, x boolean")
+    renamed = S.with_pandas_names(df, "visibility")
+    assert renamed.columns == ["level_low", "uid", "x"]
+    cast = S.cast_columns(renamed, {"uid": "int", "missing": "int"})
+    assert dict(cast.dtypes)["uid"] == "int"
+    lenient = S.cast_columns(spark.createDataFrame([("x",)], "uid string"), {"uid": "int"},
+                             lenient=True)
+    assert lenient.first()[0] is None
