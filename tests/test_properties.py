@@ -69,7 +69,8 @@ def _rows(df):
     return sorted(map(tuple, df.collect()), key=repr)
 
 
-@settings(max_examples=5, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
+@settings(max_examples=5, deadline=None, derandomize=True,
+          suppress_health_check=list(HealthCheck))
 @given(data=exports())
 def test_detection_invariants(spark, data):
     g = G.Gold(_Tables(spark, data))
@@ -95,7 +96,8 @@ def test_detection_invariants(spark, data):
         Q.detections_by_location(det))
 
 
-@settings(max_examples=3, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
+@settings(max_examples=3, deadline=None, derandomize=True,
+          suppress_health_check=list(HealthCheck))
 @given(data=exports())
 def test_union_of_splits_keeps_every_row(spark, data):
     t = _Tables(spark, data)
