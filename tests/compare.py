@@ -57,7 +57,8 @@ def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
+        con.execute(f"CREATE VIEW {name} AS "
+                    f"SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
     rows = [tuple(_norm(v) for v in r) for r in cur.fetchall()]

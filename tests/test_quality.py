@@ -61,7 +61,8 @@ def test_quarantine_reports_the_first_failed_rule(spark):
             ("A4", "S1", "I1", "1", [0.0] * 2, [1.0] * 3, [1.0, 0.0, 0.0, 0.0]),
             ("A5", "S1", "I1", "1", *good)]
     ann = spark.createDataFrame(
-        [(t, s, i, v, [], tr, sz, rot, "", "", 0, 0, "trainval") for t, s, i, v, tr, sz, rot in rows],
+        [(t, s, i, v, [], tr, sz, rot, "", "", 0, 0, "trainval")
+         for t, s, i, v, tr, sz, rot in rows],
         TB.SAMPLE_ANNOTATION)
     valid, bad = QC.annotation_quarantine(ann, ss, inst, vis)
     assert {(r.token, r.reason) for r in bad.collect()} == {
