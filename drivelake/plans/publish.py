@@ -62,8 +62,8 @@ def export_csv(df: DataFrame, path: str, max_files: int = CSV_MAX_FILES) -> int:
     """Write ``df`` as CSV with a header in at most ``max_files`` files; return rows."""
     from drivelake.sources.storage import replace_table
     obs = Observation()
-    out = csv_ready(df).observe(obs, F.count(F.lit(1)).alias("rows")).coalesce(max_files)
-    replace_table(out, path, fmt="csv", options=CSV_OPTIONS, rebalance=False)
+    out = csv_ready(df).observe(obs, F.count(F.lit(1)).alias("rows"))
+    replace_table(out, path, fmt="csv", options=CSV_OPTIONS, max_files=max_files)
     return int(obs.get["rows"])
 
 

@@ -206,16 +206,16 @@ def read_bronze(spark: SparkSession, root: str, version: str, table: str,
 
 def write_counted(df: DataFrame, path: str, partition_by: list[str] | None = None,
                   fmt: str = "parquet", options: dict[str, str] | None = None,
-                  partitions: int | None = None) -> int:
+                  partitions: int | None = None, max_files: int | None = None) -> int:
     """Replace the table at ``path`` with ``df`` and return the rows written.
 
-    ``partitions`` asks for that many write tasks; by default adaptive
-    execution sizes them.
+    ``partitions`` asks for that many write tasks and ``max_files`` caps them
+    without a shuffle; by default adaptive execution sizes them.
     """
     obs = Observation()
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     replace_table(observed, path, partition_by=partition_by, fmt=fmt, options=options,
-                  partitions=partitions)
+                  partitions=partitions, max_files=max_files)
     return int(obs.get["rows"])
 
 

@@ -161,14 +161,17 @@ def _writer(df: DataFrame, fmt: str, options: dict[str, str] | None,
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                   fmt: str = "parquet", options: dict[str, str] | None = None,
-                  rebalance: bool = True, partitions: int | None = None) -> str:
+                  rebalance: bool = True, partitions: int | None = None,
+                  max_files: int | None = None) -> str:
     """Write ``df`` as a new committed copy of the table at ``path``; return its folder.
 
     The copy becomes current only when its marker is written, after the
     write has committed, so a reader sees the old table or the new one,
     never a half-written one.  ``partitions`` asks for exactly that many
-    write tasks (a shuffle); otherwise a ``rebalance`` hint lets adaptive
-    execution size them and split skewed partition values.
+    write tasks (a shuffle); ``max_files`` caps the write tasks without a
+    shuffle (``coalesce``, which also narrows the work before it); otherwise
+    a ``rebalance`` hint lets adaptive execution size them and split skewed
+    partition values.
     """
     spark = df.sparkSession
     fs = FileSystem(spark, path)
@@ -179,7 +182,9 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     key = f"{stamp:020d}-{uuid.uuid4().hex[:8]}"
     folder = f"{_table(path)}/snap-{key}"
     out = df
-    if partitions:
+    if max_files:
+        out = df.coalesce(max_files)
+    elif partitions:
         out = df.repartition(partitions, *partition_by) if partition_by else df.repartition(
             partitions)
     elif rebalance:

@@ -302,3 +302,11 @@ def test_array_splitter_accepts_a_byte_order_mark(scratch):
     with open(path, "w", encoding="utf-8-sig") as f:
         f.write('[{"token": "a"}, {"token": "b"}]')
     assert list(lake._array_elements(path)) == ['{"token": "a"}', '{"token": "b"}']
+
+
+def test_file_cap_without_shuffle(spark, scratch):
+    from drivelake.sources.storage import current_path
+    path = os.path.join(scratch, "capped")
+    assert lake.write_counted(spark.range(0, 1000, numPartitions=12), path, max_files=3) == 1000
+    files = [f for f in os.listdir(current_path(spark, path)) if f.endswith(".parquet")]
+    assert len(files) <= 3
