@@ -2,8 +2,8 @@
 
 A key that holds a large share of the big side (a recorder stuck on one
 sample token) would put all of its rows in one task of a shuffle join.
-:func:`hot_key_join` counts rows per key first (a partial aggregation, cheap
-next to the join), then joins the rows of keys above ``hot_rows`` without a
+:func:`hot_key_join` counts rows per key in a sample first (a partial
+aggregation over a small fraction of the rows, cheap next to the join), then joins the rows of keys above ``hot_rows`` without a
 shuffle, against a broadcast of just those keys' parent rows, and joins all
 other rows the usual way.  The hot keys are at most ``rows / hot_rows`` and
 are fetched as a list of at most ``max_hot_keys``; the broadcast side is
@@ -19,15 +19,28 @@ from drivelake.operators.broadcast import bounded_broadcast
 
 HOT_ROWS = 2_000_000
 MAX_HOT_KEYS = 10_000
+SAMPLES_PER_HOT_KEY = 2_000
 
 
-def hot_keys(big: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> DataFrame:
-    """Keys of ``big`` holding at least ``hot_rows`` rows."""
-    return (big.where(F.col(key).isNotNull())
-               .groupBy(F.col(key).alias("_hot"))
-               .agg(F.count(F.lit(1)).alias("_n"))
-               .where(F.col("_n") >= hot_rows)
-               .select("_hot"))
+def hot_keys(big: DataFrame, key: str, hot_rows: int = HOT_ROWS,
+             samples_per_hot_key: int = SAMPLES_PER_HOT_KEY) -> DataFrame:
+    """Keys of ``big`` holding about ``hot_rows`` rows or more.
+
+    Keys are counted in a Bernoulli sample of ``samples_per_hot_key /
+    hot_rows`` of the rows (all rows when that is 1 or more), so the count
+    shuffles a small fraction of the keys.  A key with ``hot_rows`` rows is
+    expected ``samples_per_hot_key`` times in the sample and is kept from
+    half of that, far below its expected count.  Which keys are taken only
+    decides how the join runs, never its result.
+    """
+    fraction = min(1.0, samples_per_hot_key / hot_rows)
+    rows = big.where(F.col(key).isNotNull()).select(F.col(key).alias("_hot"))
+    need = hot_rows
+    if fraction < 1.0:
+        rows = rows.sample(fraction=fraction, seed=17)
+        need = max(1, samples_per_hot_key // 2)
+    return (rows.groupBy("_hot").agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") >= need).select("_hot"))
 
 
 def hot_key_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,

@@ -179,3 +179,12 @@ def test_annotation_track_gaps_match_a_walk(spark, data_root):
         if missing > 0:
             want[key] = (min(ps), max(ps), len(ps), missing)
     assert got == want
+
+
+def test_hot_keys_found_from_a_sample(spark):
+    from drivelake.operators.skew import hot_keys
+    rows = [("hot", i) for i in range(30_000)] + [(f"k{i}", i) for i in range(20_000)]
+    big = spark.createDataFrame(rows, "k string, v int")
+    found = {r[0] for r in hot_keys(big, "k", hot_rows=20_000, samples_per_hot_key=1_000)
+             .collect()}
+    assert found == {"hot"}
