@@ -188,3 +188,13 @@ def test_hot_keys_found_from_a_sample(spark):
     found = {r[0] for r in hot_keys(big, "k", hot_rows=20_000, samples_per_hot_key=1_000)
              .collect()}
     assert found == {"hot"}
+
+
+def test_one_row_per_key_is_stable(spark):
+    from drivelake.operators.merge import one_row_per_key
+    df = spark.createDataFrame([("a", 1, "x"), ("a", 2, "y"), ("b", 3, None), (None, 4, "z")],
+                               "k string, v int, w string")
+    got = {tuple(r) for r in one_row_per_key(df, "k").collect()}
+    again = {tuple(r) for r in one_row_per_key(df.orderBy(F.rand(3)).repartition(3), "k")
+             .collect()}
+    assert got == again == {("a", 2, "y"), ("b", 3, None)}
