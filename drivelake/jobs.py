@@ -472,3 +472,8 @@ def attribute_usage_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_interval_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spacing of consecutive samples in each scene, with gaps over a second counted."""
     return _gaps.sample_interval_stats(Tables(spark, data_dir).scene_sample)
+
+
+def vehicle_location_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logs, scenes and key frames each vehicle recorded in each location."""
+    return Q.vehicle_location_coverage(_gold(spark, data_dir).samples)

@@ -345,6 +345,20 @@ def scene_location_timeline(samples: DataFrame, sample_scene: DataFrame,
                        F.max("_last").alias("last_capture")))
 
 
+def vehicle_location_coverage(samples: DataFrame) -> DataFrame:
+    """Per vehicle and location: logs, scenes and key frames recorded, first and last capture.
+
+    ``samples`` is gold samples (a row per key-frame capture), so only
+    captures with their full sample, scene and log context count.
+    """
+    return samples.groupBy("vehicle", "location").agg(
+        F.count_distinct("logfile").alias("logs"),
+        F.count_distinct("scene_name").alias("scenes"),
+        F.count(F.lit(1)).alias("key_frames"),
+        F.min("timestamp_sample_data").alias("first_capture"),
+        F.max("timestamp_sample_data").alias("last_capture"))
+
+
 def keyframe_samples_without_detections(times: DataFrame, objects: DataFrame) -> DataFrame:
     """Key-frame samples (with location) that no gold object row names.
 
