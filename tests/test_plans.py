@@ -60,3 +60,9 @@ def test_class_question_on_stored_gold_prunes_partitions(spark, sf001, scratch):
     direct = {(r.location, r.detections)
               for r in jobs.bicycles_by_location(spark, sf001).collect()}
     assert stored == direct
+
+
+@pytest.mark.parametrize("name", ["preview_keyframes", "crowded_samples"])
+def test_pages_and_cuts_use_distributed_top_k(spark, sf001, name):
+    plan = _plan(getattr(jobs, name)(spark, sf001))
+    assert "TakeOrderedAndProject" in plan
