@@ -439,6 +439,8 @@ def warehouse_publish(spark: SparkSession, data_dir: str, name: str = "drive",
                           name, version, location=root)
 
 
+# --- further analyses ---------------------------------------------------------------------
+
 def visibility_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted visibility band for annotations exported without one."""
     t = Tables(spark, data_dir)
