@@ -4,10 +4,11 @@ A *detection* is one row of :func:`drivelake.plans.gold.detections` (a gold
 object with its sample's place and time).  Questions take detections either
 as those rows or as :class:`drivelake.plans.gold.DetectionParts`, from which
 they aggregate the objects per sample before the join to the sample times
-(eager aggregation): the join then carries about one row per sample.  Unless said otherwise every
-function returns all groups with a competition rank; the answer to the
-question is ``rank = 1`` and a top-k is ``rank <= k``.  Groups with a null
-key are groups like any other.
+(eager aggregation): the join then carries about one row per sample.
+
+Unless said otherwise every function returns all groups with a competition
+rank; the answer to the question is ``rank = 1`` and a top-k is
+``rank <= k``.  Groups with a null key are groups like any other.
 
 All aggregations are partial on the map side, so a location or class that
 holds a third of the rows costs one row per task before the shuffle.  Ranks
@@ -29,10 +30,6 @@ from drivelake.operators.rollup import leveled_rollup
 BICYCLE = "vehicle.bicycle"
 
 
-def _count() -> Column:
-    return F.count(F.lit(1)).alias("detections")
-
-
 def _positive(c: str) -> Column:
     return F.coalesce(F.col(c) > 0, F.lit(False))
 
