@@ -60,13 +60,9 @@ _CHUNK = 8 << 20
 _BATCH = 20_000
 
 
-def export_files(spark: SparkSession, folder: str, entity: str) -> list[str]:
-    """The JSON files of one entity in an export folder: ``<entity>.json`` or chunks."""
-    return sorted(export_file_sizes(spark, folder, entity))
-
-
 def export_file_sizes(spark: SparkSession, folder: str, entity: str) -> dict[str, int]:
-    """The JSON files of one entity in an export folder, with their sizes."""
+    """The JSON files of one entity in an export folder (``<entity>.json`` or
+    chunks ``<entity>.<n>.json``), with their sizes."""
     pattern = re.compile(rf"^{re.escape(entity)}(\.[^/]*)?\.json$")
     return {p: n for p, n in FileSystem(spark, folder).sizes(folder).items()
             if pattern.match(p.rsplit("/", 1)[-1])}
