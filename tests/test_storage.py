@@ -310,3 +310,31 @@ def test_file_cap_without_shuffle(spark, scratch):
     assert lake.write_counted(spark.range(0, 1000, numPartitions=12), path, max_files=3) == 1000
     files = [f for f in os.listdir(current_path(spark, path)) if f.endswith(".parquet")]
     assert len(files) <= 3
+
+
+def test_arrow_uris():
+    from drivelake.sources.storage import arrow_uri
+    assert arrow_uri("/data/x.tgz") == "file:///data/x.tgz"
+    assert arrow_uri("file:/data/x.tgz") == "file:///data/x.tgz"
+    assert arrow_uri("file:///data/x.tgz") == "file:///data/x.tgz"
+    assert arrow_uri("s3a://bucket/x.tgz") == "s3://bucket/x.tgz"
+    assert arrow_uri("hdfs://nn/x.tgz") == "hdfs://nn/x.tgz"
+
+
+def test_landing_plan_on_a_listing(spark):
+    # made-up listing rows of one archive
+    rows = [("p", "a_meta.tgz", "v-a/log.json", "file", 3),
+            ("p", "a_meta.tgz", "v-a/", "dir", 0),
+            ("p", "a_meta.tgz", "v-a//x.json", "file", 1),
+            ("p", "a_meta.tgz", "v-a/ spaced .json", "file", 2),
+            ("p", "a_meta.tgz", "v-a/twice.json", "file", 1),
+            ("p", "a_meta.tgz", "v-a/twice.json", "file", 1)]
+    listing = spark.createDataFrame(
+        [(p, a, m, k, n, None, None, None) for p, a, m, k, n in rows], A.LISTING)
+    plan = {(r.member_path, r.status, r.reason, r.target_path)
+            for r in A.landing_plan(listing, "v9").collect()}
+    assert ("v-a/log.json", "landed", None, "v9/bronze/a_meta/v-a/log.json") in plan
+    assert ("v-a/ spaced .json", "landed", None, "v9/bronze/a_meta/v-a/ spaced .json") in plan
+    assert ("v-a/", "refused", "not_a_file", "v9/bronze/a_meta/v-a/") in plan
+    assert ("v-a//x.json", "refused", "unsafe_path", "v9/bronze/a_meta/v-a//x.json") in plan
+    assert ("v-a/twice.json", "refused", "listed_twice", "v9/bronze/a_meta/v-a/twice.json") in plan
