@@ -5,17 +5,19 @@ threshold; linked texts form components.  The join is exact (up to 64-bit hash
 collisions) and runs in these steps:
 
 1. Every text becomes a set of n-gram hashes; equal sets are one class.
-2. All n-grams are counted over all texts in a fixed number of counters.  Any
-   function of an n-gram gives a valid global order, and this one puts the
-   n-grams of shared passages and license lines behind the rare ones.
+2. All n-grams are counted over all texts, and a table of fixed size keeps how
+   frequent the most frequent n-gram of each slot is.  Any function of an n-gram
+   gives a valid global order, and this one puts the n-grams of shared passages
+   and license lines behind the rare ones.
 3. Two linking sets must share one of their first n-grams in that order, so
    only classes that do can link.  Connected, they form clusters.
 4. The sets of a cluster are sorted into a prefix tree.  One traversal carries
    the partial overlaps of all sets with the path so far, and a subtree is left
    when the length that remains cannot lift any of them to the threshold.
 
-A cluster of more than ``block`` classes (or very long ones) is spread over tasks by pairs of
-blocks; each returns at most one row per class, never the pairs of a group.
+A cluster of more than ``block`` classes (or of fewer, very long ones) is spread
+over tasks by pairs of blocks; each returns at most one row per class, never the
+pairs of a group.
 """
 
 from __future__ import annotations
@@ -32,8 +34,9 @@ from drivelake.llm.components import connected_components
 from drivelake.llm.words import WordHasher, combine, mix, text_batches
 from drivelake.sources.storage import cut_lineage
 
-COUNTER_BITS = 22
-CHUNKS = 64
+SLOT_BITS = 24
+PART_TEXTS = 4096
+HELD = 1 << 23
 
 
 def ngram_sets(texts: list[bytes], n: int, hasher: WordHasher) -> list[np.ndarray]:
@@ -62,48 +65,66 @@ def set_key(grams: np.ndarray) -> int | None:
                        + np.add.reduce(mix(grams)) + np.uint64(len(grams))).view(np.int64))
 
 
-def count_ngrams(docs: DataFrame, n: int) -> np.ndarray:
-    """How often n-grams fall into each of ``2 ** COUNTER_BITS`` counters, over all texts.
+def ngram_frequencies(docs: DataFrame, n: int) -> np.ndarray:
+    """Rounded logarithms of n-gram frequencies over all texts, by an n-gram's first bits.
 
-    Tasks count on their own and send compressed counters; the sums are added
-    up in ``CHUNKS`` parts.  The result has a fixed size.
+    Tasks sort their n-grams and send the gaps between them, about three bytes
+    each, to the part of the table that they fall into.  There are more parts
+    for more texts; the table has ``2 ** SLOT_BITS`` bytes for any number.
     """
-    part = (1 << COUNTER_BITS) // CHUNKS
+    part_bits = min(SLOT_BITS - 1, max(6, (docs.count() // PART_TEXTS).bit_length()))
+    slots = 1 << SLOT_BITS - part_bits
+
+    def send(grams: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        held = np.sort(np.concatenate(grams))
+        parts = held >> np.uint64(64 - part_bits)
+        cuts = np.flatnonzero(np.diff(parts, prepend=parts[:1] + np.uint64(1)))
+        rest = (held << np.uint64(part_bits) >> np.uint64(32)).astype(np.uint32)
+        yield pa.RecordBatch.from_pydict({
+            "part": pa.array(parts[cuts].astype(np.int32)),
+            "data": pa.array([zstandard.compress(np.diff(x, prepend=np.uint32(0)).tobytes(), 1)
+                              for x in np.split(rest, cuts[1:])] if len(cuts) else [],
+                             pa.binary())})
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, counts = WordHasher(), np.zeros(1 << COUNTER_BITS, np.uint32)
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, held = WordHasher(), []
         for _, texts in text_batches(batches):
-            grams = np.concatenate(ngram_sets(texts, n, hasher))
-            counts += np.bincount((grams >> np.uint64(64 - COUNTER_BITS)).view(np.int64),
-                                  minlength=len(counts)).astype(np.uint32)
-        yield from parts({i: counts[i * part:(i + 1) * part] for i in range(CHUNKS)})
+            held += ngram_sets(texts, n, hasher)
+            if sum(map(len, held)) > HELD:
+                yield from send(held)
+                held = []
+        if held:
+            yield from send(held)
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent: dict[int, list[bytes]] = {}
         for batch in batches:
-            for i, data in zip(*(c.to_pylist() for c in batch.columns)):
-                got = np.frombuffer(zstandard.decompress(data), np.uint32)
-                total[i] = total[i] + got if i in total else got
-        yield from parts(total)
-
-    def parts(counts: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-        yield pa.RecordBatch.from_pydict({
-            "part": pa.array(list(counts), pa.int32()),
-            "counts": pa.array([zstandard.compress(c.tobytes(), 1) for c in counts.values()],
-                               pa.binary())})
-
-    schema = "part int, counts binary"
-    out = np.zeros(1 << COUNTER_BITS, np.uint32)
-    for i, data in (docs.select("text").mapInArrow(count, schema).repartition(CHUNKS, "part")
-                    .mapInArrow(add, schema).collect()):
-        out[i * part:(i + 1) * part] = np.frombuffer(zstandard.decompress(data), np.uint32)
+            for part, data in zip(*(c.to_pylist() for c in batch.columns)):
+                sent.setdefault(part, []).append(data)
+        for part, blobs in sent.items():
+            grams, times = np.unique(np.concatenate([
+                np.cumsum(np.frombuffer(zstandard.decompress(b), np.uint32), dtype=np.uint32)
+                for b in blobs]), return_counts=True)
+            table = np.zeros(slots, np.uint8)
+            np.maximum.at(table, grams >> np.uint32(32 - SLOT_BITS + part_bits),
+                          (4 * np.log2(times)).astype(np.uint8))
+            yield pa.RecordBatch.from_pydict({
+                "part": pa.array([part], pa.int32()),
+                "data": pa.array([zstandard.compress(table.tobytes(), 1)], pa.binary())})
+
+    schema = "part int, data binary"
+    out = np.zeros(1 << SLOT_BITS, np.uint8)
+    for part, data in (docs.select("text").mapInArrow(collect, schema)
+                       .repartition(1 << min(part_bits, 12), "part").mapInArrow(count, schema)
+                       .collect()):
+        out[part * slots:(part + 1) * slots] = np.frombuffer(zstandard.decompress(data), np.uint8)
     return out
 
 
-def rarest_first(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """``grams`` (sorted) in the global order: by counter, then by hash."""
-    return grams[np.argsort(counts[(grams >> np.uint64(64 - COUNTER_BITS)).view(np.int64)],
-                            kind="stable")]
+def rarest_first(grams: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
+    """``grams`` (sorted) in the global order: by frequency, then by hash."""
+    slots = (grams >> np.uint64(64 - SLOT_BITS)).view(np.int64)
+    return grams[np.argsort(frequencies[slots], kind="stable")]
 
 
 def tree_links(sets: list[np.ndarray], percent: int,
@@ -209,7 +230,7 @@ def ngram_components(docs: DataFrame, n: int = 4, percent: int = 85,
     component only if it has no other id.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
-    counts = docs.sparkSession.sparkContext.broadcast(count_ngrams(docs, n))
+    frequencies = docs.sparkSession.sparkContext.broadcast(ngram_frequencies(docs, n))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, seen = WordHasher(), set()
@@ -221,8 +242,8 @@ def ngram_components(docs: DataFrame, n: int = 4, percent: int = 85,
                 new = key is not None and key not in seen
                 seen.add(key)
                 lead = len(grams) + (-percent * len(grams) // 100) + 1
-                starts.append(rarest_first(grams, counts.value)[:lead].view(np.int64)
-                              if new else None)
+                starts.append(rarest_first(grams, frequencies.value)[:lead]
+                              .view(np.int64) if new else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("row_key"), pa.array(keys, pa.int64()),
                  pa.array([len(s) for s in sets], pa.int64()),
