@@ -38,7 +38,7 @@ _NAME = r"\p{Lu}[\p{L}'’-]+(?: \p{Lu}[\p{L}'’-]+)?"
 _SECRET = r"(?:password|passwd|secret|token|api_key|apikey) ?[=:] ?[\"']?"
 #: What is replaced, by kind; where two kinds match at a place, the first counts.
 KINDS = {
-    "email": r"(?<![\w.+-])[\w.+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    "email": r"(?<![\w.+-])[\w.+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "female": rf"\b(?:{FEMALE_TITLES})\.? {_NAME}",
     "male": rf"\b(?:{MALE_TITLES})\.? {_NAME}",
     "secret": rf"(?<![A-Za-z0-9]){_SECRET}[A-Za-z0-9_-]{{12,}}",
@@ -48,7 +48,8 @@ KINDS = {
     "card": r"(?<![\w-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-])",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}(?![\w-])",
 }
-PATTERN = "|".join(f"(?:{p})" for p in KINDS.values())
+# no kind begins within a word, which rules out most places at once
+PATTERN = "(?<![A-Za-z0-9])(?:" + "|".join(KINDS.values()) + ")"
 #: What a match may begin with and keeps: a title or the name of a secret.
 LEAD = rf"^(?:(?:{FEMALE_TITLES}|{MALE_TITLES})\.? |{_SECRET})"
 BY_DIGITS = ("ssn", "card", "phone")
