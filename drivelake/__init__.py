@@ -19,4 +19,12 @@ Sub-packages:
 * ``jobs``      - ready-made jobs taking ``(spark, data_dir)``
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions sent to workers carry their code along, so that workers need Spark's
+# own Python packages but not this one.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __version__ = "0.1.0"

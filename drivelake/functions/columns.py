@@ -90,8 +90,8 @@ def words(text: str | Column) -> Column:
 
     Null text gives null; an empty or blank text gives an empty array.
     """
-    pieces = F.split(F.lower(_col(text)), r"[^\p{L}\p{N}]+")
-    return F.filter(pieces, lambda w: w != "")
+    pieces = F.split(_col(text), r"[^\p{L}\p{N}]+")
+    return F.transform(F.filter(pieces, lambda w: w != ""), F.lower)
 
 
 def json_array_text(values: str | Column) -> Column:

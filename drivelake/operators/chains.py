@@ -30,6 +30,7 @@ def chain_links(pairs: DataFrame) -> DataFrame:
     is non-empty, names an existing token and is the token's only distinct
     prev.  ``ambiguous`` marks tokens with two or more distinct prevs: the
     walk of other tokens stops there, but their own result is null.
+    ``may_head`` is false for a token whose prev is itself: a cycle of one.
     """
     distinct = pairs.where(F.col("token").isNotNull()).select("token", "prev").distinct()
     per_token = distinct.groupBy("token").agg(
@@ -43,11 +44,13 @@ def chain_links(pairs: DataFrame) -> DataFrame:
                     F.when(single & (F.col("_has_null") == 0) & (F.col("_prev") != "")
                            & F.col("_known").isNotNull(), F.col("_prev"))
                      .otherwise(F.col("token")).alias("anc"),
+                    F.coalesce(~single | (F.col("_prev") != F.col("token")), F.lit(True))
+                     .alias("may_head"),
                     (F.col("_n") > 1).alias("ambiguous")))
     return step
 
 
-def chain_heads(pairs: DataFrame, max_rounds: int = 64) -> DataFrame:
+def chain_heads(pairs: DataFrame) -> DataFrame:
     """``token, head_token, position`` for every distinct token of ``pairs``.
 
     The state is one row per token: its current ancestor, the steps to it and
@@ -57,7 +60,7 @@ def chain_heads(pairs: DataFrame, max_rounds: int = 64) -> DataFrame:
     many rows are still unfinished.
     """
     links = cut_lineage(chain_links(pairs))
-    heads = links.where(F.col("anc") == F.col("token")).select(F.col("token").alias("_head"))
+    heads = links.where("anc = token and may_head").select(F.col("token").alias("_head"))
 
     def mark(df: DataFrame) -> DataFrame:
         return (df.join(heads, F.col("anc") == F.col("_head"), "left")
@@ -67,9 +70,7 @@ def chain_heads(pairs: DataFrame, max_rounds: int = 64) -> DataFrame:
         "token", "anc",
         F.when(F.col("anc") == F.col("token"), 0).otherwise(1).cast("bigint").alias("dist"))))
     remaining = state.where(~F.col("done")).count()
-    rounds = 0
-    while remaining > 0 and rounds < max_rounds:
-        rounds += 1
+    while remaining > 0:
         jumps = state.select(F.col("token").alias("_j"), F.col("anc").alias("_janc"),
                              F.col("dist").alias("_jdist"))
         stepped = (state.where(~F.col("done"))

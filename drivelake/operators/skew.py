@@ -24,7 +24,7 @@ SAMPLES_PER_HOT_KEY = 2_000
 
 def hot_keys(big: DataFrame, key: str, hot_rows: int = HOT_ROWS,
              samples_per_hot_key: int = SAMPLES_PER_HOT_KEY) -> DataFrame:
-    """Keys of ``big`` holding about ``hot_rows`` rows or more.
+    """Keys of ``big`` holding about ``hot_rows`` rows or more, the largest first.
 
     Keys are counted in a Bernoulli sample of ``samples_per_hot_key /
     hot_rows`` of the rows (all rows when that is 1 or more), so the count
@@ -40,7 +40,7 @@ def hot_keys(big: DataFrame, key: str, hot_rows: int = HOT_ROWS,
         rows = rows.sample(fraction=fraction, seed=17)
         need = max(1, samples_per_hot_key // 2)
     return (rows.groupBy("_hot").agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") >= need).select("_hot"))
+                .where(F.col("_n") >= need).orderBy(F.desc("_n"), "_hot").select("_hot"))
 
 
 def hot_key_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
@@ -51,18 +51,16 @@ def hot_key_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
     Keys are counted on ``counted`` (default ``big``): any frame holding at
     least the rows of ``big`` per key, such as the table ``big`` was built
     from, which is cheaper to scan.  At most ``max_hot_keys`` hot keys are
-    fetched (a bounded list); with none this is a plain join, and with more
-    than that the keys are not few and the join is left to adaptive
-    execution's skew handling.  ``hot_rows=None`` always makes it a plain
+    fetched (a bounded list, the largest first) and split off; with none this
+    is a plain join.  ``hot_rows=None`` always makes it a plain
     join (for streams, where the key counts are not known in advance).
     """
     cond = F.col(big_key) == F.col(small_key)
     if hot_rows is None:
         return big.join(small, cond)
     source = counted if counted is not None else big
-    hot = [r["_hot"] for r in hot_keys(source, big_key, hot_rows).limit(max_hot_keys + 1)
-           .collect()]
-    if not hot or len(hot) > max_hot_keys:
+    hot = [r["_hot"] for r in hot_keys(source, big_key, hot_rows).limit(max_hot_keys).collect()]
+    if not hot:
         return big.join(small, cond)
     is_hot = F.col(big_key).isin(hot)
     small_hot = bounded_broadcast(small.where(F.col(small_key).isin(hot)), max_hot_keys * 16)

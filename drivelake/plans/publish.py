@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from drivelake.sources.lake import write_counted
+
 CSV_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 CSV_MAX_FILES = 10
 
@@ -52,19 +54,17 @@ def csv_ready(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-CSV_OPTIONS = {"header": "true", "timestampFormat": CSV_TIMESTAMP, "escape": '"'}
+CSV_OPTIONS = {"header": "true", "timestampFormat": CSV_TIMESTAMP, "escape": '"',
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # Reading back: an unquoted empty field is null and a quoted "" the empty
 # string; a null marker that never occurs keeps the two apart.
-CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "multiLine": "true"}
 
 
 def export_csv(df: DataFrame, path: str, max_files: int = CSV_MAX_FILES) -> int:
     """Write ``df`` as CSV with a header in at most ``max_files`` files; return rows."""
-    from drivelake.sources.storage import replace_table
-    obs = Observation()
-    out = csv_ready(df).observe(obs, F.count(F.lit(1)).alias("rows"))
-    replace_table(out, path, fmt="csv", options=CSV_OPTIONS, max_files=max_files)
-    return int(obs.get["rows"])
+    return write_counted(csv_ready(df), path, fmt="csv", max_files=max_files,
+                         options={**CSV_OPTIONS, "multiLine": "true"})
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -235,21 +235,21 @@ def attribute_usage_by_class(sample_annotation: DataFrame, object_instance: Data
     """How often each attribute token is set on annotations of each class.
 
     Annotations are given their class through their instance (unknown
-    instances or classes drop).  ``annotations`` counts the annotation rows of
-    the class carrying the token; ``share`` divides by all annotation rows of
-    the class, with or without attributes.  Attribute lists hold a few tokens,
+    instances or classes drop).  ``annotations`` counts the annotations of the
+    class carrying the token, repeated rows once; ``share`` divides by all
+    annotations of the class, with or without attributes.  Attribute lists hold a few tokens,
     so exploding them keeps the row count linear.
     """
     cats = bounded_broadcast(category.select(F.col("token").alias("_cat"), "name"))
     inst = (object_instance.select(F.col("token").alias("_inst"), "category_token")
             .join(cats, F.col("category_token") == F.col("_cat")))
-    rows = (sample_annotation.select("instance_token", "attribute_tokens")
+    rows = (sample_annotation.select("token", "instance_token", "attribute_tokens")
             .join(inst, F.col("instance_token") == F.col("_inst"))
-            .select(F.col("name").alias("category"), "attribute_tokens"))
-    totals = rows.groupBy("category").agg(F.count(F.lit(1)).alias("_all"))
-    used = (rows.select("category", F.explode("attribute_tokens").alias("attribute_token"))
+            .select(F.col("name").alias("category"), "token", "attribute_tokens"))
+    totals = rows.groupBy("category").agg(F.count_distinct("token").alias("_all"))
+    used = (rows.select("category", "token", F.explode("attribute_tokens").alias("attribute_token"))
                 .groupBy("category", "attribute_token")
-                .agg(F.count(F.lit(1)).alias("annotations")))
+                .agg(F.count_distinct("token").alias("annotations")))
     return (used.join(totals, "category")
                 .select("category", "attribute_token", "annotations",
                         (F.col("annotations") / F.col("_all")).alias("share")))
@@ -272,9 +272,10 @@ def data_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
             F.max(F.col("split") == "test").alias("_te"))
         reports.append(per_token.agg(
             F.lit(name).alias("table_name"),
-            F.sum("_rows").cast("bigint").alias("rows"),
+            F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("rows"),
             F.count("token").alias("distinct_tokens"),
-            (F.sum("_rows") - F.sum("_distinct")).cast("bigint").alias("exact_duplicate_rows"),
+            F.coalesce(F.sum(F.col("_rows") - F.col("_distinct")), F.lit(0)).cast("bigint")
+             .alias("exact_duplicate_rows"),
             F.count_if(F.col("token").isNotNull() & _flag(F.col("_tv")) & _flag(F.col("_te")))
              .alias("cross_split_tokens"),
             F.coalesce(F.sum(F.when(F.col("token").isNull(), F.col("_rows"))), F.lit(0))
@@ -396,8 +397,9 @@ def annotation_checks(sample_annotation: DataFrame, scene_sample: DataFrame,
               .join(samples, F.col("sample_token") == F.col("_s"), "left")
               .join(instances, F.col("instance_token") == F.col("_i"), "left")
               .join(bands, F.col("visibility_token") == F.col("_v"), "left"))
-    good_geometry = (_flag(F.size("translation") == 3) & _flag(F.size("size") == 3)
-                     & _flag(F.size("rotation") == 4))
+    good_geometry = reduce(lambda a, b: a & b, [
+        _flag((F.size(c) == n) & F.forall(c, lambda x: x.isNotNull()))
+        for c, n in (("translation", 3), ("size", 3), ("rotation", 4))])
     reason = (F.when(F.col("_s").isNull(), F.lit("orphan_sample"))
                .when(F.col("_i").isNull(), F.lit("orphan_instance"))
                .when(F.col("_v").isNull(), F.lit("no_visibility"))

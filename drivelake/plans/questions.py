@@ -346,12 +346,13 @@ def vehicle_location_coverage(samples: DataFrame) -> DataFrame:
     """Per vehicle and location: logs, scenes and key frames recorded, first and last capture.
 
     ``samples`` is gold samples (a row per key-frame capture), so only
-    captures with their full sample, scene and log context count.
+    captures with their full sample, scene and log context count.  A capture
+    has a pose of its own, which counts it once however often it is joined.
     """
     return samples.groupBy("vehicle", "location").agg(
         F.count_distinct("logfile").alias("logs"),
         F.count_distinct("scene_name").alias("scenes"),
-        F.count(F.lit(1)).alias("key_frames"),
+        F.count_distinct("ego_pose_token").alias("key_frames"),
         F.min("timestamp_sample_data").alias("first_capture"),
         F.max("timestamp_sample_data").alias("last_capture"))
 

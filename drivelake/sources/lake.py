@@ -11,8 +11,8 @@ Each silver and gold table folder holds committed copies (``snap-<key>``
 plus a marker under ``_committed/``); :func:`read_table` opens the current
 one.  Every table is replaced as a whole through
 :func:`drivelake.sources.storage.replace_table` (a new committed copy), so
-readers never see a half-written table and other versions are never touched.  The row count of
-each written table is observed during the write itself (no second pass).
+readers never see a half-written table and other versions are never touched.
+The row count of a written table comes from the footers of its files.
 """
 
 from __future__ import annotations
@@ -24,11 +24,12 @@ from collections.abc import Iterator
 
 import pandas as pd
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from drivelake.sources.storage import FileSystem, arrow_uri, current_path, replace_table
+from drivelake.sources.storage import (FileSystem, arrow_uri, current_path, has_table,
+                                       replace_table, work_folder)
 from drivelake.sources.tables import EXPORT_ENTITY, SEEDS, SOURCES, SPLITS
 
 DEFAULT_VERSION = "v3.0"
@@ -55,17 +56,33 @@ def gold_path(root: str, version: str, table: str) -> str:
     return f"{version_root(root, version)}/gold/{table}"
 
 
-STREAM_ABOVE_BYTES = 256 << 20
 _CHUNK = 8 << 20
 _BATCH = 20_000
 
 
-def export_file_sizes(spark: SparkSession, folder: str, entity: str) -> dict[str, int]:
-    """The JSON files of one entity in an export folder (``<entity>.json`` or
-    chunks ``<entity>.<n>.json``), with their sizes."""
+def export_files(spark: SparkSession, root: str, version: str, split: str,
+                 entity: str) -> list[str]:
+    """The landed JSON files of one entity (``<entity>.json`` or chunks ``<entity>.<n>.json``).
+
+    These are the files of the manifest that the last landing wrote, so files
+    of an earlier delivery are not read again; without a manifest, those in
+    the folder.  Raises if there are none: a missing delivery is not an empty
+    table.
+    """
+    folder = bronze_folder(root, version, split)
+    manifest = f"{version_root(root, version)}/bronze/manifest"
+    if has_table(spark, manifest):
+        prefix = folder[len(root.rstrip("/")) + 1:]
+        paths = [f"{root.rstrip('/')}/{r['target_path']}" for r in read_table(
+            spark, manifest).where(F.col("target_path").startswith(f"{prefix}/"))
+            .select("target_path").distinct().collect()]
+    else:
+        paths = list(FileSystem(spark, folder).sizes(folder))
     pattern = re.compile(rf"^{re.escape(entity)}(\.[^/]*)?\.json$")
-    return {p: n for p, n in FileSystem(spark, folder).sizes(folder).items()
-            if pattern.match(p.rsplit("/", 1)[-1])}
+    found = sorted(p for p in paths if pattern.match(p.rsplit("/", 1)[-1]))
+    if not found:
+        raise FileNotFoundError(f"no {entity} files of the {split} split in {folder}")
+    return found
 
 
 def _array_elements(path: str) -> Iterator[str]:
@@ -142,40 +159,25 @@ def _split_arrays(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 yield pd.DataFrame({"value": rows})
 
 
-def read_json_arrays(spark: SparkSession, files: list[str] | dict[str, int],
-                     schema: T.StructType, permissive: bool = False,
-                     stream_above_bytes: int | None = None) -> DataFrame:
+def _element_texts(spark: SparkSession, files: list[str]) -> DataFrame:
+    """The text of every array element of the files, one task per file."""
+    paths = spark.createDataFrame([(p,) for p in files], "path string")
+    return paths.repartition(max(len(files), 1), "path").mapInPandas(_split_arrays, "value string")
+
+
+def read_json_arrays(spark: SparkSession, files: list[str], schema: T.StructType,
+                     permissive: bool = False) -> DataFrame:
     """Rows of JSON files that each hold one array of objects.
 
     The declared schema is applied (no inference pass).  A malformed file
-    fails the read unless ``permissive``; no corrupt-record column is added.
-    An array file cannot be split, so each file is one task.  Spark's JSON
-    reader holds a whole array in memory, so files larger than
-    ``stream_above_bytes`` (sizes given as a dict of path to bytes) are
-    instead streamed by their task, which cuts out each element's text for
-    ``from_json``: memory then stays bounded by one element.
+    fails the read; a value of another type does too unless ``permissive``.
+    An array file cannot be split, so each file is one task, which cuts out one
+    element after the other: memory stays bounded for files of any size.
     """
-    limit = STREAM_ABOVE_BYTES if stream_above_bytes is None else stream_above_bytes
-    sizes = files if isinstance(files, dict) else {f: 0 for f in files}
-    small = [p for p, n in sizes.items() if n <= limit]
-    large = [p for p, n in sizes.items() if n > limit]
     mode = "PERMISSIVE" if permissive else "FAILFAST"
-    frames = []
-    if small:
-        frames.append(spark.read.schema(schema).option("multiLine", True)
-                      .option("mode", mode).json(small))
-    if large:
-        paths = spark.createDataFrame([(p,) for p in large], "path string")
-        texts = paths.repartition(len(large), "path").mapInPandas(_split_arrays, "value string")
-        parsed = texts.select(F.from_json("value", schema, {"mode": mode}).alias("r"))
-        frames.append(parsed.select(*[F.col("r").getField(f.name).alias(f.name)
-                                      for f in schema.fields]))
-    if not frames:
-        return spark.createDataFrame([], schema)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    parsed = _element_texts(spark, files).select(
+        F.from_json("value", schema, {"mode": mode}).alias("r"))
+    return parsed.select("r.*")
 
 
 def _export_schema(table: str) -> T.StructType:
@@ -188,8 +190,7 @@ def read_bronze(spark: SparkSession, root: str, version: str, table: str,
     """An exported table read from bronze, all given splits in one frame with ``split``."""
     frames = []
     for split in splits:
-        files = export_file_sizes(spark, bronze_folder(root, version, split),
-                                  EXPORT_ENTITY[table])
+        files = export_files(spark, root, version, split, EXPORT_ENTITY[table])
         df = read_json_arrays(spark, files, _export_schema(table))
         if table in SOURCES:
             df = df.withColumn("split", F.lit(split))
@@ -208,11 +209,10 @@ def write_counted(df: DataFrame, path: str, partition_by: list[str] | None = Non
     ``partitions`` asks for that many write tasks and ``max_files`` caps them
     without a shuffle; by default adaptive execution sizes them.
     """
-    obs = Observation()
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    replace_table(observed, path, partition_by=partition_by, fmt=fmt, options=options,
-                  partitions=partitions, max_files=max_files)
-    return int(obs.get["rows"])
+    folder = replace_table(df, path, partition_by=partition_by, fmt=fmt, options=options,
+                           partitions=partitions, max_files=max_files)
+    return df.sparkSession.read.schema(df.schema).format(fmt).options(
+        **(options or {})).load(folder).count()
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -233,40 +233,29 @@ def json_lines_copy(spark: SparkSession, files: list[str], folder: str) -> str:
     Each file's task cuts out its elements in bounded memory; the copy can
     then be split across tasks like any line-based file.
     """
-    paths = spark.createDataFrame([(p,) for p in files], "path string")
-    texts = paths.repartition(max(len(files), 1), "path").mapInPandas(_split_arrays,
-                                                                     "value string")
-    texts.write.mode("errorifexists").text(folder)
+    _element_texts(spark, files).write.mode("errorifexists").text(folder)
     return folder
 
 
 def inferred_json_types(spark: SparkSession, files: dict[str, list[str]],
-                        work: str | None = None,
-                        stream_above_bytes: int | None = None) -> DataFrame:
+                        work: str | None = None) -> DataFrame:
     """Column types that JSON array files imply, without a declared schema.
 
     One row per (table_name, column_name) with Spark's SQL spelling of the
-    type ('bigint', 'double', 'boolean', 'string', 'array<...>').  Inference
-    is one distributed pass over each table's files; a column that is null
-    everywhere reads as 'string' and an empty array file adds no columns.
-    Tables with a file above ``stream_above_bytes`` are first copied as JSON
-    Lines into ``work`` (a fresh folder; by default under the checkpoint
-    folder), since Spark would hold a whole array in memory to infer it.
+    type ('bigint', 'double', 'boolean', 'string', 'array<...>').  The files are
+    copied as JSON Lines into ``work`` (a fresh folder; by default under the
+    checkpoint folder), which fails if one is malformed, and inference is one
+    distributed pass over each table's copy.  A column that is null everywhere
+    reads as 'string' and an empty array file adds no columns.
     """
-    from drivelake.sources.storage import work_folder
-    limit = STREAM_ABOVE_BYTES if stream_above_bytes is None else stream_above_bytes
+    work = (work or work_folder(spark, "json-lines")).rstrip("/")
     rows = []
     for table, paths in files.items():
         if not paths:
             continue
-        big = any(FileSystem(spark, p).size(p) > limit for p in paths)
-        if big:
-            folder = f"{(work or work_folder(spark, 'json-lines')).rstrip('/')}/{table}"
-            schema = spark.read.json(json_lines_copy(spark, paths, folder)).schema
-        else:
-            schema = spark.read.option("multiLine", True).json(paths).schema
-        rows += [(table, f.name, f.dataType.simpleString()) for f in schema.fields
-                 if f.name != "_corrupt_record"]
+        copy = json_lines_copy(spark, paths, f"{work}/{table}")
+        schema = spark.read.option("mode", "FAILFAST").json(copy).schema
+        rows += [(table, f.name, f.dataType.simpleString()) for f in schema.fields]
     return spark.createDataFrame(
         rows, "table_name string, column_name string, data_type string")
 

@@ -195,8 +195,11 @@ def dedup_captures(captures: DataFrame, out_path: str, checkpoint: str,
     return _start(writer, available_now, out_path)
 
 
-def run_to_end(query: StreamingQuery, timeout_s: int = 3600) -> None:
-    """Wait for an available-now query to consume all input; raise its error if any."""
+def run_to_end(query: StreamingQuery, timeout_s: int | None = None) -> None:
+    """Wait for an available-now query to consume all input; raise its error if any.
+
+    There is no time limit unless ``timeout_s`` sets one.
+    """
     query.awaitTermination(timeout_s)
     if query.isActive:
         query.stop()

@@ -213,8 +213,7 @@ def test_geometry_text_parses_back(spark, odd):
     assert text.where(F.col("translation_text").contains(" ")).count() == 0
 
 
-@pytest.mark.parametrize("stream_above", [0, 1 << 40])
-def test_json_arrays_read_alike_streamed_or_not(spark, scratch, stream_above):
+def test_json_arrays(spark, scratch):
     import json
     # made-up scene rows, with nulls, non-ASCII text and odd spacing
     rows = [{"token": f"t{i}", "log_token": None if i % 7 == 0 else f"l{i % 3}",
@@ -224,16 +223,14 @@ def test_json_arrays_read_alike_streamed_or_not(spark, scratch, stream_above):
     with open(path, "w", encoding="utf-8") as f:
         f.write(" [\n" + ",\n  ".join(json.dumps(r, ensure_ascii=False) for r in rows) + "\n] \n")
     schema = lake._export_schema("scene")
-    df = lake.read_json_arrays(spark, {path: os.path.getsize(path)}, schema,
-                               stream_above_bytes=stream_above)
+    df = lake.read_json_arrays(spark, [path], schema)
     got = sorted((r.token, r.log_token, r.nbr_samples, r.description) for r in df.collect())
     want = sorted((r["token"], r["log_token"], r["nbr_samples"], r["description"]) for r in rows)
     assert got == want
     empty = os.path.join(scratch, "e.json")
     with open(empty, "w") as f:
         f.write("[ ]")
-    assert lake.read_json_arrays(spark, {empty: 3}, schema,
-                                 stream_above_bytes=stream_above).count() == 0
+    assert lake.read_json_arrays(spark, [empty], schema).count() == 0
     # made-up broken files: cut off, missing comma, wrong type
     for n, text in enumerate(['[{"token": "a"}, {"token": "b"',
                               '[{"token": "a"} {"token": "b"}]',
@@ -242,8 +239,7 @@ def test_json_arrays_read_alike_streamed_or_not(spark, scratch, stream_above):
         with open(bad, "w") as f:
             f.write(text)
         with pytest.raises(Exception):
-            lake.read_json_arrays(spark, {bad: len(text)}, schema,
-                                  stream_above_bytes=stream_above).collect()
+            lake.read_json_arrays(spark, [bad], schema).collect()
 
 
 def test_array_splitter_across_chunk_edges(scratch, monkeypatch):
@@ -272,7 +268,7 @@ def test_landing_never_replaces_other_bytes(spark, scratch):
         assert f.read() == b"[]"
 
 
-def test_inferred_types_alike_for_large_files(spark, scratch):
+def test_inferred_types(spark, scratch):
     import json
     # made-up rows: a whole number, a double, a flag, text, a list and an all-null field
     rows = [{"a": i, "b": i + 0.5, "c": i % 2 == 0, "d": f"x{i}", "e": [1.0, 2.0], "f": None}
@@ -280,13 +276,56 @@ def test_inferred_types_alike_for_large_files(spark, scratch):
     path = os.path.join(scratch, "t.json")
     with open(path, "w") as f:
         f.write(json.dumps(rows))
-    small = lake.inferred_json_types(spark, {"t": [path]})
-    big = lake.inferred_json_types(spark, {"t": [path]}, work=os.path.join(scratch, "w"),
-                                   stream_above_bytes=0)
+    found = lake.inferred_json_types(spark, {"t": [path]}, work=os.path.join(scratch, "w"))
     want = {("t", "a", "bigint"), ("t", "b", "double"), ("t", "c", "boolean"),
             ("t", "d", "string"), ("t", "e", "array<double>"), ("t", "f", "string")}
-    assert {tuple(r) for r in small.collect()} == want
-    assert {tuple(r) for r in big.collect()} == want
+    assert {tuple(r) for r in found.collect()} == want
+    with open(path, "w") as f:
+        f.write(json.dumps(rows)[:-20])  # cut off on purpose
+    with pytest.raises(Exception):
+        lake.inferred_json_types(spark, {"t": [path]}, work=os.path.join(scratch, "w2"))
+
+
+def test_bronze_reads_the_last_delivery(spark, scratch):
+    root = os.path.join(scratch, "lake")
+    one, two = b'[{"token": "a"}]', b'[{"token": "b"}]'  # made-up scenes
+    both = _archive(scratch, "v8-test_meta.tgz", [("v8-test/scene.0.json", one),
+                                                   ("v8-test/scene.1.json", two),
+                                                   ("v8-test/log.json", b"[]")])
+    A.land_archives(spark, [both], root, "v8")
+    read = lambda table: lake.read_bronze(spark, root, "v8", table, splits=("test",))
+    assert sorted(r.token for r in read("scene").collect()) == ["a", "b"]
+    assert lake.write_counted(read("drive_log"), os.path.join(scratch, "log"), ["vehicle"]) == 0
+    with pytest.raises(FileNotFoundError):
+        read("scene_sample")
+    with pytest.raises(FileNotFoundError):
+        lake.read_bronze(spark, root, "v8", "scene")  # no trainval split was delivered
+    os.makedirs(os.path.join(scratch, "later"))
+    fewer = _archive(os.path.join(scratch, "later"), "v8-test_meta.tgz",
+                     [("v8-test/scene.0.json", one)])
+    A.land_archives(spark, [fewer], root, "v8")
+    assert [r.token for r in read("scene").collect()] == ["a"]
+
+
+def test_csv_keeps_every_text(spark, scratch):
+    from drivelake.plans.publish import export_csv, read_csv_table
+    texts = [" outer spaces  ", "two\nlines", 'a "quoted", comma', "", None, "\\ back", "tab\t"]
+    df = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
+    path = os.path.join(scratch, "csv")
+    assert export_csv(df, path) == len(texts)
+    assert sorted(tuple(r) for r in read_csv_table(spark, path, df.schema).collect()) == list(
+        enumerate(texts))
+
+
+def test_small_rules(spark):
+    from drivelake.functions.columns import words
+    from drivelake.operators.chains import chain_heads
+    text = spark.createDataFrame([("İstanbul Nord",)], "t string").select(words("t")).first()[0]
+    assert len(text) == 2 and text[1] == "nord"
+    pairs = spark.createDataFrame([("a", ""), ("b", "a"), ("loop", "loop"), ("c", "loop")],
+                                  "token string, prev string")
+    assert {r.token: r.position for r in chain_heads(pairs).collect()} == {
+        "a": 0, "b": 1, "loop": None, "c": None}
 
 
 def test_write_task_count_on_request(spark, scratch):
