@@ -141,7 +141,7 @@ def language_references(docs: DataFrame, least_chars: int, least_words: int,
     return {"classes": means[:, :CLASSES], "common": means[:, CLASSES:]}
 
 
-def judge_texts(docs: DataFrame, keep: list[str] | None = None, most_classes: float = 0.06,
+def judge_texts(docs: DataFrame, keep: list[str] | None = None, most_classes: float = 0.08,
                 most_common: float = 0.2, least_chars: int = 200, least_words: int = 50,
                 least_share: float = 0.01) -> DataFrame:
     """Judge every text of ``docs (text, lang)`` by the languages of the whole table.
