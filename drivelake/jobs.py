@@ -35,6 +35,12 @@ def _gold(spark: SparkSession, data_dir: str) -> G.Gold:
     return G.Gold(Tables(spark, data_dir))
 
 
+def _stored(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Replace the table at ``path`` with ``df`` and read it back."""
+    replace_table(df, path, partition_by)
+    return lake.read_table(df.sparkSession, path, df.schema).select(*df.columns)
+
+
 # --- silver -----------------------------------------------------------------
 
 def silver_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,9 +53,11 @@ def silver_visibility(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.silver_visibility(Tables(spark, data_dir).visibility)
 
 
-def silver_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver log table: both splits, location split into city and zone."""
-    return S.silver_log(Tables(spark, data_dir).drive_log)
+def silver_log(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Silver log table, stored by vehicle: both splits, location split into city and zone."""
+    root = root or work_folder(spark, "log")
+    return _stored(S.silver_log(Tables(spark, data_dir).drive_log),
+                   lake.silver_path(root, lake.DEFAULT_VERSION, "log"), ["vehicle"])
 
 
 def silver_scene(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,14 +87,18 @@ def silver_instance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- gold ---------------------------------------------------------------------
 
-def gold_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per key-frame capture with its sample, scene and log context."""
-    return _gold(spark, data_dir).samples
+def gold_samples(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """One row per key-frame capture with its sample, scene and log, stored by vehicle."""
+    root = root or work_folder(spark, "samples")
+    return _stored(_gold(spark, data_dir).samples,
+                   lake.gold_path(root, lake.DEFAULT_VERSION, "samples"), ["vehicle"])
 
 
-def gold_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per annotation with its instance, class and visibility band."""
-    return _gold(spark, data_dir).objects()
+def gold_objects(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """One row per annotation with its instance, class and band, stored by class leaf."""
+    root = root or work_folder(spark, "objects")
+    return _stored(_gold(spark, data_dir).objects(),
+                   lake.gold_path(root, lake.DEFAULT_VERSION, "objects"), ["object"])
 
 
 def detections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,9 +309,12 @@ def scenes_matching_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return QC.scenes_matching_terms(Tables(spark, data_dir).scene)
 
 
-def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, distinct keys, exact repeats and cross-split keys of each source table."""
-    return QC.data_quality_report(_sources(spark, data_dir))
+def data_quality_report(spark: SparkSession, data_dir: str, root: str | None = None
+                        ) -> DataFrame:
+    """Rows, distinct keys, exact repeats and cross-split keys of each source table, stored."""
+    root = root or work_folder(spark, "quality")
+    return _stored(QC.data_quality_report(_sources(spark, data_dir)),
+                   R.quality_report_path(root, lake.DEFAULT_VERSION))
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -366,12 +381,18 @@ def track_sequence_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- storage jobs ------------------------------------------------------------------------
 
-def bronze_landing(spark: SparkSession, data_dir: str, version: str = lake.DEFAULT_VERSION
-                   ) -> DataFrame:
-    """Members of the archive listing that land in bronze, with their target paths."""
+def bronze_landing(spark: SparkSession, data_dir: str, version: str = lake.DEFAULT_VERSION,
+                   root: str | None = None) -> DataFrame:
+    """Members of the archive listing that land in bronze, with their target paths.
+
+    Stores them as the manifest, and the refused members with their reason beside it.
+    """
+    bronze = f"{lake.version_root(root or work_folder(spark, 'landing'), version)}/bronze"
     listing = Tables(spark, data_dir).archive_member.withColumn(
         "archive_path", F.lit(None).cast("string"))
-    return A.landed_members(A.landing_plan(listing, version))
+    plan = A.landing_plan(listing, version)
+    replace_table(A.refused_members(plan), f"{bronze}/refused")
+    return _stored(A.landed_members(plan), f"{bronze}/manifest")
 
 
 def partitioned_log_roundtrip(spark: SparkSession, data_dir: str,
@@ -379,10 +400,8 @@ def partitioned_log_roundtrip(spark: SparkSession, data_dir: str,
     """Silver log stored in one folder per vehicle and read back from the table root."""
     root = root or work_folder(spark, "log-roundtrip")
     path = lake.silver_path(root, lake.DEFAULT_VERSION, "log")
-    log = S.silver_log(Tables(spark, data_dir).drive_log)
-    lake.write_counted(log, path, ["vehicle"])
-    back = lake.read_table(spark, path, R.silver_schema(spark, "log"))
-    return back.select(*log.columns)
+    replace_table(S.silver_log(Tables(spark, data_dir).drive_log), path, ["vehicle"])
+    return R.read_silver(spark, root, lake.DEFAULT_VERSION, "log")
 
 
 def silver_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -200,18 +200,19 @@ def stored_objects(spark, path: str, category: str | None = None) -> DataFrame:
     The table is stored in one folder per class leaf, so a filter on the
     class also filters on its leaf and the scan opens only that folder.
     """
-    from drivelake.sources.storage import current_path
-    df = spark.read.schema(OBJECTS_SCHEMA).parquet(current_path(spark, path))
-    if category is not None:
-        leaf = category.rsplit(".", 1)[-1]
-        df = df.where((F.col("object") == leaf) & (F.col("category") == category))
+    from drivelake.sources.lake import read_table
+    if category is None:
+        df = read_table(spark, path, OBJECTS_SCHEMA)
+    else:
+        df = read_table(spark, path, OBJECTS_SCHEMA, {"object": category.rsplit(".", 1)[-1]})
+        df = df.where(F.col("category") == category)
     return df.select(*OBJECTS_COLUMNS)
 
 
 def stored_sample_times(spark, samples_path: str) -> DataFrame:
     """Per distinct (sample_token, location) of stored gold samples, the earliest capture."""
-    from drivelake.sources.storage import current_path
-    return (spark.read.parquet(current_path(spark, samples_path))
+    from drivelake.sources.lake import read_table
+    return (read_table(spark, samples_path)
                  .groupBy("sample_token", "location")
                  .agg(F.min("timestamp_sample_data").alias("captured_at")))
 

@@ -11,11 +11,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from drivelake.sources.lake import write_counted
+from drivelake.sources.storage import current_path, replace_values
 
 CSV_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 CSV_MAX_FILES = 10
@@ -73,7 +74,6 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
         T.StructField(f.name, T.StringType() if isinstance(
             f.dataType, (T.ArrayType, T.StructType, T.MapType)) else f.dataType)
         for f in schema.fields])
-    from drivelake.sources.storage import current_path
     raw = spark.read.schema(text).options(**CSV_READ_OPTIONS).csv(current_path(spark, path))
     return raw.select(*[
         F.from_json(F.col(f.name), f.dataType).alias(f.name)
@@ -82,17 +82,10 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 
 def refresh_partitions(df: DataFrame, path: str, column: str, values: list[str]) -> int:
-    """Rewrite the partitions ``column in values`` of the table at ``path``.
+    """Replace the partitions ``column in values`` of the table at ``path``; return rows written.
 
-    Spark's dynamic partition overwrite replaces, in the current copy of the
-    table, exactly the partitions present in the new rows; all other
-    partition folders keep their files.  Returns the
-    rows written.
+    All other partitions keep their files, and a value that ``df`` no longer
+    has is emptied.
     """
-    from drivelake.sources.storage import current_path
-    obs = Observation()
-    rows = df.where(F.col(column).isin(values)).observe(obs, F.count(F.lit(1)).alias("rows"))
-    (rows.hint("rebalance", column).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(column).parquet(current_path(df.sparkSession, path)))
-    return int(obs.get["rows"])
+    folder = replace_values(df, path, column, values)
+    return df.sparkSession.read.schema(df.schema).parquet(folder).count()

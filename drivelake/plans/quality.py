@@ -434,14 +434,14 @@ def store_annotation_checks(checked: DataFrame, path: str) -> dict[str, int]:
 def read_valid(spark, path: str, columns: list[str]) -> DataFrame:
     """The valid part of stored annotation checks, with the input's columns."""
     from drivelake.sources.lake import read_table
-    return read_table(spark, path).where(F.col("status") == "valid").select(*columns)
+    return read_table(spark, path, within={"status": "valid"}).select(*columns)
 
 
 def read_quarantine(spark, path: str) -> DataFrame:
     """The quarantined part of stored annotation checks: token, split, reason."""
     from drivelake.sources.lake import read_table
-    return (read_table(spark, path).where(F.col("status") == "quarantined")
-                 .select("token", "split", "reason"))
+    return read_table(spark, path, within={"status": "quarantined"}).select(
+        "token", "split", "reason")
 
 
 def annotation_geometry_text(sample_annotation: DataFrame) -> DataFrame:

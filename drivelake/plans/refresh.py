@@ -121,12 +121,17 @@ def refresh_gold(spark: SparkSession, root: str, version: str = lake.DEFAULT_VER
     return _write_all("gold", _gold_writes(spark, root, version), on_written)
 
 
+def quality_report_path(root: str, version: str) -> str:
+    """Folder of the stored quality report, beside the silver tables."""
+    return f"{lake.version_root(root, version)}/silver/reports/data_quality"
+
+
 def write_quality_report(spark: SparkSession, root: str, version: str = lake.DEFAULT_VERSION,
                          splits: tuple[str, ...] = SPLITS) -> int:
     """Check the bronze sources and store the report beside silver."""
     raw = {t: lake.read_bronze(spark, root, version, t, splits) for t in SOURCES}
     return lake.write_counted(QC.data_quality_report(raw),
-                              f"{lake.version_root(root, version)}/silver/reports/data_quality")
+                              quality_report_path(root, version))
 
 
 def full_refresh(spark: SparkSession, archives: list[str], root: str,

@@ -138,6 +138,12 @@ def landed_members(plan: DataFrame) -> DataFrame:
     return plan.where(F.col("status") == "landed").select(*LANDED.fieldNames())
 
 
+def refused_members(plan: DataFrame) -> DataFrame:
+    """Members that do not land, with the reason."""
+    return plan.where(F.col("status") == "refused").select(
+        "archive", "member_path", "kind", "reason")
+
+
 def _file_sha256(filesystem, path: str) -> str:
     h = hashlib.sha256()
     with filesystem.open_input_stream(path) as f:
@@ -207,8 +213,5 @@ def land_archives(spark: SparkSession, archives: list[str], root: str,
     listing = cut_lineage(list_archive_members(spark, archives))
     plan = landing_plan(listing, version)
     landed = write_counted(extract_members(plan, root), f"{bronze}/manifest")
-    refused = write_counted(
-        plan.where(F.col("status") == "refused")
-            .select("archive", "member_path", "kind", "reason"),
-        f"{bronze}/refused")
+    refused = write_counted(refused_members(plan), f"{bronze}/refused")
     return {"landed": landed, "refused": refused}

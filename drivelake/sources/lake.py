@@ -7,9 +7,9 @@ Layout under a storage root (any Hadoop URI) for dataset version ``V``::
     <root>/<V>/silver/sources/<log|scene|sample|sample_data|sample_annotation|instance>
     <root>/<V>/gold/<samples|objects>
 
-Each silver and gold table folder holds committed copies (``snap-<key>``
+Each silver and gold table folder holds committed copies (``copy=<key>``
 plus a marker under ``_committed/``); :func:`read_table` opens the current
-one.  Every table is replaced as a whole through
+ones.  Every table is replaced as a whole through
 :func:`drivelake.sources.storage.replace_table` (a new committed copy), so
 readers never see a half-written table and other versions are never touched.
 The row count of a written table comes from the footers of its files.
@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from drivelake.sources.storage import (FileSystem, arrow_uri, current_path, has_table,
+from drivelake.sources.storage import (FileSystem, arrow_uri, has_table, read_parts,
                                        replace_table, work_folder)
 from drivelake.sources.tables import EXPORT_ENTITY, SEEDS, SOURCES, SPLITS
 
@@ -215,16 +215,14 @@ def write_counted(df: DataFrame, path: str, partition_by: list[str] | None = Non
         **(options or {})).load(folder).count()
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """The current copy of a stored Parquet table, partition folders included.
+def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None,
+               within: dict[str, str] | None = None) -> DataFrame:
+    """The current rows of a stored Parquet table, appended batches included.
 
-    With ``schema``, partition values are read as its types, so a vehicle
-    folder ``vehicle=0031`` comes back as the text '0031'.
+    ``within`` gives values of partition columns, such as ``{"object": "car"}``,
+    whose folders alone are read.
     """
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(current_path(spark, path))
+    return read_parts(spark, path, schema, within)
 
 
 def json_lines_copy(spark: SparkSession, files: list[str], folder: str) -> str:

@@ -4,25 +4,33 @@ Paths are Hadoop URIs (``file:``, ``hdfs:``, ``s3a:``, ``gs:`` ...); file
 operations go through the Hadoop ``FileSystem`` of the session, so they work
 wherever Spark itself reads and writes.
 
-A stored table is a folder of *committed* copies::
+A stored table is a folder of *committed* parts::
 
-    <table>/snap-<key>/...        one complete copy per write (any layout)
-    <table>/_committed/<key>      empty marker written after that copy is complete
+    <table>/copy=<key>/...        one write: a whole copy, added rows or replaced values
+    <table>/_committed/<key>      marker written after that part is complete
 
-:func:`replace_table` writes a new copy and then its marker; the current
-copy is the one with the greatest key.  A write that stops part-way leaves a
-folder without a marker, which no reader opens, and a rerun simply writes a
-new copy.  Nothing is deleted: earlier copies stay until the storage's own
-retention removes them.  :func:`append_batch` keeps one committed folder per
-stream batch the same way, and skips a batch that is already committed.
+Keys sort by time.  The table is its latest whole copy and the parts after it:
+:func:`replace_table` writes a whole copy, :func:`append_batch` adds the rows of
+one stream batch (once, however often it is replayed) and
+:func:`replace_values` replaces the rows of some partition values.  A write
+that stops part-way leaves a folder without a marker, which no reader opens.
+:func:`remove_superseded` removes earlier copies that the same process wrote;
+older ones are left to the storage's own retention.
+
+A partitioned table has one folder ``<column>_folder=<value>`` per value.  The
+files keep the column itself, since folder names cannot tell null from ''.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 class FileSystem:
@@ -70,9 +78,26 @@ class FileSystem:
             return []
         return [st.getPath().getName() for st in self._fs.listStatus(self._p(path))]
 
-    def touch_new(self, path: str) -> None:
-        """Create an empty marker file that must not exist yet."""
-        self._fs.create(self._p(path), False).close()
+    def write_new(self, path: str, text: str = "") -> None:
+        """Create a small file that must not exist yet; it appears with all its text."""
+        folder, name = path.rsplit("/", 1)
+        part = f"{folder}/_{name}"
+        out = self._fs.create(self._p(part), False)
+        out.write(bytearray(text.encode()))
+        out.close()
+        if not self.rename(part, path):
+            raise FileExistsError(path)
+
+    def text(self, path: str) -> str:
+        """Contents of a small file."""
+        stream = self._fs.open(self._p(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def delete(self, path: str) -> None:
+        self._fs.delete(self._p(path), True)
 
     def qualify(self, path: str) -> str:
         return self._fs.makeQualified(self._p(path)).toString()
@@ -127,36 +152,71 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 COMMITTED = "_committed"
+COPY = "copy"
+FOLDER = "_folder"
+
+# Parts that this process wrote, the only ones it may remove.
+_written: set[str] = set()
 
 
 def _table(path: str) -> str:
     return path.rstrip("/")
 
 
+def _keys(fs: FileSystem, path: str) -> list[str]:
+    return sorted(k for k in fs.names(f"{_table(path)}/{COMMITTED}") if k[:1].isdigit())
+
+
+def _is_whole(key: str) -> bool:
+    return "." not in key
+
+
+def _current_keys(fs: FileSystem, path: str) -> list[str]:
+    """The latest whole copy and the parts committed after it."""
+    keys = _keys(fs, path)
+    whole = [i for i, k in enumerate(keys) if _is_whole(k)]
+    return keys[whole[-1]:] if whole else keys
+
+
 def current_path(spark: SparkSession, path: str) -> str:
-    """Folder of the current committed copy of the table at ``path``.
+    """Folder of the latest whole copy, for tools that read plain Parquet folders.
 
     A folder written without commit markers (a plain Spark write) is its own
     current copy.
     """
-    keys = [k for k in FileSystem(spark, path).names(f"{_table(path)}/{COMMITTED}")
-            if not k.startswith("batch-")]
-    return f"{_table(path)}/snap-{max(keys)}" if keys else _table(path)
+    whole = [k for k in _keys(FileSystem(spark, path), path) if _is_whole(k)]
+    return f"{_table(path)}/{COPY}={whole[-1]}" if whole else _table(path)
 
 
 def has_table(spark: SparkSession, path: str) -> bool:
     """Whether a stored table (or a plain folder) exists at ``path``."""
-    return FileSystem(spark, path).exists(current_path(spark, path))
-
-
-def _writer(df: DataFrame, fmt: str, options: dict[str, str] | None,
-            partition_by: list[str] | None):
-    writer = df.write.mode("errorifexists").format(fmt)
-    for k, v in (options or {}).items():
-        writer = writer.option(k, v)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    return writer
+    return FileSystem(spark, path).exists(_table(path))
+
+
+def _new_key(fs: FileSystem, path: str) -> str:
+    """A key later than the clock and than every existing key."""
+    stamps = [int(k.split("-", 1)[0]) for k in _keys(fs, path)]
+    return f"{max([time.time_ns()] + [t + 1 for t in stamps]):020d}-{uuid.uuid4().hex[:8]}"
+
+
+def _write_part(df: DataFrame, path: str, key: str, partition_by: list[str] | None = None,
+                fmt: str = "parquet", options: dict[str, str] | None = None,
+                note: str = "") -> str:
+    """Write and commit one part of the table at ``path``; return its folder."""
+    fs = FileSystem(df.sparkSession, path)
+    folder = f"{_table(path)}/{COPY}={key}"
+    _written.add(folder)
+    names = [f"{c}{FOLDER}" for c in partition_by or []]
+    out = df.withColumns({n: F.col(c).cast("string") for n, c in zip(names, partition_by or [])})
+    writer = out.write.mode("errorifexists").format(fmt).options(**(options or {}))
+    (writer.partitionBy(*names) if names else writer).save(folder)
+    if names and not any("=" in n for n in fs.names(folder)):
+        # no rows, so no folder: one file without rows keeps the schema
+        inner = "/".join(f"{n}=__HIVE_DEFAULT_PARTITION__" for n in names)
+        df.sparkSession.createDataFrame([], df.schema).coalesce(1).write.format(fmt).options(
+            **(options or {})).save(f"{folder}/{inner}")
+    fs.write_new(f"{_table(path)}/{COMMITTED}/{key}", note)
+    return folder
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -173,14 +233,7 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     a ``rebalance`` hint lets adaptive execution size them and split skewed
     partition values.
     """
-    spark = df.sparkSession
-    fs = FileSystem(spark, path)
-    # keys order the copies: later than the clock and than every existing key
-    stamps = [int(k.split("-", 1)[0]) for k in fs.names(f"{_table(path)}/{COMMITTED}")
-              if k[:1].isdigit()]
-    stamp = max([time.time_ns()] + [t + 1 for t in stamps])
-    key = f"{stamp:020d}-{uuid.uuid4().hex[:8]}"
-    folder = f"{_table(path)}/snap-{key}"
+    key = _new_key(FileSystem(df.sparkSession, path), path)
     out = df
     if max_files:
         out = df.coalesce(max_files)
@@ -191,30 +244,86 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
         # Let AQE size the write tasks; by partition column so that one
         # folder is not written by every task.
         out = df.hint("rebalance", *partition_by) if partition_by else df.hint("rebalance")
-    _writer(out, fmt, options, partition_by).save(folder)
-    fs.touch_new(f"{_table(path)}/{COMMITTED}/{key}")
-    return folder
+    return _write_part(out, path, key, partition_by, fmt, options)
 
 
-def append_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> bool:
-    """Add one stream batch to the table at ``path`` unless it is already there.
+def append_batch(df: DataFrame, path: str, batch_id: int, stream: str = "",
+                 partition_by: list[str] | None = None) -> bool:
+    """Add one batch of ``stream`` to the table at ``path`` unless it is already there.
 
+    ``stream`` tells several streams apart (their checkpoint folder does).
     Returns False when the batch was committed by an earlier attempt (a
     replay after a restart), True when it was written now.
     """
-    spark = df.sparkSession
-    fs = FileSystem(spark, path)
-    prefix = f"batch-{batch_id:012d}-"
-    if any(n.startswith(prefix) for n in fs.names(f"{_table(path)}/{COMMITTED}")):
+    fs = FileSystem(df.sparkSession, path)
+    name = f".batch-{zlib.crc32(stream.encode()):08x}-{batch_id:012d}"
+    if any(k.endswith(name) for k in _keys(fs, path)):
         return False
-    name = f"{prefix}{uuid.uuid4().hex[:8]}"
-    _writer(df, fmt, None, None).save(f"{_table(path)}/{name}")
-    fs.touch_new(f"{_table(path)}/{COMMITTED}/{name}")
+    _write_part(df, path, _new_key(fs, path) + name, partition_by)
     return True
 
 
-def batch_folders(spark: SparkSession, path: str) -> list[str]:
-    """Folders of all committed batches of the table at ``path``, in batch order."""
-    marks = sorted(k for k in FileSystem(spark, path).names(f"{_table(path)}/{COMMITTED}")
-                   if k.startswith("batch-"))
-    return [f"{_table(path)}/{m}" for m in marks]
+def replace_values(df: DataFrame, path: str, column: str, values: list[str]) -> str:
+    """Make ``df`` the rows with ``column in values`` of a table partitioned by ``column``.
+
+    Files of other values are neither rewritten nor moved, and readers see all
+    old rows or all new ones.  A value without new rows has none afterwards.
+    """
+    key = _new_key(FileSystem(df.sparkSession, path), path) + ".values"
+    rows = df.where(F.col(column).isin(values)).hint("rebalance", column)
+    return _write_part(rows, path, key, [column],
+                       note=json.dumps({"column": column, "values": values}))
+
+
+def read_parts(spark: SparkSession, path: str, schema=None,
+               within: dict[str, str] | None = None) -> DataFrame:
+    """The table at ``path`` from all of its current parts.
+
+    ``within`` names one value each of some partition columns; only their
+    folders are opened.
+    """
+    fs = FileSystem(spark, path)
+    keys = _current_keys(fs, path)
+    reader = spark.read.option("basePath", _table(path)) if keys else spark.read
+    if schema is not None:
+        reader = reader.schema(schema)
+    folders = [f"{_table(path)}/{COPY}={k}" for k in keys] or [_table(path)]
+    rows = reader.parquet(*folders)
+    if within:
+        # folder names as text: '0031' is not 31
+        rows = reader.schema(T.StructType([
+            T.StructField(f.name, T.StringType()) if f.name.endswith(FOLDER) else f
+            for f in rows.schema])).parquet(*folders)
+    for column, value in (within or {}).items():
+        if f"{column}{FOLDER}" in rows.columns and value != "":
+            rows = rows.where(F.col(f"{column}{FOLDER}") == value)
+        rows = rows.where(F.col(column) == value)
+    for key in keys:
+        if key.endswith(".values"):
+            note = json.loads(fs.text(f"{_table(path)}/{COMMITTED}/{key}"))
+            replaced = F.coalesce(F.col(note["column"]).isin(note["values"]), F.lit(False))
+            rows = rows.where(~(replaced & (F.col(COPY) < key)))
+    if not keys:
+        return rows
+    return rows.drop(COPY, *[f"{c}{FOLDER}" for c in rows.columns])
+
+
+def remove_superseded(spark: SparkSession, path: str) -> int:
+    """Remove the parts before the latest whole copy that this process wrote.
+
+    Markers of stream batches stay, so that a replayed batch is still known.
+    Returns the number of parts removed.
+    """
+    fs = FileSystem(spark, path)
+    current = set(_current_keys(fs, path))
+    removed = 0
+    for key in _keys(fs, path):
+        folder = f"{_table(path)}/{COPY}={key}"
+        if key in current or folder not in _written:
+            continue
+        if ".batch-" not in key:
+            fs.delete(f"{_table(path)}/{COMMITTED}/{key}")
+        fs.delete(folder)
+        _written.discard(folder)
+        removed += 1
+    return removed

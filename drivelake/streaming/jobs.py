@@ -5,8 +5,8 @@ are static.  Every query keeps its progress in a checkpoint folder on shared
 storage, so a stopped query restarted with the same checkpoint resumes
 where it stopped:
 
-* appends go to Spark's file sink, whose commit log makes each batch land
-  exactly once;
+* key frames are added to the stored gold table, each batch exactly once;
+* deduplicated captures go to Spark's file sink, whose commit log does the same;
 * running totals are kept in Spark's state store and the whole (small)
   result table is replaced after each batch, atomically, so a replayed
   batch rewrites the same table;
@@ -31,7 +31,7 @@ from drivelake.plans import gold as G
 from drivelake.plans import quality as QC
 from drivelake.plans import silver as S
 from drivelake.sources.lake import read_table
-from drivelake.sources.storage import append_batch, batch_folders, has_table, replace_table
+from drivelake.sources.storage import append_batch, has_table, replace_table
 from drivelake.sources.tables import SAMPLE_ANNOTATION, SAMPLE_DATA
 
 WINDOW = "10 minutes"
@@ -68,12 +68,15 @@ def ingest_keyframes(captures: DataFrame, sample: DataFrame, scene: DataFrame, l
     """Append key-frame captures, enriched with sample, scene and log, to gold samples.
 
     ``captures`` is a stream of exported capture rows; the others are the
-    static silver tables.  Output is partitioned by vehicle.
+    static silver tables.  Batches are added by vehicle to the stored table at
+    ``out_path``, which may hold the rows of an earlier refresh.
     """
-    rows = G.gold_samples(S.silver_sample_data(captures), sample, scene, log, hot_rows=None)
-    writer = (rows.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).partitionBy("vehicle"))
-    return _start(writer, available_now, out_path)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = G.gold_samples(S.silver_sample_data(batch), sample, scene, log)
+        append_batch(rows, out_path, batch_id, checkpoint, ["vehicle"])
+
+    writer = captures.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _start(writer, available_now)
 
 
 def _replace_each_batch(path: str) -> Callable[[DataFrame, int], None]:
@@ -210,7 +213,6 @@ def run_to_end(query: StreamingQuery, timeout_s: int | None = None) -> None:
 
 def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
     """All committed batches of a table written by :func:`append_batch`."""
-    folders = batch_folders(spark, path)
-    if not folders:
+    if not has_table(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*folders)
+    return read_table(spark, path, schema)

@@ -12,6 +12,7 @@ from drivelake import jobs
 from drivelake.plans import gold as G
 from drivelake.plans import questions as Q
 from drivelake.sources import lake
+from drivelake.sources.tables import Tables
 
 
 def _plan(df) -> str:
@@ -22,12 +23,12 @@ def _plan(df) -> str:
 
 
 def test_key_frame_filter_reaches_the_scan(spark, sf001):
-    plan = _plan(jobs.gold_samples(spark, sf001))
+    plan = _plan(G.Gold(Tables(spark, sf001)).samples)
     assert "EqualTo(is_key_frame,true)" in plan
 
 
 def test_seeds_are_broadcast(spark, sf001):
-    plan = _plan(jobs.gold_objects(spark, sf001))
+    plan = _plan(G.Gold(Tables(spark, sf001)).objects())
     assert plan.count("BroadcastExchange") >= 2
 
 
@@ -54,7 +55,7 @@ def test_class_question_on_stored_gold_prunes_partitions(spark, sf001, scratch):
     lake.write_counted(jobs.gold_objects(spark, sf001), objects_path, ["object"])
     lake.write_counted(jobs.gold_samples(spark, sf001), samples_path, ["vehicle"])
     objects = G.stored_objects(spark, objects_path, "vehicle.bicycle")
-    assert "PartitionFilters: [isnotnull(object" in _plan(objects)
+    assert "PartitionFilters: [isnotnull(object_folder" in _plan(objects)
     parts = G.DetectionParts(objects, G.stored_sample_times(spark, samples_path))
     stored = {(r.location, r.detections) for r in Q.bicycles_by_location(parts).collect()}
     direct = {(r.location, r.detections)

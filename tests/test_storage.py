@@ -106,7 +106,7 @@ def test_replace_table_keeps_old_copy_until_new_one_is_complete(spark, scratch):
     replace_table(spark.range(7), path)
     assert lake.read_table(spark, path).count() == 7
     # nothing was removed: every earlier copy is still there
-    assert len([n for n in os.listdir(path) if n.startswith("snap-")]) >= 2
+    assert len([n for n in os.listdir(path) if n.startswith("copy=")]) >= 2
 
 
 def test_batches_are_committed_once(spark, scratch):
@@ -121,7 +121,7 @@ def test_batches_are_committed_once(spark, scratch):
 
 def test_vehicle_text_survives_partition_folders(spark, scratch):
     rows = [("t1", "f", "0031", "boston-seaport"), ("t2", "f", None, "depot"),
-            ("t3", "f", "008", "a-b-c")]
+            ("t3", "f", "008", "a-b-c"), ("t4", "f", "", "depot")]
     log = S.silver_log(spark.createDataFrame(
         [(t, f, v, None, loc, "trainval") for t, f, v, loc in rows], TB.DRIVE_LOG))
     path = os.path.join(scratch, "log")
@@ -147,7 +147,7 @@ def test_partition_refresh_leaves_other_partitions(spark, scratch, sf001):
     from drivelake.sources.storage import current_path
     copy = current_path(spark, path)
     before = {d: sorted(os.listdir(os.path.join(copy, d))) for d in os.listdir(copy)
-              if d.startswith("object=") and d not in ("object=car", "object=bicycle")}
+              if d.startswith("object_folder=")}
     P.refresh_partitions(objects, path, "object", ["car", "bicycle"])
     after = {d: sorted(os.listdir(os.path.join(copy, d))) for d in before}
     assert before == after
@@ -156,6 +156,43 @@ def test_partition_refresh_leaves_other_partitions(spark, scratch, sf001):
     assert stored.exceptAll(fresh).count() == 0 and fresh.exceptAll(stored).count() == 0
 
 
+def test_partition_refresh_empties_values_without_rows(spark, scratch):
+    path = os.path.join(scratch, "leaves")
+    old = spark.createDataFrame([("car", 1), ("bus", 2), (None, 3), ("", 4)],
+                                "object string, n int")
+    replace_table(old, path, ["object"])
+    P.refresh_partitions(old.where("n = 4"), path, "object", ["car", ""])
+    assert {(r.object, r.n) for r in lake.read_table(spark, path).collect()} == {
+        ("bus", 2), (None, 3), ("", 4)}
+    P.refresh_partitions(old.where("n = 1"), path, "object", ["car"])
+    assert lake.read_table(spark, path, within={"object": "car"}).count() == 1
+
+
+def test_batches_extend_a_refreshed_table(spark, scratch):
+    from drivelake.sources.storage import append_batch
+    path = os.path.join(scratch, "extended")
+    rows = spark.createDataFrame([("0031", 1), (None, 2)], "vehicle string, n int")
+    replace_table(rows, path, ["vehicle"])
+    assert append_batch(rows, path, 0, "a", ["vehicle"])
+    assert not append_batch(rows, path, 0, "a", ["vehicle"])
+    assert append_batch(rows.limit(0), path, 0, "b", ["vehicle"])
+    assert lake.read_table(spark, path, within={"vehicle": "0031"}).count() == 2
+    assert lake.read_table(spark, path).count() == 4
+
+
+def test_superseded_copies_are_removed_on_request(spark, scratch):
+    from drivelake.sources.storage import current_path, remove_superseded
+    path = os.path.join(scratch, "twice")
+    empty = spark.createDataFrame([], "vehicle string, n int")
+    replace_table(empty, path, ["vehicle"])
+    replace_table(empty, path, ["vehicle"])
+    assert remove_superseded(spark, path) == 1
+    assert [n for n in os.listdir(path) if n.startswith("copy=")] == [
+        os.path.basename(current_path(spark, path))]
+    assert spark.read.parquet(current_path(spark, path)).count() == 0
+    assert lake.read_table(spark, path).columns == ["vehicle", "n"]
+
+
 def test_capture_upsert_one_row_per_token(spark, odd):
     out = jobs.capture_upsert(spark, odd)
     sd = TB.read_table(spark, odd, "sample_data")
