@@ -498,3 +498,17 @@ def sample_interval_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def vehicle_location_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logs, scenes and key frames each vehicle recorded in each location."""
     return Q.vehicle_location_coverage(_gold(spark, data_dir).samples)
+
+
+def planning_answers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Answers to the seven planning questions, stored with this version's gold tables."""
+    root = root or work_folder(spark, "answers")
+    g = _gold(spark, data_dir)
+    return _stored(Q.planning_answers(g.detection_parts, g.objects()),
+                   lake.gold_path(root, lake.DEFAULT_VERSION, "planning_answers"))
+
+
+def scene_driving_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far and how fast the vehicle drove in each scene."""
+    t = Tables(spark, data_dir)
+    return Q.scene_driving_profile(t.scene_sample, t.sample_data, t.ego_pose)

@@ -19,6 +19,8 @@ classes); the per-sample and per-scene rankings use the distributed top-k of
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ from drivelake.functions.columns import local_date
 from drivelake.plans.gold import DetectionParts, with_time_columns
 from drivelake.operators.ranking import rank_rows, top_k_with_ties
 from drivelake.operators.rollup import leveled_rollup
+from drivelake.sources.storage import cut_lineage
 
 BICYCLE = "vehicle.bicycle"
 
@@ -384,3 +387,71 @@ def preview_rows(df: DataFrame, offset: int = 0, count: int = 20,
     page = df.orderBy(*keys).offset(offset).limit(count)
     position = (F.row_number().over(Window.orderBy(*keys)) + offset).cast("int")
     return page.select(position.alias("position"), *df.columns)
+
+
+def planning_answers(det: Detections, objects: DataFrame) -> DataFrame:
+    """The answers to the seven planning questions: ``question, answer, value, detections``.
+
+    1 to 3: most detections by location, local hour and class; 4: most bicycles
+    by location; 5 and 6: lowest mean visibility by location and local hour;
+    7: most sensor mismatches by location.  Ties are all answers.  The
+    detections are read once, into counts per location, hour and class.
+    """
+    cells = cut_lineage(summed(det, ["location", "local_hour", "category"], {
+        "detections": one(), "_bands": band_sum(), "mismatches": flag(is_mismatch())}))
+
+    def totals(key: str, rows: DataFrame = cells) -> DataFrame:
+        return rows.groupBy(key).agg(
+            F.sum("detections").alias("detections"), F.sum("mismatches").alias("mismatches"),
+            (F.sum("_bands").cast("double") / (2 * F.sum("detections"))).alias("mean_visibility"))
+
+    places, hours = totals("location"), totals("local_hour")
+    bicycles = totals("location", cells.where(F.col("category") == BICYCLE))
+    questions = [
+        (rank_rows(places, "detections"), "location", "detections"),
+        (rank_rows(hours, "detections"), "local_hour", "detections"),
+        (detections_by_class(objects), "category", "detections"),
+        (rank_rows(bicycles, "detections"), "location", "detections"),
+        (rank_rows(places, "mean_visibility", descending=False), "location", "mean_visibility"),
+        (rank_rows(hours, "mean_visibility", descending=False), "local_hour", "mean_visibility"),
+        (rank_rows(places, "mismatches"), "location", "mismatches"),
+    ]
+    return reduce(DataFrame.unionByName, [
+        ranked.where("rank = 1").select(
+            F.lit(number).alias("question"), F.col(key).cast("string").alias("answer"),
+            F.col(value).cast("double").alias("value"), "detections")
+        for number, (ranked, key, value) in enumerate(questions, 1)])
+
+
+def scene_driving_profile(scene_sample: DataFrame, sample_data: DataFrame,
+                          ego_pose: DataFrame) -> DataFrame:
+    """Distance, duration and speeds of the vehicle in each scene.
+
+    A sample's time and position are those of its earliest key frame with a
+    position (two finite numbers); steps join neighbouring samples.
+    """
+    x, y = F.get("translation", F.lit(0)), F.get("translation", F.lit(1))
+    finite = F.abs(x) < float("inf")  # true for neither null nor infinity; NaN is greatest
+    poses = ego_pose.where(finite & (F.abs(y) < float("inf"))).select(
+        F.col("token").alias("ego_pose_token"), x.alias("x"), y.alias("y"))
+    at = (sample_data.where(F.col("is_key_frame") & F.col("timestamp").isNotNull())
+          .select("sample_token", "timestamp", "ego_pose_token").join(poses, "ego_pose_token")
+          .groupBy("sample_token").agg(F.min(F.struct("timestamp", "x", "y")).alias("at")))
+    samples = scene_sample.where(F.col("scene_token").isNotNull()).select(
+        "scene_token", F.col("token").alias("sample_token")).distinct()
+    order = Window.partitionBy("scene_token").orderBy("time", "sample_token")
+    steps = (samples.join(at, "sample_token")
+             .select("scene_token", "sample_token", F.col("at.timestamp").alias("time"),
+                     F.col("at.x").alias("x"), F.col("at.y").alias("y"))
+             .withColumn("metres", F.hypot(F.col("x") - F.lag("x").over(order),
+                                           F.col("y") - F.lag("y").over(order)))
+             .withColumn("seconds", (F.col("time") - F.lag("time").over(order)) / 1e6))
+    return (steps.groupBy("scene_token")
+            .agg(F.count(F.lit(1)).alias("samples"),
+                 F.coalesce(F.sum("metres"), F.lit(0.0)).alias("distance_m"),
+                 ((F.max("time") - F.min("time")) / 1e6).alias("duration_s"),
+                 F.max(F.when(F.col("seconds") > 0, F.col("metres") / F.col("seconds")))
+                  .alias("max_speed"))
+            .select("scene_token", "samples", "distance_m", "duration_s",
+                    F.when(F.col("duration_s") > 0, F.col("distance_m") / F.col("duration_s"))
+                     .alias("mean_speed"), "max_speed"))

@@ -25,6 +25,7 @@ from drivelake.plans import quality as QC
 from drivelake.plans import silver as S
 from drivelake.sources import lake
 from drivelake.sources.archives import land_archives
+from drivelake.sources.storage import current_path, remove_superseded, stored_copies
 from drivelake.sources.tables import SEEDS, SOURCES, SPLITS
 
 REPORT = T.StructType([
@@ -157,3 +158,26 @@ def full_refresh(spark: SparkSession, archives: list[str], root: str,
             on_written(layer, table, n)
     report += done[:len(gold)]
     return spark.createDataFrame(report, REPORT)
+
+
+def remove_old_copies(spark: SparkSession, root: str, version: str = lake.DEFAULT_VERSION
+                      ) -> DataFrame:
+    """Remove superseded copies of this run's silver and gold tables; report what is left.
+
+    ``path`` is the folder, below the version's own, that other tools can read
+    as plain Parquet, ``rows`` its rows and ``stored_rows`` those of all copies
+    still kept.  Copies of earlier runs stay and show as the difference.
+    """
+    tables = [("silver", t, lake.silver_path(root, version, t))
+              for t in [*S.SEED_BUILDERS, *S.SOURCE_BUILDERS]]
+    tables += [("gold", t, lake.gold_path(root, version, t)) for t in ("samples", "objects")]
+    base = lake.version_root(root, version)
+    report = []
+    for layer, table, path in tables:
+        remove_superseded(spark, path)
+        current = current_path(spark, path)
+        counts = {copy: spark.read.parquet(copy).count() for copy in stored_copies(spark, path)}
+        report.append((layer, table, current[len(base) + 1:], counts[current],
+                       sum(counts.values())))
+    return spark.createDataFrame(
+        report, "layer string, table_name string, path string, rows bigint, stored_rows bigint")

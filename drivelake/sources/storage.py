@@ -188,6 +188,12 @@ def current_path(spark: SparkSession, path: str) -> str:
     return f"{_table(path)}/{COPY}={whole[-1]}" if whole else _table(path)
 
 
+def stored_copies(spark: SparkSession, path: str) -> list[str]:
+    """Folders of all parts of the table at ``path``, superseded and unfinished ones too."""
+    return [f"{_table(path)}/{n}" for n in FileSystem(spark, path).names(_table(path))
+            if n.startswith(f"{COPY}=")]
+
+
 def has_table(spark: SparkSession, path: str) -> bool:
     """Whether a stored table (or a plain folder) exists at ``path``."""
     return FileSystem(spark, path).exists(_table(path))

@@ -58,6 +58,10 @@ OBJECT_INSTANCE = _schema(
     ("token", S), ("category_token", S), ("nbr_annotations", I),
     ("first_annotation_token", S), ("last_annotation_token", S), ("split", S),
 )
+EGO_POSE = _schema(
+    ("token", S), ("timestamp", L), ("translation", T.ArrayType(T.DoubleType())),
+    ("rotation", T.ArrayType(T.DoubleType())), ("split", S),
+)
 ARCHIVE_MEMBER = _schema(
     ("member_path", S), ("archive", S), ("kind", S), ("size_bytes", L), ("sha256", S),
     ("modified_at", T.TimestampType()), ("link_target", S),
@@ -72,7 +76,8 @@ SOURCES: dict[str, T.StructType] = {
     "sample_annotation": SAMPLE_ANNOTATION,
     "object_instance": OBJECT_INSTANCE,
 }
-TABLES: dict[str, T.StructType] = {**SEEDS, **SOURCES, "archive_member": ARCHIVE_MEMBER}
+TABLES: dict[str, T.StructType] = {**SEEDS, **SOURCES, "ego_pose": EGO_POSE,
+                                  "archive_member": ARCHIVE_MEMBER}
 
 # Name of each table inside the delivered export (the JSON file stem).
 EXPORT_ENTITY: dict[str, str] = {

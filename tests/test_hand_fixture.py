@@ -95,3 +95,32 @@ def test_aggregating_per_sample_first_changes_nothing(g, question):
     assert by_parts.columns == by_rows.columns
     assert sorted(map(tuple, by_parts.collect()), key=repr) == sorted(
         map(tuple, by_rows.collect()), key=repr)
+
+
+def test_planning_answers_name_every_winner(g):
+    out = {(r.question, r.answer): (r.value, r.detections)
+           for r in Q.planning_answers(g.detections, g.objects()).collect()}
+    assert out[1, "singapore-onenorth"] == (3.0, 3)
+    assert out[2, "11"] == (3.0, 3)
+    assert out[3, "vehicle.car"] == (3.0, 3)
+    assert out[4, "singapore-onenorth"] == (1.0, 1)
+    assert out[5, "boston-seaport"] == (55.0, 2)
+    assert out[6, "15"] == (55.0, 2)
+    assert out[7, "singapore-onenorth"] == (2.0, 3)
+    assert len(out) == 7
+
+
+def test_driving_profile_joins_positions_in_time_order(spark):
+    samples = spark.createDataFrame(
+        [("S1", "C1"), ("S2", "C1"), ("S2", "C1"), ("S3", "C1"), ("S4", "C2"), ("S5", "C3")],
+        "token string, scene_token string")
+    captures = spark.createDataFrame(
+        [("S1", 0, "E1", True), ("S2", 2_000_000, "E2", True), ("S2", 1_000_000, "E9", True),
+         ("S3", 3_000_000, "E3", True), ("S4", 0, "E1", True), ("S5", 0, "E1", False)],
+        "sample_token string, timestamp bigint, ego_pose_token string, is_key_frame boolean")
+    poses = spark.createDataFrame(
+        [("E1", [0.0, 0.0, 9.0]), ("E2", [3.0, 4.0, 0.0]), ("E3", [3.0, 16.0]),
+         ("E9", [float("nan"), 1.0]), ("E8", None)], "token string, translation array<double>")
+    out = {r.scene_token: tuple(r)[1:]
+           for r in Q.scene_driving_profile(samples, captures, poses).collect()}
+    assert out == {"C1": (3, 17.0, 3.0, 17 / 3, 12.0), "C2": (1, 0.0, 0.0, None, None)}
