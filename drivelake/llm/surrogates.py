@@ -5,8 +5,8 @@ and two entities never share one.  Surrogates keep the form of what they
 replace: the punctuation of a phone number, the check digit of a card number,
 the script of a name and the gender that its title tells.
 
-Everything runs as DataFrame expressions.  Only the entities and the texts that
-hold some are shuffled.
+Everything runs as DataFrame expressions.  Texts are searched once and stored with
+what was found; only the entities and the texts that hold some are shuffled.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from drivelake.sources.storage import cut_lineage
+from drivelake.sources.storage import cut_lineage, work_folder
 
 # Titles before a name, by the gender they tell.
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа|г-жа"
@@ -48,8 +48,16 @@ KINDS = {
     "card": r"(?<![\w-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-])",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}(?![\w-])",
 }
-# no kind begins within a word, which rules out most places at once
-PATTERN = "(?<![A-Za-z0-9])(?:" + "|".join(KINDS.values()) + ")"
+#: First characters of the kinds, which rule out most places before a kind is tried.
+STARTS = {
+    r"[\w.+-]": ("email",),
+    "[FHMSГг]": ("female", "male"),
+    "[Aapst]": ("secret", "key"),
+    r"[\d(+]": ("ip", "ssn", "card", "phone"),
+}
+# no kind begins within a word
+PATTERN = r"(?<![A-Za-z0-9])(?=[\w.+(Гг-])(?:" + "|".join(
+    f"(?={start})(?:{'|'.join(KINDS[k] for k in kinds)})" for start, kinds in STARTS.items()) + ")"
 #: What a match may begin with and keeps: a title or the name of a secret.
 LEAD = rf"^(?:(?:{FEMALE_TITLES}|{MALE_TITLES})\.? |{_SECRET})"
 BY_DIGITS = ("ssn", "card", "phone")
@@ -103,9 +111,8 @@ def _check_digit(digits: Column) -> Column:
                     F.pmod(-total, F.lit(10)).cast("string"))
 
 
-def _surrogate(kind: Column, entity: Column, key: str, attempt: int) -> Column:
+def _surrogate(kind: Column, entity: Column, seed: Column, attempt: int) -> Column:
     """A surrogate for a canonical entity; later attempts draw from more of them."""
-    seed = F.sha2(F.concat_ws("\n", F.lit(key), F.lit(str(attempt)), kind, entity), 256)
     longer = F.lit("" if attempt < 3 else str(attempt))
     octets = F.array_join(F.transform(F.split(entity, r"\."), lambda c, i: (F.pmod(
         F.xxhash64(seed, i), F.lit(254)) + 1).cast("string")), ".")
@@ -142,8 +149,11 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     taken = left.select("kind", F.col("entity").alias("surrogate"))
     done, attempt = None, 0
     while done is None or not left.isEmpty():
-        tried = left.withColumn("surrogate", _surrogate(
-            F.col("kind"), F.col("entity"), key, attempt))
+        # a column of its own, so that it is hashed once and not for every character
+        seeded = left.withColumn("seed", F.sha2(F.concat_ws(
+            "\n", F.lit(key), F.lit(str(attempt)), "kind", "entity"), 256))
+        tried = seeded.withColumn("surrogate", _surrogate(
+            F.col("kind"), F.col("entity"), F.col("seed"), attempt)).drop("seed")
         free = cut_lineage(tried.groupBy("kind", "surrogate").agg(F.min("entity").alias("entity"))
                            .join(taken, ["kind", "surrogate"], "left_anti"))
         done = free if done is None else done.unionByName(free)
@@ -162,10 +172,13 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     empty ones stay as they are, and so do repeated rows.
     """
     columns = docs.columns
-    entities = F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0))
-    holds = F.coalesce(F.col("text").rlike(PATTERN), F.lit(False))
-    found = docs.where(holds).select(
-        F.xxhash64("text").alias("text_key"), F.explode(F.array_distinct(entities)).alias("form"))
+    folder = work_folder(docs.sparkSession, "searched")
+    docs.select(F.struct(*columns).alias("row"), F.xxhash64("text").alias("text_key"),
+                F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0)).alias("forms")
+                ).write.parquet(folder)
+    searched = docs.sparkSession.read.parquet(folder)
+    holds = F.coalesce(F.size("forms") > 0, F.lit(False))
+    found = searched.select("text_key", F.explode("forms").alias("form"))
     kinds = cut_lineage(found.distinct().withColumn("kind", _kind(F.col("form"))).withColumn(
         "entity", F.when(F.col("kind").isin(*BY_DIGITS), F.regexp_replace("form", "[^0-9]", ""))
         .when(F.col("kind") == "email", F.lower("form"))
@@ -185,12 +198,9 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
                .groupBy("text_key").agg(F.map_from_entries(F.collect_list(
                    F.struct("form", "surrogate"))).alias("surrogates")))
     clean = F.array_join(F.zip_with(
-        F.split("row.text", PATTERN, -1),
-        F.regexp_extract_all("row.text", F.lit(PATTERN), F.lit(0)),
+        F.split("row.text", PATTERN, -1), "forms",
         lambda piece, form: F.concat(piece, F.coalesce(
             F.element_at(F.col("surrogates"), form), F.lit("")))), "")
-    replaced = (docs.where(holds).select(F.struct(*columns).alias("row"),
-                                         F.xxhash64("text").alias("text_key"))
-                .join(by_text, "text_key")
+    replaced = (searched.where(holds).join(by_text, "text_key")
                 .select(*[clean.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in columns]))
-    return docs.where(~holds).unionByName(replaced)
+    return searched.where(~holds).select("row.*").unionByName(replaced)
