@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drivelake.operators.broadcast import bounded_broadcast
+from drivelake.sources.storage import cut_lineage
 
 LEVELS = (("category", "lidar_bucket", "radar_seen"), ("category", "lidar_bucket"),
           ("category",))
@@ -126,7 +127,10 @@ def predict(model: BandModel, rows: DataFrame) -> DataFrame:
 
 def impute_visibility(sample_annotation: DataFrame, object_instance: DataFrame,
                       category: DataFrame, min_support: int = 5) -> DataFrame:
-    """Predicted band for each distinct token whose visibility is empty or null."""
-    rows = features(sample_annotation, object_instance, category)
+    """Predicted band for each distinct token whose visibility is empty or null.
+
+    The features are stored once; training and prediction both read them.
+    """
+    rows = cut_lineage(features(sample_annotation, object_instance, category))
     model = train(rows, min_support)
     return predict(model, rows.where(F.col("missing")))

@@ -31,7 +31,7 @@ from drivelake.plans import gold as G
 from drivelake.plans import quality as QC
 from drivelake.plans import silver as S
 from drivelake.sources.lake import read_table
-from drivelake.sources.storage import append_batch, has_table, replace_table
+from drivelake.sources.storage import append_batch, cut_lineage, has_table, replace_table
 from drivelake.sources.tables import SAMPLE_ANNOTATION, SAMPLE_DATA
 
 WINDOW = "10 minutes"
@@ -90,13 +90,13 @@ def detections_by_location(annotations: DataFrame, instance: DataFrame, category
                            checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep detections per location up to date while annotations stream in.
 
-    ``times`` is the static :func:`drivelake.plans.gold.sample_times`.  The
-    counts live in the state store; the result table is replaced after each
-    batch.
+    ``times`` is the static :func:`drivelake.plans.gold.sample_times`, stored
+    once at the start so that no batch reads the captures again.  The counts
+    live in the state store; the result table is replaced after each batch.
     """
     objects = G.gold_objects(S.silver_sample_annotation(annotations), instance, category,
                              visibility, ("num_lidar_pts", "num_radar_pts"))
-    det = G.detections(objects, times, hot_rows=None)
+    det = G.detections(objects, cut_lineage(times), hot_rows=None)
     counts = det.groupBy("location").agg(F.count(F.lit(1)).alias("detections"))
     writer = (counts.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint)
@@ -170,8 +170,11 @@ def annotation_quarantine(annotations: DataFrame, scene_sample: DataFrame,
     The rules are those of :func:`drivelake.plans.quality.annotation_checks`.
     Each batch is committed once to both sinks (:func:`append_batch`); a
     batch replayed after a restart is skipped where it was already committed.
+    The known tokens are stored once at the start, not read again by each batch.
     """
-    checked = QC.annotation_checks(annotations, scene_sample, object_instance, visibility)
+    samples, instances = (cut_lineage(t.select("token").distinct())
+                          for t in (scene_sample, object_instance))
+    checked = QC.annotation_checks(annotations, samples, instances, visibility)
     cols = annotations.columns
 
     def write(batch: DataFrame, batch_id: int) -> None:
