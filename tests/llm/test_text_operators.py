@@ -18,7 +18,7 @@ from drivelake.llm.language import fit_language_model, identify_language
 from drivelake.llm.ngram_join import ngram_components, one_of_each_component
 from drivelake.llm.packing import WORDS, pack_documents, read_ranks
 from drivelake.llm.sharding import communication_matrix, shuffle_to_shards
-from drivelake.llm.surrogates import assign_surrogates, replace_personal_data
+from drivelake.llm.surrogates import KINDS, STARTS, assign_surrogates, replace_personal_data
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -182,6 +182,10 @@ def test_surrogates(spark, no_docs):
     assert replace_personal_data(no_docs, "k").count() == 0
 
 
+def test_every_kind_is_searched_for_in_order():
+    assert [kind for kinds in STARTS.values() for kind in kinds] == list(KINDS)
+
+
 def test_surrogates_stay_distinct(spark):
     names = spark.range(400).selectExpr("'latin female' kind", "concat('Name ', id) entity")
     rows = assign_surrogates(names, "k").collect()  # more people than first and last names allow
