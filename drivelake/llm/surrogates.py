@@ -35,13 +35,22 @@ FAMILY = {
 }
 
 _NAME = r"\p{Lu}[\p{L}'’-]+(?: \p{Lu}[\p{L}'’-]+)?"
-_SECRET = r"(?:password|passwd|secret|token|api_key|apikey) ?[=:] ?[\"']?"
+_PASSWORD = "password|passwd|api_?key"
+_NAMED = rf"(?i:{_PASSWORD}|secret|token)[\"']?[ \t]*"
+_EQUALS = r"(?:=>|:=|={1,3})[ \t]*"
+_COLON = r":(?!:)[ \t]*"
+_QUOTED = (r"(?:\"(?=[^\"\n]*\")(?:[^\"\\\n]|\\.)++|'(?=[^'\n]*')(?:[^'\\\n]|\\.)++)")
+# up to a blank; marks that end a sentence, a bracket or a quotation stay outside
+_BARE = (r"[\"']?(?:[^\s\"'<>.,;:!?)\]}]|[.,;:!?)\]}]++(?=[^\s\"'<>])|[\"'<>](?=\w))++")
+# "secret: ..." and "token: ..." also occur in prose, where a plain word follows
+_CODE = r"(?=[\"']?(?:[\w-]{12}|(?=\S{6})\S*\d))"
 #: What is replaced, by kind; where two kinds match at a place, the first counts.
 KINDS = {
     "email": r"(?<![\w.+-])[\w.+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "female": rf"\b(?:{FEMALE_TITLES})\.? {_NAME}",
     "male": rf"\b(?:{MALE_TITLES})\.? {_NAME}",
-    "secret": rf"(?<![A-Za-z0-9]){_SECRET}[A-Za-z0-9_-]{{12,}}",
+    "secret": rf"(?<![A-Za-z0-9])(?:{_NAMED}(?:(?:{_EQUALS}|{_COLON}){_QUOTED}|{_EQUALS}{_BARE}"
+              rf"|{_COLON}{_CODE}{_BARE})|(?i:{_PASSWORD})[\"']?[ \t]*{_COLON}{_BARE})",
     "key": r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b",
     "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
@@ -52,14 +61,14 @@ KINDS = {
 STARTS = {
     r"[\w.+-]": ("email",),
     "[FHMSГг]": ("female", "male"),
-    "[Aapst]": ("secret", "key"),
+    "[AaPpSsTt]": ("secret", "key"),
     r"[\d(+]": ("ip", "ssn", "card", "phone"),
 }
 # no kind begins within a word
 PATTERN = r"(?<![A-Za-z0-9])(?=[\w.+(Гг-])(?:" + "|".join(
     f"(?={start})(?:{'|'.join(KINDS[k] for k in kinds)})" for start, kinds in STARTS.items()) + ")"
 #: What a match may begin with and keeps: a title or the name of a secret.
-LEAD = rf"^(?:(?:{FEMALE_TITLES}|{MALE_TITLES})\.? |{_SECRET})"
+LEAD = rf"^(?:(?:{FEMALE_TITLES}|{MALE_TITLES})\.? |{_NAMED}(?:{_EQUALS}|{_COLON})[\"']?)"
 BY_DIGITS = ("ssn", "card", "phone")
 
 
@@ -87,16 +96,27 @@ def _name(seed: Column, place: Column, names: str) -> Column:
                         F.pmod(F.xxhash64(seed, place), F.lit(len(words))).cast("int") + 1)
 
 
-def _same_form(text: Column, seed: Column) -> Column:
-    """Every letter and digit replaced by another of its case or by a digit."""
-    hexadecimal = text.rlike("^[0-9a-f]+$")
+def _same_form(text: Column, seed: Column, marks: bool = False) -> Column:
+    """Every letter and digit replaced by another of its case or by a digit.
+
+    With ``marks``, all other characters but separators are replaced as well.
+    """
+    hexadecimal = text.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$")
 
     def one(c: Column, i: Column) -> Column:
         return (F.when(c.between("0", "9"), _drawn(seed, i, "0123456789"))
-                .when(hexadecimal, _drawn(seed, i, "abcdef"))
+                .when(hexadecimal & c.between("a", "f"), _drawn(seed, i, "abcdef"))
+                .when(hexadecimal, _drawn(seed, i, "ABCDEF"))
                 .when(c.between("a", "z"), _drawn(seed, i, "abcdefghijklmnopqrstuvwxyz"))
                 .when(c.between("A", "Z"), _drawn(seed, i, "ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
-                .otherwise(c))
+                .otherwise(other(c, i)))
+
+    def other(c: Column, i: Column) -> Column:
+        if not marks:
+            return c
+        return (F.when(c.rlike(r"[\s._:/+=-]"), c)
+                .when(c.rlike(r"\p{L}"), _drawn(seed, i, "abcdefghijklmnopqrstuvwxyz"))
+                .otherwise(_drawn(seed, i, "!#$%&*?@^~")))
 
     return F.array_join(F.transform(F.split(text, ""), one), "")
 
@@ -136,7 +156,8 @@ def _surrogate(kind: Column, entity: Column, seed: Column, attempt: int) -> Colu
                                             F.substring(same, country + 1, F.length(same))))
             .when(kind == "key", F.concat(F.substring(entity, 1, 4), F.substring(same, 5, 16)))
             .when(kind == "ssn", same)
-            .when(kind == "secret", F.concat(longer, same)).otherwise(person))
+            .when(kind == "secret", F.concat(longer, _same_form(entity, seed, marks=True)))
+            .otherwise(person))
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -167,6 +188,10 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Replace e-mail addresses, names after a title, phone, card and social
     security numbers, IP addresses, passwords, tokens and access keys in ``text``.
 
+    A secret is any value that follows ``=`` or stands in quotes after a name like
+    ``password`` or ``API_KEY``.  After a colon and without quotes, a ``secret`` or
+    ``token`` needs 12 characters, or 6 with a digit, to tell it from prose.
+
     Returns the columns of ``docs``.  ``key`` decides the surrogates; without
     it they do not lead back to the entities.  Texts that hold none, null and
     empty ones stay as they are, and so do repeated rows.

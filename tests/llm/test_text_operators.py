@@ -182,6 +182,25 @@ def test_surrogates(spark, no_docs):
     assert replace_personal_data(no_docs, "k").count() == 0
 
 
+def test_secrets_in_any_case_length_and_characters(spark):
+    # made-up secrets; what stands between the bars must go
+    texts = [
+        'TOKEN = "|9233A8ECF7C5B09F|"!!', "export API_KEY=|q7|; run", "Password: |swordfish|.",
+        "password='|pa$$ w0rd!|'", '{"db_password": "|ключ\\"9|", "port": "x"}', "Secret: |ab12cd|, ok",
+        'passwd=|a"b,c;d|', '<a href="?token=|k3y|">link</a>', "Token := |#%!x|"]
+    prose = ["The secret: practice every day.", "Each token: a word.", "tokens = many", "Token::new()",
+             'password = ""']
+    plain = [t.replace("|", "") for t in texts] + prose
+    docs = spark.createDataFrame([(i, t, "en", "s", 1) for i, t in enumerate(plain)], SCHEMA)
+    out = {r.doc_id: r.text for r in replace_personal_data(docs, "k").collect()}
+    for i, text in enumerate(texts):
+        before, secret, after = text.split("|")
+        assert out[i].startswith(before) and out[i].endswith(after)
+        assert secret not in out[i] and len(out[i]) >= len(plain[i])
+    assert re.search('"[0-9A-F]{16}"', out[0])
+    assert [out[len(texts) + i] for i in range(len(prose))] == prose
+
+
 def test_every_kind_is_searched_for_in_order():
     assert [kind for kinds in STARTS.values() for kind in kinds] == list(KINDS)
 
