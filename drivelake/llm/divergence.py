@@ -3,8 +3,9 @@
 Every text has two histograms: of character classes and of common words.  The
 references are the mean histograms of the corpus's own languages.  A text is
 rejected when its Jensen-Shannon divergence from the nearest reference is too
-large.  Short texts have too few characters or words to judge and are left to
-the rules on length and repetition.
+large.  Short texts have too few characters or words to judge, and texts of a
+language with too few texts for a reference would be held against others; both
+are left to the rules on length and repetition.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from drivelake.llm.words import WordHasher, combine, text_batches, with_fields
@@ -108,12 +109,11 @@ def divergence(found: np.ndarray, references: np.ndarray) -> np.ndarray:
 
 
 def language_references(docs: DataFrame, least_chars: int, least_words: int,
-                        least_share: float) -> dict[str, np.ndarray]:
-    """Mean histograms of the languages of ``docs (lang, text)``, one row each.
+                        least_texts: int) -> tuple[set[str], dict[str, np.ndarray]]:
+    """Languages of ``docs (lang, text)`` and their mean histograms, one row each.
 
     All texts count that pass the base rule and are long enough.  Languages
-    with less than ``least_share`` of these have no reference, so there are at
-    most ``1 / least_share``.
+    with fewer than ``least_texts`` of these have no reference.
     """
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         profiler = Profiler()
@@ -134,16 +134,14 @@ def language_references(docs: DataFrame, least_chars: int, least_words: int,
         add_up, "lang string, texts bigint, shares array<double>").groupBy("lang").agg(
         F.sum("texts").alias("texts"),
         F.array(*[F.sum(F.col("shares")[i]) for i in range(bins)]).alias("shares"))
-    total = F.sum("texts").over(Window.partitionBy(F.lit(0)))
-    rows = sums.withColumn("total", total).where(
-        F.col("texts") >= least_share * F.col("total")).orderBy("lang").collect()
+    rows = sums.where(F.col("texts") >= least_texts).orderBy("lang").collect()
     means = np.array([np.array(r["shares"]) / r["texts"] for r in rows]).reshape(-1, bins)
-    return {"classes": means[:, :CLASSES], "common": means[:, CLASSES:]}
+    return {r["lang"] for r in rows}, {"classes": means[:, :CLASSES], "common": means[:, CLASSES:]}
 
 
 def judge_texts(docs: DataFrame, keep: list[str] | None = None, most_classes: float = 0.08,
                 most_common: float = 0.2, least_chars: int = 200, least_words: int = 50,
-                least_share: float = 0.01) -> DataFrame:
+                least_texts: int = 20) -> DataFrame:
     """Judge every text of ``docs (text, lang)`` by the languages of the whole table.
 
     Returns the columns ``keep`` of ``docs`` (default: all) with ``n_words``,
@@ -151,13 +149,14 @@ def judge_texts(docs: DataFrame, keep: list[str] | None = None, most_classes: fl
     ``base_failed`` (see :func:`base_failed`), ``class_divergence`` and
     ``common_divergence`` from the nearest language, and ``kept``.  Columns with
     these names are replaced.  A text is dropped if it fails the base rule or a
-    divergence exceeds its limit; a text under ``least_chars`` or
-    ``least_words`` has no divergence (null).
+    divergence exceeds its limit.  The base rule alone decides, and divergences
+    are null, for a text under ``least_chars`` or ``least_words`` and for one of a
+    language with fewer than ``least_texts`` usable texts.
 
-    A text's own language plays no part in its verdict.  Null and empty texts
-    have no words and fail.  Without any reference the base rule decides.
+    All other texts, and those of unknown (null) language, are compared with every
+    reference.  Null and empty texts have no words and fail.
     """
-    references = language_references(docs, least_chars, least_words, least_share)
+    known, references = language_references(docs, least_chars, least_words, least_texts)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     added = [*counts, "base_failed", "class_divergence", "common_divergence", "kept"]
     names = [c for c in keep or docs.columns if c not in added]
@@ -167,19 +166,21 @@ def judge_texts(docs: DataFrame, keep: list[str] | None = None, most_classes: fl
         for batch, texts in text_batches(batches, " text"):
             found = profiler.profile(texts)
             failed = base_failed(found)
-            short = (found["n_words"] < least_words) | (found["word_chars"] < least_chars)
+            alone = (found["n_words"] < least_words) | (found["word_chars"] < least_chars)
+            alone |= np.array([not known or x is not None and x not in known
+                               for x in batch.column(" lang").to_pylist()])
             far = np.zeros((2, len(texts)))
-            if len(references["classes"]):
+            if known:
                 each = [divergence(found[c], references[c]) for c in ("classes", "common")]
                 nearest = (each[0] / most_classes + each[1] / most_common).argmin(1)
                 far = np.array([e[np.arange(len(texts)), nearest] for e in each])
-            unlike = ~short & ((far[0] > most_classes) | (far[1] > most_common))
+            unlike = ~alone & ((far[0] > most_classes) | (far[1] > most_common))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], *[pa.array(found[c]) for c in counts], pa.array(failed),
-                 *[pa.array(f, mask=short) for f in far], pa.array(~failed & ~unlike)],
+                [*batch.columns[:-2], *[pa.array(found[c]) for c in counts], pa.array(failed),
+                 *[pa.array(f, mask=alone) for f in far], pa.array(~failed & ~unlike)],
                 [*names, *added])
 
-    rows = docs.select(*names, F.col("text").alias(" text"))
+    rows = docs.select(*names, F.col("lang").alias(" lang"), F.col("text").alias(" text"))
     return rows.mapInArrow(judge, with_fields(
-        rows.drop(" text").schema, **dict.fromkeys(counts, "bigint"), base_failed="boolean",
+        rows.drop(" lang", " text").schema, **dict.fromkeys(counts, "bigint"), base_failed="boolean",
         class_divergence="double", common_divergence="double", kept="boolean"))

@@ -109,6 +109,23 @@ def test_judged_texts(odd_docs, no_docs):
     assert judge_texts(no_docs).count() == 0
 
 
+def test_small_languages_are_not_held_against_others(spark):
+    random = np.random.default_rng(6)
+
+    def text(words):
+        return " ".join(random.choice(words.split(), 80))
+
+    common = "the of and to in is that for it with as was house river walking morning"
+    small = "og jeg det at en til er som på de med han av ikke der så var meg seg men"
+    rows = ([("en", text(common)) for _ in range(3000)] + [("no", text(small)) for _ in range(25)]
+            + [("da", text(small.upper())) for _ in range(5)] + [("en", text("7391 8220 9174 0385 6612 4408 1957 2263"))])
+    docs = spark.createDataFrame([(i, t, x, "s", 1) for i, (x, t) in enumerate(rows)], SCHEMA)
+    found = judge_texts(docs).where("not base_failed").collect()
+    assert {(r.lang, r.common_divergence is None) for r in found if r.kept} == {
+        ("en", False), ("no", False), ("da", True)}
+    assert [r.doc_id for r in found if not r.kept] == [len(rows) - 1]  # the numbers
+
+
 def test_ranks_encode_like_the_library(odd_docs, no_docs):
     import tiktoken
     data = jobs.vocabulary("byte_bpe_multi_50k.tiktoken")
