@@ -42,16 +42,17 @@ def ngram_buckets(text: bytes) -> Iterator[np.ndarray]:
 
 @dataclass
 class LanguageModel:
-    """Each bucket's score for each language, with what calibrates the result."""
+    """Each bucket's vector and the layer on top, with what calibrates the result."""
 
     languages: list[str]
     table: np.ndarray
+    layer: np.ndarray
     bias: np.ndarray
     sharpness: float = 1.0
     least_score: float = 0.0
 
     def mean(self, text: bytes) -> np.ndarray:
-        total, n = np.zeros(len(self.bias)), 0
+        total, n = np.zeros(len(self.layer)), 0
         for buckets in ngram_buckets(text):
             # one pass over how often each bucket occurs, or over the n-grams if they are few
             if len(buckets) > 1 << BUCKET_BITS:
@@ -59,7 +60,7 @@ class LanguageModel:
             else:
                 total += self.table[buckets].sum(0, dtype=np.float64)
             n += len(buckets)
-        return total / max(n, 1) + self.bias
+        return total / max(n, 1) @ self.layer + self.bias
 
     def probabilities(self, texts: list[bytes]) -> np.ndarray:
         return _softmax(self.sharpness * np.array([self.mean(t) for t in texts]))
@@ -72,14 +73,17 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 
 def train(texts: list[bytes], labels: np.ndarray, languages: list[str], size: int = 16,
           epochs: int = 5, rate: float = 2.0, batch: int = 32, seed: int = 3) -> LanguageModel:
-    """Train on texts; a fifth of them calibrate the scores.
+    """Train on texts; every fifth of a language calibrates the scores.
 
     Passages of 20 to 600 bytes are cut out anew in each epoch, so that short
     texts are learned as well as long ones.
     """
     random = np.random.default_rng(seed)
     order = random.permutation(len(texts))
-    held, order = order[::5], np.delete(order, np.s_[::5])
+    order = order[np.argsort(labels[order], kind="stable")]
+    ranked = labels[order]
+    fifth = (np.arange(len(order)) - np.searchsorted(ranked, ranked)) % 5 == 4
+    held, order = order[fifth], order[~fifth]
     vectors = random.normal(0, 0.1, (1 << BUCKET_BITS, size)).astype(np.float32)
     layer = random.normal(0, 0.1, (size, len(languages))).astype(np.float32)
     bias = np.zeros(len(languages), np.float32)
@@ -108,7 +112,9 @@ def train(texts: list[bytes], labels: np.ndarray, languages: list[str], size: in
             bias -= speed / len(rows) * error.sum(0)
             np.subtract.at(vectors, flat, speed * back[text])
             step += 1
-    model = LanguageModel(languages, (vectors @ layer).astype(np.float32), bias)
+    if len(languages) <= size:  # scores take less room than vectors
+        vectors, layer = (vectors @ layer).astype(np.float32), np.eye(len(languages))
+    model = LanguageModel(languages, vectors, layer, bias)
     if len(held):
         passages = [passage(texts[i]) for i in held]
         scores = np.array([model.mean(p) for p in passages])
@@ -121,21 +127,18 @@ def train(texts: list[bytes], labels: np.ndarray, languages: list[str], size: in
     return model
 
 
-def fit_language_model(known: DataFrame, per_language: int = 1500,
-                       most_languages: int = 200) -> LanguageModel | None:
+def fit_language_model(known: DataFrame, per_language: int = 1500) -> LanguageModel | None:
     """Fit on ``known (text, lang)``; None if no row has both.
 
-    About ``per_language`` texts (their first 4,000 characters) of each of the
-    ``most_languages`` most frequent languages are drawn.
+    Every language is learned, from about ``per_language`` of its texts (their
+    first 4,000 characters).
     """
     rows = known.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count()
-             .orderBy(F.desc("count"), "lang").limit(most_languages).collect()}
+    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not sizes:
         return None
     drawn = (rows.sampleBy("lang", {k: min(1.0, per_language / n) for k, n in sizes.items()}, 5)
-             .select("lang", F.substring("text", 1, 4000))
-             .limit(2 * per_language * len(sizes)).collect())
+             .select("lang", F.substring("text", 1, 4000)).collect())
     languages = sorted({lang for lang, _ in drawn})
     number = {lang: i for i, lang in enumerate(languages)}
     return train([t.encode() for _, t in drawn], np.array([number[x] for x, _ in drawn]),

@@ -241,3 +241,13 @@ def test_learned_models_on_held_out_documents(spark, sf001, odd_docs, no_docs):
     assert {r.lang_pred for r in identify_language(odd_docs, none).collect()} == {"und"}
     model = fit_compression_model(no_docs.withColumn("quality", F.lit(1)))
     assert {r.score for r in score_quality(odd_docs, model).collect()} == {0.5}
+
+
+def test_every_language_is_learned(spark):
+    # made-up languages of two letters each
+    pairs = [chr(0x4E00 + 2 * i) + chr(0x4E01 + 2 * i) for i in range(230)]
+    rows = [(pair * 40, f"l{i}") for i, pair in enumerate(pairs) for _ in range(1 if i % 2 else 9)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    model = fit_language_model(docs)
+    assert set(model.languages) == {lang for _, lang in rows}
+    assert model.probabilities([b"a text"]).shape == (1, 230)
