@@ -12,8 +12,9 @@ collisions) and runs in these steps:
 3. Two linking sets must share one of their first n-grams in that order, so
    only classes that do can link.  Connected, they form clusters.
 4. The sets of a cluster are sorted into a prefix tree.  One traversal carries
-   the partial overlaps of all sets with the path so far, and a subtree is left
-   when the length that remains cannot lift any of them to the threshold.
+   the partial overlaps of earlier sets with the path so far.  A set is dropped
+   when the length that remains cannot lift it to the threshold, and a path is
+   left when no set remains.
 
 A cluster of more than ``block`` classes (or of fewer, very long ones) is spread
 over tasks by pairs of blocks; each returns at most one row per class, never the
@@ -37,6 +38,7 @@ from drivelake.sources.storage import cut_lineage
 SLOT_BITS = 24
 PART_TEXTS = 4096
 HELD = 1 << 23
+STEP = 32
 
 
 def ngram_sets(texts: list[bytes], n: int, hasher: WordHasher) -> list[np.ndarray]:
@@ -127,6 +129,12 @@ def rarest_first(grams: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
     return grams[np.argsort(frequencies[slots], kind="stable")]
 
 
+def holders_of(edge: np.ndarray, first: np.ndarray, holders: np.ndarray) -> np.ndarray:
+    """The sets that hold the n-grams of ``edge``, each as often as it holds one."""
+    n = first[edge + 1] - first[edge]
+    return holders[np.arange(n.sum()) + np.repeat(first[edge] - np.cumsum(n) + n, n)]
+
+
 def tree_links(sets: list[np.ndarray], percent: int,
                sides: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray]]:
     """Yield ``(i, others)``: the sets that link with set ``i``, each pair once.
@@ -158,31 +166,43 @@ def tree_links(sets: list[np.ndarray], percent: int,
         common.append(int(differ[0]) if len(differ) else m)
     common = np.array(common)
 
-    nodes = [(0, len(sets), 0, np.zeros(len(sets), np.int64))]
+    # n-grams that no other set holds come last in a path and add to no overlap
+    shared = np.bincount(owner, gram < (held > 1).sum(), len(sets)).astype(np.int64)[order]
+    none = np.zeros(0, np.int64)
+    nodes = [(0, len(sets), 0, none, none, 0)]
     while nodes:
-        lo, hi, depth, overlap = nodes.pop()
-        end = int(common[lo + 1:hi].min()) if hi - lo > 1 else len(paths[lo])
-        edge = paths[lo][depth:end]
-        edge = edge[first[edge + 1] - first[edge] > 1]  # others hold no set but this one
-        if len(edge):
-            n = first[edge + 1] - first[edge]
-            at = np.arange(n.sum()) + np.repeat(first[edge] - np.cumsum(n) + n, n)
-            overlap = overlap + np.bincount(holders[at], minlength=len(sets))
-        rest = int(sizes[lo:hi].max()) - end
-        reach = overlap[:hi] + np.minimum(rest, sizes[:hi] - overlap[:hi])
-        able = (100 + percent) * reach >= percent * (sizes[:hi] + int(sizes[lo:hi].min()))
+        lo, hi, depth, live, overlap, since = nodes.pop()
+        # the sets from ``since`` on share the path down to here
+        live = np.append(live, np.arange(since, lo))
+        overlap = np.append(overlap, np.full(lo - since, depth))
+        if sides is not None and (sides[lo:hi] == sides[lo]).all():
+            across = sides[live] != sides[lo]
+            live, overlap = live[across], overlap[across]
+        longest, least = int(shared[lo:hi].max()), int(sizes[lo:hi].min())
+        end = int(common[lo + 1:hi].min()) if hi - lo > 1 else longest
+        at = depth
+        while len(live):
+            reach = overlap + np.minimum(longest - at, shared[live] - overlap)
+            spare = (100 + percent) * reach - percent * (sizes[live] + least)
+            live, overlap = live[spare >= 0], overlap[spare >= 0]
+            if at == end or not len(live):
+                break
+            # with fewer n-grams than this, the best set could not drop out
+            step = max(STEP, int(spare.max()) // (100 + percent) + 1)
+            edge = paths[lo][at:min(at + step, end)]
+            overlap = overlap + np.bincount(holders_of(edge, first, holders),
+                                            minlength=len(sets))[live]
+            at += len(edge)
         if hi - lo == 1:
-            able = able[:lo]
-            if sides is not None:
-                able &= sides[:lo] != sides[lo]
-            if able.any():
-                yield int(order[lo]), order[np.flatnonzero(able)]
-        elif able[:hi - 1].any():
+            if len(live):
+                yield int(order[lo]), order[live]
+        elif len(live) or sides is None or (sides[lo:hi] != sides[lo]).any():
+            since = lo
             if len(paths[lo]) == end:  # a set that ends where the others go on
-                nodes.append((lo, lo + 1, end, overlap))
+                nodes.append((lo, lo + 1, end, live, overlap, since))
                 lo += 1
             cuts = [lo, *(np.flatnonzero(common[lo + 1:hi] == end) + lo + 1).tolist(), hi]
-            nodes.extend((a, b, end, overlap) for a, b in zip(cuts, cuts[1:]))
+            nodes.extend((a, b, end, live, overlap, since) for a, b in zip(cuts, cuts[1:]))
 
 
 def _by_unit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from drivelake.llm import jobs
+from drivelake.llm import jobs, ngram_join
 from drivelake.llm.byte_pairs import Encoder, encode_documents
 from drivelake.llm.compression_quality import fit_compression_model, score_quality
 from drivelake.llm.divergence import judge_texts
@@ -86,6 +86,33 @@ def test_components_match_all_pairs(spark, odd_docs, block):
     assert got == brute_components(docs.collect(), 4, 85)
 
 
+def test_paths_are_left_when_no_set_can_link(monkeypatch):
+    random = np.random.default_rng(8)
+    counted = []
+    count = ngram_join.holders_of
+    monkeypatch.setattr(ngram_join, "holders_of",
+                        lambda edge, *rest: counted.append(len(edge)) or count(edge, *rest))
+
+    def links(sets, sides=None):
+        return {frozenset((i, int(j))) for i, others in ngram_join.tree_links(sets, 80, sides)
+                for j in others}
+
+    # no two of these sets link, though each n-gram is in half of them
+    half = [np.flatnonzero(random.random(2000) < 0.5).astype(np.uint64) for _ in range(40)]
+    assert links(half) == set()
+    assert 0 < sum(counted) < sum(map(len, half)) / 2
+    # nested, near and distant sets of many sizes
+    sets = {tuple(sorted(set(range(random.integers(1, 60))) ^ set(random.integers(0, 70, k).tolist())))
+            for k in range(8) for _ in range(40)} - {()}
+    sides = random.integers(0, 2, len(sets))
+    pairs = {frozenset((i, j)): sides[i] != sides[j] for i, a in enumerate(sets)
+             for j, b in enumerate(sets) if i < j
+             and 100 * len({*a} & {*b}) >= 80 * len({*a} | {*b})}
+    arrays = [np.array(x, np.uint64) for x in sets]
+    assert links(arrays) == set(pairs)
+    assert links(arrays, sides) == {pair for pair, across in pairs.items() if across}
+
+
 def test_one_document_of_each_component_stays(odd_docs, no_docs):
     kept = one_of_each_component(odd_docs, n=4, percent=85)
     assert kept.columns == odd_docs.columns
