@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drivelake.llm.words import text_batches, with_fields
+from drivelake.llm.words import drawn_blocks, text_batches, with_fields
 
 BLOCK = 4096
 DICTIONARY = 1 << 16
@@ -74,8 +74,9 @@ def _regression(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 def fit_compression_model(labelled: DataFrame, per_class: int = 4000) -> CompressionModel:
     """Fit on ``labelled (text, quality)``, quality 1 for good text and 0 for bad.
 
-    About ``per_class`` texts of each class are drawn (their first 4 blocks);
-    half build the dictionaries, half fit the weights.  Null texts and labels
+    About ``per_class`` texts of each class are drawn, of longer ones 4 blocks from
+    all over the text; half build the dictionaries (a random block of each), half
+    fit the weights.  Null texts and labels
     are left out.  With fewer than 16 texts of a class every score is the share
     of good ones (one half if there are none).
     """
@@ -85,9 +86,15 @@ def fit_compression_model(labelled: DataFrame, per_class: int = 4000) -> Compres
         share = (sizes.get(1, 0) + 1) / (sum(sizes.values()) + 2)
         return CompressionModel(b"", b"", np.array([np.log(share / (1 - share)), 0, 0, 0]))
     rows = (known.sampleBy("quality", {q: min(1.0, per_class / n) for q, n in sizes.items()}, 7)
-            .select("quality", F.substring("text", 1, 4 * BLOCK)).limit(3 * per_class).collect())
+            .select("quality", drawn_blocks("text", 4, BLOCK, 7)).limit(3 * per_class).collect())
     texts = {q: [t.encode() for label, t in rows if label == q] for q in (0, 1)}
-    good, bad = (_dictionary([t[:BLOCK] for t in texts[q][::2]]) for q in (1, 0))
+    random = np.random.default_rng(7)
+
+    def block(text: bytes) -> bytes:
+        at = int(random.integers(0, max(1, len(text) - BLOCK + 1)))
+        return text[at:at + BLOCK]
+
+    good, bad = (_dictionary([block(t) for t in texts[q][::2]]) for q in (1, 0))
     scorer = Scorer(CompressionModel(good, bad, np.zeros(4)))
     x = np.array([scorer.features(t) for q in (0, 1) for t in texts[q][1::2]])
     y = np.repeat([0.0, 1.0], [len(texts[q][1::2]) for q in (0, 1)])

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drivelake.llm.words import text_batches, with_fields
+from drivelake.llm.words import drawn_blocks, text_batches, with_fields
 
 BUCKET_BITS = 16
 SIZES = (2, 3, 4)
@@ -130,15 +130,15 @@ def train(texts: list[bytes], labels: np.ndarray, languages: list[str], size: in
 def fit_language_model(known: DataFrame, per_language: int = 1500) -> LanguageModel | None:
     """Fit on ``known (text, lang)``; None if no row has both.
 
-    Every language is learned, from about ``per_language`` of its texts (their
-    first 4,000 characters).
+    Every language is learned, from about ``per_language`` of its texts; longer ones
+    give 4 blocks of 1,000 characters from all over the text.
     """
     rows = known.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not sizes:
         return None
     drawn = (rows.sampleBy("lang", {k: min(1.0, per_language / n) for k, n in sizes.items()}, 5)
-             .select("lang", F.substring("text", 1, 4000)).collect())
+             .select("lang", drawn_blocks("text", 4, 1000, 5)).collect())
     languages = sorted({lang for lang, _ in drawn})
     number = {lang: i for i, lang in enumerate(languages)}
     return train([t.encode() for _, t in drawn], np.array([number[x] for x, _ in drawn]),

@@ -12,6 +12,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 SLICE = 1 << 20
@@ -103,6 +105,17 @@ def text_batches(batches: Iterator[pa.RecordBatch], text: str = "text",
             yield batch.slice(at), texts[at:]
 
 
+def drawn_blocks(text: str, blocks: int, size: int, seed: int) -> Column:
+    """``text``, or if it is longer, ``blocks`` blocks of ``size`` characters from all over it.
+
+    One block comes from a random place in each of as many equal parts.
+    """
+    part = F.length(text) / blocks
+    return F.when(F.length(text) <= blocks * size, F.col(text)).otherwise(F.concat(*[
+        F.substring(text, (1 + i * part + F.rand(seed + i) * (part - size)).cast("int"), F.lit(size))
+        for i in range(blocks)]))
+
+
 def with_fields(schema: StructType, **types: str) -> StructType:
     """``schema`` with more nullable fields, given as ``name="type"``."""
     return StructType([*schema.fields, *[StructField(name, DataType.fromDDL(kind))

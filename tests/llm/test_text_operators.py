@@ -270,6 +270,22 @@ def test_learned_models_on_held_out_documents(spark, sf001, odd_docs, no_docs):
     assert {r.score for r in score_quality(odd_docs, model).collect()} == {0.5}
 
 
+def test_models_learn_from_whole_texts(spark):
+    # made-up texts that differ only after a long common opening
+    random = np.random.default_rng(9)
+
+    def text(words, n):
+        return " ".join(random.choice(words.split(), n))
+
+    rows = [(text(LINE, 4000) + text(late, 9000), i % 2, str(i % 2)) for i in range(80)
+            for late in ["river house morning window" if i % 2 else "click buy cheap winner"]]
+    docs = spark.createDataFrame(rows, "text string, quality int, lang string")
+    scored = score_quality(docs, fit_compression_model(docs)).collect()
+    assert np.mean([(r.score > 0.5) == r.quality for r in scored]) > 0.95
+    found = identify_language(docs, fit_language_model(docs)).collect()
+    assert np.mean([r.lang_pred == r.lang for r in found]) > 0.95
+
+
 def test_every_language_is_learned(spark):
     # made-up languages of two letters each
     pairs = [chr(0x4E00 + 2 * i) + chr(0x4E01 + 2 * i) for i in range(230)]
