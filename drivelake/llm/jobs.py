@@ -1,8 +1,8 @@
 """Ready-made jobs on text corpora: each takes ``(spark, data_dir)``.
 
 ``data_dir`` holds ``documents`` (``doc_id, text, lang, source, n_chars``),
-``labels`` (``doc_id, quality, toxic``) and ``embeddings`` (``vec_id,
-embedding``) as ``<name>.parquet``.  Vocabulary files come from the folder that
+``labels`` (``doc_id, quality, toxic``), ``pages`` (``page_id, url, html``) and
+``embeddings`` (``vec_id, embedding, label``) as ``<name>.parquet``.  Vocabulary files come from the folder that
 the environment variable ``TOKENIZER_DIR`` names.
 """
 
@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 from drivelake.llm import byte_pairs, packing, vector_search
 from drivelake.llm.compression_quality import fit_compression_model, score_quality
 from drivelake.llm.divergence import judge_texts
+from drivelake.llm.hard_negatives import mine_hard_negatives
 from drivelake.llm.language import fit_language_model, identify_language
+from drivelake.llm.main_text import extract_main_text
 from drivelake.llm.ngram_join import ngram_components
+from drivelake.llm.periodic_runs import collapse_runs
 from drivelake.llm.sharding import shuffle_to_shards
 from drivelake.llm.surrogates import replace_personal_data
 
@@ -107,3 +110,27 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 highest inner products of every twentieth vector with all others."""
     return vector_search.top_inner_products(
         table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Ten hard negatives for each of five positives of every hundredth vector."""
+    return mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the most repeated one, and digests."""
+    repeats = lambda a, b: b["length"] * a["period"] - a["length"] * b["period"]
+    most = F.get(F.array_sort("runs", lambda a, b: F.signum(repeats(a, b)).cast("int")), F.lit(0))
+    lines = F.transform("runs", lambda r: F.concat(
+        F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return collapse_runs(docs.select("doc_id", "text")).withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "most.*",
+        F.floor(1000 * F.col("most.length") / F.col("most.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(table(spark, data_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
