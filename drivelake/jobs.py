@@ -14,11 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
+from drivelake.functions.columns import int_key
 from drivelake.operators import chains as _chains
 from drivelake.operators.merge import merge_by_key, one_row_per_key
 from drivelake.operators import gaps as _gaps
+from drivelake.plans import accounting as ACC
+from drivelake.plans import captures as C
 from drivelake.plans import gold as G
 from drivelake.plans import imputation as IMP
+from drivelake.plans import planning as PL
 from drivelake.plans import quality as QC
 from drivelake.plans import questions as Q
 from drivelake.plans import publish as P
@@ -26,7 +30,7 @@ from drivelake.plans import refresh as R
 from drivelake.plans import silver as S
 from drivelake.sources import archives as A
 from drivelake.sources import lake
-from drivelake.sources.storage import replace_table, work_folder
+from drivelake.sources.storage import cut_lineage, replace_table, work_folder
 from drivelake.sources.tables import SOURCES as _SOURCES
 from drivelake.sources.tables import Tables
 
@@ -512,3 +516,85 @@ def scene_driving_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far and how fast the vehicle drove in each scene."""
     t = Tables(spark, data_dir)
     return Q.scene_driving_profile(t.scene_sample, t.sample_data, t.ego_pose)
+
+
+# --- replay, ranges and confidence --------------------------------------------------------
+
+def replay_scene_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A short list of scenes that shows every class at every location and visibility."""
+    g = _gold(spark, data_dir)
+    return PL.replay_scenes(g.detection_parts, g.t.scene_sample)
+
+
+def detections_by_distance(spark: SparkSession, data_dir: str, width: int = 10) -> DataFrame:
+    """Detections per class and distance from the vehicle, for sensor range planning."""
+    g = _gold(spark, data_dir)
+    annotations = g.t.sample_annotation.withColumn(
+        "visibility_token", int_key("visibility_token"))
+    objects = G.gold_objects(annotations, g.instance, g.category, g.visibility, ("translation",))
+    return PL.detections_by_distance(
+        objects, g.sample_times, PL.vehicle_positions(g.t.sample_data, g.t.ego_pose), width,
+        g.t.sample_annotation)
+
+
+def release_comparison(spark: SparkSession, data_dir: str, release: str = "2018-10-01T00:00:00Z"
+                       ) -> DataFrame:
+    """Sensor mismatch rates before and after a software release, like for like."""
+    return PL.release_comparison(_gold(spark, data_dir).detection_parts, release)
+
+
+def ranking_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How firmly locations and hours hold their ranks when scenes are drawn anew."""
+    g = _gold(spark, data_dir)
+    return PL.ranking_confidence(g.detection_parts, g.t.scene_sample)
+
+
+def misplaced_capture_repair(spark: SparkSession, data_dir: str, limit_us: int = C.SECOND_US,
+                             root: str | None = None) -> DataFrame:
+    """Captures filed under a wrong sample, with the nearest one; stores all captures repaired.
+
+    Misplaced captures without a near sample are stored apart.
+    """
+    root = (root or work_folder(spark, "repair")).rstrip("/")
+    t = Tables(spark, data_dir)
+    checked = _stored(C.repaired_captures(t.sample_data, t.scene_sample, limit_us),
+                      f"{root}/checked")
+    replace_table(C.placed_captures(checked, t.sample_data.columns), f"{root}/captures")
+    replace_table(checked.where("misplaced and nearest_sample_token is null")
+                  .select(*t.sample_data.columns), f"{root}/unplaced")
+    return C.misplaced_captures(checked)
+
+
+def replay_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scene's sensor files in playing order with the vehicle's pose."""
+    t = Tables(spark, data_dir)
+    return C.replay_manifest(t.sample_data, t.scene_sample, t.ego_pose)
+
+
+def capture_arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Captures numbered as they were exported, and how late each one came."""
+    return C.arrival_order(spark, f"{data_dir.rstrip('/')}/sample_data.parquet")
+
+
+def gold_row_accounting(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Rows that each join on the way to gold drops or multiplies, checked against stored gold."""
+    root = root or work_folder(spark, "accounting")
+    g = _gold(spark, data_dir)
+    account = cut_lineage(ACC.gold_row_accounting(g))
+    last = {r["target"]: r["rows_out"] for r in account.orderBy("step").collect()}
+    for target, table in (("samples", g.samples), ("objects", g.objects())):
+        stored = lake.write_counted(table, lake.gold_path(root, lake.DEFAULT_VERSION, target))
+        if stored != last[target]:
+            raise ValueError(f"{stored} rows stored as gold {target}, {last[target]} expected")
+    return account
+
+
+def cast_losses(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Texts per column that its type cannot hold; stores the tables with their columns typed."""
+    root = (root or work_folder(spark, "typed")).rstrip("/")
+    t = Tables(spark, data_dir)
+    tables = {name: getattr(t, name) for name, _ in QC.TEXT_TYPES}
+    for name, df in tables.items():
+        types = {c: kind for (table, c), kind in QC.TEXT_TYPES.items() if table == name}
+        replace_table(QC.typed_columns(df, types), f"{root}/{name}")
+    return QC.cast_losses(tables)

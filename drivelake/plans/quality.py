@@ -474,3 +474,47 @@ def file_inventory(archive_member: DataFrame) -> DataFrame:
                           F.substring_index(F.element_at(parts, 2), ".", 1).alias("entity"))
                  .agg(F.count(F.lit(1)).alias("files"),
                       F.sum("size_bytes").cast("bigint").alias("total_bytes")))
+
+
+# --- types ----------------------------------------------------------------------
+
+#: Text columns of the export that later layers type.
+TEXT_TYPES = {("drive_log", "date_captured"): "date", ("visibility", "token"): "int",
+              ("sample_annotation", "visibility_token"): "int"}
+
+
+def typed_text(column: str, kind: str) -> Column:
+    """The text of ``column`` as ``int`` or ``date``, null where it is none.
+
+    An int is an optional sign and digits, a date a calendar day written
+    YYYY-MM-DD; white space around either is ignored.
+    """
+    text = F.regexp_replace(column, r"^\s+|\s+$", "")
+    form = {"int": "^[+-]?[0-9]+$", "date": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"}[kind]
+    return F.when(text.rlike(form), text).try_cast(kind)
+
+
+def typed_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """``df`` with text columns cast by :func:`typed_text`."""
+    return df.withColumns({c: typed_text(c, kind) for c, kind in types.items()})
+
+
+def cast_losses(tables: dict[str, DataFrame], types: dict[tuple[str, str], str] = TEXT_TYPES
+                ) -> DataFrame:
+    """How many texts of each column its type cannot hold, with an example.
+
+    ``types`` maps (table, column) to ``int`` or ``date``.  Returns ``table_name,
+    column_name, target_type, filled, lost, example``; ``filled`` counts texts that
+    are not null, ``example`` is the smallest lost one.  Each table is read once.
+    """
+    reports = []
+    for table in dict.fromkeys(t for t, _ in types):
+        columns = {c: kind for (t, c), kind in types.items() if t == table}
+        lost = lambda c: F.when(typed_text(c, columns[c]).isNull(), F.col(c))
+        found = tables[table].agg(*[F.struct(
+            F.lit(c).alias("column_name"), F.lit(kind).alias("target_type"),
+            F.count(c).alias("filled"), F.count(lost(c)).alias("lost"),
+            F.min(lost(c)).alias("example")).alias(c) for c, kind in columns.items()])
+        reports.append(found.select(F.lit(table).alias("table_name"),
+                                    F.inline(F.array(*[F.col(c) for c in columns]))))
+    return reduce(DataFrame.unionByName, reports)
