@@ -17,7 +17,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drivelake.llm.words import drawn_blocks, text_batches, with_fields
+from drivelake.llm.words import text_batches, with_fields
+from drivelake.sources.storage import cut_lineage
 
 BLOCK = 4096
 DICTIONARY = 1 << 16
@@ -71,38 +72,63 @@ def _regression(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return w
 
 
-def fit_compression_model(labelled: DataFrame, per_class: int = 4000) -> CompressionModel:
-    """Fit on ``labelled (text, quality)``, quality 1 for good text and 0 for bad.
+def _features(texts: DataFrame, model: CompressionModel) -> list:
+    """Quality and features of each of ``texts``, computed by the tasks that read them."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
 
-    About ``per_class`` texts of each class are drawn, of longer ones 4 blocks from
-    all over the text; half build the dictionaries (a random block of each), half
-    fit the weights.  Null texts and labels
-    are left out.  With fewer than 16 texts of a class every score is the share
-    of good ones (one half if there are none).
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = shared.value.scorer()
+        for batch, pieces in text_batches(batches):
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("quality"), pa.array(map(scorer.features, pieces))],
+                ["quality", "features"])
+
+    return texts.select("quality", "text").mapInArrow(
+        features, "quality int, features array<double>").collect()
+
+
+def fit_compression_model(docs: DataFrame, labels: DataFrame, per_class: int = 4000,
+                          blocks: int = 4000) -> CompressionModel:
+    """Fit on ``docs (doc_id, text)`` with ``labels (doc_id, quality)``, 1 for good and 0 for bad.
+
+    About ``per_class`` labelled documents of each class are drawn by a hash of
+    their id, so every run learns from the same ones and only their texts leave
+    the scan.  The texts of one half build the dictionaries, from ``blocks`` blocks
+    of each class that a hash draws among all their blocks; those of the other half
+    fit the weights.  Both read whole texts.
+
+    Null ids, texts and labels are left out.  With fewer than 16 labels or texts of a
+    class every score is the share of good labels (one half if there are none).
     """
-    known = labelled.where("text <> '' and quality in (0, 1)")
+    known = labels.where("doc_id is not null and quality in (0, 1)").select(
+        "doc_id", F.col("quality").cast("int").alias("quality"))
     sizes = {r["quality"]: r["count"] for r in known.groupBy("quality").count().collect()}
+    share = (sizes.get(1, 0) + 1) / (sum(sizes.values()) + 2)
+    constant = CompressionModel(b"", b"", np.array([np.log(share / (1 - share)), 0, 0, 0]))
     if min(sizes.get(0, 0), sizes.get(1, 0)) < 16:
-        share = (sizes.get(1, 0) + 1) / (sum(sizes.values()) + 2)
-        return CompressionModel(b"", b"", np.array([np.log(share / (1 - share)), 0, 0, 0]))
-    rows = (known.sampleBy("quality", {q: min(1.0, per_class / n) for q, n in sizes.items()}, 7)
-            .select("quality", drawn_blocks("text", 4, BLOCK, 7)).limit(3 * per_class).collect())
-    texts = {q: [t.encode() for label, t in rows if label == q] for q in (0, 1)}
-    random = np.random.default_rng(7)
-
-    def block(text: bytes) -> bytes:
-        at = int(random.integers(0, max(1, len(text) - BLOCK + 1)))
-        return text[at:at + BLOCK]
-
-    good, bad = (_dictionary([block(t) for t in texts[q][::2]]) for q in (1, 0))
-    scorer = Scorer(CompressionModel(good, bad, np.zeros(4)))
-    x = np.array([scorer.features(t) for q in (0, 1) for t in texts[q][1::2]])
-    y = np.repeat([0.0, 1.0], [len(texts[q][1::2]) for q in (0, 1)])
-    weights = _regression(x, y)
+        return constant
+    place = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1 << 40)) / (1 << 40)
+    wanted = F.when(F.col("quality") == 1, per_class / sizes[1]).otherwise(per_class / sizes[0])
+    drawn = known.where(place < wanted).limit(3 * per_class)
+    texts = cut_lineage(docs.select("doc_id", "text").where("text <> ''").join(
+        F.broadcast(drawn), "doc_id").select(
+        "doc_id", "quality", "text", (F.xxhash64("doc_id", F.lit(8)) % 2 == 0).alias("builds")))
+    cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    pieces = texts.where("builds").select("doc_id", "quality", F.posexplode(cut).alias("i", "block")
+                                          ).withColumn("order", F.xxhash64("doc_id", "i"))
+    good, bad = ([r["block"].encode() for r in pieces.where(F.col("quality") == q).orderBy(
+        "order", "block").limit(blocks).select("block").collect()] for q in (1, 0))
+    if not good or not bad:
+        return constant
+    model = CompressionModel(_dictionary(good), _dictionary(bad), np.zeros(4))
+    rows = _features(texts.where("not builds"), model)
+    y = np.array([float(r["quality"]) for r in rows])
+    if len(set(y)) < 2:
+        return constant
+    model.weights = _regression(np.array([r["features"] for r in rows]), y)
     # classes were drawn alike; bring back how common they are
-    drawn, real = len(texts[1]) / len(texts[0]), sizes[1] / sizes[0]
-    weights[0] += np.log(real / drawn)
-    return CompressionModel(good, bad, weights)
+    model.weights[0] += np.log(sizes[1] / sizes[0] * (y == 0).sum() / (y == 1).sum())
+    return model
 
 
 def _dictionary(samples: list[bytes]) -> bytes:

@@ -2,8 +2,8 @@
 
 ``data_dir`` holds ``documents`` (``doc_id, text, lang, source, n_chars``),
 ``labels`` (``doc_id, quality, toxic``), ``pages`` (``page_id, url, html``) and
-``embeddings`` (``vec_id, embedding, label``) as ``<name>.parquet``.  Vocabulary files come from the folder that
-the environment variable ``TOKENIZER_DIR`` names.
+``embeddings`` (``vec_id, embedding, label``) as ``<name>.parquet``.  Vocabulary
+files come from the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
@@ -44,9 +44,9 @@ def held_out() -> Column:
 
 
 def fitted_quality_model(spark: SparkSession, data_dir: str):
-    labels = table(spark, data_dir, "labels").where(~held_out()).select("doc_id", "quality")
-    return fit_compression_model(
-        table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    """The model of text quality, learned from the labels of documents that are not held out."""
+    return fit_compression_model(table(spark, data_dir, "documents"),
+                                 table(spark, data_dir, "labels").where(~held_out()))
 
 
 def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -266,7 +266,7 @@ def test_learned_models_on_held_out_documents(spark, sf001, odd_docs, no_docs):
     assert np.mean(found) > 0.97
     none = fit_language_model(no_docs, 10)
     assert {r.lang_pred for r in identify_language(odd_docs, none).collect()} == {"und"}
-    model = fit_compression_model(no_docs.withColumn("quality", F.lit(1)))
+    model = fit_compression_model(no_docs, no_docs.withColumn("quality", F.lit(1)))
     assert {r.score for r in score_quality(odd_docs, model).collect()} == {0.5}
 
 
@@ -279,13 +279,22 @@ def test_models_learn_from_whole_texts(spark):
 
     rows = [(text(LINE, 4000) + text(late, 9000), i % 2, str(i % 2)) for i in range(80)
             for late in ["river house morning window" if i % 2 else "click buy cheap winner"]]
-    docs = spark.createDataFrame(rows, "text string, quality int, lang string")
-    scored = score_quality(docs, fit_compression_model(docs)).collect()
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)],
+                                 "doc_id bigint, text string, quality int, lang string")
+    scored = score_quality(docs, fit_compression_model(docs, docs)).collect()
     assert np.mean([(r.score > 0.5) == r.quality for r in scored]) > 0.95
     found = identify_language(docs, fit_language_model(docs)).collect()
     assert np.mean([r.lang_pred == r.lang for r in found]) > 0.95
 
 
+def test_quality_model_shuffles_no_text_and_repeats(spark, sf001):
+    docs, labels = (jobs.table(spark, sf001, name) for name in ("documents", "labels"))
+    first = fit_compression_model(docs, labels, per_class=300)
+    again = fit_compression_model(docs.repartition(7), labels.repartition(3), per_class=300)
+    assert first.good == again.good and first.bad == again.bad
+    assert np.allclose(first.weights, again.weights)
+
+
 def test_every_language_is_learned(spark):
     # made-up languages of two letters each
     pairs = [chr(0x4E00 + 2 * i) + chr(0x4E01 + 2 * i) for i in range(230)]
