@@ -30,7 +30,7 @@ from drivelake.plans import refresh as R
 from drivelake.plans import silver as S
 from drivelake.sources import archives as A
 from drivelake.sources import lake
-from drivelake.sources.storage import cut_lineage, replace_table, work_folder
+from drivelake.sources.storage import cut_lineage, replace_table, replace_values, work_folder
 from drivelake.sources.tables import SOURCES as _SOURCES
 from drivelake.sources.tables import Tables
 
@@ -433,7 +433,7 @@ def gold_objects_partition_refresh(spark: SparkSession, data_dir: str,
     path = lake.gold_path(root, lake.DEFAULT_VERSION, "objects")
     objects = _gold(spark, data_dir).objects()
     lake.write_counted(objects, path, ["object"])
-    P.refresh_partitions(objects, path, "object", list(leaves))
+    replace_values(objects, path, "object", list(leaves))
     stored = lake.read_table(spark, path)
     return stored.where(F.col("object").isin(list(leaves))).select(*G.OBJECTS_COLUMNS)
 

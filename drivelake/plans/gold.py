@@ -73,8 +73,13 @@ def gold_samples(sample_data: DataFrame, sample: DataFrame, scene: DataFrame,
     :func:`drivelake.operators.skew.hot_key_join`); ``None`` turns that off,
     as streams need.
     """
-    ctx = sample_context(sample, scene, log)
-    return (hot_key_join(key_frames(sample_data), ctx, "sample_token", "_sample", hot_rows)
+    return in_context(sample_data, sample_context(sample, scene, log), hot_rows)
+
+
+def in_context(sample_data: DataFrame, context: DataFrame, hot_rows: int | None = HOT_ROWS
+               ) -> DataFrame:
+    """Gold samples of silver captures, given the :func:`sample_context`."""
+    return (hot_key_join(key_frames(sample_data), context, "sample_token", "_sample", hot_rows)
             .select(*SAMPLES_COLUMNS))
 
 

@@ -1,12 +1,10 @@
-"""Outputs for other tools: SQL tables, CSV files, partition refreshes and merges.
+"""Outputs for other tools: SQL tables and CSV files.
 
 * :func:`publish_gold` offers the gold tables as SQL tables in a database
   named after the project and version.
 * :func:`export_csv` writes silver tables as CSV with a header, arrays as
   compact JSON text and timestamps with all six fraction digits;
   :func:`read_csv_table` reads such a file set back with the table's schema.
-* :func:`refresh_partitions` rewrites chosen partitions of a stored table
-  and leaves every other partition's files untouched.
 """
 
 from __future__ import annotations
@@ -16,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from drivelake.sources.lake import write_counted
-from drivelake.sources.storage import current_path, replace_values
+from drivelake.sources.storage import current_path, replace_table
 
 CSV_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 CSV_MAX_FILES = 10
@@ -31,14 +29,22 @@ def publish_gold(spark: SparkSession, tables: dict[str, DataFrame], name: str =
                  version: str = "v3.0", location: str | None = None) -> DataFrame:
     """Create the database if missing and (re)publish each table in it.
 
+    A published table is a view of stored Parquet.  Republishing writes the rows
+    beside those in use and then switches the view, so a reader sees the old rows or
+    the new ones and never misses the table.
+
     Returns ``database, table_name, rows`` with rows counted through SQL.
     """
     db = database_name(name, version)
     where = f" LOCATION '{location.rstrip('/')}/{db}.db'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`{where}")
+    folder = spark.catalog.getDatabase(db).locationUri.rstrip("/")
     out = []
     for table, df in tables.items():
-        df.write.mode("overwrite").format("parquet").saveAsTable(f"`{db}`.`{table}`")
+        stored = replace_table(df, f"{folder}/{table}")
+        columns = ", ".join(f"`{c}`" for c in df.columns)
+        spark.sql(f"CREATE OR REPLACE VIEW `{db}`.`{table}` AS SELECT {columns} "
+                  f"FROM parquet.`{stored}`")
         rows = spark.sql(f"SELECT count(*) AS n FROM `{db}`.`{table}`").first()["n"]
         out.append((db, table, int(rows)))
     return spark.createDataFrame(out, "database string, table_name string, rows bigint")
@@ -79,13 +85,3 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
         F.from_json(F.col(f.name), f.dataType).alias(f.name)
         if isinstance(f.dataType, (T.ArrayType, T.StructType, T.MapType)) else F.col(f.name)
         for f in schema.fields])
-
-
-def refresh_partitions(df: DataFrame, path: str, column: str, values: list[str]) -> int:
-    """Replace the partitions ``column in values`` of the table at ``path``; return rows written.
-
-    All other partitions keep their files, and a value that ``df`` no longer
-    has is emptied.
-    """
-    folder = replace_values(df, path, column, values)
-    return df.sparkSession.read.schema(df.schema).parquet(folder).count()

@@ -3,8 +3,8 @@
 Each step reads the previous layer from storage and replaces its own tables
 whole, so any step can be rerun alone and a stopped run is finished by
 simply running it again with the same arguments: tables already replaced
-are replaced again with the same rows, and partial output of the stopped
-write sits in an uncommitted copy that no reader opens.
+are replaced again with the same rows, and the partial output of the stopped
+write, which no reader opens, is overwritten.
 
 Steps report one row per written table, with the rows written observed
 during the write.  The tables of one step do not depend on each other, so
@@ -18,6 +18,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from drivelake.plans import gold as G
@@ -25,7 +26,7 @@ from drivelake.plans import quality as QC
 from drivelake.plans import silver as S
 from drivelake.sources import lake
 from drivelake.sources.archives import land_archives
-from drivelake.sources.storage import current_path, remove_superseded, stored_copies
+from drivelake.sources.storage import current_path, has_table, remove_superseded, stored_copies
 from drivelake.sources.tables import SEEDS, SOURCES, SPLITS
 
 REPORT = T.StructType([
@@ -94,7 +95,8 @@ def _gold_writes(spark: SparkSession, root: str, version: str):
 
     def samples() -> int:
         df = G.gold_samples(rd("sample_data"), rd("sample"), rd("scene"), rd("log"))
-        return lake.write_counted(df, lake.gold_path(root, version, "samples"), ["vehicle"])
+        return lake.write_counted(df, lake.gold_path(root, version, "samples"), ["vehicle"],
+                                  batches=True)
 
     def objects() -> int:
         df = G.gold_objects(rd("sample_annotation"), rd("instance"), rd("category"),
@@ -160,13 +162,59 @@ def full_refresh(spark: SparkSession, archives: list[str], root: str,
     return spark.createDataFrame(report, REPORT)
 
 
+def token_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row with how many tokens were ``added, removed, changed`` and left ``unchanged``.
+
+    A token is changed if the set of its distinct rows is; null equals null.  Rows
+    travel as digests, and repeated ones are dropped before the shuffle.
+    """
+    def rows(df: DataFrame, side: str) -> DataFrame:
+        content = F.to_json(F.struct(*sorted(df.columns)))
+        return df.select("token", F.sha2(content, 256).alias("row"), F.lit(side).alias("side"))
+
+    both = (rows(before, "before").unionByName(rows(after, "after")).groupBy("token", "row")
+            .agg(F.bool_or(F.col("side") == "before").alias("old"),
+                 F.bool_or(F.col("side") == "after").alias("new")))
+    tokens = both.groupBy("token").agg(F.bool_or("old").alias("old"), F.bool_or("new").alias("new"),
+                                       F.bool_and(F.col("old") & F.col("new")).alias("same"))
+    return tokens.agg(F.count_if(~F.col("old")).alias("added"),
+                      F.count_if(~F.col("new")).alias("removed"),
+                      F.count_if(F.col("old") & F.col("new") & ~F.col("same")).alias("changed"),
+                      F.count_if("same").alias("unchanged"))
+
+
+def take_delivery(spark: SparkSession, archives: list[str], root: str,
+                  version: str = lake.DEFAULT_VERSION) -> DataFrame:
+    """Replace the delivery of one version by another one and refresh silver from it.
+
+    Only new and changed files are landed and converted.  Returns one row per source
+    table: its tokens ``added``, ``removed``, ``changed`` and ``unchanged`` since the
+    last delivery, and the ``rows_stored`` in silver now.
+    """
+    # these frames read the converted lines of the last delivery, which stay as they are
+    before = {t: lake.read_bronze(spark, root, version, t) for t in SOURCES} if has_table(
+        spark, f"{lake.version_root(root, version)}/bronze/manifest") else {}
+    land_archives(spark, archives, root, version)
+    stored = {t: n for _, t, n in refresh_sources(spark, root, version)}
+
+    def report(table: str, source: str) -> tuple:
+        now = lake.read_bronze(spark, root, version, source)
+        return source, *token_changes(before.get(source, now.limit(0)), now).first(), stored[table]
+
+    with ThreadPoolExecutor(max_workers=len(S.SOURCE_BUILDERS)) as pool:
+        rows = list(pool.map(report, S.SOURCE_BUILDERS, [s for s, _ in S.SOURCE_BUILDERS.values()]))
+    return spark.createDataFrame(rows, "table_name string, added bigint, removed bigint, "
+                                       "changed bigint, unchanged bigint, rows_stored bigint")
+
+
 def remove_old_copies(spark: SparkSession, root: str, version: str = lake.DEFAULT_VERSION
                       ) -> DataFrame:
     """Remove superseded copies of this run's silver and gold tables; report what is left.
 
     ``path`` is the folder, below the version's own, that other tools can read
     as plain Parquet, ``rows`` its rows and ``stored_rows`` those of all copies
-    still kept.  Copies of earlier runs stay and show as the difference.
+    still kept.  The copy of an earlier run shows as the difference, until the next
+    refresh overwrites it.
     """
     tables = [("silver", t, lake.silver_path(root, version, t))
               for t in [*S.SEED_BUILDERS, *S.SOURCE_BUILDERS]]
@@ -175,9 +223,8 @@ def remove_old_copies(spark: SparkSession, root: str, version: str = lake.DEFAUL
     report = []
     for layer, table, path in tables:
         remove_superseded(spark, path)
-        current = current_path(spark, path)
-        counts = {copy: spark.read.parquet(copy).count() for copy in stored_copies(spark, path)}
-        report.append((layer, table, current[len(base) + 1:], counts[current],
-                       sum(counts.values())))
+        counts = [spark.read.parquet(copy).count() for copy in stored_copies(spark, path)]
+        report.append((layer, table, current_path(spark, path)[len(base) + 1:], counts[-1],
+                       sum(counts)))
     return spark.createDataFrame(
         report, "layer string, table_name string, path string, rows bigint, stored_rows bigint")

@@ -3,19 +3,18 @@
 An archive is a single gzip stream, so it cannot be split: each archive is
 one task.  Tasks open the archive themselves by path (through ``pyarrow.fs``,
 which reaches local, HDFS and object stores), so an archive never passes
-through a DataFrame cell and has no size limit.  Landing is two passes:
+through a DataFrame cell and has no size limit.  Landing takes four steps:
 
 1. :func:`list_archive_members` lists every member with its kind, size and
    SHA-256 (one row per tar header; repeated names stay repeated);
 2. :func:`landing_plan` decides with Spark expressions which members land:
    regular files exactly one folder deep, with no empty or '..' part, not
    absolute, and listed once in their archive; links and folders never land;
-3. :func:`extract_members` streams the approved members of each archive to
-   ``<root>/<V>/bronze/<archive stem>/<member path>``, each through a
-   temporary name that is renamed when complete, so no reader sees half a
-   file.  A file landed by an earlier run is kept when it holds the same
-   bytes (a rerun gives the same files) and never replaced: other bytes
-   under the same name raise.
+3. :func:`landing_changes` compares them by digest with the manifest of the last
+   delivery;
+4. :func:`extract_members` streams the new and changed members of each archive to
+   ``<root>/<V>/bronze/<archive stem>/<member path>``.  Unchanged files are not
+   touched, and a file cut off by a stopped run is written again.
 """
 
 from __future__ import annotations
@@ -23,7 +22,6 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import tarfile
-import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -31,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from drivelake.sources.storage import arrow_uri
+from drivelake.sources.storage import arrow_uri, cut_lineage, has_table, note_made, remove_made
 
 LISTING = T.StructType([
     T.StructField("archive_path", T.StringType()),
@@ -144,12 +142,13 @@ def refused_members(plan: DataFrame) -> DataFrame:
         "archive", "member_path", "kind", "reason")
 
 
-def _file_sha256(filesystem, path: str) -> str:
-    h = hashlib.sha256()
-    with filesystem.open_input_stream(path) as f:
-        for chunk in iter(lambda: f.read(_CHUNK), b""):
-            h.update(chunk)
-    return h.hexdigest()
+def landing_changes(landed: DataFrame, before: DataFrame) -> DataFrame:
+    """``target_path`` and ``change`` of two manifests: new, changed, unchanged or removed."""
+    old = before.select("target_path", F.col("sha256").alias("_before"), F.lit(True).alias("_old"))
+    now = landed.select("target_path", "sha256", F.lit(True).alias("_now"))
+    return now.join(old, "target_path", "full").select(
+        "target_path", F.when(F.col("_old").isNull(), "new").when(F.col("_now").isNull(), "removed")
+        .when(F.col("sha256") == F.col("_before"), "unchanged").otherwise("changed").alias("change"))
 
 
 def _extractor(root: str):
@@ -164,54 +163,59 @@ def _extractor(root: str):
                 if m.name not in wanted or not m.isfile():
                     continue
                 target = f"{inner_root.rstrip('/')}/{wanted[m.name]}"
-                temp = f"{target}.part-{uuid.uuid4().hex[:8]}"
                 filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
                 h = hashlib.sha256()
-                size = 0
                 f = tar.extractfile(m)
-                with filesystem.open_output_stream(temp) as sink:
+                with filesystem.open_output_stream(target) as sink:
                     for chunk in iter(lambda: f.read(_CHUNK), b""):
                         h.update(chunk)
-                        size += len(chunk)
                         sink.write(chunk)
-                if filesystem.get_file_info(target).type == pafs.FileType.File:
-                    # landed by an earlier run: keep it if it holds the same bytes
-                    if _file_sha256(filesystem, target) != h.hexdigest():
-                        filesystem.delete_file(temp)
-                        raise ValueError(f"{target} already holds other bytes")
-                    filesystem.delete_file(temp)
-                else:
-                    filesystem.move(temp, target)
-                out.append({"archive": batch["archive"].iloc[0], "member_path": m.name,
-                            "target_path": wanted[m.name], "size_bytes": size,
-                            "sha256": h.hexdigest()})
-        return pd.DataFrame(out, columns=LANDED.fieldNames())
+                out.append({"target_path": wanted[m.name], "sha256": h.hexdigest()})
+        return pd.DataFrame(out, columns=["target_path", "sha256"])
     return extract
 
 
-def extract_members(plan: DataFrame, root: str) -> DataFrame:
-    """Write the landed members of ``plan`` under ``root``; one task per archive."""
-    todo = plan.where(F.col("status") == "landed").select(
-        "archive_path", "archive", "member_path", "target_path")
-    return todo.groupBy("archive_path").applyInPandas(_extractor(root), LANDED)
+def extract_members(members: DataFrame, root: str) -> DataFrame:
+    """Write ``members`` of a landing plan under ``root``, one task per archive.
+
+    Returns ``target_path`` and ``sha256`` of the files written.
+    """
+    return members.select("archive_path", "member_path", "target_path").groupBy(
+        "archive_path").applyInPandas(_extractor(root), "target_path string, sha256 string")
 
 
 def land_archives(spark: SparkSession, archives: list[str], root: str,
                   version: str) -> dict[str, int]:
-    """Land the archives under ``<root>/<version>/bronze``; store what landed and what not.
+    """Land the archives under ``<root>/<version>/bronze`` in place of the last delivery.
+
+    Stored beside the files are the ``manifest`` of landed files, the ``refused``
+    members with their reason, and the ``changes`` since the last delivery.  Readers
+    go by the manifest, which is replaced when all files are written.  Files that the
+    delivery lacks leave the manifest; they are removed if this process landed them,
+    else they stay for the owner of the storage to remove.
 
-    The manifest of landed files (with the SHA-256 of the bytes written) is
-    stored at ``<root>/<version>/bronze/manifest`` and the refused members,
-    with their reason, at ``<root>/<version>/bronze/refused``.  Returns the
-    number of landed and refused members.
+    Returns the number of landed and refused members.
     """
-    from drivelake.sources.lake import write_counted
-    from drivelake.sources.storage import cut_lineage
+    from drivelake.sources.lake import read_table, write_counted
     bronze = f"{root.rstrip('/')}/{version}/bronze"
     # The listing (a row per member) is stored once, so each archive is read
-    # twice in all: once to list it, once to extract what lands.
-    listing = cut_lineage(list_archive_members(spark, archives))
-    plan = landing_plan(listing, version)
-    landed = write_counted(extract_members(plan, root), f"{bronze}/manifest")
-    refused = write_counted(refused_members(plan), f"{bronze}/refused")
-    return {"landed": landed, "refused": refused}
+    # twice at most: once to list it, once to extract what is new.
+    plan = cut_lineage(landing_plan(list_archive_members(spark, archives), version))
+    landed = landed_members(plan)
+    before = (read_table(spark, f"{bronze}/manifest") if has_table(spark, f"{bronze}/manifest")
+              else spark.createDataFrame([], LANDED))
+    changes = cut_lineage(landing_changes(landed, before))
+    todo = plan.where("status = 'landed'").join(
+        changes.where("change in ('new', 'changed')"), "target_path")
+    written = cut_lineage(extract_members(todo, root))
+    broken = written.join(landed, ["target_path", "sha256"], "left_anti").first()
+    if broken:
+        raise ValueError(f"{broken['target_path']} was not written as listed")
+    for row in written.select("target_path").collect():
+        note_made(f"{root.rstrip('/')}/{row['target_path']}")
+    counts = {"landed": write_counted(landed, f"{bronze}/manifest"),
+              "refused": write_counted(refused_members(plan), f"{bronze}/refused")}
+    write_counted(changes, f"{bronze}/changes")
+    for row in changes.where("change = 'removed'").collect():
+        remove_made(spark, f"{root.rstrip('/')}/{row['target_path']}")
+    return counts

@@ -7,19 +7,23 @@ Layout under a storage root (any Hadoop URI) for dataset version ``V``::
     <root>/<V>/silver/sources/<log|scene|sample|sample_data|sample_annotation|instance>
     <root>/<V>/gold/<samples|objects>
 
-Each silver and gold table folder holds committed copies (``copy=<key>``
-plus a marker under ``_committed/``); :func:`read_table` opens the current
-ones.  Every table is replaced as a whole through
-:func:`drivelake.sources.storage.replace_table` (a new committed copy), so
-readers never see a half-written table and other versions are never touched.
-The row count of a written table comes from the footers of its files.
+Every silver and gold table is replaced as a whole through
+:func:`drivelake.sources.storage.replace_table`; :func:`read_table` opens its
+current copy, so readers never see a half-written table and other versions are never
+touched.  The row count of a written table comes from the footers of its files.
+
+JSON array files cannot be split over tasks, so each is converted to JSON Lines once
+(:func:`json_lines`), under ``<V>/bronze/lines``.  Silver, the checks of the export
+and type inference all read that copy with Spark's own reader.
 """
 
 from __future__ import annotations
 
 import codecs
+import hashlib
 import json
 import re
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -28,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from drivelake.sources.storage import (FileSystem, arrow_uri, has_table, read_parts,
+from drivelake.sources.storage import (FileSystem, arrow_uri, has_table, read_rows,
                                        replace_table, work_folder)
 from drivelake.sources.tables import EXPORT_ENTITY, SEEDS, SOURCES, SPLITS
 
@@ -61,25 +65,25 @@ _BATCH = 20_000
 
 
 def export_files(spark: SparkSession, root: str, version: str, split: str,
-                 entity: str) -> list[str]:
-    """The landed JSON files of one entity (``<entity>.json`` or chunks ``<entity>.<n>.json``).
+                 entity: str) -> dict[str, str]:
+    """The landed JSON files of one entity (``<entity>.json`` or ``<entity>.<n>.json``).
 
-    These are the files of the manifest that the last landing wrote, so files
-    of an earlier delivery are not read again; without a manifest, those in
-    the folder.  Raises if there are none: a missing delivery is not an empty
-    table.
+    Each path comes with a digest that changes with the file.  These are the files
+    of the manifest that the last landing wrote, so files of an earlier delivery are
+    not read again; without a manifest, those in the folder.  Raises if there are
+    none: a missing delivery is not an empty table.
     """
     folder = bronze_folder(root, version, split)
     manifest = f"{version_root(root, version)}/bronze/manifest"
     if has_table(spark, manifest):
         prefix = folder[len(root.rstrip("/")) + 1:]
-        paths = [f"{root.rstrip('/')}/{r['target_path']}" for r in read_table(
+        files = {f"{root.rstrip('/')}/{r['target_path']}": r["sha256"] for r in read_table(
             spark, manifest).where(F.col("target_path").startswith(f"{prefix}/"))
-            .select("target_path").distinct().collect()]
+            .select("target_path", "sha256").collect()}
     else:
-        paths = list(FileSystem(spark, folder).sizes(folder))
+        files = FileSystem(spark, folder).stamps(folder)
     pattern = re.compile(rf"^{re.escape(entity)}(\.[^/]*)?\.json$")
-    found = sorted(p for p in paths if pattern.match(p.rsplit("/", 1)[-1]))
+    found = {p: files[p] for p in sorted(files) if pattern.match(p.rsplit("/", 1)[-1])}
     if not found:
         raise FileNotFoundError(f"no {entity} files of the {split} split in {folder}")
     return found
@@ -148,36 +152,51 @@ def _array_elements(path: str) -> Iterator[str]:
 
 def _split_arrays(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for path in batch["path"]:
-            rows = []
+        for path, key in zip(batch["path"], batch["key"]):
+            lines = [""]  # read as no row; marks a file without rows as converted
             for text in _array_elements(path):
-                rows.append(text)
-                if len(rows) >= _BATCH:
-                    yield pd.DataFrame({"value": rows})
-                    rows = []
-            if rows:
-                yield pd.DataFrame({"value": rows})
+                # line breaks within an element are white space between its fields
+                lines.append(text.replace("\n", " ").replace("\r", " "))
+                if len(lines) >= _BATCH:
+                    yield pd.DataFrame({"value": lines, "key": key})
+                    lines = []
+            yield pd.DataFrame({"value": lines, "key": key})
 
 
-def _element_texts(spark: SparkSession, files: list[str]) -> DataFrame:
-    """The text of every array element of the files, one task per file."""
-    paths = spark.createDataFrame([(p,) for p in files], "path string")
-    return paths.repartition(max(len(files), 1), "path").mapInPandas(_split_arrays, "value string")
+def json_lines(spark: SparkSession, files: dict[str, str], folder: str) -> list[str]:
+    """The elements of JSON array files as JSON Lines; one folder per file.
 
-
-def read_json_arrays(spark: SparkSession, files: list[str], schema: T.StructType,
-                     permissive: bool = False) -> DataFrame:
-    """Rows of JSON files that each hold one array of objects.
-
-    The declared schema is applied (no inference pass).  A malformed file
-    fails the read; a value of another type does too unless ``permissive``.
-    An array file cannot be split, so each file is one task, which cuts out one
-    element after the other: memory stays bounded for files of any size.
+    ``files`` maps each path to a digest of its contents.  Files that ``folder``
+    does not hold yet are converted, one task per file, which cuts out one element
+    after the other in bounded memory.  A file that is not one complete array raises.
     """
-    mode = "PERMISSIVE" if permissive else "FAILFAST"
-    parsed = _element_texts(spark, files).select(
-        F.from_json("value", schema, {"mode": mode}).alias("r"))
-    return parsed.select("r.*")
+    fs = FileSystem(spark, folder)
+    keys = {p: hashlib.sha256(f"{p}\n{digest}".encode()).hexdigest() for p, digest in files.items()}
+
+    def converted() -> dict[str, str]:
+        runs = [f"{folder}/{name}" for name in fs.names(folder)]
+        return {name[4:]: f"{run}/{name}" for run in runs if fs.exists(f"{run}/_SUCCESS")
+                for name in fs.names(run) if name.startswith("key=")}
+
+    known = converted()
+    missing = [(p, key) for p, key in keys.items() if key not in known]
+    if missing:
+        (spark.createDataFrame(missing, "path string, key string").repartition(len(missing))
+         .mapInPandas(_split_arrays, "value string, key string")
+         .write.partitionBy("key").text(f"{folder}/{uuid.uuid4().hex}"))
+        known = converted()
+    return [known[key] for key in keys.values()]
+
+
+def read_json_arrays(spark: SparkSession, files: dict[str, str], schema: T.StructType,
+                     folder: str) -> DataFrame:
+    """Rows of JSON files that each hold one array of objects, read from :func:`json_lines`.
+
+    The declared schema is applied (no inference pass).  A malformed file or a value
+    of another type fails the read.
+    """
+    return spark.read.schema(schema).option("mode", "FAILFAST").json(
+        json_lines(spark, files, folder))
 
 
 def _export_schema(table: str) -> T.StructType:
@@ -189,9 +208,10 @@ def read_bronze(spark: SparkSession, root: str, version: str, table: str,
                 splits: tuple[str, ...] = SPLITS) -> DataFrame:
     """An exported table read from bronze, all given splits in one frame with ``split``."""
     frames = []
+    lines = f"{version_root(root, version)}/bronze/lines"
     for split in splits:
         files = export_files(spark, root, version, split, EXPORT_ENTITY[table])
-        df = read_json_arrays(spark, files, _export_schema(table))
+        df = read_json_arrays(spark, files, _export_schema(table), lines)
         if table in SOURCES:
             df = df.withColumn("split", F.lit(split))
         frames.append(df)
@@ -203,14 +223,14 @@ def read_bronze(spark: SparkSession, root: str, version: str, table: str,
 
 def write_counted(df: DataFrame, path: str, partition_by: list[str] | None = None,
                   fmt: str = "parquet", options: dict[str, str] | None = None,
-                  partitions: int | None = None, max_files: int | None = None) -> int:
+                  partitions: int | None = None, max_files: int | None = None,
+                  batches: bool = False) -> int:
     """Replace the table at ``path`` with ``df`` and return the rows written.
 
-    ``partitions`` asks for that many write tasks and ``max_files`` caps them
-    without a shuffle; by default adaptive execution sizes them.
+    See :func:`drivelake.sources.storage.replace_table` for the arguments.
     """
     folder = replace_table(df, path, partition_by=partition_by, fmt=fmt, options=options,
-                           partitions=partitions, max_files=max_files)
+                           partitions=partitions, max_files=max_files, batches=batches)
     return df.sparkSession.read.schema(df.schema).format(fmt).options(
         **(options or {})).load(folder).count()
 
@@ -222,17 +242,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     ``within`` gives values of partition columns, such as ``{"object": "car"}``,
     whose folders alone are read.
     """
-    return read_parts(spark, path, schema, within)
-
-
-def json_lines_copy(spark: SparkSession, files: list[str], folder: str) -> str:
-    """Write the elements of JSON array files as JSON Lines under ``folder``.
-
-    Each file's task cuts out its elements in bounded memory; the copy can
-    then be split across tasks like any line-based file.
-    """
-    _element_texts(spark, files).write.mode("errorifexists").text(folder)
-    return folder
+    return read_rows(spark, path, schema, within)
 
 
 def inferred_json_types(spark: SparkSession, files: dict[str, list[str]],
@@ -241,9 +251,9 @@ def inferred_json_types(spark: SparkSession, files: dict[str, list[str]],
 
     One row per (table_name, column_name) with Spark's SQL spelling of the
     type ('bigint', 'double', 'boolean', 'string', 'array<...>').  The files are
-    copied as JSON Lines into ``work`` (a fresh folder; by default under the
+    converted to JSON Lines in ``work`` (a fresh folder; by default under the
     checkpoint folder), which fails if one is malformed, and inference is one
-    distributed pass over each table's copy.  A column that is null everywhere
+    distributed pass over each table's lines.  A column that is null everywhere
     reads as 'string' and an empty array file adds no columns.
     """
     work = (work or work_folder(spark, "json-lines")).rstrip("/")
@@ -251,8 +261,8 @@ def inferred_json_types(spark: SparkSession, files: dict[str, list[str]],
     for table, paths in files.items():
         if not paths:
             continue
-        copy = json_lines_copy(spark, paths, f"{work}/{table}")
-        schema = spark.read.option("mode", "FAILFAST").json(copy).schema
+        lines = json_lines(spark, dict.fromkeys(paths, ""), f"{work}/{table}")
+        schema = spark.read.option("mode", "FAILFAST").json(lines).schema
         rows += [(table, f.name, f.dataType.simpleString()) for f in schema.fields]
     return spark.createDataFrame(
         rows, "table_name string, column_name string, data_type string")

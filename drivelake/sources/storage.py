@@ -4,18 +4,18 @@ Paths are Hadoop URIs (``file:``, ``hdfs:``, ``s3a:``, ``gs:`` ...); file
 operations go through the Hadoop ``FileSystem`` of the session, so they work
 wherever Spark itself reads and writes.
 
-A stored table is a folder of *committed* parts::
+A stored table is a folder with room for two copies, ``copy=1`` and ``copy=2``.
+The current copy is the one that Spark completed last (it then writes
+``_SUCCESS``).  :func:`replace_table` overwrites the other one, so readers see the
+old rows until the new ones are complete, a write that stops part-way is never read,
+and no table takes more room than two copies.  A table has one writer at a time.
 
-    <table>/copy=<key>/...        one write: a whole copy, added rows or replaced values
-    <table>/_committed/<key>      marker written after that part is complete
+Within its copy a table is plain Parquet that any tool reads from
+:func:`current_path`.  Two ways to change it leave other files alone:
 
-Keys sort by time.  The table is its latest whole copy and the parts after it:
-:func:`replace_table` writes a whole copy, :func:`append_batch` adds the rows of
-one stream batch (once, however often it is replayed) and
-:func:`replace_values` replaces the rows of some partition values.  A write
-that stops part-way leaves a folder without a marker, which no reader opens.
-:func:`remove_superseded` removes earlier copies that the same process wrote;
-older ones are left to the storage's own retention.
+* :func:`replace_values` replaces the rows of some partition values;
+* :func:`append_batch` adds the rows of one stream batch in a folder of their own,
+  so a replayed batch overwrites itself.
 
 A partitioned table has one folder ``<column>_folder=<value>`` per value.  The
 files keep the column itself, since folder names cannot tell null from ''.
@@ -23,10 +23,9 @@ files keep the column itself, since folder names cannot tell null from ''.
 
 from __future__ import annotations
 
-import json
-import time
 import uuid
 import zlib
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,28 +47,11 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._p(path)))
 
-    def rename(self, src: str, dst: str) -> bool:
-        parent = self._p(dst).getParent()
-        if parent is not None:
-            self._fs.mkdirs(parent)
-        return bool(self._fs.rename(self._p(src), self._p(dst)))
-
-    def mkdirs(self, path: str) -> None:
-        self._fs.mkdirs(self._p(path))
-
-    def list(self, path: str) -> list[str]:
-        if not self.exists(path):
-            return []
-        return [s.getPath().toString() for s in self._fs.listStatus(self._p(path))]
-
-    def size(self, path: str) -> int:
-        return int(self._fs.getFileStatus(self._p(path)).getLen())
-
-    def sizes(self, path: str) -> dict[str, int]:
-        """Files directly under ``path`` with their lengths in bytes."""
+    def stamps(self, path: str) -> dict[str, str]:
+        """Files directly under ``path`` with their size and time of writing."""
         if not self.exists(path):
             return {}
-        return {st.getPath().toString(): int(st.getLen())
+        return {st.getPath().toString(): f"{st.getLen()}-{st.getModificationTime()}"
                 for st in self._fs.listStatus(self._p(path)) if st.isFile()}
 
     def names(self, path: str) -> list[str]:
@@ -78,30 +60,14 @@ class FileSystem:
             return []
         return [st.getPath().getName() for st in self._fs.listStatus(self._p(path))]
 
-    def write_new(self, path: str, text: str = "") -> None:
-        """Create a small file that must not exist yet; it appears with all its text."""
-        folder, name = path.rsplit("/", 1)
-        part = f"{folder}/_{name}"
-        out = self._fs.create(self._p(part), False)
-        out.write(bytearray(text.encode()))
-        out.close()
-        if not self.rename(part, path):
-            raise FileExistsError(path)
-
-    def text(self, path: str) -> str:
-        """Contents of a small file."""
-        stream = self._fs.open(self._p(path))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+    def modified(self, path: str) -> int:
+        """When a file was last written, 0 if it is missing."""
+        return int(self._fs.getFileStatus(self._p(path)).getModificationTime()) if self.exists(
+            path) else 0
 
     def delete(self, path: str) -> None:
         self._fs.delete(self._p(path), True)
 
-    def qualify(self, path: str) -> str:
-        return self._fs.makeQualified(self._p(path)).toString()
-
 
 def arrow_uri(path: str) -> str:
     """A Hadoop path as a URI that ``pyarrow.fs`` opens in a task.
@@ -151,47 +117,45 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/drivelake-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-COMMITTED = "_committed"
-COPY = "copy"
+COPIES = ("copy=1", "copy=2")
 FOLDER = "_folder"
+BATCH = f"batch{FOLDER}"
 
-# Parts that this process wrote, the only ones it may remove.
-_written: set[str] = set()
+# Files and folders that this process made, the only ones it may remove.
+_made: set[str] = set()
 
 
-def _table(path: str) -> str:
-    return path.rstrip("/")
+def note_made(path: str) -> None:
+    """Remember that this process made ``path``."""
+    _made.add(path)
 
 
-def _keys(fs: FileSystem, path: str) -> list[str]:
-    return sorted(k for k in fs.names(f"{_table(path)}/{COMMITTED}") if k[:1].isdigit())
+def remove_made(spark: SparkSession, path: str) -> bool:
+    """Remove ``path`` if this process made it; what others made stays."""
+    if path not in _made:
+        return False
+    FileSystem(spark, path).delete(path)
+    _made.discard(path)
+    return True
 
 
-def _is_whole(key: str) -> bool:
-    return "." not in key
+def _table(path: str) -> str:
+    return path.rstrip("/")
 
 
-def _current_keys(fs: FileSystem, path: str) -> list[str]:
-    """The latest whole copy and the parts committed after it."""
-    keys = _keys(fs, path)
-    whole = [i for i, k in enumerate(keys) if _is_whole(k)]
-    return keys[whole[-1]:] if whole else keys
+def stored_copies(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the complete copies of the table at ``path``, the current one last."""
+    fs = FileSystem(spark, path)
+    done = {f"{_table(path)}/{c}": fs.modified(f"{_table(path)}/{c}/_SUCCESS") for c in COPIES}
+    return sorted((folder for folder, at in done.items() if at), key=done.get)
 
 
 def current_path(spark: SparkSession, path: str) -> str:
-    """Folder of the latest whole copy, for tools that read plain Parquet folders.
+    """Folder with the current rows of the table at ``path``, as plain Parquet.
 
-    A folder written without commit markers (a plain Spark write) is its own
-    current copy.
+    A folder that Spark wrote without copies is its own current copy.
     """
-    whole = [k for k in _keys(FileSystem(spark, path), path) if _is_whole(k)]
-    return f"{_table(path)}/{COPY}={whole[-1]}" if whole else _table(path)
-
-
-def stored_copies(spark: SparkSession, path: str) -> list[str]:
-    """Folders of all parts of the table at ``path``, superseded and unfinished ones too."""
-    return [f"{_table(path)}/{n}" for n in FileSystem(spark, path).names(_table(path))
-            if n.startswith(f"{COPY}=")]
+    return (stored_copies(spark, path) or [_table(path)])[-1]
 
 
 def has_table(spark: SparkSession, path: str) -> bool:
@@ -199,137 +163,115 @@ def has_table(spark: SparkSession, path: str) -> bool:
     return FileSystem(spark, path).exists(_table(path))
 
 
-def _new_key(fs: FileSystem, path: str) -> str:
-    """A key later than the clock and than every existing key."""
-    stamps = [int(k.split("-", 1)[0]) for k in _keys(fs, path)]
-    return f"{max([time.time_ns()] + [t + 1 for t in stamps]):020d}-{uuid.uuid4().hex[:8]}"
-
-
-def _write_part(df: DataFrame, path: str, key: str, partition_by: list[str] | None = None,
-                fmt: str = "parquet", options: dict[str, str] | None = None,
-                note: str = "") -> str:
-    """Write and commit one part of the table at ``path``; return its folder."""
-    fs = FileSystem(df.sparkSession, path)
-    folder = f"{_table(path)}/{COPY}={key}"
-    _written.add(folder)
-    names = [f"{c}{FOLDER}" for c in partition_by or []]
-    out = df.withColumns({n: F.col(c).cast("string") for n, c in zip(names, partition_by or [])})
-    writer = out.write.mode("errorifexists").format(fmt).options(**(options or {}))
+def _write(df: DataFrame, folder: str, partition_by: list[str], batches: bool = False,
+           fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
+    """Overwrite ``folder`` with ``df``, in one folder per value of ``partition_by``."""
+    names = {f"{c}{FOLDER}": F.col(c).cast("string") for c in partition_by}
+    if batches:
+        names = {BATCH: F.lit("0"), **names}
+    options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", **(options or {})}
+    writer = df.withColumns(names).write.mode("overwrite").format(fmt).options(**options)
     (writer.partitionBy(*names) if names else writer).save(folder)
-    if names and not any("=" in n for n in fs.names(folder)):
-        # no rows, so no folder: one file without rows keeps the schema
-        inner = "/".join(f"{n}=__HIVE_DEFAULT_PARTITION__" for n in names)
-        df.sparkSession.createDataFrame([], df.schema).coalesce(1).write.format(fmt).options(
-            **(options or {})).save(f"{folder}/{inner}")
-    fs.write_new(f"{_table(path)}/{COMMITTED}/{key}", note)
-    return folder
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                   fmt: str = "parquet", options: dict[str, str] | None = None,
                   rebalance: bool = True, partitions: int | None = None,
-                  max_files: int | None = None) -> str:
-    """Write ``df`` as a new committed copy of the table at ``path``; return its folder.
-
-    The copy becomes current only when its marker is written, after the
-    write has committed, so a reader sees the old table or the new one,
-    never a half-written one.  ``partitions`` asks for exactly that many
-    write tasks (a shuffle); ``max_files`` caps the write tasks without a
-    shuffle (``coalesce``, which also narrows the work before it); otherwise
-    a ``rebalance`` hint lets adaptive execution size them and split skewed
-    partition values.
+                  max_files: int | None = None, batches: bool = False) -> str:
+    """Write ``df`` as the new current copy of the table at ``path``; return its folder.
+
+    ``df`` may read the current copy.  ``batches`` makes room for
+    :func:`append_batch`.  ``partitions`` asks for exactly that many write tasks (a
+    shuffle); ``max_files`` caps the write tasks without a shuffle (``coalesce``,
+    which also narrows the work before it); otherwise a ``rebalance`` hint lets
+    adaptive execution size them and split skewed partition values.
     """
-    key = _new_key(FileSystem(df.sparkSession, path), path)
-    out = df
+    keys = partition_by or []
+    current = current_path(df.sparkSession, path)
+    folder = next(f for c in COPIES if (f := f"{_table(path)}/{c}") != current)
     if max_files:
-        out = df.coalesce(max_files)
+        df = df.coalesce(max_files)
     elif partitions:
-        out = df.repartition(partitions, *partition_by) if partition_by else df.repartition(
-            partitions)
+        df = df.repartition(partitions, *keys)
     elif rebalance:
-        # Let AQE size the write tasks; by partition column so that one
-        # folder is not written by every task.
-        out = df.hint("rebalance", *partition_by) if partition_by else df.hint("rebalance")
-    return _write_part(out, path, key, partition_by, fmt, options)
+        # by partition column, so that one folder is not written by every task
+        df = df.hint("rebalance", *keys)
+    note_made(folder)
+    _write(df, folder, keys, batches, fmt, options)
+    if (keys or batches) and not any("=" in n for n in FileSystem(
+            df.sparkSession, folder).names(folder)):
+        # no rows, so no folder: one file without rows keeps the schema
+        _write(df.sparkSession.createDataFrame([], df.schema).coalesce(1), folder, [], False, fmt,
+               options)
+    return folder
 
 
 def append_batch(df: DataFrame, path: str, batch_id: int, stream: str = "",
-                 partition_by: list[str] | None = None) -> bool:
-    """Add one batch of ``stream`` to the table at ``path`` unless it is already there.
+                 partition_by: list[str] | None = None) -> None:
+    """Add one batch of ``stream`` to the table at ``path``, however often it is replayed.
 
-    ``stream`` tells several streams apart (their checkpoint folder does).
-    Returns False when the batch was committed by an earlier attempt (a
-    replay after a restart), True when it was written now.
+    ``stream`` tells several streams apart (their checkpoint folder does).  The
+    table is created if it is missing, else it was written with ``batches``.
     """
-    fs = FileSystem(df.sparkSession, path)
-    name = f".batch-{zlib.crc32(stream.encode()):08x}-{batch_id:012d}"
-    if any(k.endswith(name) for k in _keys(fs, path)):
-        return False
-    _write_part(df, path, _new_key(fs, path) + name, partition_by)
-    return True
+    spark = df.sparkSession
+    if not stored_copies(spark, path):
+        replace_table(spark.createDataFrame([], df.schema), path, partition_by, batches=True)
+    name = f"{zlib.crc32(stream.encode()):08x}-{batch_id}"
+    _write(df, f"{current_path(spark, path)}/{BATCH}={name}", partition_by or [])
 
 
-def replace_values(df: DataFrame, path: str, column: str, values: list[str]) -> str:
+def replace_values(df: DataFrame, path: str, column: str, values: list[str]) -> int:
     """Make ``df`` the rows with ``column in values`` of a table partitioned by ``column``.
 
-    Files of other values are neither rewritten nor moved, and readers see all
-    old rows or all new ones.  A value without new rows has none afterwards.
+    Only the folders of ``values`` are written, by Spark's dynamic partition
+    overwrite; a value without new rows is left with an empty file.  Returns the
+    number of rows that the values have now.
     """
-    key = _new_key(FileSystem(df.sparkSession, path), path) + ".values"
-    rows = df.where(F.col(column).isin(values)).hint("rebalance", column)
-    return _write_part(rows, path, key, [column],
-                       note=json.dumps({"column": column, "values": values}))
-
-
-def read_parts(spark: SparkSession, path: str, schema=None,
-               within: dict[str, str] | None = None) -> DataFrame:
-    """The table at ``path`` from all of its current parts.
+    spark, name = df.sparkSession, f"{column}{FOLDER}"
+    folder = current_path(spark, path)
+    fs = FileSystem(spark, folder)
+    rows = df.where(F.col(column).isin(values))
+    if "" in values:  # null lies in the same folder
+        kept = spark.read.schema(df.schema).parquet(folder).where(F.col(column).isNull())
+        rows = rows.unionByName(kept.select(*df.columns))
+    leaves = {leaf: fs.names(f"{folder}/{leaf}") for leaf in fs.names(folder)
+              if leaf.startswith(f"{name}=")
+              and unquote(leaf[len(name) + 1:]).replace("__HIVE_DEFAULT_PARTITION__", "") in values}
+    (rows.withColumn(name, F.col(column).cast("string")).hint("rebalance", column)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(name)
+     .parquet(folder))
+    for leaf, files in leaves.items():
+        if fs.names(f"{folder}/{leaf}") == files:  # nothing was written, so no row is left
+            _write(spark.createDataFrame([], df.schema), f"{folder}/{leaf}", [])
+    return read_rows(spark, path, df.schema).where(F.col(column).isin(values)).count()
+
+
+def read_rows(spark: SparkSession, path: str, schema=None,
+              within: dict[str, str] | None = None) -> DataFrame:
+    """The current rows of the table at ``path``.
 
     ``within`` names one value each of some partition columns; only their
     folders are opened.
     """
-    fs = FileSystem(spark, path)
-    keys = _current_keys(fs, path)
-    reader = spark.read.option("basePath", _table(path)) if keys else spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    folders = [f"{_table(path)}/{COPY}={k}" for k in keys] or [_table(path)]
-    rows = reader.parquet(*folders)
+    folder = current_path(spark, path)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    rows = reader.parquet(folder)
     if within:
         # folder names as text: '0031' is not 31
         rows = reader.schema(T.StructType([
             T.StructField(f.name, T.StringType()) if f.name.endswith(FOLDER) else f
-            for f in rows.schema])).parquet(*folders)
+            for f in rows.schema])).parquet(folder)
     for column, value in (within or {}).items():
         if f"{column}{FOLDER}" in rows.columns and value != "":
             rows = rows.where(F.col(f"{column}{FOLDER}") == value)
         rows = rows.where(F.col(column) == value)
-    for key in keys:
-        if key.endswith(".values"):
-            note = json.loads(fs.text(f"{_table(path)}/{COMMITTED}/{key}"))
-            replaced = F.coalesce(F.col(note["column"]).isin(note["values"]), F.lit(False))
-            rows = rows.where(~(replaced & (F.col(COPY) < key)))
-    if not keys:
-        return rows
-    return rows.drop(COPY, *[f"{c}{FOLDER}" for c in rows.columns])
+    return rows.drop(*[c for c in rows.columns if c.endswith(FOLDER)])
 
 
 def remove_superseded(spark: SparkSession, path: str) -> int:
-    """Remove the parts before the latest whole copy that this process wrote.
+    """Remove the copy before the current one, if this process wrote it.
 
-    Markers of stream batches stay, so that a replayed batch is still known.
-    Returns the number of parts removed.
+    One that an earlier process wrote stays until the next write overwrites it.
+    Returns the number of copies removed.
     """
-    fs = FileSystem(spark, path)
-    current = set(_current_keys(fs, path))
-    removed = 0
-    for key in _keys(fs, path):
-        folder = f"{_table(path)}/{COPY}={key}"
-        if key in current or folder not in _written:
-            continue
-        if ".batch-" not in key:
-            fs.delete(f"{_table(path)}/{COMMITTED}/{key}")
-        fs.delete(folder)
-        _written.discard(folder)
-        removed += 1
-    return removed
+    return sum(remove_made(spark, folder) for folder in stored_copies(spark, path)[:-1])

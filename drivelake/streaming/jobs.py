@@ -8,10 +8,10 @@ where it stopped:
 * key frames are added to the stored gold table, each batch exactly once;
 * deduplicated captures go to Spark's file sink, whose commit log does the same;
 * running totals are kept in Spark's state store and the whole (small)
-  result table is replaced after each batch, atomically, so a replayed
-  batch rewrites the same table;
-* validation commits each batch to its own folder once, so a replayed batch
-  is skipped instead of being added twice.
+  result table is replaced after each batch, so a replayed batch rewrites the
+  same table;
+* validation writes each batch to a folder of its own, so a replayed batch
+  overwrites itself instead of being added twice.
 
 State stores of large keyed states (deduplication) should use the RocksDB
 provider (``spark.sql.streaming.stateStore.providerClass``), a cluster
@@ -68,11 +68,14 @@ def ingest_keyframes(captures: DataFrame, sample: DataFrame, scene: DataFrame, l
     """Append key-frame captures, enriched with sample, scene and log, to gold samples.
 
     ``captures`` is a stream of exported capture rows; the others are the
-    static silver tables.  Batches are added by vehicle to the stored table at
-    ``out_path``, which may hold the rows of an earlier refresh.
+    static silver tables, joined and stored once at the start.  Batches are added by
+    vehicle to the stored table at ``out_path``, which may hold the rows of an earlier
+    refresh.
     """
+    context = cut_lineage(G.sample_context(sample, scene, log))
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = G.gold_samples(S.silver_sample_data(batch), sample, scene, log)
+        rows = G.in_context(S.silver_sample_data(batch), context)
         append_batch(rows, out_path, batch_id, checkpoint, ["vehicle"])
 
     writer = captures.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
@@ -168,8 +171,8 @@ def annotation_quarantine(annotations: DataFrame, scene_sample: DataFrame,
     """Validate streaming annotations: valid rows to silver input, failures to quarantine.
 
     The rules are those of :func:`drivelake.plans.quality.annotation_checks`.
-    Each batch is committed once to both sinks (:func:`append_batch`); a
-    batch replayed after a restart is skipped where it was already committed.
+    Each batch is added to both sinks (:func:`append_batch`), once however often it is
+    replayed.
     The known tokens are stored once at the start, not read again by each batch.
     """
     samples, instances = (cut_lineage(t.select("token").distinct())
@@ -215,7 +218,7 @@ def run_to_end(query: StreamingQuery, timeout_s: int | None = None) -> None:
 
 
 def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
-    """All committed batches of a table written by :func:`append_batch`."""
+    """All batches of a table written by :func:`append_batch`."""
     if not has_table(spark, path):
         return spark.createDataFrame([], schema)
     return read_table(spark, path, schema)

@@ -17,7 +17,8 @@ from drivelake.plans import silver as S
 from drivelake.sources import archives as A
 from drivelake.sources import lake
 from drivelake.sources import tables as TB
-from drivelake.sources.storage import replace_table
+from drivelake.sources.storage import (append_batch, current_path, remove_superseded, replace_table,
+                                       replace_values)
 
 
 def _add(tar, name, data=b"", kind="file", target=None):
@@ -80,19 +81,21 @@ def test_json_array_reader(spark, scratch):
     empty = os.path.join(scratch, "category.json")
     with open(empty, "w") as f:
         f.write("[]")
-    df = lake.read_json_arrays(spark, [empty], TB.CATEGORY)
+    read = lambda path, schema: lake.read_json_arrays(spark, {path: ""}, schema,
+                                                      os.path.join(scratch, "lines"))
+    df = read(empty, TB.CATEGORY)
     assert df.count() == 0 and df.schema == TB.CATEGORY
     # made-up broken export file: cut off in the middle of an object
     broken = os.path.join(scratch, "scene.json")
     with open(broken, "w") as f:
         f.write('[{"token": "a", "nbr_samples": 3}, {"token": "b", "nbr_sa')
     with pytest.raises(Exception):
-        lake.read_json_arrays(spark, [broken], lake._export_schema("scene")).collect()
+        read(broken, lake._export_schema("scene")).collect()
     wrong = os.path.join(scratch, "scene2.json")
     with open(wrong, "w") as f:
         f.write('[{"token": "a", "nbr_samples": "three"}]')
     with pytest.raises(Exception):
-        lake.read_json_arrays(spark, [wrong], lake._export_schema("scene")).collect()
+        read(wrong, lake._export_schema("scene")).collect()
 
 
 def test_replace_table_keeps_old_copy_until_new_one_is_complete(spark, scratch):
@@ -105,17 +108,17 @@ def test_replace_table_keeps_old_copy_until_new_one_is_complete(spark, scratch):
     assert lake.read_table(spark, path).count() == 3
     replace_table(spark.range(7), path)
     assert lake.read_table(spark, path).count() == 7
-    # nothing was removed: every earlier copy is still there
-    assert len([n for n in os.listdir(path) if n.startswith("copy=")]) >= 2
+    # a write may read the table it replaces, and no more than two copies are kept
+    replace_table(lake.read_table(spark, path).where("id > 2"), path)
+    assert lake.read_table(spark, path).count() == 4
+    assert sorted(os.listdir(path)) == ["copy=1", "copy=2"]
 
 
-def test_batches_are_committed_once(spark, scratch):
-    from drivelake.sources.storage import append_batch
+def test_replayed_batches_count_once(spark, scratch):
     from drivelake.streaming.jobs import read_batches
     path = os.path.join(scratch, "b")
-    assert append_batch(spark.range(3), path, 0)
-    assert not append_batch(spark.range(3), path, 0)
-    assert append_batch(spark.range(2), path, 1)
+    for batch, rows in ((0, 3), (0, 3), (1, 2), (1, 2)):
+        append_batch(spark.range(rows), path, batch)
     assert read_batches(spark, path, "id bigint").count() == 5
 
 
@@ -140,59 +143,78 @@ def test_csv_round_trip(spark, scratch, odd):
         assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0, name
 
 
+def _files(folder):
+    return {os.path.relpath(os.path.join(d, f), folder) for d, _, files in os.walk(folder)
+            for f in files if f.endswith(".parquet")}
+
+
 def test_partition_refresh_leaves_other_partitions(spark, scratch, sf001):
     objects = jobs.gold_objects(spark, sf001)
     path = os.path.join(scratch, "objects")
     lake.write_counted(objects, path, ["object"])
-    from drivelake.sources.storage import current_path
-    copy = current_path(spark, path)
-    before = {d: sorted(os.listdir(os.path.join(copy, d))) for d in os.listdir(copy)
-              if d.startswith("object_folder=")}
-    P.refresh_partitions(objects, path, "object", ["car", "bicycle"])
-    after = {d: sorted(os.listdir(os.path.join(copy, d))) for d in before}
-    assert before == after
-    stored = lake.read_table(spark, path).where(F.col("object").isin("car", "bicycle"))
-    fresh = objects.where(F.col("object").isin("car", "bicycle")).select(*stored.columns)
-    assert stored.exceptAll(fresh).count() == 0 and fresh.exceptAll(stored).count() == 0
+    folder = current_path(spark, path)
+    before = _files(folder)
+    chosen = objects.where(F.col("object").isin("car", "bicycle"))
+    assert replace_values(objects, path, "object", ["car", "bicycle"]) == chosen.count()
+    changed = before ^ _files(folder)
+    assert changed and {f.split("/")[0] for f in changed} == {
+        "object_folder=car", "object_folder=bicycle"}
+    # any Parquet tool reads the result
+    stored = spark.read.parquet(folder).select(*objects.columns)
+    assert stored.exceptAll(objects).count() == 0 and objects.exceptAll(stored).count() == 0
 
 
 def test_partition_refresh_empties_values_without_rows(spark, scratch):
     path = os.path.join(scratch, "leaves")
-    old = spark.createDataFrame([("car", 1), ("bus", 2), (None, 3), ("", 4)],
+    old = spark.createDataFrame([("car", 1), ("bus", 2), (None, 3), ("", 4), ("a:b/c", 5)],
                                 "object string, n int")
     replace_table(old, path, ["object"])
-    P.refresh_partitions(old.where("n = 4"), path, "object", ["car", ""])
-    assert {(r.object, r.n) for r in lake.read_table(spark, path).collect()} == {
-        ("bus", 2), (None, 3), ("", 4)}
-    P.refresh_partitions(old.where("n = 1"), path, "object", ["car"])
+    assert replace_values(old.where("n = 4"), path, "object", ["car", "", "a:b/c", "new"]) == 1
+    for rows in (lake.read_table(spark, path), spark.read.parquet(current_path(spark, path))):
+        assert {(r.object, r.n) for r in rows.collect()} == {("bus", 2), (None, 3), ("", 4)}
+    replace_values(old.where("n = 1"), path, "object", ["car"])
     assert lake.read_table(spark, path, within={"object": "car"}).count() == 1
+    replace_values(old.limit(0), path, "object", [""])
+    assert {r.n for r in lake.read_table(spark, path).collect()} == {1, 2, 3}
 
 
 def test_batches_extend_a_refreshed_table(spark, scratch):
-    from drivelake.sources.storage import append_batch
     path = os.path.join(scratch, "extended")
     rows = spark.createDataFrame([("0031", 1), (None, 2)], "vehicle string, n int")
-    replace_table(rows, path, ["vehicle"])
-    assert append_batch(rows, path, 0, "a", ["vehicle"])
-    assert not append_batch(rows, path, 0, "a", ["vehicle"])
-    assert append_batch(rows.limit(0), path, 0, "b", ["vehicle"])
+    replace_table(rows, path, ["vehicle"], batches=True)
+    for _ in range(2):
+        append_batch(rows, path, 0, "a", ["vehicle"])
+    append_batch(rows.limit(0), path, 0, "b", ["vehicle"])
     assert lake.read_table(spark, path, within={"vehicle": "0031"}).count() == 2
     assert lake.read_table(spark, path).count() == 4
+    assert spark.read.parquet(current_path(spark, path)).count() == 4
 
 
 def test_superseded_copies_are_removed_on_request(spark, scratch):
-    from drivelake.sources.storage import current_path, remove_superseded
     path = os.path.join(scratch, "twice")
     empty = spark.createDataFrame([], "vehicle string, n int")
     replace_table(empty, path, ["vehicle"])
     replace_table(empty, path, ["vehicle"])
-    assert remove_superseded(spark, path) == 1
-    assert [n for n in os.listdir(path) if n.startswith("copy=")] == [
-        os.path.basename(current_path(spark, path))]
+    assert remove_superseded(spark, path) == 1 and len(os.listdir(path)) == 1
     assert spark.read.parquet(current_path(spark, path)).count() == 0
     assert lake.read_table(spark, path).columns == ["vehicle", "n"]
 
 
+def test_copies_of_earlier_runs_are_overwritten_and_cut_off_ones_ignored(spark, scratch):
+    path = os.path.join(scratch, "t")
+    # as an earlier process leaves them: an old copy and one that was cut off
+    spark.range(3).write.parquet(f"{path}/copy=1")
+    os.makedirs(f"{path}/copy=2")
+    with open(f"{path}/copy=2/part-0.parquet", "wb") as f:
+        f.write(b"PAR1 cut off")
+    assert lake.read_table(spark, path).count() == 3
+    assert remove_superseded(spark, path) == 0
+    for rows in (4, 5):
+        replace_table(spark.range(rows), path)
+        assert lake.read_table(spark, path).count() == rows
+    assert sorted(os.listdir(path)) == ["copy=1", "copy=2"]
+
+
 def test_capture_upsert_one_row_per_token(spark, odd):
     out = jobs.capture_upsert(spark, odd)
     sd = TB.read_table(spark, odd, "sample_data")
@@ -211,6 +233,18 @@ def test_warehouse_republish_replaces(spark, sf0001, scratch):
     assert first["samples"] == jobs.gold_samples(spark, sf0001).count()
 
 
+def test_readers_never_miss_a_published_table(spark, scratch):
+    publish = lambda df: P.publish_gold(spark, {"t": df}, "readers", "v1", scratch)
+    publish(spark.range(3))
+    reader = spark.sql("SELECT * FROM readers_v1.t")
+    publish(spark.range(5).withColumn("more", F.lit("x")))
+    assert reader.count() == 3  # a query that began before goes on with the old rows
+    assert spark.sql("SELECT id, more FROM readers_v1.t").count() == 5
+    with pytest.raises(Exception):
+        publish(spark.range(4).select(F.raise_error(F.lit("stopped")).alias("id")))
+    assert spark.sql("SELECT * FROM readers_v1.t").count() == 5
+
+
 def test_annotation_checks_store_valid_and_quarantined(spark, odd, scratch):
     from drivelake.plans import quality as QC
     t = TB.Tables(spark, odd)
@@ -260,14 +294,21 @@ def test_json_arrays(spark, scratch):
     with open(path, "w", encoding="utf-8") as f:
         f.write(" [\n" + ",\n  ".join(json.dumps(r, ensure_ascii=False) for r in rows) + "\n] \n")
     schema = lake._export_schema("scene")
-    df = lake.read_json_arrays(spark, [path], schema)
+    lines = os.path.join(scratch, "lines")
+    df = lake.read_json_arrays(spark, {path: ""}, schema, lines)
     got = sorted((r.token, r.log_token, r.nbr_samples, r.description) for r in df.collect())
     want = sorted((r["token"], r["log_token"], r["nbr_samples"], r["description"]) for r in rows)
     assert got == want
     empty = os.path.join(scratch, "e.json")
     with open(empty, "w") as f:
         f.write("[ ]")
-    assert lake.read_json_arrays(spark, [empty], schema).count() == 0
+    both = {path: "", empty: ""}
+    assert lake.read_json_arrays(spark, both, schema, lines).count() == 2500
+    assert len(os.listdir(lines)) == 2  # the first file was converted once
+    with open(empty, "w") as f:
+        json.dump(rows[:3], f, indent=2)  # the same file delivered again, with line breaks
+    both[empty] = "changed"
+    assert lake.read_json_arrays(spark, both, schema, lines).count() == 2503
     # made-up broken files: cut off, missing comma, wrong type
     for n, text in enumerate(['[{"token": "a"}, {"token": "b"',
                               '[{"token": "a"} {"token": "b"}]',
@@ -276,7 +317,7 @@ def test_json_arrays(spark, scratch):
         with open(bad, "w") as f:
             f.write(text)
         with pytest.raises(Exception):
-            lake.read_json_arrays(spark, [bad], schema).collect()
+            lake.read_json_arrays(spark, {bad: ""}, schema, lines).collect()
 
 
 def test_array_splitter_across_chunk_edges(scratch, monkeypatch):
@@ -291,18 +332,30 @@ def test_array_splitter_across_chunk_edges(scratch, monkeypatch):
     assert [json.loads(t) for t in lake._array_elements(path)] == rows
 
 
-def test_landing_never_replaces_other_bytes(spark, scratch):
+def test_next_delivery_replaces_changed_files_only(spark, scratch):
     root = os.path.join(scratch, "lake")
-    first = _archive(scratch, "v8-test_meta.tgz", [("v8-test/scene.json", b"[]")])
-    assert A.land_archives(spark, [first], root, "v8")["landed"] == 1
-    other = os.path.join(scratch, "other")
-    os.makedirs(other)
-    second = _archive(other, "v8-test_meta.tgz", [("v8-test/scene.json", b"[ ]")])
-    with pytest.raises(Exception):
+    os.makedirs(os.path.join(scratch, "later"))
+    # made-up deliveries of one version
+    first = _archive(scratch, "v8-test_meta.tgz", [
+        ("v8-test/scene.0.json", b'[{"token": "a"}]'), ("v8-test/scene.1.json", b'[{"token": "b"}]'),
+        ("v8-test/scene.2.json", b'[{"token": "c"}]')])
+    second = _archive(os.path.join(scratch, "later"), "v8-test_meta.tgz", [
+        ("v8-test/scene.0.json", b'[{"token": "a"}]'), ("v8-test/scene.1.json", b'[{"token": "B"}]'),
+        ("v8-test/scene.3.json", b'[{"token": "d"}]')])
+    folder = os.path.join(root, "v8", "bronze", "v8-test_meta", "v8-test")
+    tokens = lambda: sorted(r.token for r in lake.read_bronze(
+        spark, root, "v8", "scene", splits=("test",)).collect())
+    A.land_archives(spark, [first], root, "v8")
+    assert tokens() == ["a", "b", "c"]
+    kept = os.stat(os.path.join(folder, "scene.0.json")).st_mtime_ns
+    for changes in ({"0": "unchanged", "1": "changed", "2": "removed", "3": "new"},
+                    {"0": "unchanged", "1": "unchanged", "3": "unchanged"}):
         A.land_archives(spark, [second], root, "v8")
-    with open(os.path.join(root, "v8", "bronze", "v8-test_meta", "v8-test", "scene.json"),
-              "rb") as f:
-        assert f.read() == b"[]"
+        assert tokens() == ["B", "a", "d"]
+        assert sorted(os.listdir(folder)) == ["scene.0.json", "scene.1.json", "scene.3.json"]
+        stored = lake.read_table(spark, os.path.join(root, "v8", "bronze", "changes")).collect()
+        assert {r.target_path.split(".")[-2]: r.change for r in stored} == changes
+    assert os.stat(os.path.join(folder, "scene.0.json")).st_mtime_ns == kept
 
 
 def test_inferred_types(spark, scratch):
@@ -366,7 +419,6 @@ def test_small_rules(spark):
 
 
 def test_write_task_count_on_request(spark, scratch):
-    from drivelake.sources.storage import current_path
     path = os.path.join(scratch, "n")
     assert lake.write_counted(spark.range(100), path, partitions=4) == 100
     files = [f for f in os.listdir(current_path(spark, path)) if f.endswith(".parquet")]
@@ -381,7 +433,6 @@ def test_array_splitter_accepts_a_byte_order_mark(scratch):
 
 
 def test_file_cap_without_shuffle(spark, scratch):
-    from drivelake.sources.storage import current_path
     path = os.path.join(scratch, "capped")
     assert lake.write_counted(spark.range(0, 1000, numPartitions=12), path, max_files=3) == 1000
     files = [f for f in os.listdir(current_path(spark, path)) if f.endswith(".parquet")]
