@@ -30,7 +30,8 @@ from drivelake.plans import refresh as R
 from drivelake.plans import silver as S
 from drivelake.sources import archives as A
 from drivelake.sources import lake
-from drivelake.sources.storage import cut_lineage, replace_table, replace_values, work_folder
+from drivelake.sources.storage import (cut_lineage, has_table, replace_table, replace_values,
+                                       rows_with, work_folder)
 from drivelake.sources.tables import SOURCES as _SOURCES
 from drivelake.sources.tables import Tables
 
@@ -576,6 +577,22 @@ def capture_arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.arrival_order(spark, f"{data_dir.rstrip('/')}/sample_data.parquet")
 
 
+def sample_lookup(spark: SparkSession, data_dir: str, tokens: list[str] | None = None,
+                  root: str | None = None) -> DataFrame:
+    """Stored gold rows of a few samples, by default the most crowded ones.
+
+    Gold samples are stored under ``root`` first unless they are there already.
+    """
+    path = lake.gold_path(root or work_folder(spark, "lookup"), lake.DEFAULT_VERSION, "samples")
+    if not has_table(spark, path):
+        replace_table(_gold(spark, data_dir).samples, path, ["vehicle"], batches=True,
+                      find_by="sample_token")
+    if tokens is None:
+        tokens = [r["sample_token"] for r in crowded_samples(spark, data_dir).select(
+            "sample_token").collect()]
+    return rows_with(lake.read_table(spark, path), "sample_token", tokens).select(*G.SAMPLES_COLUMNS)
+
+
 def gold_row_accounting(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rows that each join on the way to gold drops or multiplies, checked against stored gold."""
     root = root or work_folder(spark, "accounting")

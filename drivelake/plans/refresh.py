@@ -96,7 +96,7 @@ def _gold_writes(spark: SparkSession, root: str, version: str):
     def samples() -> int:
         df = G.gold_samples(rd("sample_data"), rd("sample"), rd("scene"), rd("log"))
         return lake.write_counted(df, lake.gold_path(root, version, "samples"), ["vehicle"],
-                                  batches=True)
+                                  batches=True, find_by="sample_token")
 
     def objects() -> int:
         df = G.gold_objects(rd("sample_annotation"), rd("instance"), rd("category"),

@@ -120,6 +120,7 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 COPIES = ("copy=1", "copy=2")
 FOLDER = "_folder"
 BATCH = f"batch{FOLDER}"
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 # Files and folders that this process made, the only ones it may remove.
 _made: set[str] = set()
@@ -164,27 +165,37 @@ def has_table(spark: SparkSession, path: str) -> bool:
 
 
 def _write(df: DataFrame, folder: str, partition_by: list[str], batches: bool = False,
-           fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
+           fmt: str = "parquet", options: dict[str, str] | None = None,
+           find_by: str | None = None) -> None:
     """Overwrite ``folder`` with ``df``, in one folder per value of ``partition_by``."""
-    names = {f"{c}{FOLDER}": F.col(c).cast("string") for c in partition_by}
+    # null and '' share a folder; a column that is never null keeps the order of the rows
+    names = {f"{c}{FOLDER}": F.coalesce(F.nullif(F.col(c).cast("string"), F.lit("")), F.lit(NO_VALUE))
+             for c in partition_by}
     if batches:
         names = {BATCH: F.lit("0"), **names}
+    df = df.withColumns(names)
     options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", **(options or {})}
-    writer = df.withColumns(names).write.mode("overwrite").format(fmt).options(**options)
+    if find_by:
+        df = df.sortWithinPartitions(*names, find_by)
+        options |= {f"parquet.bloom.filter.enabled#{find_by}": "true",
+                    "parquet.bloom.filter.adaptive.enabled": "true"}
+    writer = df.write.mode("overwrite").format(fmt).options(**options)
     (writer.partitionBy(*names) if names else writer).save(folder)
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                   fmt: str = "parquet", options: dict[str, str] | None = None,
                   rebalance: bool = True, partitions: int | None = None,
-                  max_files: int | None = None, batches: bool = False) -> str:
+                  max_files: int | None = None, batches: bool = False,
+                  find_by: str | None = None) -> str:
     """Write ``df`` as the new current copy of the table at ``path``; return its folder.
 
     ``df`` may read the current copy.  ``batches`` makes room for
     :func:`append_batch`.  ``partitions`` asks for exactly that many write tasks (a
     shuffle); ``max_files`` caps the write tasks without a shuffle (``coalesce``,
     which also narrows the work before it); otherwise a ``rebalance`` hint lets
-    adaptive execution size them and split skewed partition values.
+    adaptive execution size them and split skewed partition values.  ``find_by`` names a
+    column whose single values will be looked up (:func:`rows_with`).
     """
     keys = partition_by or []
     current = current_path(df.sparkSession, path)
@@ -197,7 +208,7 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
         # by partition column, so that one folder is not written by every task
         df = df.hint("rebalance", *keys)
     note_made(folder)
-    _write(df, folder, keys, batches, fmt, options)
+    _write(df, folder, keys, batches, fmt, options, find_by)
     if (keys or batches) and not any("=" in n for n in FileSystem(
             df.sparkSession, folder).names(folder)):
         # no rows, so no folder: one file without rows keeps the schema
@@ -207,7 +218,7 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def append_batch(df: DataFrame, path: str, batch_id: int, stream: str = "",
-                 partition_by: list[str] | None = None) -> None:
+                 partition_by: list[str] | None = None, find_by: str | None = None) -> None:
     """Add one batch of ``stream`` to the table at ``path``, however often it is replayed.
 
     ``stream`` tells several streams apart (their checkpoint folder does).  The
@@ -217,7 +228,8 @@ def append_batch(df: DataFrame, path: str, batch_id: int, stream: str = "",
     if not stored_copies(spark, path):
         replace_table(spark.createDataFrame([], df.schema), path, partition_by, batches=True)
     name = f"{zlib.crc32(stream.encode()):08x}-{batch_id}"
-    _write(df, f"{current_path(spark, path)}/{BATCH}={name}", partition_by or [])
+    _write(df, f"{current_path(spark, path)}/{BATCH}={name}", partition_by or [],
+           find_by=find_by)
 
 
 def replace_values(df: DataFrame, path: str, column: str, values: list[str]) -> int:
@@ -236,7 +248,7 @@ def replace_values(df: DataFrame, path: str, column: str, values: list[str]) ->
         rows = rows.unionByName(kept.select(*df.columns))
     leaves = {leaf: fs.names(f"{folder}/{leaf}") for leaf in fs.names(folder)
               if leaf.startswith(f"{name}=")
-              and unquote(leaf[len(name) + 1:]).replace("__HIVE_DEFAULT_PARTITION__", "") in values}
+              and unquote(leaf[len(name) + 1:]).replace(NO_VALUE, "") in values}
     (rows.withColumn(name, F.col(column).cast("string")).hint("rebalance", column)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(name)
      .parquet(folder))
@@ -268,6 +280,20 @@ def read_rows(spark: SparkSession, path: str, schema=None,
     return rows.drop(*[c for c in rows.columns if c.endswith(FOLDER)])
 
 
+def rows_with(rows: DataFrame, column: str, values: list[str]) -> DataFrame:
+    """The rows of a stored table whose ``column`` is one of ``values``.
+
+    In a table written with ``find_by`` the files are sorted by that column and carry
+    Bloom filters of it, so the scan skips nearly all other rows.  Spark passes lists
+    of up to ten values to the Parquet reader, so ``values`` are compared in tens.
+    """
+    known = sorted({v for v in values if v is not None})
+    tests = [F.col(column).isin(known[i:i + 10]) for i in range(0, len(known), 10)] or [F.lit(False)]
+    while len(tests) > 1:  # by halves, so that the expression stays shallow
+        tests = [a | b for a, b in zip(tests[::2], tests[1::2])] + tests[len(tests) // 2 * 2:]
+    return rows.where(tests[0])
+
+
 def remove_superseded(spark: SparkSession, path: str) -> int:
     """Remove the copy before the current one, if this process wrote it.
 

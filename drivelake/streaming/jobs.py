@@ -76,7 +76,7 @@ def ingest_keyframes(captures: DataFrame, sample: DataFrame, scene: DataFrame, l
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = G.in_context(S.silver_sample_data(batch), context)
-        append_batch(rows, out_path, batch_id, checkpoint, ["vehicle"])
+        append_batch(rows, out_path, batch_id, checkpoint, ["vehicle"], "sample_token")
 
     writer = captures.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _start(writer, available_now)

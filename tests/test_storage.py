@@ -18,7 +18,7 @@ from drivelake.sources import archives as A
 from drivelake.sources import lake
 from drivelake.sources import tables as TB
 from drivelake.sources.storage import (append_batch, current_path, remove_superseded, replace_table,
-                                       replace_values)
+                                       replace_values, rows_with)
 
 
 def _add(tar, name, data=b"", kind="file", target=None):
@@ -190,6 +190,40 @@ def test_batches_extend_a_refreshed_table(spark, scratch):
     assert spark.read.parquet(current_path(spark, path)).count() == 4
 
 
+def _rows_scanned(df):
+    """Rows that the scan of a plain filter query hands on, after skipping row groups and pages."""
+    df.collect()
+    leaves = df._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaves.apply(i).metrics().get("numOutputRows").get().value()
+               for i in range(leaves.size()))
+
+
+def test_lookups_read_a_small_share(spark, scratch):
+    rows = spark.range(200_000).select(
+        F.md5(F.col("id").cast("string")).alias("token"), (F.col("id") % 3).cast("string").alias("v"))
+    path = os.path.join(scratch, "tokens")
+    replace_table(rows, path, ["v"], batches=True, find_by="token",
+                  options={"parquet.block.size": "200000", "parquet.page.size": "20000"})
+    append_batch(rows.limit(10), path, 0, partition_by=["v"], find_by="token")
+    tokens = [r.token for r in rows.where("id % 8000 = 4001").collect()]
+    assert len(tokens) == 25
+    found = rows_with(lake.read_table(spark, path), "token", [*tokens, tokens[0], None, "unknown"])
+    assert sorted(r.token for r in found.collect()) == sorted(tokens)
+    one = rows_with(lake.read_table(spark, path), "token", tokens[:1])
+    assert one.count() == 1 and _rows_scanned(one) < 5_000  # of 200,000
+    assert _rows_scanned(found) < 50_000
+    assert rows_with(lake.read_table(spark, path), "token", [None]).count() == 0
+
+
+def test_sample_lookup_equals_gold_rows(spark, odd, scratch):
+    gold = jobs.gold_samples(spark, odd)
+    tokens = sorted({r.sample_token for r in gold.collect()})[:12]
+    for _ in range(2):  # the second time from the table stored before
+        found = jobs.sample_lookup(spark, odd, tokens, scratch)
+        expected = gold.where(F.col("sample_token").isin(tokens))
+        assert found.exceptAll(expected).count() == 0 and expected.exceptAll(found).count() == 0
+
+
 def test_superseded_copies_are_removed_on_request(spark, scratch):
     path = os.path.join(scratch, "twice")
     empty = spark.createDataFrame([], "vehicle string, n int")
