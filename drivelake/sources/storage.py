@@ -172,7 +172,9 @@ def _write(df: DataFrame, folder: str, partition_by: list[str], batches: bool =
     names = {f"{c}{FOLDER}": F.coalesce(F.nullif(F.col(c).cast("string"), F.lit("")), F.lit(NO_VALUE))
              for c in partition_by}
     if batches:
-        names = {BATCH: F.lit("0"), **names}
+        # always 0, but read from a column: Spark sorts anew if a constant leads the order
+        some = F.coalesce(F.col(df.columns[0]).cast("string"), F.lit(""))
+        names = {BATCH: F.substring(F.concat(F.lit("0"), some), 1, 1), **names}
     df = df.withColumns(names)
     options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", **(options or {})}
     if find_by:
