@@ -250,9 +250,47 @@ def test_every_kind_is_searched_for_in_order():
 
 
 def test_surrogates_stay_distinct(spark):
-    names = spark.range(400).selectExpr("'latin female' kind", "concat('Name ', id) entity")
-    rows = assign_surrogates(names, "k").collect()  # more people than first and last names allow
-    assert len({r.entity for r in rows}) == len({r.surrogate for r in rows}) == 400
+    # made-up entities: every number of a small space, people, near-equal secrets
+    rows = [("phone", f"{i:03d}") for i in range(1000)] + [("ssn", f"12345{i:04d}") for i in range(900)]
+    rows += [("card", f"4315726095712{i:03d}") for i in range(1000)]
+    rows += [("latin female", f"Name {i}") for i in range(900)] + [("ip", f"10.0.{i}.7") for i in range(256)]
+    rows += [("secret", a + b) for a in "abcxyz019!?" for b in "klm789$%&"]
+    rows += [("email", f"a{i}@b{i % 7}.org") for i in range(700)]
+    out = assign_surrogates(spark.createDataFrame(rows + rows[:50], "kind string, entity string"), "k")
+    by_kind = defaultdict(dict)
+    for r in out.collect():
+        assert r.surrogate != r.entity or r.kind in ("ip", "card")
+        by_kind[r.kind][r.entity] = r.surrogate
+    assert sum(map(len, by_kind.values())) == len(rows)
+    for surrogates in by_kind.values():
+        assert len(set(surrogates.values())) == len(surrogates)
+    luhn = lambda n: sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10))
+                         for i, d in enumerate(reversed(n))) % 10
+    assert all((luhn(a) == 0) == (luhn(b) == 0) for a, b in by_kind["card"].items())
+
+
+def test_people_who_draw_one_name_are_told_apart(spark, monkeypatch):
+    from drivelake.llm import surrogates
+    names = [surrogates._person(F.lit("latin male"), F.lit(5), F.lit(n)) for n in (1, 2, 81, 6402)]
+    assert len(set(spark.range(1).select(*[n.alias(str(i)) for i, n in enumerate(names)]).first())) == 4
+
+
+def test_mentions_of_a_person_agree(spark):
+    # made-up people
+    texts = ["Mrs Jane Miller came. Jane Miller left. Mrs Miller knows. Miller's dog, Millerton.",
+             "Dr. Jane Miller met Mr Tom Miller; Mr Miller and Frau Dr. Eva Braun agreed.",
+             "filed 20230115, 1999 2000 2001 and 1998-1999", "Κα. Mrs Ελένη Παπά", "Mr Miller" * 20_000]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)],
+                                 "doc_id int, text string, _text_key string")
+    out = {r.doc_id: r.text for r in replace_personal_data(docs, "k").collect()}
+    full, family = re.match(r"Mrs (\w+ (\w+)) came", out[0]).groups()
+    assert out[0] == f"Mrs {full} came. {full} left. Mrs {family} knows. {family}'s dog, Millerton."
+    jane, tom, sir, eva = re.match(r"Dr\. \w+ (\w+) met Mr \w+ (\w+); Mr (\w+) and Frau Dr\. \w+ (\w+) agreed\.",
+                                   out[1]).groups()
+    assert tom == sir and len({jane, tom, eva, "Miller", "Braun"}) == 5
+    assert out[2] == texts[2]
+    assert re.fullmatch(r"Κα\. Mrs [\u0370-\u03ff]+ [\u0370-\u03ff]+", out[3])
+    assert "MillerMr" in texts[4] and len(out) == 5
 
 
 def test_learned_models_on_held_out_documents(spark, sf001, odd_docs, no_docs):
