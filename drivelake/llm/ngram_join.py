@@ -28,7 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from drivelake.llm.components import connected_components
@@ -117,7 +117,8 @@ def ngram_frequencies(docs: DataFrame, n: int) -> np.ndarray:
     schema = "part int, data binary"
     out = np.zeros(1 << SLOT_BITS, np.uint8)
     for part, data in (docs.select("text").mapInArrow(collect, schema)
-                       .repartition(1 << min(part_bits, 12), "part").mapInArrow(count, schema)
+                       .repartition(1 << max(min(part_bits, 12), part_bits - 4), "part")
+                       .mapInArrow(count, schema)
                        .collect()):
         out[part * slots:(part + 1) * slots] = np.frombuffer(zstandard.decompress(data), np.uint8)
     return out
@@ -275,9 +276,9 @@ def ngram_components(docs: DataFrame, n: int = 4, percent: int = 85,
                   "lead array<bigint>"))
     rows = described.drop("lead")
     # a class meets the least class that shares one of its leading n-grams
-    leads = described.select("key", F.explode("lead").alias("gram"))
-    least = F.min("key").over(Window.partitionBy("gram").orderBy("key"))
-    clusters = connected_components(leads.select(F.col("key").alias("a"), least.alias("b")))
+    leads = described.select(F.col("key").alias("a"), F.explode("lead").alias("gram"))
+    least = leads.groupBy("gram").agg(F.min("a").alias("b"))
+    clusters = connected_components(leads.join(least, "gram").select("a", "b"))
 
     classes = rows.where("key is not null").groupBy("key").agg(
         F.min("row_key").alias("row_key"), F.count("*").alias("copies"),
@@ -342,8 +343,8 @@ def one_of_each_component(docs: DataFrame, **options) -> DataFrame:
     Columns stay as they are.  Documents without words all stay.
     """
     kept = ngram_components(docs, **options).where("kept").select("row_key").distinct()
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    wordless = F.coalesce(~F.col("text").rlike("[^\\x20\\x09-\\x0D]"), F.lit(True))
+    keyed = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("row_key"))
+    wordless = F.coalesce(~F.col("row.text").rlike("[^\\x20\\x09-\\x0D]"), F.lit(True))
     found = keyed.join(kept, "row_key", "left_semi")
-    return (found.where(~wordless).dropDuplicates(["row_key"])
-            .unionByName(found.where(wordless)).drop("row_key"))
+    return found.where(~wordless).dropDuplicates(["row_key"]).unionByName(
+        found.where(wordless)).select("row.*")

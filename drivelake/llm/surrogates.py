@@ -309,6 +309,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     named = F.concat(F.lit(PATTERN + r"|(?<![\p{L}\d])(?:"), "_names", F.lit(r")(?![\p{L}\d])"))
     text = F.when(F.col("_names") == "", clean(F.lit(PATTERN))).otherwise(clean(named))
-    replaced = docs.where(holds).withColumn("_text_key", F.md5(F.encode("text", "UTF-8"))).join(
-        by_text.withColumnRenamed("text_key", "_text_key"), "_text_key").withColumn("text", text)
-    return docs.where(~holds).unionByName(replaced.select(*[f"`{c}`" for c in docs.columns]))
+    replaced = docs.where(holds).select(
+        F.struct("*").alias("_row"), "text", F.md5(F.encode("text", "UTF-8")).alias("text_key")).join(
+        by_text, "text_key").withColumn("text", text)
+    return docs.where(~holds).unionByName(replaced.select(
+        *["text" if c == "text" else F.col(f"_row.`{c}`") for c in docs.columns]))

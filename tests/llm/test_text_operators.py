@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from drivelake.llm import jobs, ngram_join
 from drivelake.llm.byte_pairs import Encoder, encode_documents
 from drivelake.llm.compression_quality import fit_compression_model, score_quality
-from drivelake.llm.divergence import judge_texts
+from drivelake.llm.divergence import distance, judge_texts
 from drivelake.llm.language import fit_language_model, identify_language
 from drivelake.llm.ngram_join import ngram_components, one_of_each_component
 from drivelake.llm.packing import WORDS, pack_documents, read_ranks
@@ -130,13 +130,27 @@ def test_judged_texts(odd_docs, no_docs):
         runs = Counter(tuple(words[i:i + 5]) for i in range(len(words) - 4))
         inside = {j for i in range(len(words) - 4) if runs[tuple(words[i:i + 5])] > 1
                   for j in range(i, i + 5)}
-        assert (r.n_words, r.word_chars, r.n_repeat_words) == (
-            len(words), sum(map(len, words)), len(inside))
+        lines = [x for x in (r.text or "").split("\n") if WORD.search(x)]
+        assert (r.n_words, r.word_chars, r.n_repeat_words, r.n_symbols, r.n_dup_lines) == (
+            len(words), sum(map(len, words)), len(inside), len(re.findall(r"[#*$%&|<>]", r.text or "")),
+            len(lines) - len(set(lines)))
+        assert r.base_failed == (len(words) < 10 or 100 * len(inside) > 20 * len(words))
         assert not (r.base_failed and r.kept)
     assert judge_texts(no_docs).count() == 0
 
 
-def test_small_languages_are_not_held_against_others(spark):
+def test_distance_equals_the_definition():
+    random = np.random.default_rng(1)
+    found, reference = random.integers(0, 4, (20, 6)), random.dirichlet(np.ones(6), 3)
+    entropy = lambda p: -sum(x * np.log2(x) for x in p if x > 0)
+    for row, out in zip(found, distance(found, reference)):
+        p = row / max(row.sum(), 1)
+        for q, value in zip(reference, out):
+            if row.sum():
+                assert value ** 2 == pytest.approx(entropy((p + q) / 2) - (entropy(p) + entropy(q)) / 2)
+
+
+def test_every_language_is_judged(spark):
     random = np.random.default_rng(6)
 
     def text(words):
@@ -144,13 +158,17 @@ def test_small_languages_are_not_held_against_others(spark):
 
     common = "the of and to in is that for it with as was house river walking morning"
     small = "og jeg det at en til er som på de med han av ikke der så var meg seg men"
+    strange = "".join(map(chr, range(0x61, 0x7B)))
+    junk = lambda: " ".join("".join(random.choice([*strange], 6)) for _ in range(80))  # no common word
+    numbers = "7391 8220 9174 0385 6612 4408 1957 2263"
     rows = ([("en", text(common)) for _ in range(3000)] + [("no", text(small)) for _ in range(25)]
-            + [("da", text(small.upper())) for _ in range(5)] + [("en", text("7391 8220 9174 0385 6612 4408 1957 2263"))])
+            + [("da", text(small.upper())) for _ in range(5)] + [("el", text("και το να είναι της που με"))] * 3
+            + [("en", text(numbers)), ("da", text(numbers)), ("no", junk()), (None, junk())])
     docs = spark.createDataFrame([(i, t, x, "s", 1) for i, (x, t) in enumerate(rows)], SCHEMA)
     found = judge_texts(docs).where("not base_failed").collect()
-    assert {(r.lang, r.common_divergence is None) for r in found if r.kept} == {
+    assert {(r.lang, r.common_distance is None) for r in found if r.kept} >= {
         ("en", False), ("no", False), ("da", True)}
-    assert [r.doc_id for r in found if not r.kept] == [len(rows) - 1]  # the numbers
+    assert sorted(r.doc_id for r in found if not r.kept) == list(range(len(rows) - 4, len(rows)))
 
 
 def test_ranks_encode_like_the_library(odd_docs, no_docs):
@@ -281,7 +299,7 @@ def test_mentions_of_a_person_agree(spark):
              "Dr. Jane Miller met Mr Tom Miller; Mr Miller and Frau Dr. Eva Braun agreed.",
              "filed 20230115, 1999 2000 2001 and 1998-1999", "Κα. Mrs Ελένη Παπά", "Mr Miller" * 20_000]
     docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)],
-                                 "doc_id int, text string, _text_key string")
+                                 "doc_id int, text string, lang string")
     out = {r.doc_id: r.text for r in replace_personal_data(docs, "k").collect()}
     full, family = re.match(r"Mrs (\w+ (\w+)) came", out[0]).groups()
     assert out[0] == f"Mrs {full} came. {full} left. Mrs {family} knows. {family}'s dog, Millerton."
