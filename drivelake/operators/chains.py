@@ -55,29 +55,24 @@ def chain_heads(pairs: DataFrame) -> DataFrame:
 
     The state is one row per token: its current ancestor, the steps to it and
     whether that ancestor is a head.  Each round jumps every unfinished row
-    to its ancestor's ancestor (a join of the state with itself) and stores
-    the new state in the checkpoint folder; one count per round tells how
-    many rows are still unfinished.
+    to its ancestor's ancestor (a join of the state with itself, which also tells
+    whether that is a head) and stores the new state in the checkpoint folder; one
+    count per round tells how many rows are still unfinished.
     """
     links = cut_lineage(chain_links(pairs))
-    heads = links.where("anc = token and may_head").select(F.col("token").alias("_head"))
-
-    def mark(df: DataFrame) -> DataFrame:
-        return (df.join(heads, F.col("anc") == F.col("_head"), "left")
-                  .select("token", "anc", "dist", F.col("_head").isNotNull().alias("done")))
-
-    state = cut_lineage(mark(links.select(
-        "token", "anc",
-        F.when(F.col("anc") == F.col("token"), 0).otherwise(1).cast("bigint").alias("dist"))))
+    is_self = F.col("anc") == F.col("token")
+    state = links.select("token", "anc", F.when(is_self, 0).otherwise(1).cast("bigint").alias("dist"),
+                         (is_self & F.col("may_head")).alias("done"))
     remaining = state.where(~F.col("done")).count()
     while remaining > 0:
         jumps = state.select(F.col("token").alias("_j"), F.col("anc").alias("_janc"),
-                             F.col("dist").alias("_jdist"))
+                             F.col("dist").alias("_jdist"), F.col("done").alias("_jdone"))
         stepped = (state.where(~F.col("done"))
                    .join(jumps, F.col("anc") == F.col("_j"))
                    .select("token", F.col("_janc").alias("anc"),
-                           (F.col("dist") + F.col("_jdist")).alias("dist")))
-        state = cut_lineage(state.where("done").unionByName(mark(stepped)))
+                           (F.col("dist") + F.col("_jdist")).alias("dist"),
+                           F.col("_jdone").alias("done")))
+        state = cut_lineage(state.where("done").unionByName(stepped))
         left = state.where(~F.col("done")).count()
         if left == remaining:
             break  # only cycles remain: they never reach a head

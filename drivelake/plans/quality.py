@@ -320,17 +320,21 @@ def orphan_references(tables: dict[str, DataFrame],
 
 
 def duplicate_tokens(tables: dict[str, DataFrame]) -> DataFrame:
-    """Tokens on two or more rows of a table: copies, splits and variants."""
+    """Tokens on two or more rows of a table: copies, splits and variants.
+
+    Tokens are counted alone first, so only the few rows that share one are compared.
+    """
     out = []
     for name, df in tables.items():
+        repeated = df.where(F.col("token").isNotNull()).groupBy("token").agg(
+            F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("token")
         others = [c for c in df.columns if c not in ("token", "split")]
-        grouped = (df.where(F.col("token").isNotNull())
+        grouped = (df.join(repeated, "token", "left_semi")
                    .groupBy("token", "split", *others).agg(F.count(F.lit(1)).alias("_n")))
-        per_token = grouped.groupBy("token").agg(
+        out.append(grouped.groupBy("token").agg(
             F.sum("_n").alias("copies"),
             F.count_distinct("split").cast("int").alias("splits"),
-            F.count_distinct(F.struct(*others)).alias("variants"))
-        out.append(per_token.where(F.col("copies") >= 2).select(
+            F.count_distinct(F.struct(*others)).alias("variants")).select(
             F.lit(name).alias("table_name"), "token", "copies", "splits", "variants"))
     return reduce(DataFrame.unionByName, out)
 
