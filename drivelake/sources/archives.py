@@ -29,7 +29,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from drivelake.sources.storage import arrow_uri, cut_lineage, has_table, note_made, remove_made
+from drivelake.sources.storage import (
+    arrow_uri, cut_lineage, has_table, note_made, one_task_each, remove_made)
 
 LISTING = T.StructType([
     T.StructField("archive_path", T.StringType()),
@@ -95,8 +96,7 @@ def _list_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def list_archive_members(spark: SparkSession, archives: list[str]) -> DataFrame:
     """One row per member header of each archive, one task per archive."""
-    paths = spark.createDataFrame([(p,) for p in archives], "archive_path string")
-    return paths.repartition(max(len(archives), 1), "archive_path").mapInPandas(
+    return one_task_each(spark, [(p,) for p in archives], "archive_path string").mapInPandas(
         _list_members, LISTING)
 
 
@@ -152,10 +152,13 @@ def landing_changes(landed: DataFrame, before: DataFrame) -> DataFrame:
 
 
 def _extractor(root: str):
-    def extract(batch: pd.DataFrame) -> pd.DataFrame:
+    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, members in zip(batch["archive_path"], batch["members"]):
+                yield extract_one(path, {m["member_path"]: m["target_path"] for m in members})
+
+    def extract_one(path: str, wanted: dict[str, str]) -> pd.DataFrame:
         from pyarrow import fs as pafs
-        path = batch["archive_path"].iloc[0]
-        wanted = dict(zip(batch["member_path"], batch["target_path"]))
         out = []
         filesystem, inner_root = pafs.FileSystem.from_uri(arrow_uri(root))
         with _open_input(path) as raw, tarfile.open(fileobj=raw, mode="r|*") as tar:
@@ -180,8 +183,12 @@ def extract_members(members: DataFrame, root: str) -> DataFrame:
 
     Returns ``target_path`` and ``sha256`` of the files written.
     """
-    return members.select("archive_path", "member_path", "target_path").groupBy(
-        "archive_path").applyInPandas(_extractor(root), "target_path string, sha256 string")
+    wanted = members.groupBy("archive_path").agg(F.collect_list(F.struct(
+        "member_path", "target_path")).alias("members")).collect()
+    return one_task_each(
+        members.sparkSession, [(r["archive_path"], [tuple(m) for m in r["members"]]) for r in wanted],
+        "archive_path string, members array<struct<member_path: string, target_path: string>>"
+    ).mapInPandas(_extractor(root), "target_path string, sha256 string")
 
 
 def land_archives(spark: SparkSession, archives: list[str], root: str,

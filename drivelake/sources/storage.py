@@ -112,6 +112,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def one_task_each(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """``rows`` in a partition each, for tasks that take long over a single row."""
+    return spark.createDataFrame(spark.sparkContext.parallelize(rows, max(len(rows), 1)), schema)
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared checkpoint folder for one job run."""
     return f"{checkpoint_dir(spark).rstrip('/')}/drivelake-{purpose}-{uuid.uuid4().hex[:12]}"
