@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from drivelake.sources.storage import (FileSystem, arrow_uri, has_table, read_rows,
+from drivelake.sources.storage import (FileSystem, arrow_uri, has_table, one_task_each, read_rows,
                                        replace_table, work_folder)
 from drivelake.sources.tables import EXPORT_ENTITY, SEEDS, SOURCES, SPLITS
 
@@ -62,6 +62,7 @@ def gold_path(root: str, version: str, table: str) -> str:
 
 _CHUNK = 8 << 20
 _BATCH = 20_000
+_LINES = 200_000  # in one compressed file, which is read by one task
 
 
 def export_files(spark: SparkSession, root: str, version: str, split: str,
@@ -181,9 +182,10 @@ def json_lines(spark: SparkSession, files: dict[str, str], folder: str) -> list[
     known = converted()
     missing = [(p, key) for p, key in keys.items() if key not in known]
     if missing:
-        (spark.createDataFrame(missing, "path string, key string").repartition(len(missing))
+        (one_task_each(spark, missing, "path string, key string")
          .mapInPandas(_split_arrays, "value string, key string")
-         .write.partitionBy("key").text(f"{folder}/{uuid.uuid4().hex}"))
+         .write.partitionBy("key").option("maxRecordsPerFile", _LINES)
+         .text(f"{folder}/{uuid.uuid4().hex}", compression="lz4"))
         known = converted()
     return [known[key] for key in keys.values()]
 
