@@ -52,3 +52,21 @@ def test_a_shared_passage_does_not_chain_texts(spark, monkeypatch):
     rows = J.ngram_components(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()
     assert clusters[0] == 2
     assert {r.doc_id: r.component_id for r in rows} == {**{i: i for i in range(40)}, 40: 0}
+
+
+def test_a_large_group_of_near_copies_gives_few_edges(spark, monkeypatch):
+    # made up for the test: each text is the same passage with one word of its own
+    words = [f"w{i}" for i in range(120)]
+    texts = [(i, " ".join([*words[:i % 100], f"own{i}", *words[i % 100:]])) for i in range(300)]
+    edges = []
+    components = J.connected_components
+
+    def seen(found):
+        edges.append(found.count())
+        return components(found)
+
+    monkeypatch.setattr(J, "connected_components", seen)
+    rows = J.ngram_components(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert edges[0] < tasks * len(texts)
+    assert {r.component_id for r in rows} == {0}
