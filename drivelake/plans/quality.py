@@ -18,6 +18,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from drivelake.functions.columns import micros_to_timestamp, words
 from drivelake.operators.broadcast import bounded_broadcast
@@ -257,15 +258,28 @@ def attribute_usage_by_class(sample_annotation: DataFrame, object_instance: Data
 
 # --- export consistency ------------------------------------------------------------
 
+def row_digest(df: DataFrame) -> Column:
+    """128 bits for the values of a row, the same for rows that a grouping takes as equal."""
+    def plain(f: T.StructField) -> Column:
+        # -0.0 equals 0.0 in a grouping, but is written otherwise
+        if f.dataType == T.DoubleType():
+            return (F.col(f.name) + F.lit(0.0)).alias(f.name)
+        if f.dataType == T.ArrayType(T.DoubleType()):
+            return F.transform(f.name, lambda x: x + F.lit(0.0)).alias(f.name)
+        return F.col(f.name)
+
+    return F.unhex(F.md5(F.to_json(F.struct(*map(plain, df.schema.fields))).cast("binary")))
+
+
 def data_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, distinct tokens, exact repeats, cross-split and null tokens per table.
 
-    One pass per table: rows are first grouped by all their columns (the
-    distinct rows with their multiplicity), then by token.
+    One pass per table: rows are first grouped by token, split and a digest of all
+    their columns (the distinct rows with their multiplicity), then by token.
     """
     reports = []
     for name, df in tables.items():
-        distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        distinct_rows = df.groupBy("token", "split", row_digest(df).alias("_row")).agg(F.count(F.lit(1)).alias("_n"))
         per_token = distinct_rows.groupBy("token").agg(
             F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct"),
             F.max(F.col("split") == "trainval").alias("_tv"),

@@ -83,9 +83,10 @@ def _seed_writes(spark: SparkSession, root: str, version: str):
 def _source_writes(spark: SparkSession, root: str, version: str, splits: tuple[str, ...]):
     def write(table, source, build):
         parts = ["vehicle"] if table == "log" else None
+        # without partitions, the tasks that read the export write a file each: no shuffle
         return lambda: lake.write_counted(
             build(lake.read_bronze(spark, root, version, source, splits=splits)),
-            lake.silver_path(root, version, table), parts)
+            lake.silver_path(root, version, table), parts, rebalance=bool(parts))
     return [(t, write(t, src, b)) for t, (src, b) in S.SOURCE_BUILDERS.items()]
 
 

@@ -226,14 +226,14 @@ def read_bronze(spark: SparkSession, root: str, version: str, table: str,
 def write_counted(df: DataFrame, path: str, partition_by: list[str] | None = None,
                   fmt: str = "parquet", options: dict[str, str] | None = None,
                   partitions: int | None = None, max_files: int | None = None,
-                  batches: bool = False, find_by: str | None = None) -> int:
+                  batches: bool = False, find_by: str | None = None, rebalance: bool = True) -> int:
     """Replace the table at ``path`` with ``df`` and return the rows written.
 
     See :func:`drivelake.sources.storage.replace_table` for the arguments.
     """
     folder = replace_table(df, path, partition_by=partition_by, fmt=fmt, options=options,
                            partitions=partitions, max_files=max_files, batches=batches,
-                           find_by=find_by)
+                           find_by=find_by, rebalance=rebalance)
     return df.sparkSession.read.schema(df.schema).format(fmt).options(
         **(options or {})).load(folder).count()
 

@@ -69,3 +69,15 @@ def test_quarantine_reports_the_first_failed_rule(spark):
         ("A1", "orphan_sample"), ("A2", "orphan_instance"), ("A3", "no_visibility"),
         ("A4", "bad_geometry")}
     assert [r.token for r in valid.collect()] == ["A5"]
+
+
+def test_quality_report_shuffles_digests_not_rows(spark):
+    rows = spark.createDataFrame(
+        [("a", "test", None, [0.0]), ("a", "test", None, [-0.0]), ("a", "test", "", [0.0]),
+         ("a", "trainval", None, [0.0]), (None, "test", "x", None), (None, "test", "x", [None])],
+        "token string, split string, note string, size array<double>")
+    report = QC.data_quality_report({"t": rows})
+    assert [tuple(r) for r in report.collect()] == [("t", 6, 1, 1, 1, 2)]
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "hashpartitioning" in line]
+    assert shuffles and not any("note" in line or "size" in line for line in shuffles)
