@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,8 @@ REPORT = T.StructType([
 
 # Written is told about every table right after it is stored.
 Written = Callable[[str, str, int], None]
+# Exported gives the rows of a source table in bronze.
+Exported = Callable[[str], DataFrame]
 
 
 def _empty_schema(spark: SparkSession, build, schema: T.StructType) -> T.StructType:
@@ -80,13 +83,13 @@ def _seed_writes(spark: SparkSession, root: str, version: str):
     return [(t, write(t, b)) for t, b in S.SEED_BUILDERS.items()]
 
 
-def _source_writes(spark: SparkSession, root: str, version: str, splits: tuple[str, ...]):
+def _source_writes(root: str, version: str, exported: Exported):
     def write(table, source, build):
         parts = ["vehicle"] if table == "log" else None
         # without partitions, the tasks that read the export write a file each: no shuffle
         return lambda: lake.write_counted(
-            build(lake.read_bronze(spark, root, version, source, splits=splits)),
-            lake.silver_path(root, version, table), parts, rebalance=bool(parts))
+            build(exported(source)), lake.silver_path(root, version, table), parts,
+            rebalance=bool(parts))
     return [(t, write(t, src, b)) for t, (src, b) in S.SOURCE_BUILDERS.items()]
 
 
@@ -116,7 +119,8 @@ def refresh_sources(spark: SparkSession, root: str, version: str = lake.DEFAULT_
                     splits: tuple[str, ...] = SPLITS,
                     on_written: Written | None = None) -> list[tuple[str, str, int]]:
     """Build the six silver source tables from all export splits; log by vehicle."""
-    return _write_all("silver", _source_writes(spark, root, version, splits), on_written)
+    exported = partial(lake.read_bronze, spark, root, version, splits=splits)
+    return _write_all("silver", _source_writes(root, version, exported), on_written)
 
 
 def refresh_gold(spark: SparkSession, root: str, version: str = lake.DEFAULT_VERSION,
@@ -131,9 +135,10 @@ def quality_report_path(root: str, version: str) -> str:
 
 
 def write_quality_report(spark: SparkSession, root: str, version: str = lake.DEFAULT_VERSION,
-                         splits: tuple[str, ...] = SPLITS) -> int:
-    """Check the bronze sources and store the report beside silver."""
-    raw = {t: lake.read_bronze(spark, root, version, t, splits) for t in SOURCES}
+                         splits: tuple[str, ...] = SPLITS, exported: Exported | None = None) -> int:
+    """Check the bronze sources (``exported``, if they are at hand); store the report beside silver."""
+    read = exported or partial(lake.read_bronze, spark, root, version, splits=splits)
+    raw = {t: read(t) for t in SOURCES}
     return lake.write_counted(QC.data_quality_report(raw),
                               quality_report_path(root, version))
 
@@ -151,10 +156,12 @@ def full_refresh(spark: SparkSession, archives: list[str], root: str,
     table.
     """
     land_archives(spark, archives, root, version)
-    silver = _seed_writes(spark, root, version) + _source_writes(spark, root, version, SPLITS)
+    # silver and the checks read the same frames, so the files of the export are looked up once
+    exported = cache(partial(lake.read_bronze, spark, root, version))
+    silver = _seed_writes(spark, root, version) + _source_writes(root, version, exported)
     report = _write_all("silver", silver, on_written)
     gold = _gold_writes(spark, root, version)
-    quality = ("data_quality", lambda: write_quality_report(spark, root, version))
+    quality = ("data_quality", lambda: write_quality_report(spark, root, version, exported=exported))
     done = _write_all("gold", gold + [quality], on_written=None)
     for layer, table, n in done[:len(gold)]:
         if on_written:

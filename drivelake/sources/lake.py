@@ -26,7 +26,7 @@ import re
 import uuid
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +61,7 @@ def gold_path(root: str, version: str, table: str) -> str:
 
 
 _CHUNK = 8 << 20
+_COMMA = re.compile(r"[ \t\r\n]*,[ \t\r\n]*")
 _BATCH = 20_000
 _LINES = 200_000  # in one compressed file, which is read by one task
 
@@ -130,12 +131,17 @@ def _array_elements(path: str) -> Iterator[str]:
         if c == "]":
             return
         while True:
+            buf = state["buf"]
             try:
-                _, end = decoder.raw_decode(state["buf"], pos)
+                _, end = decoder.raw_decode(buf, pos)
             except json.JSONDecodeError:
                 pos = refill(pos)
                 continue
-            yield state["buf"][pos:end]
+            yield buf[pos:end]
+            comma = _COMMA.match(buf, end)
+            if comma and comma.end() < len(buf):  # nearly always; the rest is for the end of a chunk
+                pos = comma.end()
+                continue
             pos, c = next_char(end)
             if c == "]":
                 break
@@ -151,17 +157,21 @@ def _array_elements(path: str) -> Iterator[str]:
             raise ValueError(f"{path}: text after the array")
 
 
-def _split_arrays(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _split_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows(lines: list[str], key: str) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(lines, pa.string()), pa.repeat(key, len(lines))], ["value", "key"])
+
     for batch in batches:
-        for path, key in zip(batch["path"], batch["key"]):
+        for path, key in zip(*(column.to_pylist() for column in batch.columns)):
             lines = [""]  # read as no row; marks a file without rows as converted
             for text in _array_elements(path):
                 # line breaks within an element are white space between its fields
                 lines.append(text.replace("\n", " ").replace("\r", " "))
                 if len(lines) >= _BATCH:
-                    yield pd.DataFrame({"value": lines, "key": key})
+                    yield rows(lines, key)
                     lines = []
-            yield pd.DataFrame({"value": lines, "key": key})
+            yield rows(lines, key)
 
 
 def json_lines(spark: SparkSession, files: dict[str, str], folder: str) -> list[str]:
@@ -183,7 +193,7 @@ def json_lines(spark: SparkSession, files: dict[str, str], folder: str) -> list[
     missing = [(p, key) for p, key in keys.items() if key not in known]
     if missing:
         (one_task_each(spark, missing, "path string, key string")
-         .mapInPandas(_split_arrays, "value string, key string")
+         .mapInArrow(_split_arrays, "value string, key string")
          .write.partitionBy("key").option("maxRecordsPerFile", _LINES)
          .text(f"{folder}/{uuid.uuid4().hex}", compression="lz4"))
         known = converted()
@@ -197,8 +207,11 @@ def read_json_arrays(spark: SparkSession, files: dict[str, str], schema: T.Struc
     The declared schema is applied (no inference pass).  A malformed file or a value
     of another type fails the read.
     """
-    return spark.read.schema(schema).option("mode", "FAILFAST").json(
-        json_lines(spark, files, folder))
+    return _read_lines(spark, json_lines(spark, files, folder), schema)
+
+
+def _read_lines(spark: SparkSession, lines: list[str], schema: T.StructType) -> DataFrame:
+    return spark.read.schema(schema).option("mode", "FAILFAST").json(lines)
 
 
 def _export_schema(table: str) -> T.StructType:
@@ -210,10 +223,12 @@ def read_bronze(spark: SparkSession, root: str, version: str, table: str,
                 splits: tuple[str, ...] = SPLITS) -> DataFrame:
     """An exported table read from bronze, all given splits in one frame with ``split``."""
     frames = []
-    lines = f"{version_root(root, version)}/bronze/lines"
+    files = {s: export_files(spark, root, version, s, EXPORT_ENTITY[table]) for s in splits}
+    # the files of all splits are converted side by side
+    found = {path: digest for of_split in files.values() for path, digest in of_split.items()}
+    lines = dict(zip(found, json_lines(spark, found, f"{version_root(root, version)}/bronze/lines")))
     for split in splits:
-        files = export_files(spark, root, version, split, EXPORT_ENTITY[table])
-        df = read_json_arrays(spark, files, _export_schema(table), lines)
+        df = _read_lines(spark, [lines[path] for path in files[split]], _export_schema(table))
         if table in SOURCES:
             df = df.withColumn("split", F.lit(split))
         frames.append(df)

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import json
 import os
+import tarfile
 
 from pyspark.sql import functions as F
 
 from drivelake.plans import refresh as R
 from drivelake.sources import lake
-from drivelake.sources.tables import EXPORT_ENTITY, SEEDS
+from drivelake.sources.tables import EXPORT_ENTITY, SEEDS, SPLITS
 from tests.fixture import HandFixture
 
 
@@ -48,3 +49,19 @@ def test_refresh_layers_and_rerun(spark, scratch):
     R.refresh_gold(spark, root, version)
     again = lake.read_table(spark, lake.gold_path(root, version, "objects")).collect()
     assert sorted(map(tuple, first)) == sorted(map(tuple, again))
+
+
+def test_a_full_refresh_looks_up_the_export_once(spark, scratch, monkeypatch):
+    made, version = os.path.join(scratch, "made"), "v1.0"
+    _write_export(spark, made, version)
+    archives = [os.path.join(scratch, f"{version}-{split}_meta.tgz") for split in SPLITS]
+    for archive, split in zip(archives, SPLITS):
+        with tarfile.open(archive, "w:gz") as tar:
+            tar.add(lake.bronze_folder(made, version, split), f"{version}-{split}")
+    asked, find = [], lake.export_files
+    monkeypatch.setattr(lake, "export_files", lambda *a: asked.append(a[3:]) or find(*a))
+    report = R.full_refresh(spark, archives, os.path.join(scratch, "lake"), version).collect()
+    assert {r.table_name: r.rows_written for r in report if r.layer == "gold"} == {
+        "samples": 4, "objects": 6}
+    assert sorted(asked) == sorted(
+        (s, e) for t, e in EXPORT_ENTITY.items() for s in SPLITS if t not in SEEDS or s == "test")
